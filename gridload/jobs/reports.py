@@ -1,4 +1,4 @@
-"""Reports and extracts that are written out for others to read."""
+"""Reports that are written out for others to read."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from gridload.operators.ranking import number_rows
 from gridload.plans import audits, history
 from gridload.scratch import working_scratch
 from gridload.session import concurrently, local_frame
@@ -21,8 +20,6 @@ from gridload.sources.source import Source
 
 logger = logging.getLogger(__name__)
 
-EXTRACT_PAGE_SIZE = 1000
-
 # Statuses in the order in which the acceptance report lists them.
 STATUSES = ("FAIL", "WARN", "PASS")
 
@@ -71,13 +68,3 @@ def export_run_reports(runs: DataFrame, figures: DataFrame, folder: str) -> None
 def read_run_reports(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
     """The exported report of one run, or those of all."""
     return read_csv(spark, folder if run_id is None else f"{folder}/run={int(run_id)}", RUN_REPORT)
-
-
-def write_ordered_extract(usage: DataFrame, folder: str, page_size: int = EXTRACT_PAGE_SIZE) -> DataFrame:
-    """Write usage in cursor order, each row with its `page_number`, and return it as read back.
-
-    The files are in order by name. A consumer resumes from the last row of any page with `next_page`.
-    Rows without an update time have no place in that order and are left out.
-    """
-    numbered = number_rows(usage.where("updated_at IS NOT NULL"), "_index", ["updated_at", "usage_id"], start=0)
-    return write_table(numbered.selectExpr(*usage.columns, f"_index DIV {page_size} AS page_number"), folder)

@@ -1,7 +1,9 @@
 """What each query should return, stated independently as DuckDB SQL for the tests to compare with.
 
-`sql/<query>.sql` is the statement for one query, with the default business date and last load.
-`sql/parts/` holds what several of them share. In any file, `{{name}}` stands for another file as a subquery,
+`sql/<query>.sql` is the statement for one query, with the default business date and last load. One that
+can't state some columns, such as free text or estimates, names them in a first line `-- Leaves out: ...`.
+
+`sql/parts/` holds what several statements share. In any file, `{{name}}` stands for another file as a table,
 and `{{early name}}` for the same over the source as the last load saw it.
 """
 
@@ -15,6 +17,7 @@ from gridload.sources.schemas import VERSIONED
 _FOLDER = files(__package__) / "sql"
 
 _INCLUDE = re.compile(r"\{\{(early )?(\w+)\}\}")
+_LEAVES_OUT = re.compile(r"-- Leaves out: (.*)")
 _IS_EARLY = "updated_at IS NULL OR updated_at < TIMESTAMPTZ '2026-05-15 00:00:00+00'"
 
 
@@ -23,9 +26,10 @@ def stated_queries() -> list[str]:
     return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
 
 
-def _text(name: str) -> str:
-    path = _FOLDER / f"{name}.sql"
-    return (path if path.is_file() else _FOLDER / "parts" / f"{name}.sql").read_text(encoding="utf-8")
+def unstated_columns(name: str) -> list[str]:
+    """The columns of a query that its statement leaves out."""
+    note = _LEAVES_OUT.match(_text(name))
+    return note[1].split(", ") if note else []
 
 
 def expected_sql(name: str) -> str:
@@ -33,11 +37,14 @@ def expected_sql(name: str) -> str:
     return _with_includes(_text(name))
 
 
+def _text(name: str) -> str:
+    path = _FOLDER / f"{name}.sql"
+    return (path if path.is_file() else _FOLDER / "parts" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _with_includes(statement: str, early_tables: bool = False) -> str:
     """The statement, preceded by each file that it needs as a common table expression."""
-    needed = {}
-    if early_tables:
-        needed = {table: f"SELECT * FROM {table} WHERE {_IS_EARLY}" for table in VERSIONED}
+    needed = {table: f"FROM {table} WHERE {_IS_EARLY}" for table in VERSIONED} if early_tables else {}
 
     def include(match: re.Match) -> str:
         early, name = match.groups()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridload.functions.frames import aggregate
 from gridload.functions.sql import one_of
-from gridload.jobs import changed_keys, reports
+from gridload.jobs import changed_keys, extracts
 from gridload.jobs.entities import ALL_ENTITIES
 from gridload.jobs.runs import Run, adopt_watermarks, advance_cursors
 from gridload.operators.joins import union_all
@@ -77,11 +77,11 @@ def advance_watermarks(
 
 
 def ordered_extract(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, page_size: int = reports.EXTRACT_PAGE_SIZE
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, page_size: int = extracts.PAGE_SIZE
 ) -> DataFrame:
     """Write usage in cursor order and in pages. Returns where each page begins and ends, to resume from."""
     usage = Source.parquet(spark, source_dir).latest("monthly_usage")
-    written = reports.write_ordered_extract(usage, output_folder(spark, output_dir), page_size)
+    written = extracts.write_ordered_extract(usage, output_folder(spark, output_dir), page_size)
     place = "struct(updated_at, usage_id)"
     pages = aggregate(written, ["page_number"], "count(*) AS row_count", f"min({place}) AS head", f"max({place}) AS tail")
     return pages.selectExpr(
