@@ -1,0 +1,201 @@
+"""The command line: `python -m gridload {load,stream,report,query} ...`."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import os
+import sys
+from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridload.functions.dates import month_start
+from gridload.jobs import billing_month, catch_up, changed_keys, dimensions, loads, reports
+from gridload.jobs.runs import LoadFailed, Run, next_run_id
+from gridload.jobs.steps import RejectLimits
+from gridload.plans import history, reconciliation, watermarks
+from gridload.queries.defaults import MONTHLY_START
+from gridload.queries.registry import all_queries
+from gridload.scratch import working_scratch
+from gridload.session import build_session
+from gridload.sources.database import Database
+from gridload.sources.source import Source, verify_folder
+from gridload.streaming import customers, usage
+from gridload.streaming.feeds import StreamSettings, read_feed
+from gridload.targets import tables
+from gridload.targets.database import DatabaseTarget
+from gridload.targets.parquet import ParquetTarget
+from gridload.targets.target import Target
+
+LOADS = ("initial", "daily", "monthly", "daily-by-keys", "month", "catch-up", "contacts", "codes", "delete-flags")
+STREAMS = ("usage", "latest-bills", "monthly-totals", "customers")
+REPORTS = ("runs", "latest-runs", "errors", "reconciliation", "balance", "watermarks", "export")
+
+_PLACE = "a folder, or a jdbc: URL whose user and password are in GRIDLOAD_{0}_USER and GRIDLOAD_{0}_PASSWORD"
+
+
+def _database(spark: SparkSession, url: str, side: str) -> Database:
+    names = {name: f"GRIDLOAD_{side}_{name.upper()}" for name in ("user", "password")}
+    return Database(spark, url, {name: os.environ[variable] for name, variable in names.items() if variable in os.environ})
+
+
+def open_source(spark: SparkSession, place: str) -> Source:
+    if place.startswith("jdbc:"):
+        return _database(spark, place, "SOURCE").as_source()
+    verify_folder(spark, place)
+    return Source.parquet(spark, place)
+
+
+def open_target(spark: SparkSession, place: str) -> Target:
+    return DatabaseTarget(_database(spark, place, "TARGET")) if place.startswith("jdbc:") else ParquetTarget(spark, place)
+
+
+def _show(df: DataFrame, rows: int) -> None:
+    df.show(rows, truncate=60)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    source, target = open_source(spark, args.source), open_target(spark, args.target)
+    run = Run(args.run_id or next_run_id(target), args.business_date, triggered_by="CLI")
+    options = loads.LoadOptions(RejectLimits(args.max_rejects, args.max_reject_pct))
+    with working_scratch(spark) as scratch:
+        match args.job:
+            case "initial":
+                loads.initial_load(source, target, run, options)
+            case "daily":
+                loads.daily_load(source, target, run, options)
+            case "monthly":
+                loads.monthly_load(source, target, run, options)
+            case "daily-by-keys":
+                changed_keys.daily_load_by_changed_keys(source, target, run, options)
+            case "month":
+                billing_month.load_billing_month(source, target, run, args.month)
+            case "catch-up":
+                days = (month_start(run.business_date, -back) for back in range(args.months))
+                catch_up.catch_up_monthly_loads(source, target, [datetime.combine(day, MONTHLY_START) for day in days], run.run_id)
+            case "contacts":
+                dimensions.load_contacts(source, target, run, scratch)
+            case "codes":
+                dimensions.load_codes(source, target, run)
+            case "delete-flags":
+                dimensions.merge_delete_flags(source, target, run, scratch)
+    if args.retire:
+        dimensions.retire_superseded(target, run)
+    done = target.read(tables.RUN).where(f"run_id >= {run.run_id}").orderBy("run_id")
+    _show(done.select("run_id", "job_name", "status", *history.COUNTERS), history.RUNS_PER_PAGE)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    target = open_target(spark, args.target)
+    settings = StreamSettings(args.checkpoint, args.business_date, args.first_run_id, args.interval)
+
+    def feed(table: str) -> DataFrame:
+        return read_feed(spark, args.source, table, args.files_per_batch)
+
+    match args.job:
+        case "usage":
+            code_value = Source.parquet(spark, args.source).rows("code_value")
+            query = usage.stream_usage_load(feed("monthly_usage"), code_value, target, settings)
+        case "latest-bills":
+            query = usage.stream_latest_version(feed("monthly_usage"), target, settings)
+        case "monthly-totals":
+            query = usage.stream_monthly_totals(feed("monthly_usage"), target, settings)
+        case _:
+            query = customers.stream_customer_changes(feed("utility_customer"), feed("customer_contact"), target, settings)
+    query.awaitTermination()
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    target = open_target(spark, args.target)
+    runs, figures = target.read(tables.RUN), target.read(tables.RECONCILIATION)
+    match args.job:
+        case "runs":
+            _show(history.run_by_id(runs, args.run_id) if args.run_id else history.run_page(runs, args.page, args.rows), args.rows)
+        case "latest-runs":
+            _show(history.latest_runs(runs), args.rows)
+        case "errors":
+            run_id = args.run_id or next_run_id(target) - 1
+            _show(history.error_page(target.read(tables.ERROR), run_id, args.page, args.rows), args.rows)
+        case "reconciliation":
+            _show(history.latest_reconciliation(runs, figures).orderBy("job_type", "entity_name", "recon_metric"), args.rows)
+        case "balance":
+            _show(reconciliation.run_balance(runs, figures).orderBy("run_id", ascending=False), args.rows)
+        case "watermarks":
+            _show(watermarks.current_watermarks(target.read(tables.WATERMARK)).orderBy("watermark_name"), args.rows)
+        case "export":
+            reports.export_run_reports(runs, figures, args.output)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    query = all_queries()[args.job]
+    takes_date = args.business_date and "business_date" in inspect.signature(query).parameters
+    result = query(spark, args.source, **({"business_date": args.business_date} if takes_date else {}))
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result, args.rows)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="gridload", description="Load, rate and audit utility billing data.")
+    commands = parser.add_subparsers(required=True)
+    today = datetime.now(UTC).date()
+
+    def command(name: str, handler: Callable, jobs: Sequence[str], about: str) -> Callable:
+        sub = commands.add_parser(name, help=about, description=about)
+        sub.add_argument("job", choices=jobs, metavar="JOB", help=", ".join(jobs))
+        sub.set_defaults(handler=handler)
+        return sub.add_argument
+
+    option = command("load", _load, LOADS, "Run one load into a standing target.")
+    option("--source", required=True, help=_PLACE.format("SOURCE"))
+    option("--target", required=True, help=_PLACE.format("TARGET"))
+    option("--business-date", type=date.fromisoformat, default=today, help="default: today, in UTC")
+    option("--run-id", type=int, help="default: one more than the target's last")
+    option("--max-rejects", type=int, help="fail a step that rejects more rows than this")
+    option("--max-reject-pct", type=Decimal, help="fail a step that rejects a greater percentage")
+    option("--retire", action="store_true", help="afterwards, close the premises, meters and billing accounts that were replaced")
+    option("--month", help="for month: YYYY-MM; default: the month before the business date")
+    option("--months", type=int, default=1, help="for catch-up: how many monthly loads are due")
+
+    option = command("stream", _stream, STREAMS, "Keep a table current from arriving files.")
+    option("--source", required=True, help="the folder in whose tables files arrive")
+    option("--target", required=True, help=_PLACE.format("TARGET"))
+    option("--checkpoint", required=True, help="the shared folder for the stream's progress")
+    option("--first-run-id", type=int, required=True, help="batch n is stamped with this id plus n")
+    option("--business-date", type=date.fromisoformat, default=today, help="default: today, in UTC")
+    option("--interval", help="such as '5 minutes'; default: take what has arrived and stop")
+    option("--files-per-batch", type=int)
+
+    option = command("report", _report, REPORTS, "Report on a target's runs.")
+    option("--target", required=True, help=_PLACE.format("TARGET"))
+    option("--run-id", type=int, help="for runs and errors; errors default to the last run")
+    option("--page", type=int, default=0)
+    option("--rows", type=int, default=history.RUNS_PER_PAGE)
+    option("--output", help="for export: a new folder for the CSV reports")
+
+    option = command("query", _query, sorted(all_queries()), "Run a named query over a folder of source tables.")
+    option("--source", required=True)
+    option("--business-date", type=date.fromisoformat)
+    option("--output", help="a new folder for the whole result, as Parquet; default: show the first rows")
+    option("--rows", type=int, default=20)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status: 1 if a load stopped itself."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.handler is _report and args.job == "export" and not args.output:
+        parser.error("report export needs --output")
+    logging.basicConfig(level=logging.WARNING)
+    try:
+        args.handler(spark or build_session(), args)
+    except LoadFailed as failure:
+        print(failure, file=sys.stderr)
+        return 1
+    return 0

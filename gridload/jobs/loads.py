@@ -11,6 +11,8 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from gridload.jobs.entities import ACCOUNTS, ALL_ENTITIES, CUSTOMERS, USAGE, Entity
 from gridload.jobs.narrowing import DEFAULT_NARROWING, Narrowing, around_changes
 from gridload.jobs.reconcile import reconcile_counts
@@ -19,7 +21,7 @@ from gridload.jobs.steps import NO_LIMITS, RejectLimits, StepResult, load_step
 from gridload.operators.cursors import Cursor
 from gridload.plans.watermarks import CursorName
 from gridload.scratch import Scratch, working_scratch
-from gridload.session import concurrently
+from gridload.session import started
 from gridload.sources.source import Source
 from gridload.targets.target import Target
 
@@ -82,17 +84,17 @@ def _load(
     scratch: Scratch,
     options: LoadOptions,
 ) -> list[StepResult]:
-    def extract(entity: Entity):
+    def extract(entity: Entity) -> DataFrame:
         rows = entity.extract(source, record.run.business_date, cursors.get(entity.cursor_name))
         return scratch.stage(entity.validate(rows))
 
-    batches = concurrently(source.spark, [partial(extract, entity) for entity in entities])
     steps = []
-    for entity, batch in zip(entities, batches, strict=True):
-        if options.before_step:
-            options.before_step(entity)
-        step = load_step(entity, batch, target, record, scratch, options.limits, options.constrained)
-        record.moves[entity.cursor_name] = CursorMove(step.cursor, step.counters.written)
-        steps.append(step)
+    with started(source.spark, [partial(extract, entity) for entity in entities]) as batches:
+        for entity, batch in zip(entities, batches, strict=True):
+            if options.before_step:
+                options.before_step(entity)
+            step = load_step(entity, batch.result(), target, record, scratch, options.limits, options.constrained)
+            record.moves[entity.cursor_name] = CursorMove(step.cursor, step.counters.written)
+            steps.append(step)
     reconcile_counts(target, record.run, record.job, steps, whole_table=not cursors)
     return steps

@@ -141,6 +141,11 @@ def save_runs(target: Target, records: Iterable[RunRecord]) -> None:
     target.upsert(tables.RUN, local_frame(target.spark, [record.as_row() for record in records], tables.RUN.ddl))
 
 
+def next_run_id(target: Target) -> int:
+    """One more than the greatest id in the run table."""
+    return target.read(tables.RUN).selectExpr("coalesce(max(run_id), 0) + 1").collect()[0][0]
+
+
 def advance_cursors(target: Target, run: Run, moves: Mapping[CursorName, CursorMove], status: str) -> list[CursorName]:
     """Store and activate the cursors of a completed run, and return the names of those that moved."""
     moved = {name: move for name, move in moves.items() if move.cursor and status == "COMPLETED"}

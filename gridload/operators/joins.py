@@ -24,12 +24,13 @@ def _as_list(on: str | Sequence[str]) -> list[str]:
 def lookup(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be skewed, to `parents`, which has one row per key.
 
-    The key's hash is added as a second join key. It changes no match, but no existing partitioning
-    covers it, so both sides are shuffled and the hot key can be split.
+    The key's hash is added to the join keys. It changes no match, but no existing partitioning
+    covers it, so both sides are shuffled and the hot key can be split. It goes first, since hashes sort
+    faster than ids that all begin alike.
     """
     keys = _as_list(on)
     key_hash = f"hash({', '.join(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(parents.selectExpr("*", key_hash), [*keys, "_key_hash"], how)
+    joined = rows.selectExpr("*", key_hash).join(parents.selectExpr("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
 
 

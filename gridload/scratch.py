@@ -58,7 +58,8 @@ class Scratch:
         its true size.
         """
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        # Dictionaries cost a third of the writing time, which a table that is read a few times doesn't repay.
+        df.write.option("parquet.enable.dictionary", "false").parquet(path)
         staged = self._spark.read.schema(df.schema).parquet(filesystem.escape_glob(path))
         self._paths[staged] = path
         return staged

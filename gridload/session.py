@@ -1,9 +1,10 @@
-"""Spark session set-up, and two small helpers for working with a session."""
+"""Spark session set-up, and small helpers for working with a session."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -24,6 +25,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # A load generates several hundred classes, and most of them come back in its later steps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -51,11 +56,17 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side, so that the tail of one doesn't idle the cluster.
+@contextmanager
+def started(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[list[Future[T]]]:
+    """Start independent Spark actions side by side, so that the tail of one doesn't idle the cluster.
 
-    Results keep the order of `actions`. Every action ends before the first failure is raised.
+    They keep the caller's job group, and have all ended when the block is left.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """The results of actions that were `started` together, in their order."""
+    with started(spark, actions) as futures:
+        return [future.result() for future in futures]
