@@ -13,9 +13,9 @@ from decimal import Decimal
 
 from tests.builders import at, code, tariff
 
-BLANKS = ["", " ", "\t\n", "　"]
+BLANKS = ["", " ", "\t\n", "\N{IDEOGRAPHIC SPACE}"]
 # A no-break space is not blank. The last two sort one way by code point and the other way in UTF-16.
-AWKWARD_IDS = ["", " ", " ", "it's", "back\\slash", "${env:HOME}", 'a,"b"', "～", "\U0001f600"]
+AWKWARD_IDS = ["", " ", "\N{NO-BREAK SPACE}", "it's", "back\\slash", "${env:HOME}", 'a,"b"', "\N{FULLWIDTH TILDE}", "\U0001f600"]
 
 TIMES = [
     None,

@@ -38,7 +38,8 @@ def test_null_is_in_no_list_and_nothing_is_in_an_empty_one(spark):
 
 
 def test_blank_covers_all_white_space_but_no_break_spaces(spark):
-    expected = {None: True, "": True, " \t\r\n": True, "　 ": True, " ": False, " ": False, " a": False}
+    expected = {None: True, "": True, " \t\r\n": True, "\N{IDEOGRAPHIC SPACE}\N{EM SPACE}": True, " a": False}
+    expected |= {"\N{NO-BREAK SPACE}": False, "\N{NARROW NO-BREAK SPACE}": False, "\N{FIGURE SPACE}": False}
     assert applied(spark, text.blank("v"), expected) == expected
 
 

@@ -109,7 +109,10 @@ def test_defaults_and_stamps(seeded):
 
 def test_each_run_is_recorded_and_reconciled(current):
     assert rows_of(current.read(tables.RUN), "run_id", "job_type", "status", *history.COUNTERS) == [
-        (1, "INITIAL", "COMPLETED", 9, 6, 0, 0, 3), (2, "DAILY", "COMPLETED", 6, 2, 2, 0, 2), (3, "MONTHLY", "COMPLETED", 3, 1, 1, 0, 1),
+        (1, "INITIAL", "COMPLETED", 9, 6, 0, 0, 3),
+        (2, "DAILY", "COMPLETED", 6, 2, 2, 0, 2),
+        # U3, rejected by the first run, lies beyond the last row that it wrote, and so is read again.
+        (3, "MONTHLY", "COMPLETED", 4, 1, 1, 0, 2),
     ]
     figures = rows_of(current.read(tables.RECONCILIATION), "run_id", "target_value", "status")
     assert figures == [(1, 2, "PASS")] * 3 + [(2, 1, "PASS"), (2, 3, "PASS"), (3, 2, "PASS")]
