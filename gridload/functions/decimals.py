@@ -5,9 +5,9 @@ from __future__ import annotations
 from gridload.functions.sql import any_of
 
 
-def cents(amount: str) -> str:
-    """The amount rounded to cents, halves away from zero."""
-    return f"CAST(round({amount}, 2) AS decimal(20,2))"
+def cents(amount: str, digits: int = 20) -> str:
+    """The amount rounded to cents, halves away from zero, in a type of that many digits."""
+    return f"CAST({amount} AS decimal({digits},2))"
 
 
 def total(column: str, scale: int) -> str:

@@ -13,6 +13,16 @@ def with_values(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
     return df.withColumns({column: F.expr(value) for column, value in values.items()})
 
 
+def computed_once(value: str) -> str:
+    """The value, for a column of its own that later filters read instead of computing it again.
+
+    Spark moves a filter below a projection by copying in every expression that the filter builds on. For
+    the verdict on a bill, that is each charge several times over. No filter moves below a generator, and
+    this one yields exactly one row.
+    """
+    return f"explode(array({value}))"
+
+
 def aggregate(df: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
     """Group by columns and compute named aggregates such as `count(*) AS bills`."""
     return df.groupBy(*keys).agg(*map(F.expr, aggregates))

@@ -15,18 +15,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, date, datetime, time
 from decimal import Decimal
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from gridload.functions.dates import month_start
 from gridload.functions.decimals import total
 from gridload.functions.frames import aggregate, with_values
 from gridload.functions.sql import literal
 from gridload.jobs.entities import USAGE
 from gridload.jobs.error_log import error_records
-from gridload.jobs.runs import MONTHLY, Counters, CursorMove, Run, RunRecord, advance_cursors, save_runs
+from gridload.jobs.runs import MONTHLY, Counters, CursorMove, Run, RunRecord, recorded_runs
 from gridload.operators.cursors import Cursor, beyond, position
 from gridload.operators.merge import with_stored
 from gridload.operators.ranking import latest_per_key
@@ -39,6 +41,8 @@ from gridload.sources.source import Source
 from gridload.targets import tables
 from gridload.targets.target import Target
 
+MONTHLY_START = time(6, tzinfo=UTC)
+
 
 @dataclass(frozen=True)
 class CaughtUpRun:
@@ -51,13 +55,27 @@ class CaughtUpRun:
     cursor: Cursor
 
 
+class _Written(NamedTuple):
+    """What one run writes, and the greatest position among it."""
+
+    inserted: int = 0
+    updated: int = 0
+    added_billed: Decimal = Decimal(0)
+    reached: Cursor | None = None
+
+
+def monthly_run_times(business_date: date, months: int) -> list[datetime]:
+    """When the last `months` monthly loads were due, oldest first: on the first of each month."""
+    return [datetime.combine(month_start(business_date, -back), MONTHLY_START) for back in reversed(range(months))]
+
+
 def _versions(source: Source, stored: DataFrame, start: Cursor, run_times: Sequence[datetime]) -> DataFrame:
     """Every version that some run sees, rated and judged.
 
     `turn` is the index of its run and `next_turn` that of the id's next version. `replaces_total` is the
     total that the target holds for the id at that time, null if it holds none.
     """
-    turn = f"CASE {' '.join(f'WHEN updated_at < {literal(time)} THEN {n}' for n, time in enumerate(run_times))} END"
+    turn = f"CASE {' '.join(f'WHEN updated_at < {literal(at)} THEN {n}' for n, at in enumerate(run_times))} END"
     due = beyond(source.rows("monthly_usage"), start, "updated_at", "usage_id").where(
         f"updated_at < {literal(run_times[-1])}"
     )
@@ -104,39 +122,35 @@ def _stamp(rows: DataFrame, runs: Sequence[Run], created_turn: str = "turn") ->
     )
 
 
-def catch_up_monthly_loads(
-    source: Source, target: Target, run_times: Sequence[datetime], first_run_id: int
-) -> list[CaughtUpRun]:
-    """Do the monthly loads that were due at `run_times`, from the stored target and cursor on.
+def _written_per_run(versions: DataFrame, runs: int) -> list[_Written]:
+    per_run = aggregate(
+        accepted(versions),
+        ["turn"],
+        "count_if(replaces_total IS NULL)",
+        "count(replaces_total)",
+        "sum(calc_total_billed - coalesce(replaces_total, 0))",
+        f"max({position('updated_at', 'usage_id')})",
+    )
+    found = {turn: _Written(*figures, Cursor.from_position(reached)) for turn, *figures, reached in per_run.collect()}
+    return [found.get(turn, _Written()) for turn in range(runs)]
 
-    Rows are held to the validation rules only. Every run gets its own record and rejects; the cursor moves
-    last, so a catch-up that fails can be started again.
-    """
-    spark = source.spark
-    runs = [Run(first_run_id + n, time.date(), time, "CATCH_UP") for n, time in enumerate(sorted(run_times))]
-    start = read_cursors(target.read(tables.WATERMARK), [USAGE.cursor_name])[USAGE.cursor_name]
+
+def _load(source: Source, target: Target, runs: Sequence[Run], start: Cursor) -> list[CaughtUpRun]:
+    """Write the usage and the rejects of all runs, and work out the state after each."""
     stored = target.read(tables.USAGE)
     rows, billed = stored.selectExpr("count(*)", total("total_billed", 2)).collect()[0]
 
-    with working_scratch(spark) as scratch:
+    with working_scratch(source.spark) as scratch:
         versions = scratch.stage(_versions(source, stored, start, [run.load_ts for run in runs]))
-        per_run = aggregate(
-            accepted(versions),
-            ["turn"],
-            "count_if(replaces_total IS NULL) AS inserted",
-            "count(replaces_total) AS updated",
-            "sum(calc_total_billed - coalesce(replaces_total, 0)) AS added_billed",
-            f"max({position('updated_at', 'usage_id')}) AS reached",
-        )
-        writes = {row.turn: row for row in per_run.collect()}
+        writes = _written_per_run(versions, len(runs))
         cursors = [start]
-        for turn in range(len(runs)):
-            cursors.append(Cursor.from_position(writes[turn].reached) if turn in writes else cursors[-1])
+        for written in writes:
+            cursors.append(written.reached or cursors[-1])
 
         rejections = _rejections(versions, cursors[:-1])
         final = records.usage_records(versions.where("turn = last_valid_turn"))
-        rejects, _, _ = concurrently(
-            spark,
+        rejects, *_ = concurrently(
+            source.spark,
             [
                 lambda: dict(rejections.groupBy("turn").count().collect()),
                 partial(target.upsert, tables.ERROR, error_records(_stamp(rejections, runs), MONTHLY, USAGE.origin)),
@@ -144,19 +158,33 @@ def catch_up_monthly_loads(
             ],
         )
 
-    results, run_records = [], []
-    for turn, run in enumerate(runs):
-        _, inserted, updated, added_billed, _ = writes.get(turn, (turn, 0, 0, 0, None))
+    results = []
+    for turn, (run, written) in enumerate(zip(runs, writes, strict=True)):
         refused = rejects.get(turn, 0)
-        counters = Counters(inserted + updated + refused, inserted, updated, rejected=refused)
-        rows, billed = rows + inserted, billed + added_billed
+        read = written.inserted + written.updated + refused
+        counters = Counters(read, written.inserted, written.updated, rejected=refused)
+        rows, billed = rows + written.inserted, billed + written.added_billed
         results.append(CaughtUpRun(run, counters, rows, billed, cursors[turn + 1]))
-        before, move = {USAGE.cursor_name: cursors[turn]}, CursorMove(cursors[turn + 1], counters.written)
-        run_records.append(
-            RunRecord(run, MONTHLY, "COMPLETED", run.load_ts, None, counters, before, {USAGE.cursor_name: move})
-        )
-    save_runs(target, run_records)
-    if writes:
-        last = run_records[max(writes)]
-        advance_cursors(target, last.run, last.moves, last.status)
     return results
+
+
+def catch_up_monthly_loads(
+    source: Source, target: Target, run_times: Sequence[datetime], first_run_id: int
+) -> list[CaughtUpRun]:
+    """Do the monthly loads that were due at `run_times`, from the stored target and cursor on.
+
+    Rows are held to the validation rules only. Every run gets its own record and rejects; the cursor moves
+    last, so a catch-up that fails can be started again.
+    """
+    name = USAGE.cursor_name
+    runs = [Run(first_run_id + n, due.date(), due, "CATCH_UP") for n, due in enumerate(sorted(run_times))]
+    run_records = [RunRecord(run, MONTHLY) for run in runs]
+    cursor = read_cursors(target.read(tables.WATERMARK), [name])[name]
+    with recorded_runs(target, run_records):
+        results = _load(source, target, runs, cursor)
+        for record, result in zip(run_records, results, strict=True):
+            record.counters, record.cursors = result.counters, {name: cursor}
+            if result.counters.written:
+                record.moves = {name: CursorMove(result.cursor, result.counters.written)}
+            cursor = result.cursor
+        return results

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gridload.jobs.dimensions import upsert_codes
+from gridload.jobs.dimensions import retire_superseded, upsert_codes
 from gridload.jobs.entities import ACCOUNTS
 from gridload.jobs.loads import DEFAULT_OPTIONS, LoadOptions
 from gridload.jobs.narrowing import around_accounts
@@ -53,6 +53,7 @@ def daily_load_by_changed_keys(
     """
     with recorded_run(target, run, DAILY) as record, working_scratch(source.spark, options.scratch) as scratch:
         watched = [*changes.ACCOUNT_TABLES, _CODES]
+        source = source.frozen(run.load_ts, scratch, reread=watched)
         stored = record.read_cursors(target, map(table_cursor, watched))
         cursors = {table: stored[table_cursor(table)] for table in watched}
         record.moves = table_moves(source, cursors)
@@ -68,6 +69,8 @@ def daily_load_by_changed_keys(
         batch = scratch.stage(ACCOUNTS.validate(export))
 
         step = load_step(ACCOUNTS, batch, target, record, scratch, options.limits, options.constrained)
+        if options.retire:
+            retire_superseded(target, run)
         if not step.counters.is_balanced:
             raise LoadFailed(f"The counters don't add up: {step.counters}")
         return step, batch

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from gridload.functions.frames import aggregate, with_values
 from gridload.functions.sql import flag, literal
-from gridload.jobs.entities import ACCOUNTS, CUSTOMERS, write_account_tables, write_customers
+from gridload.jobs.entities import ACCOUNTS, CUSTOMERS, write_account_tables
 from gridload.jobs.error_log import Origin, log_rejects, log_warnings
-from gridload.jobs.runs import DAILY, Run
+from gridload.jobs.runs import Counters, Job, Run, recorded_run
 from gridload.operators import merge
 from gridload.operators.joins import lookup
 from gridload.operators.rules import accepted, first_failure, rejected
@@ -24,26 +23,20 @@ from gridload.sources.source import Source
 from gridload.targets import tables
 from gridload.targets.target import Target
 
-DELETION_REASON = "SOURCE_DELETED"
-
-_CONTACT_ORIGIN = Origin("contacts", "CUSTOMER_CONTACT", "contact_id")
-
-
-class ChildTable(NamedTuple):
-    """A table of which each parent should have one current row, and the columns that say so."""
-
-    table: tables.Table
-    parent: str
-    current_flag: str
-    end_date: str
+CONTACT_LOAD = Job("CONTACT_LOAD_JOB", "UPKEEP")
+CODE_LOAD = Job("REFERENCE_CODE_JOB", "UPKEEP")
+SOFT_DELETE = Job("SOFT_DELETE_JOB", "UPKEEP")
 
+DELETION_REASON = "SOURCE_DELETED"
 
-CHILD_TABLES = {
-    "BILLING": ChildTable(tables.BILLING, "energy_account_id", "is_current", "end_date"),
-    "PREMISE": ChildTable(tables.PREMISE, "energy_account_id", "is_current", "end_date"),
-    "METER": ChildTable(tables.METER, "premise_id", "is_active", "removal_date"),
+# When a stored row that isn't deleted is active, as the loads have it.
+_ACTIVE_BY_STATUS = {
+    "utility_customer": (tables.CUSTOMER, "stored_account_status <> 'INACTIVE'"),
+    "energy_account": (tables.ACCOUNT, "stored_account_status = 'ACTIVE'"),
 }
 
+_CONTACT_ORIGIN = Origin("contacts", "CUSTOMER_CONTACT", "contact_id")
+
 
 def _labelled_customers(source: Source) -> DataFrame:
     return exports.with_labels(exports.describe_customers(source.latest("utility_customer")), source.rows("code_value"))
@@ -51,8 +44,8 @@ def _labelled_customers(source: Source) -> DataFrame:
 
 def upsert_customers(source: Source, target: Target, run: Run) -> None:
     """Upsert every valid customer of `source`, without cursors or logs."""
-    with working_scratch(source.spark) as scratch:
-        write_customers(scratch.stage(accepted(CUSTOMERS.validate(_labelled_customers(source)))), target, run)
+    valid = accepted(CUSTOMERS.validate(_labelled_customers(source)))
+    target.upsert(tables.CUSTOMER, run.stamp(records.customer_records(valid)), compute_once=True)
 
 
 def upsert_accounts(source: Source, target: Target, run: Run) -> None:
@@ -69,7 +62,7 @@ def retire_superseded(target: Target, run: Run) -> None:
     run id of the load that last wrote them.
     """
 
-    def retire(child: ChildTable) -> None:
+    def retire(child: tables.ChildTable) -> None:
         (key,) = child.table.key
         current = target.read(child.table).where(f"{child.current_flag} = 1")
         written = current.where(f"etl_run_id = {run.run_id}")
@@ -82,10 +75,9 @@ def retire_superseded(target: Target, run: Run) -> None:
             "successor AS replaced_by",
             f"{literal(run.load_ts)} AS updated_at",
         )
-        target.upsert(child.table, scratch.stage(closed))
+        target.upsert(child.table, closed, compute_once=True)
 
-    with working_scratch(target.spark) as scratch:
-        concurrently(target.spark, [partial(retire, child) for child in CHILD_TABLES.values()])
+    concurrently(target.spark, [partial(retire, child) for child in tables.CHILD_TABLES.values()])
 
 
 def soft_delete(changes: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
@@ -99,7 +91,7 @@ def soft_delete(changes: DataFrame, stored: DataFrame, key: tuple[str, ...]) ->
         WHEN NOT {deleted} AND {was_deleted} THEN 'REACTIVATED'
         ELSE 'NONE' END"""
     return with_values(
-        merge.with_stored(changes, stored, key, ["deleted_at", "deletion_reason"]),
+        merge.with_stored(changes, stored, key, ["deleted_at", "deletion_reason", "account_status", "is_active"]),
         {
             "is_active": flag(f"NOT {deleted}"),
             "deleted_at": f"CASE WHEN {deleted} THEN IF({was_deleted}, stored_deleted_at, source_updated_at) END",
@@ -119,49 +111,79 @@ def merge_delete_flags(source: Source, target: Target, run: Run, scratch: Scratc
         tables.CUSTOMER: records.customer_records(_labelled_customers(source)),
         tables.ACCOUNT: records.account_records(validation.soft_close(accounts)),
     }
-    flagged = concurrently(
-        source.spark,
-        [partial(scratch.stage, soft_delete(rows, target.read(table), table.key)) for table, rows in changes.items()],
+    staged = scratch.stage_all(
+        {table: soft_delete(rows, target.read(table), table.key) for table, rows in changes.items()}
     )
-    staged = dict(zip(changes, flagged, strict=True))
     for table, rows in staged.items():
         target.upsert(table, run.stamp(rows))
     return staged
 
 
-def load_contacts(source: Source, target: Target, run: Run, scratch: Scratch) -> DataFrame:
-    """Cleanse and upsert the contacts that have a known type and a valid customer.
+def apply_delete_flags(source: Source, target: Target, run: Run) -> None:
+    """Carry delete flags over to the customers and accounts that the loads have stored.
 
-    A bad email or phone loads with a null value and a warning. Returns all contacts, staged, with their
-    `error_code` and `warning_code`.
+    Unlike `merge_delete_flags` it inserts nothing and sets no business column, so no row gets past
+    validation this way. A reactivated row is active again only if its status says so.
     """
+    with recorded_run(target, run, SOFT_DELETE) as record, working_scratch(source.spark) as scratch:
+        for name, (table, active) in _ACTIVE_BY_STATUS.items():
+            flags = source.latest(name).selectExpr(*table.key, "deleted_flag", "updated_at AS source_updated_at")
+            flagged = soft_delete(flags, target.read(table), table.key).where("is_stored")
+            flagged = with_values(flagged, {"is_active": flag(f"is_active = 1 AND {active}")})
+            differing = flagged.where("transition <> 'NONE' OR is_active <> stored_is_active")
+            changes = scratch.stage(differing.select(*table.key, "is_active", "deleted_at", "deletion_reason"))
+            if changed := changes.count():
+                target.upsert(table, run.stamp(changes))
+            record.counters += Counters(changed, updated=changed)
+
+
+def _counted_upsert(table: tables.Table, rows: DataFrame, target: Target, run: Run) -> Counters:
+    counters = Counters.of(merge.classify(rows.select(*table.key), target.read(table), table.key))
+    if counters.read:
+        target.upsert(table, run.stamp(rows))
+    return counters
+
+
+def _judged_contacts(source: Source) -> DataFrame:
     contacts = records.contact_records(cleansing.standardize_contacts(source.latest("customer_contact")))
     typed = first_failure(contacts, [validation.listed("VAL-CONT-002", "contact_type", STANDARD_VALUES.contact_types)])
-    judged = scratch.stage(
-        require_parent(typed, accepted(validation.judged_customers(source)), "customer_id", UNKNOWN_PARENT)
-    )
-    warnings = with_values(
-        accepted(judged).where("warning_code IS NOT NULL"),
-        {"error_code": "warning_code", "error_message": "'contact_value was malformed and was removed'"},
-    )
-    concurrently(
-        source.spark,
-        [
-            partial(target.upsert, tables.CONTACT, run.stamp(accepted(judged))),
-            partial(log_rejects, target, run, DAILY, {_CONTACT_ORIGIN: rejected(judged)}),
-            partial(log_warnings, target, run, DAILY, {_CONTACT_ORIGIN: warnings}),
-        ],
-    )
-    return judged
+    return require_parent(typed, accepted(validation.judged_customers(source)), "customer_id", UNKNOWN_PARENT)
+
+
+def load_contacts(source: Source, target: Target, run: Run, scratch: Scratch | None = None) -> DataFrame:
+    """Cleanse and upsert the contacts that have a known type and a valid customer.
+
+    A bad email or phone loads with a null value and a warning. Returns all contacts with their
+    `error_code` and `warning_code`; they stay readable as long as `scratch` does.
+    """
+    with recorded_run(target, run, CONTACT_LOAD) as record, working_scratch(source.spark, scratch) as work:
+        judged = work.stage(_judged_contacts(source))
+        warnings = with_values(
+            accepted(judged).where("warning_code IS NOT NULL"),
+            {"error_code": "warning_code", "error_message": "'contact_value was malformed and was removed'"},
+        )
+        written, refused, *_ = concurrently(
+            source.spark,
+            [
+                partial(_counted_upsert, tables.CONTACT, accepted(judged), target, run),
+                rejected(judged).count,
+                partial(log_rejects, target, run, CONTACT_LOAD, {_CONTACT_ORIGIN: rejected(judged)}),
+                partial(log_warnings, target, run, CONTACT_LOAD, {_CONTACT_ORIGIN: warnings}),
+            ],
+        )
+        record.counters = written + Counters(refused, rejected=refused)
+        return judged
 
 
-def upsert_codes(code_value: DataFrame, target: Target, run: Run) -> None:
-    target.upsert(tables.CODE, run.stamp(records.code_records(codes.unique_codes(code_value))))
+def upsert_codes(code_value: DataFrame, target: Target, run: Run) -> Counters:
+    """Upsert rows of the source's code table on domain and code."""
+    return _counted_upsert(tables.CODE, records.code_records(codes.unique_codes(code_value)), target, run)
 
 
 def load_codes(source: Source, target: Target, run: Run) -> None:
     """Load the code table, then add an inactive placeholder for each code that rows use and it lacks."""
-    upsert_codes(source.rows("code_value"), target, run)
-    with working_scratch(source.spark) as scratch:
-        absent = scratch.stage(merge.missing_from(target.read(tables.CODE), codes.codes_in_use(source), tables.CODE.key))
-        target.upsert(tables.CODE, run.stamp(records.placeholder_code_records(absent)))
+    with recorded_run(target, run, CODE_LOAD) as record, working_scratch(source.spark) as scratch:
+        record.counters = upsert_codes(source.rows("code_value"), target, run)
+        absent = merge.missing_from(target.read(tables.CODE), codes.codes_in_use(source), tables.CODE.key)
+        placeholders = scratch.stage(records.placeholder_code_records(absent))
+        record.counters += _counted_upsert(tables.CODE, placeholders, target, run)

@@ -75,9 +75,13 @@ def _entries(run: Run, job: Job, found: Mapping[Origin, DataFrame]) -> DataFrame
     return union_all(error_records(run.stamp(rows), job, origin) for origin, rows in found.items())
 
 
-def log_rejects(target: Target, run: Run, job: Job, rejects: Mapping[Origin, DataFrame]) -> None:
-    target.upsert(tables.ERROR, _entries(run, job, rejects))
+def log_rejects(
+    target: Target, run: Run, job: Job, rejects: Mapping[Origin, DataFrame], compute_once: bool = False
+) -> None:
+    """Add rejected rows to the error log. `compute_once` is as for `Target.upsert`."""
+    target.upsert(tables.ERROR, _entries(run, job, rejects), compute_once)
 
 
 def log_warnings(target: Target, run: Run, job: Job, warnings: Mapping[Origin, DataFrame]) -> None:
+    """Add findings about rows that were loaded all the same to the warning log."""
     target.upsert(tables.WARNING, _entries(run, job, warnings))

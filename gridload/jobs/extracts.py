@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridload.functions.frames import aggregate
 from gridload.operators.ranking import number_rows
 from gridload.sources.files import read_delivery, write_by_month, write_table
 from gridload.sources.schemas import VERSIONED
@@ -24,3 +25,17 @@ def write_ordered_extract(usage: DataFrame, folder: str, page_size: int = PAGE_S
     """
     numbered = number_rows(usage.where("updated_at IS NOT NULL"), "_index", ["updated_at", "usage_id"], start=0)
     return write_table(numbered.selectExpr(*usage.columns, f"_index DIV {page_size} AS page_number"), folder)
+
+
+def page_bounds(extract: DataFrame) -> DataFrame:
+    """The size of each page of an ordered extract, and the position of its first and last row."""
+    place = "struct(updated_at, usage_id)"
+    pages = aggregate(extract, ["page_number"], "count(*) AS size", f"min({place}) AS head", f"max({place}) AS tail")
+    return pages.selectExpr(
+        "page_number",
+        "size AS row_count",
+        "head.updated_at AS first_ts",
+        "head.usage_id AS first_id",
+        "tail.updated_at AS last_ts",
+        "tail.usage_id AS last_id",
+    )

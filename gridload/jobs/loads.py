@@ -13,12 +13,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from gridload.jobs.dimensions import retire_superseded
 from gridload.jobs.entities import ACCOUNTS, ALL_ENTITIES, CUSTOMERS, USAGE, Entity
 from gridload.jobs.narrowing import DEFAULT_NARROWING, Narrowing, around_changes
 from gridload.jobs.reconcile import reconcile_counts
 from gridload.jobs.runs import DAILY, INITIAL, MONTHLY, CursorMove, Run, RunRecord, recorded_run
 from gridload.jobs.steps import NO_LIMITS, RejectLimits, StepResult, load_step
 from gridload.operators.cursors import Cursor
+from gridload.plans.changes import ACCOUNT_TABLES, OWNER_TABLES
 from gridload.plans.watermarks import CursorName
 from gridload.scratch import Scratch, working_scratch
 from gridload.session import started
@@ -32,6 +34,7 @@ class LoadOptions:
 
     limits:       how much a step may reject before it fails the run.
     constrained:  whether the target's constraints apply on top of validation.
+    retire:       whether billing accounts, premises and meters that a newer one replaces are closed.
     narrowing:    when a daily load first cuts the source down to what changed.
     before_step:  called before each step; raising stops the run there, with earlier steps written.
     scratch:      where to stage, if the caller wants to read the steps' outcomes afterwards.
@@ -39,6 +42,7 @@ class LoadOptions:
 
     limits: RejectLimits = NO_LIMITS
     constrained: bool = True
+    retire: bool = False
     narrowing: Narrowing = DEFAULT_NARROWING
     before_step: Callable[[Entity], None] | None = None
     scratch: Scratch | None = None
@@ -56,6 +60,7 @@ def initial_load(
 ) -> list[StepResult]:
     """Load everything, and seed the cursors that the daily and monthly loads go on from."""
     with recorded_run(target, run, INITIAL) as record, working_scratch(source.spark, options.scratch) as scratch:
+        source = source.frozen(run.load_ts, scratch, reread=[*OWNER_TABLES, "code_value"])
         return _load(source, target, record, entities, {}, scratch, options)
 
 
@@ -64,6 +69,7 @@ def daily_load(source: Source, target: Target, run: Run, options: LoadOptions =
     entities = (CUSTOMERS, ACCOUNTS)
     with recorded_run(target, run, DAILY) as record, working_scratch(source.spark, options.scratch) as scratch:
         cursors = record.read_cursors(target, [entity.cursor_name for entity in entities])
+        source = source.frozen(run.load_ts, scratch, reread=[*ACCOUNT_TABLES, "code_value"])
         affected = around_changes(source, min(cursors.values()).ts, scratch, options.narrowing)
         return _load(affected, target, record, entities, cursors, scratch, options)
 
@@ -72,6 +78,7 @@ def monthly_load(source: Source, target: Target, run: Run, options: LoadOptions
     """Rate and load the usage that is new or corrected since its stored cursor."""
     with recorded_run(target, run, MONTHLY) as record, working_scratch(source.spark, options.scratch) as scratch:
         cursors = record.read_cursors(target, [USAGE.cursor_name])
+        source = source.frozen(run.load_ts, scratch, reread=["code_value"])
         return _load(source, target, record, [USAGE], cursors, scratch, options)
 
 
@@ -94,6 +101,8 @@ def _load(
             if options.before_step:
                 options.before_step(entity)
             step = load_step(entity, batch.result(), target, record, scratch, options.limits, options.constrained)
+            if options.retire and entity is ACCOUNTS:
+                retire_superseded(target, record.run)
             record.moves[entity.cursor_name] = CursorMove(step.cursor, step.counters.written)
             steps.append(step)
     reconcile_counts(target, record.run, record.job, steps, whole_table=not cursors)

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from gridload.functions.frames import with_values
 from gridload.functions.sql import flag, literal
 from gridload.functions.text import padded_id
-from gridload.jobs.runs import Counters, Run
+from gridload.jobs.runs import Counters, Job, Run, recorded_run
 from gridload.operators import merge
 from gridload.operators.joins import lookup
 from gridload.operators.ranking import latest_per_key, number_rows
 from gridload.plans import rating, records
-from gridload.scratch import Scratch
+from gridload.scratch import Scratch, working_scratch
+from gridload.session import concurrently
 from gridload.targets import tables
 from gridload.targets.target import Target
 
+CORRECTIONS = Job("BILL_CORRECTION_JOB", "UPKEEP")
+
 BILL_VERSION = ("updated_at", "usage_id")
 
 
@@ -24,18 +29,26 @@ def standing_bills(usage_rows: DataFrame) -> DataFrame:
     return latest_per_key(usage_rows, tables.ACCOUNT_BILL.key, BILL_VERSION)
 
 
-def merge_corrections(usage_rows: DataFrame, target: Target, run: Run, scratch: Scratch) -> tuple[DataFrame, Counters]:
+def store_bills(usage_rows: DataFrame, target: Target, run: Run) -> None:
+    """Store each account's standing bill per month as an original one, whatever the table held for it."""
+    bills = records.posted_records(standing_bills(usage_rows)).selectExpr("*", "0 AS correction_flag")
+    target.upsert(tables.ACCOUNT_BILL, run.stamp(bills), compute_once=True)
+
+
+def merge_corrections(usage_rows: DataFrame, target: Target, run: Run, scratch: Scratch | None = None) -> DataFrame:
     """Merge bills on account and month: insert new keys, apply strictly newer rows and skip the rest.
 
-    A bill that replaces another gets `correction_flag` 1. Returns the staged changes with their `action`,
-    and its counts.
+    A bill that replaces another gets `correction_flag` 1, and the run is recorded with the count of each
+    kind. Returns the changes with their `action`; they stay readable as long as `scratch` does.
     """
     table = tables.ACCOUNT_BILL
-    bills = records.posted_records(standing_bills(usage_rows))
-    changes = scratch.stage(merge.classify(bills, target.read(table, near=usage_rows), table.key, ["source_updated_at"]))
-    flagged = with_values(merge.applied(changes), {"correction_flag": flag("action = 'UPDATED'")})
-    target.upsert(table, run.stamp(flagged))
-    return changes, Counters.of(changes)
+    with recorded_run(target, run, CORRECTIONS) as record, working_scratch(target.spark, scratch) as work:
+        bills, stored = records.posted_records(standing_bills(usage_rows)), target.read(table, near=usage_rows)
+        changes = work.stage(merge.classify(bills, stored, table.key, ["source_updated_at"]))
+        flagged = with_values(merge.applied(changes), {"correction_flag": flag("action = 'UPDATED'")})
+        write = partial(target.upsert, table, run.stamp(flagged))
+        record.counters, _ = concurrently(target.spark, [partial(Counters.of, changes), write])
+        return changes
 
 
 def backfill_usage(code_value: DataFrame, target: Target, scratch: Scratch) -> DataFrame:

@@ -6,13 +6,15 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from gridload.plans import audits, history
-from gridload.scratch import working_scratch
+from gridload.operators.checks import Check, by_dataset, run_checks
+from gridload.plans import history
+from gridload.scratch import Scratch, working_scratch
 from gridload.session import concurrently, local_frame
 from gridload.sources.files import CSV_FORMAT, read_csv, write_table
 from gridload.sources.schemas import columns
@@ -30,32 +32,52 @@ RUN_REPORT = columns("""
     error_summary, entity_name, recon_metric, source_value decimal(20,6), target_value decimal(20,6),
     variance decimal(21,6), recon_status""")
 
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
-def _results(source: Source, as_of: date, checks: Sequence[audits.Check]) -> list[tuple]:
+
+class _Line(NamedTuple):
+    check_id: str
+    description: str
+    status: str
+    offending_rows: int | None
+
+
+def _staged_if_readable(source: Source, scratch: Scratch) -> Source:
+    """Most checks start from some table's latest rows, so those are computed once for all of them."""
+    try:
+        return source.with_staged_latest(scratch)
+    except _SPARK_ERRORS:
+        logger.exception("A source table can't be read; the checks that need it will fail")
+        return source
+
+
+def _results(checks: Sequence[Check], source: Source, as_of: date) -> list[_Line]:
     """Run the checks of one dataset. If they can't run, they fail without a count and the others go on."""
     try:
-        return audits.run_checks(source, as_of, checks).drop("actual_rows").collect()
-    except (PySparkException, Py4JJavaError):
+        return [_Line(*row) for row in run_checks(checks, source, as_of).select(*_Line._fields).collect()]
+    except _SPARK_ERRORS:
         logger.exception("Could not run checks %s", [check.check_id for check in checks])
-        return [(check.check_id, f"{check.description} (could not be run)", "FAIL", None) for check in checks]
+        return [_Line(check.check_id, f"{check.description} (could not be run)", "FAIL", None) for check in checks]
 
 
-def acceptance_report(source: Source, as_of: date, checks: Sequence[audits.Check], folder: str) -> DataFrame:
-    """Run the checks and write one report: failures first, then tallies and an overall verdict.
+def _summary(results: Sequence[_Line]) -> list[_Line]:
+    tally = {status: sum(line.status == status for line in results) for status in STATUSES}
+    lines = [_Line(f"TALLY-{status}", f"Checks with status {status}", "SUMMARY", tally[status]) for status in STATUSES]
+    overall = _Line("TALLY-OVERALL", "Fails if any check fails", "FAIL" if tally["FAIL"] else "PASS", None)
+    return sorted([*lines, overall])
 
-    Most checks start from some table's latest rows, so those are staged once for all of them.
-    """
+
+def acceptance_report(source: Source, as_of: date, checks: Sequence[Check], folder: str) -> DataFrame:
+    """Run the checks and write one report: failures first, then tallies and an overall verdict."""
     spark = source.spark
     with working_scratch(spark) as scratch:
-        staged = source.with_staged_latest(scratch)
-        groups = concurrently(spark, [partial(_results, staged, as_of, group) for group in audits.by_dataset(checks)])
-
-    results = sorted((tuple(row) for group in groups for row in group), key=lambda row: (STATUSES.index(row[2]), row[0]))
-    tally = {status: sum(row[2] == status for row in results) for status in STATUSES}
-    summary = [(f"TALLY-{status}", f"Checks with status {status}", "SUMMARY", count) for status, count in tally.items()]
-    summary.append(("TALLY-OVERALL", "Fails if any check fails", "FAIL" if tally["FAIL"] else "PASS", None))
-    lines = [(*row, position) for position, row in enumerate([*results, *sorted(summary)], start=1)]
-    return write_table(local_frame(spark, lines, ACCEPTANCE_REPORT).coalesce(1), folder)
+        staged = _staged_if_readable(source, scratch)
+        groups = concurrently(spark, [partial(_results, group, staged, as_of) for group in by_dataset(checks)])
+
+    results = [line for group in groups for line in group]
+    results.sort(key=lambda line: (STATUSES.index(line.status), line.check_id))
+    numbered = [(*line, position) for position, line in enumerate([*results, *_summary(results)], start=1)]
+    return write_table(local_frame(spark, numbered, ACCEPTANCE_REPORT).coalesce(1), folder)
 
 
 def export_run_reports(runs: DataFrame, figures: DataFrame, folder: str) -> None:

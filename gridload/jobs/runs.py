@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+import logging
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass, field
 from datetime import UTC, date, datetime
@@ -20,6 +21,8 @@ from gridload.session import local_frame
 from gridload.targets import tables
 from gridload.targets.target import Target
 
+logger = logging.getLogger(__name__)
+
 MAX_SUMMARY_LENGTH = 500
 
 
@@ -127,6 +130,11 @@ class RunRecord:
         self.cursors = read_cursors(target.read(tables.WATERMARK), names)
         return self.cursors
 
+    def finish(self, error: BaseException | None = None) -> None:
+        """End the run now: as FAILED with an error, else as COMPLETED."""
+        self.end_time = _now()
+        self.status, self.error_summary = ("COMPLETED", None) if error is None else ("FAILED", _summarize(error))
+
     def as_row(self) -> tuple:
         reached = [move.cursor for move in self.moves.values() if move.cursor and self.status == "COMPLETED"]
         before, after = min(self.cursors.values(), default=None), max([*self.cursors.values(), *reached], default=None)
@@ -173,20 +181,34 @@ def _summarize(error: BaseException) -> str:
 
 
 @contextmanager
-def recorded_run(target: Target, run: Run, job: Job) -> Iterator[RunRecord]:
-    """Record a run as STARTED, then as COMPLETED or FAILED, and move its cursors last and only on success.
+def recorded_runs(target: Target, records: Sequence[RunRecord]) -> Iterator[None]:
+    """Record runs as STARTED, then as COMPLETED or FAILED, and move cursors last and only on success.
 
     Tables can't be committed together. Since cursors go last, a run that dies at any point is repaired by
-    running again: it reads the same rows and upserts them over what it had written.
+    running again: it reads the same rows and upserts them over what it had written. Of several runs that
+    are done together, the last one that moves cursors decides where they go.
     """
-    record = RunRecord(run, job)
-    save_runs(target, [record])
+
+    def finish(error: BaseException | None = None) -> None:
+        for record in records:
+            record.finish(error)
+            logger.info("Run %d of %s: %s, %s", record.run.run_id, record.job.name, record.status, record.counters)
+        save_runs(target, records)
+
+    save_runs(target, records)
     try:
-        yield record
-        record.status, record.end_time = "COMPLETED", _now()
-        save_runs(target, [record])
-        advance_cursors(target, run, record.moves, record.status)
+        yield
+        finish()
+        if moving := [record for record in records if record.moves]:
+            advance_cursors(target, moving[-1].run, moving[-1].moves, moving[-1].status)
     except BaseException as error:
-        record.status, record.end_time, record.error_summary = "FAILED", _now(), _summarize(error)
-        save_runs(target, [record])
+        finish(error)
         raise
+
+
+@contextmanager
+def recorded_run(target: Target, run: Run, job: Job) -> Iterator[RunRecord]:
+    """`recorded_runs` for a single run, whose record the block fills in."""
+    record = RunRecord(run, job)
+    with recorded_runs(target, [record]):
+        yield record

@@ -3,20 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridload.jobs.error_log import Origin, log_rejects, log_warnings
 from gridload.jobs.runs import Job, Run
 from gridload.operators.rules import Rule, all_failures, one_row_per_violation
 from gridload.session import concurrently
 from gridload.sources.files import write_apart
+from gridload.sources.schemas import id_column
+from gridload.targets.parquet import ParquetTarget
 from gridload.targets.target import Target
 
 SCREENING = Job("SCREENING_JOB", "DAILY")
 
 
+@dataclass(frozen=True, eq=False)
+class Batch:
+    """Rows of a source table, the name under which they are logged, and the rules to hold them to."""
+
+    entity: str
+    table: str
+    rows: DataFrame
+    rules: Sequence[Rule]
+
+
 def screen(rows: DataFrame, rules: Sequence[Rule], folder: str) -> DataFrame:
     """Write rejected rows and repaired, accepted rows apart under `folder`, each with its `violations`."""
     return write_apart(all_failures(rows, rules), folder, rejected_when="is_rejected")
@@ -35,3 +48,12 @@ def log_violations(screened: Mapping[Origin, DataFrame], target: Target, run: Ru
             partial(log_warnings, target, run, SCREENING, broken("action <> 'REJECT'")),
         ],
     )
+
+
+def screen_batches(spark: SparkSession, batches: Sequence[Batch], run: Run, folder: str) -> dict[Batch, DataFrame]:
+    """Screen each batch into a subfolder named after its table, and keep the logs beside those."""
+    actions = [partial(screen, batch.rows, batch.rules, f"{folder}/{batch.table}") for batch in batches]
+    screened = dict(zip(batches, concurrently(spark, actions), strict=True))
+    by_origin = {Origin(batch.table, batch.entity, id_column(batch.table)): rows for batch, rows in screened.items()}
+    log_violations(by_origin, ParquetTarget(spark, folder), run)
+    return screened

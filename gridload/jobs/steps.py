@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
@@ -19,6 +20,8 @@ from gridload.scratch import Scratch
 from gridload.session import concurrently
 from gridload.targets.target import Target
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RejectLimits:
@@ -82,6 +85,7 @@ def load_step(
     greatest = f"max({position(entity.change_ts, entity.id_column)}) FILTER (WHERE error_code IS NULL)"
     *counts, reached = outcomes.selectExpr(*COUNT_ACTIONS, greatest).collect()[0]
     counters = Counters(*counts)
+    logger.info("Run %d, step %s: %s", record.run.run_id, entity.origin.step, counters)
 
     log = partial(log_rejects, target, record.run, record.job, {entity.origin: rejected(outcomes)})
     if limits.over_count(counters) or limits.over_pct(counters):

@@ -18,18 +18,25 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str], insert_onl
     Nulls overwrite. An update leaves alone the `insert_only` columns and any that `changes` lacks.
     Untouched rows pass through an anti-join, which shuffles nothing when the changes are few.
     """
-    supplied = set(changes.columns)
-    carried = [column for column in stored.columns if column in insert_only or column not in supplied]
-    written = with_stored(changes, stored, key, carried) if carried else changes
-
-    def value(column: str) -> str:
-        if column not in carried:
-            return column
-        on_insert = column if column in supplied else "NULL"
-        return f"IF(is_stored, stored_{column}, {on_insert}) AS {column}"
-
-    untouched = stored.join(changes.select(*key), list(key), "left_anti").select(*stored.columns)
-    return untouched.unionByName(written.selectExpr(*map(value, stored.columns)))
+    written = carry_over(changes, stored, key, kept_on_update(stored, changes, insert_only))
+    return missing_from(changes, stored, key).selectExpr(*stored.columns).union(written.selectExpr(*stored.columns))
+
+
+def kept_on_update(stored: DataFrame, changes: DataFrame, insert_only: Sequence[str]) -> list[str]:
+    """The stored columns that an update leaves alone."""
+    updated = set(changes.columns) - set(insert_only)
+    return [column for column in stored.columns if column not in updated]
+
+
+def carry_over(changes: DataFrame, stored: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The changes with the stored row's value in each of `columns`. A new key keeps its own, or gets null."""
+    if not columns:
+        return changes
+    supplied = changes.columns
+    return with_stored(changes, stored, key, columns).selectExpr(
+        *(name for name in supplied if name not in columns),
+        *(f"IF(is_stored, stored_{name}, {name if name in supplied else 'NULL'}) AS {name}" for name in columns),
+    )
 
 
 def with_stored(changes: DataFrame, stored: DataFrame, key: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:

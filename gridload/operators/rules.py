@@ -9,6 +9,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridload.functions.frames import computed_once, with_values
 from gridload.functions.sql import any_of, literal
 
 
@@ -44,16 +45,17 @@ def first_failure(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     judged = "error_code" in df.columns
     standing = "WHEN error_code IS NOT NULL THEN -1 " if judged else ""
     branches = " ".join(f"WHEN {rule.broken_when} THEN {index}" for index, rule in enumerate(rules))
+    broken = computed_once(f"CASE {standing}{branches} END")
 
-    def pick(column: str, values: Sequence[str]):
+    def pick(column: str, values: Sequence[str]) -> str:
         value = f"get(array({', '.join(map(literal, values))}), _rule)"
-        return F.expr(f"coalesce({column}, {value})" if judged else value)
+        return f"coalesce({column}, {value})" if judged else value
 
     verdict = {
         "error_code": pick("error_code", [rule.code for rule in rules]),
         "error_message": pick("error_message", [rule.message for rule in rules]),
     }
-    return df.selectExpr("*", f"CASE {standing}{branches} END AS _rule").withColumns(verdict).drop("_rule")
+    return with_values(df.selectExpr("*", f"{broken} AS _rule"), verdict).drop("_rule")
 
 
 def all_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:

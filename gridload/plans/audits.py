@@ -1,13 +1,9 @@
-"""Table-level audits of the source and its exports.
-
-A check counts the rows of a dataset that meet a condition. All checks on the same dataset become one
-aggregation, so each dataset is computed once however many checks it has.
-"""
+"""Audits of the source and its exports. Each dataset here is made from a `Source` and a business date."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cache
 
@@ -16,6 +12,7 @@ from pyspark.sql import DataFrame
 from gridload.functions.decimals import negative
 from gridload.functions.sql import any_of, literal, one_of
 from gridload.functions.text import blank, matches
+from gridload.operators.checks import Bounds, Check, Dataset, repeated
 from gridload.operators.joins import lookup, orphans, rows_for_keys, union_all
 from gridload.plans import billing, cleansing, codes, exports, rating, service
 from gridload.plans.catalogue import STANDARD_VALUES
@@ -24,9 +21,6 @@ from gridload.plans.validation import BAD_DATE_ORDER, CUSTOMER_STATUSES
 from gridload.sources.schemas import VERSIONED, id_column
 from gridload.sources.source import Source
 
-Dataset = Callable[[Source, date], DataFrame]
-Bounds = tuple[int, int | None]
-
 # Each relationship's child table and parent table. The child refers to the parent by its id column.
 RELATIONSHIPS = {
     "V-RI-001": ("customer_contact", "utility_customer"),
@@ -38,49 +32,6 @@ RELATIONSHIPS = {
 }
 
 
-@dataclass(frozen=True)
-class Check:
-    """The rows of `dataset` that meet `counted` must number within `allowed`; by default there must be none."""
-
-    check_id: str
-    description: str
-    dataset: Dataset
-    counted: str = "true"
-    severity: str = "FAIL"
-    allowed: Bounds = (0, 0)
-
-
-def by_dataset(checks: Iterable[Check]) -> list[list[Check]]:
-    groups: dict[Dataset, list[Check]] = {}
-    for check in checks:
-        groups.setdefault(check.dataset, []).append(check)
-    return list(groups.values())
-
-
-def run_checks(source: Source, as_of: date, checks: Iterable[Check]) -> DataFrame:
-    """One row per check. `offending_rows` is the distance from `actual_rows` to the nearest allowed count."""
-
-    def entry(check: Check) -> str:
-        low, high = check.allowed
-        return f"""named_struct(
-            'check_id', {literal(check.check_id)}, 'description', {literal(check.description)},
-            'severity', {literal(check.severity)}, 'low', {low}L, 'high', CAST({literal(high)} AS bigint),
-            'actual_rows', count_if({check.counted}))"""
-
-    counted = union_all(
-        group[0].dataset(source, as_of).selectExpr(f"array({', '.join(map(entry, group))}) AS checks")
-        for group in by_dataset(checks)
-    )
-    distance = "greatest(low - actual_rows, actual_rows - high, 0)"
-    return counted.selectExpr("inline(checks)").selectExpr(
-        "check_id",
-        "description",
-        f"IF({distance} = 0, 'PASS', severity) AS status",
-        f"{distance} AS offending_rows",
-        "actual_rows",
-    )
-
-
 def find_orphans(source: Source) -> DataFrame:
     """Every child record whose parent doesn't exist, over all relationships."""
     return union_all(
@@ -101,10 +52,6 @@ def _table(name: str) -> Dataset:
     return lambda source, _: source.latest(name) if name in VERSIONED else source.rows(name)
 
 
-def _repeated(dataset: Dataset, *key: str) -> Dataset:
-    return lambda source, as_of: dataset(source, as_of).groupBy(*key).count().where("count > 1")
-
-
 def _unknown_codes(table: str, column: str, domain: str, known_when: str = "true") -> Dataset:
     def dataset(source: Source, _: date) -> DataFrame:
         known = codes.in_domain(source.rows("code_value"), domain).where(known_when)
@@ -174,27 +121,52 @@ DUPLICATE_KEY_CHECKS = (
     Check(
         "V-DK-001",
         "Customer ids with several rows",
-        _repeated(lambda source, _: source.rows("utility_customer"), "customer_id"),
+        repeated(lambda source, _: source.rows("utility_customer"), "customer_id"),
     ),
-    Check("V-DK-002", "Account numbers held by several accounts", _repeated(_ACCOUNTS, "account_number")),
-    Check("V-DK-003", "Meter numbers held by several meters", _repeated(_METERS, "meter_number")),
-    Check("V-DK-004", "Accounts and months with several bills", _repeated(_USAGE, "energy_account_id", "billing_month")),
-    Check("V-DK-005", "Codes defined twice in a domain", _repeated(_CODES, "domain", "code")),
+    Check("V-DK-002", "Account numbers held by several accounts", repeated(_ACCOUNTS, "account_number")),
+    Check("V-DK-003", "Meter numbers held by several meters", repeated(_METERS, "meter_number")),
+    Check("V-DK-004", "Accounts and months with several bills", repeated(_USAGE, "energy_account_id", "billing_month")),
+    Check("V-DK-005", "Codes defined twice in a domain", repeated(_CODES, "domain", "code")),
 )
 
 _ACTIVE = "account_status = 'ACTIVE'"
 
 REQUIRED_FIELD_CHECKS = (
-    Check("V-MF-001", "Customers without a name or status", _CUSTOMERS, blank("first_name", "last_name", "account_status")),
+    Check(
+        "V-MF-001", "Customers without a name or status", _CUSTOMERS, blank("first_name", "last_name", "account_status")
+    ),
     Check("V-MF-002", "Accounts without a rate class or number", _ACCOUNTS, blank("rate_class", "account_number")),
-    Check("V-MF-003", "Bills without kWh, tariff or month", _USAGE, f"kwh_usage IS NULL OR {blank('rate_plan', 'billing_month')}"),
-    Check("V-MF-004", "Billing accounts without a number or cycle", _BILLING, blank("billing_account_nbr", "billing_cycle")),
+    Check(
+        "V-MF-003",
+        "Bills without kWh, tariff or month",
+        _USAGE,
+        f"kwh_usage IS NULL OR {blank('rate_plan', 'billing_month')}",
+    ),
+    Check(
+        "V-MF-004",
+        "Billing accounts without a number or cycle",
+        _BILLING,
+        blank("billing_account_nbr", "billing_cycle"),
+    ),
     Check("V-DV-004", "Exported accounts without a name", _EXPORT, blank("full_name_normalized")),
     Check("V-DV-006", "Exported accounts without an email", _EXPORT, blank("email_address"), "WARN"),
     Check("V-DV-007", "Active accounts without a premise", _EXPORT, f"{_ACTIVE} AND {blank('premise_id')}"),
-    Check("V-DV-008", "Exported premises without a meter", _EXPORT, f"premise_id IS NOT NULL AND {blank('meter_id')}", "WARN"),
-    Check("V-DV-009", "Active accounts without a billing number", _EXPORT, f"{_ACTIVE} AND {blank('billing_account_nbr')}"),
-    Check("V-DV-010", "Addresses that weren't assembled", _EXPORT, f"address_line1 IS NOT NULL AND {blank('full_address')}"),
+    Check(
+        "V-DV-008",
+        "Exported premises without a meter",
+        _EXPORT,
+        f"premise_id IS NOT NULL AND {blank('meter_id')}",
+        "WARN",
+    ),
+    Check(
+        "V-DV-009", "Active accounts without a billing number", _EXPORT, f"{_ACTIVE} AND {blank('billing_account_nbr')}"
+    ),
+    Check(
+        "V-DV-010",
+        "Addresses that weren't assembled",
+        _EXPORT,
+        f"address_line1 IS NOT NULL AND {blank('full_address')}",
+    ),
 )
 
 
@@ -203,13 +175,24 @@ def _outside(column: str, values: Sequence[str]) -> str:
 
 
 CODE_DOMAIN_CHECKS = (
-    Check("V-CV-001", "Unknown customer statuses", _CUSTOMERS, _outside("account_status", (*CUSTOMER_STATUSES, "SUSPENDED"))),
+    Check(
+        "V-CV-001",
+        "Unknown customer statuses",
+        _CUSTOMERS,
+        _outside("account_status", (*CUSTOMER_STATUSES, "SUSPENDED")),
+    ),
     Check("V-CV-002", "Unknown customer types", _CUSTOMERS, _outside("customer_type", STANDARD_VALUES.customer_types)),
     Check("V-CV-003", "Unknown read types", _USAGE, _outside("read_type", STANDARD_VALUES.read_types)),
     Check("V-CV-004", "Unknown meter types", _METERS, _outside("meter_type", STANDARD_VALUES.meter_types)),
-    Check("V-RI-007", "Bills on no active tariff", _unknown_codes("monthly_usage", "rate_plan", "RATE_PLAN", "is_active")),
-    Check("ENT-011", "Rate classes not in the code table", _unknown_codes("energy_account", "rate_class", "RATE_CLASS")),
-    Check("ENT-012", "Statuses not in the code table", _unknown_codes("utility_customer", "account_status", "ACCT_STATUS")),
+    Check(
+        "V-RI-007", "Bills on no active tariff", _unknown_codes("monthly_usage", "rate_plan", "RATE_PLAN", "is_active")
+    ),
+    Check(
+        "ENT-011", "Rate classes not in the code table", _unknown_codes("energy_account", "rate_class", "RATE_CLASS")
+    ),
+    Check(
+        "ENT-012", "Statuses not in the code table", _unknown_codes("utility_customer", "account_status", "ACCT_STATUS")
+    ),
 )
 
 USAGE_RANGE_CHECKS = (
@@ -219,7 +202,9 @@ USAGE_RANGE_CHECKS = (
     Check("V-UQ-004", "Bills that end before they start", _USAGE, BAD_DATE_ORDER),
     Check("V-UQ-005", "Bills for under 1 or over 45 days", _USAGE, "billing_days NOT BETWEEN 1 AND 45"),
     Check("V-UQ-006", "Negative totals", _USAGE, negative("total_billed")),
-    Check("V-UQ-007", "Negative charges", _USAGE, negative("fixed_charge", "energy_charge", "demand_charge", "tax_amount")),
+    Check(
+        "V-UQ-007", "Negative charges", _USAGE, negative("fixed_charge", "energy_charge", "demand_charge", "tax_amount")
+    ),
 )
 
 FORMAT_CHECKS = (
@@ -235,10 +220,10 @@ FORMAT_CHECKS = (
 )
 
 CARDINALITY_CHECKS = (
-    Check("V-CC-001", "Customers with several primary emails", _repeated(_primary_emails, "customer_id")),
+    Check("V-CC-001", "Customers with several primary emails", repeated(_primary_emails, "customer_id")),
     Check("V-CC-002", "Customers without any contact", _childless("utility_customer", "customer_contact")),
     Check("ENT-010", "Active accounts whose customer has no primary email", _active_without_email),
-    Check("V-MC-001", "Premises with several active meters", _repeated(_meters_in_service, "premise_id")),
+    Check("V-MC-001", "Premises with several active meters", repeated(_meters_in_service, "premise_id")),
     Check("V-MC-002", "Open premises without any meter", _childless("premise", "meter"), "end_date IS NULL"),
     Check("INT-02", "Accounts without any billing account", _childless("energy_account", "billing_account")),
 )

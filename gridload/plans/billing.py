@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from gridload.functions.dates import is_month
 from gridload.functions.decimals import percent, total
-from gridload.functions.frames import aggregate
+from gridload.functions.frames import aggregate, computed_once
 from gridload.functions.sql import literal, one_of
+from gridload.functions.text import blank
 from gridload.operators.joins import lookup, rows_for_keys
 from gridload.operators.rules import accepted
 from gridload.plans import service
@@ -119,6 +120,36 @@ def with_read_check(usage: DataFrame, meters: DataFrame, tolerance: Decimal = RE
     )
 
 
+def register_gaps(usage: DataFrame, tolerance: Decimal = READING_TOLERANCE_KWH) -> DataFrame:
+    """The months in which a meter's register doesn't open where it closed the month before.
+
+    Units that were SKIPPED are on no bill, and those that OVERLAP are on two. Of several bills in a month,
+    the lowest opening and the highest closing reading count, which leaves a meter one row per month.
+    """
+    read = usage.where(is_month("billing_month")).dropna(subset=["prev_meter_reading", "curr_meter_reading"])
+    months = aggregate(
+        read.where(f"NOT {blank('meter_id')}"),
+        ["meter_id", "billing_month"],
+        "min(prev_meter_reading) AS opening_reading",
+        "max(curr_meter_reading) AS closing_reading",
+    )
+    former = "lag(struct(billing_month, closing_reading)) OVER (PARTITION BY meter_id ORDER BY billing_month)"
+    follows = "add_months(CAST(former.billing_month AS date), 1) = CAST(billing_month AS date)"
+    gap = "opening_reading - former.closing_reading"
+    return (
+        months.selectExpr("*", f"{former} AS former")
+        .where(f"{follows} AND abs({gap}) > {tolerance}")
+        .selectExpr(
+            "meter_id",
+            "billing_month",
+            "former.closing_reading AS last_closing_reading",
+            "opening_reading",
+            f"{gap} AS gap_units",
+            f"IF({gap} > 0, 'SKIPPED', 'OVERLAP') AS finding",
+        )
+    )
+
+
 def grade(rated: DataFrame, meters: DataFrame) -> DataFrame:
     """Add `usage_grade` to rated usage."""
     branches = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in GRADES.items())
@@ -131,7 +162,8 @@ def total_differs(tolerance: Decimal = BILL_TOLERANCE) -> str:
 
 def bill_variance(rated: DataFrame, tolerance: Decimal = BILL_TOLERANCE) -> DataFrame:
     """The bills whose stored total is further from the calculated one than the tolerance."""
-    return rated.where(total_differs(tolerance)).selectExpr("*", "total_billed - calc_total_billed AS variance")
+    variance = computed_once("total_billed - calc_total_billed")
+    return rated.selectExpr("*", f"{variance} AS variance").where(f"abs(variance) > {tolerance}")
 
 
 def rerating_effect(judged: DataFrame, plans: DataFrame) -> DataFrame:
@@ -155,8 +187,7 @@ def usage_with_context(source: Source) -> DataFrame:
     meters = source.latest("meter").select("meter_id", "meter_number", "meter_type")
     premises = source.latest("premise").select("premise_id", "address_line1", "city", "state_code")
 
-    usage = source.latest("monthly_usage").select("usage_id", key, "meter_id", "premise_id", "billing_month", "kwh_usage")
-    usage = lookup(usage, meters, "meter_id", "inner")
+    usage = lookup(source.latest("monthly_usage"), meters, "meter_id", "inner")
     usage = lookup(usage, accounts.join(billing, key, "left"), key, "inner")
     return lookup(usage, premises, "premise_id").select(
         "usage_id", key, "billing_month", "kwh_usage", "customer_id", "account_number", "rate_class",
@@ -164,18 +195,13 @@ def usage_with_context(source: Source) -> DataFrame:
     )
 
 
-def missing_bills(source: Source, months: Sequence[str]) -> DataFrame:
-    """Each of `months` in which an active account was open from the first day, but has no bill.
+def missing_bills(accounts: DataFrame, usage: DataFrame, months: Sequence[str]) -> DataFrame:
+    """Each of `months` in which one of the accounts was open from the first day, but has no bill.
 
     Bills shrink to one set of at most `len(months)` values per account before the shuffle.
     """
-    in_period = source.latest("monthly_usage").where(one_of("billing_month", months))
-    billed = aggregate(in_period, ["energy_account_id"], "collect_set(billing_month) AS billed")
+    key = "energy_account_id"
+    billed = aggregate(usage.where(one_of("billing_month", months)), [key], "collect_set(billing_month) AS billed")
     due = f"filter(array({', '.join(map(literal, months))}), month -> CAST(month AS date) >= open_date)"
-    return (
-        service.active_accounts(source)
-        .join(billed, "energy_account_id", "left")
-        .selectExpr(
-            "energy_account_id", f"explode(array_except({due}, coalesce(billed, array()))) AS billing_month", "customer_id"
-        )
-    )
+    unbilled = f"array_except({due}, coalesce(billed, array()))"
+    return accounts.join(billed, key, "left").selectExpr(key, f"explode({unbilled}) AS billing_month", "customer_id")

@@ -62,7 +62,13 @@ def meter_rules(allowed: AllowedValues = STANDARD_VALUES) -> list[Rule]:
     return [
         text_required("VAL-MTR-001", "meter_number"),
         listed("VAL-MTR-002", "meter_type", allowed.meter_types),
-        Rule("VAL-MTR-003", "multiplier <= 0", "multiplier was not positive and is now 1", Action.DEFAULT, {"multiplier": "1"}),
+        Rule(
+            "VAL-MTR-003",
+            "multiplier <= 0",
+            "multiplier was not positive and is now 1",
+            Action.DEFAULT,
+            {"multiplier": "1"},
+        ),
     ]
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from gridload.functions.sql import any_of, literal
 from gridload.operators.cursors import Cursor
 from gridload.operators.joins import lookup, rows_for_keys, union_all
+from gridload.operators.merge import with_stored
 from gridload.plans import exports
 from gridload.plans.codes import in_domain
 from gridload.plans.watermarks import read_cursors, table_cursor
+from gridload.sources.schemas import VERSIONED
 from gridload.sources.source import Source
 
 # The tables that feed the account export, with the flag by which each reports a change.
@@ -26,6 +28,9 @@ ACCOUNT_TABLES = {
     "meter": "by_meter",
 }
 
+# Those of them that feed the customer export too.
+OWNER_TABLES = ("utility_customer", "customer_contact")
+
 # What the account export picks from history, with the flag that reports a different pick.
 _PICKS = {
     "billing_account_id": "billing_changed",
@@ -58,7 +63,7 @@ def changed_account_keys(source: Source, cursors: Mapping[str, Cursor]) -> DataF
         per_parent = union_all(hits).groupBy(column).agg(F.expr("collect_set(tables[0]) AS tables"))
         return lookup(source.latest(via).select(_KEY, column), per_parent, column, "inner").select(_KEY, "tables")
 
-    owners = [changed(table, "customer_id") for table in ("utility_customer", "customer_contact")]
+    owners = [changed(table, "customer_id") for table in OWNER_TABLES]
     hits = union_all(
         [
             reach(owners, "energy_account", "customer_id"),
@@ -106,6 +111,25 @@ def code_change_impact(source: Source, cursor: Cursor) -> DataFrame:
     return impact.select(_KEY, "domain", "code").distinct()
 
 
+def change_profile(source: Source, last_load: datetime) -> DataFrame:
+    """Per table: how many records are new since `last_load`, and how many changed in each column.
+
+    `change` is NEW, a column's name, or NOTHING for a record that was touched but holds the same values.
+    """
+
+    def profile(table: str) -> DataFrame:
+        key, *columns = (name for name in VERSIONED[table] if name not in ("created_at", "updated_at"))
+        then = source.before(last_load).latest(table)
+        compared = with_stored(source.since(last_load).latest(table), then, [key], columns)
+        differs = {name: f"is_stored AND {name} IS DISTINCT FROM stored_{name}" for name in columns}
+        kinds = {"NEW": "NOT is_stored", **differs, "NOTHING": f"is_stored AND NOT {any_of(differs.values())}"}
+        counts = ", ".join(f"'{change}', count_if({condition})" for change, condition in kinds.items())
+        return compared.selectExpr(f"'{table}' AS table_name", f"map({counts}) AS counts")
+
+    per_table = union_all(map(profile, VERSIONED))
+    return per_table.selectExpr("table_name", "explode(counts) AS (change, records)").where("records > 0")
+
+
 def unnoticed_account_changes(source: Source, last_load: datetime, as_of: date) -> DataFrame:
     """Accounts whose export has changed since `last_load` although its timestamp is still older.
 

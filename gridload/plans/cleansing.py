@@ -70,7 +70,8 @@ def standardize_contacts(contacts: DataFrame) -> DataFrame:
 def standardize_addresses(premises: DataFrame) -> DataFrame:
     """Trim and case the address parts, and add `mailing_address`, which skips the missing ones."""
     trimmed = {part: f"trim({part})" for part in ("address_line1", "address_line2", "zip_code")}
-    cleaned = title_cased(with_values(premises, {**trimmed, "state_code": "upper(trim(state_code))"}), ["city", "county"])
+    cased = {"city": title_case("city"), "county": title_case("county"), "state_code": "upper(trim(state_code))"}
+    cleaned = with_values(premises, {**trimmed, **cased})
     optional_parts = {"address_line2": ", ", "city": ", ", "state_code": ", ", "zip_code": " "}
     tail = " || ".join(f"coalesce('{before}' || nullif({part}, ''), '')" for part, before in optional_parts.items())
     return cleaned.selectExpr("*", f"address_line1 || {tail} AS mailing_address")

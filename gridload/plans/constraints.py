@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from gridload.functions.sql import any_of
 from gridload.operators.joins import flag_known, lookup
-from gridload.operators.ranking import flag_first
+from gridload.operators.ranking import flag_first, number_rows
 from gridload.operators.rules import Rule, first_failure
+from gridload.plans.catalogue import UNKNOWN_PARENT
 from gridload.plans.rating import CHARGES
 
 CODES = ("TOO_LONG", "OVERFLOW", "NO_PARENT", "DUPLICATE_KEY", "DUPLICATE_METER")
@@ -36,6 +37,13 @@ def require_parent(rows: DataFrame, parents: DataFrame, on: str, code: str = "NO
     return first_failure(flag_known(rows, parents, on, "_has_parent"), [rule]).drop("_has_parent")
 
 
+def resolve_keys(children: DataFrame, parents: DataFrame, on: str, name: str) -> DataFrame:
+    """Add `name`: the parent's number in order of its id. Children of any other parent are refused."""
+    keys = number_rows(parents.select(on), name, [on])
+    unresolved = Rule(UNKNOWN_PARENT, f"{name} IS NULL", f"{on} is unknown or was rejected")
+    return first_failure(lookup(children, keys, on), [unresolved])
+
+
 def require_unique(
     rows: DataFrame, stored: DataFrame, columns: Sequence[str], owner: str, order: Sequence[str], code: str
 ) -> DataFrame:
@@ -55,12 +63,14 @@ def require_unique(
 
 
 def check_customers(customers: DataFrame) -> DataFrame:
+    """A customer's full name must fit its column."""
     return first_failure(customers, [too_long("full_name_normalized", MAX_FULL_NAME_LENGTH)])
 
 
 def check_accounts(
     accounts: DataFrame, stored_customers: DataFrame, stored_accounts: DataFrame, stored_meters: DataFrame
 ) -> DataFrame:
+    """An account needs a stored customer, and an account number and meter number of its own."""
     order = ("record_effective_ts", "energy_account_id")
     rows = require_parent(accounts, stored_customers, "customer_id")
     rows = require_unique(rows, stored_accounts, ["account_number"], "energy_account_id", order, "DUPLICATE_KEY")
@@ -68,6 +78,7 @@ def check_accounts(
 
 
 def check_usage(usage: DataFrame, stored_accounts: DataFrame, stored_usage: DataFrame) -> DataFrame:
+    """A bill must fit its columns, have a stored account, and be that account's only one of its month."""
     overflow = any_of(f"abs({charge}) >= {CHARGE_LIMIT}" for charge in CHARGES.values())
     rules = [too_long("usage_id", MAX_USAGE_ID_LENGTH), Rule("OVERFLOW", overflow, "a charge is too large to store")]
     rows = require_parent(first_failure(usage, rules), stored_accounts, "energy_account_id")

@@ -33,4 +33,5 @@ def linked_customers(source: Source, scratch: Scratch) -> DataFrame:
     grouped = customers.join(members.toDF("customer_id", "root"), "customer_id", "left").selectExpr(
         "customer_id", "coalesce(root, customer_id) AS group_id"
     )
-    return lookup(grouped, sizes, "group_id").selectExpr("customer_id", "group_id", "coalesce(group_size, 1) AS group_size")
+    sized = lookup(grouped, sizes, "group_id")
+    return sized.selectExpr("customer_id", "group_id", "coalesce(group_size, 1) AS group_size")

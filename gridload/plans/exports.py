@@ -39,9 +39,8 @@ ACCOUNT_EXPORT = (
 
 # Concatenation, unlike concat_ws, lets a missing mandatory part make the whole text null.
 FULL_NAME = "trim(upper(first_name || ' ' || coalesce(middle_name || ' ', '') || last_name))"
-FULL_ADDRESS = (
-    "trim(address_line1 || coalesce(', ' || address_line2, '') || ', ' || city || ', ' || state_code || ' ' || zip_code)"
-)
+FULL_ADDRESS = """trim(
+    address_line1 || coalesce(', ' || address_line2, '') || ', ' || city || ', ' || state_code || ' ' || zip_code)"""
 
 
 def describe_customers(customers: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridload.functions.frames import aggregate
 from gridload.functions.sql import literal
 from gridload.operators.joins import lookup, union_all
 from gridload.operators.ranking import latest_per_key, number_rows, with_pages
@@ -16,6 +17,7 @@ RUNS_PER_PAGE = 20
 ERRORS_PER_PAGE = 50
 
 UNKNOWN_ID = "UNKNOWN"
+_NAMES_A_RECORD = f"source_record_id <> {literal(UNKNOWN_ID)}"
 
 COUNTERS = ("records_read", "records_inserted", "records_updated", "records_skipped", "records_rejected")
 
@@ -54,7 +56,7 @@ def run_errors(errors: DataFrame, page_size: int = ERRORS_PER_PAGE) -> DataFrame
     all runs, and each run's first number is subtracted.
     """
     numbered = number_rows(errors, "_number", ["run_id", "error_id"])
-    per_run = numbered.groupBy("run_id").agg(F.expr("min(_number) AS _first"), F.expr("count(*) AS run_total"))
+    per_run = aggregate(numbered, ["run_id"], "min(_number) AS _first", "count(*) AS run_total")
     return with_pages(lookup(numbered, per_run, "run_id"), "_number - _first", page_size).drop("_number", "_first")
 
 
@@ -65,6 +67,24 @@ def error_page(errors: DataFrame, run_id: int, page: int, page_size: int = ERROR
     return rows.selectExpr("*", f"{of_run.count()}L AS run_total")
 
 
+def error_summary(errors: DataFrame) -> DataFrame:
+    """Per run, entity and error code: the records rejected, and how many of them for the first time.
+
+    A rise in new rejects points at the source; recurring ones are a backlog. Entries that name no record
+    can't be told apart and are left out.
+    """
+    rule = ["source_entity", "error_code"]
+    failure = [*rule, "source_record_id"]
+    rejects = errors.where(_NAMES_A_RECORD).select("run_id", *failure).distinct()
+    first_runs = aggregate(rejects, failure, "min(run_id) AS run_id").selectExpr("*", "true AS is_first")
+    return aggregate(
+        first_runs.unionByName(rejects.selectExpr("*", "false AS is_first")),
+        ["run_id", *rule],
+        "count_if(NOT is_first) AS records",
+        "count_if(is_first) AS new_records",
+    ).selectExpr("*", "records - new_records AS recurring_records")
+
+
 def latest_reconciliation(runs: DataFrame, figures: DataFrame) -> DataFrame:
     """The scored figures of each job type's newest completed run. An older run never stands in."""
     newest = latest_runs(runs.where("status = 'COMPLETED'")).select("run_id", "job_type")
@@ -90,14 +110,12 @@ def reprocess_rejects(errors: DataFrame, verdicts: Mapping[str, DataFrame]) -> D
     `verdicts` gives, for each source entity, today's `record_id` and `error_code`.
     """
     record = ["source_entity", "source_record_id"]
-    logged = (
-        errors.where(f"source_record_id <> {literal(UNKNOWN_ID)}")
-        .groupBy(*record)
-        .agg(
-            F.expr("count(*) AS times_logged"),
-            F.expr("count(DISTINCT run_id) AS run_count"),
-            F.expr("max_by(error_code, struct(error_timestamp, error_id)) AS last_error_code"),
-        )
+    logged = aggregate(
+        errors.where(_NAMES_A_RECORD),
+        record,
+        "count(*) AS times_logged",
+        "count(DISTINCT run_id) AS run_count",
+        "max_by(error_code, struct(error_timestamp, error_id)) AS last_error_code",
     )
     today = union_all(
         judged.selectExpr(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridload.functions.dates import utc_minute
+from gridload.functions.frames import aggregate
 from gridload.functions.sql import literal
 from gridload.operators.joins import union_all
 from gridload.sources.schemas import BUSINESS
@@ -71,12 +72,7 @@ def approx_month_profile(usage: DataFrame) -> DataFrame:
 
 def usage_quantiles(usage: DataFrame) -> DataFrame:
     """Approximate 1st, 50th and 99th percentile of kWh per tariff and month, leaving out negative use."""
-    return (
-        usage.where("kwh_usage >= 0")
-        .groupBy("rate_plan", "billing_month")
-        .agg(
-            F.expr("count(*) AS bills"),
-            F.expr(f"approx_percentile(kwh_usage, array(0.01, 0.5, 0.99), {QUANTILE_ACCURACY}) AS kwh"),
-        )
-        .selectExpr("rate_plan", "billing_month", "bills", "kwh[0] AS kwh_p01", "kwh[1] AS kwh_p50", "kwh[2] AS kwh_p99")
-    )
+    group = ["rate_plan", "billing_month"]
+    quantiles = f"approx_percentile(kwh_usage, array(0.01, 0.5, 0.99), {QUANTILE_ACCURACY})"
+    sketched = aggregate(usage.where("kwh_usage >= 0"), group, "count(*) AS bills", f"{quantiles} AS kwh")
+    return sketched.selectExpr(*group, "bills", "kwh[0] AS kwh_p01", "kwh[1] AS kwh_p50", "kwh[2] AS kwh_p99")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gridload.functions.decimals import cents
+from gridload.functions.frames import with_values
 from gridload.operators.joins import lookup
 from gridload.plans.codes import in_domain, unique_codes
 from gridload.sources.source import Source
@@ -39,8 +40,12 @@ _QUALITY = "CASE WHEN read_type = 'ESTIMATED' THEN 'ESTIMATED' WHEN is_correctio
 
 
 def tariff_entry(key: str, as_type: str) -> str:
-    """A top-level entry of `attributes`; null if it is absent, or the text is no JSON object."""
-    return f"try_variant_get(try_parse_json(attributes), '$.{key}', '{as_type}')"
+    """A top-level entry of `attributes`; null if it is absent, or the text is no JSON object.
+
+    The parser ignores whatever follows the first value. Inside brackets it has to read all of the text.
+    """
+    listed = "try_parse_json('[' || attributes || ']')"
+    return f"IF(try_variant_get({listed}, '$[1]') IS NULL, try_variant_get({listed}, '$[0].{key}', '{as_type}'), NULL)"
 
 
 def with_rates(code_value: DataFrame) -> DataFrame:
@@ -61,17 +66,19 @@ def compute_charges(df: DataFrame) -> DataFrame:
     Each product is rounded to cents before it is added, as on a printed bill. Energy is billed on metered
     kWh, not on adjusted kWh. Without a demand rate or reading there is no demand charge; any other missing
     rate leaves the total null.
+
+    Each charge gets just the digits that its factors can fill, since Spark holds up to 18 in a long.
     """
     return (
         df.selectExpr(
             "*",
-            f"{cents('fixed_rate')} AS calc_fixed_charge",
-            f"{cents('kwh_usage * energy_rate_per_kwh')} AS calc_energy_charge",
-            f"{cents('coalesce(peak_demand_kw * demand_rate_per_kw, 0)')} AS calc_demand_charge",
+            "fixed_rate AS calc_fixed_charge",
+            f"{cents('kwh_usage * energy_rate_per_kwh', 15)} AS calc_energy_charge",
+            f"{cents('coalesce(peak_demand_kw * demand_rate_per_kw, 0)', 13)} AS calc_demand_charge",
         )
-        .selectExpr("*", "CAST(calc_fixed_charge + calc_energy_charge + calc_demand_charge AS decimal(20,2)) AS calc_subtotal")
+        .selectExpr("*", "calc_fixed_charge + calc_energy_charge + calc_demand_charge AS calc_subtotal")
         .selectExpr("*", f"{cents('calc_subtotal * tax_rate')} AS calc_tax_amount")
-        .selectExpr("*", "CAST(calc_subtotal + calc_tax_amount AS decimal(20,2)) AS calc_total_billed")
+        .selectExpr("*", f"{cents('calc_subtotal + calc_tax_amount')} AS calc_total_billed")
     )
 
 
@@ -91,3 +98,8 @@ def rated_usage(source: Source) -> DataFrame:
 def usage_export(usage: DataFrame, code_value: DataFrame) -> DataFrame:
     """Rated usage in the layout that is loaded: calculated charges only. Invalid rows stay."""
     return rate(usage, code_value).selectExpr(*USAGE_EXPORT)
+
+
+def with_uniform_charges(rated: DataFrame) -> DataFrame:
+    """All calculated charges in the one type that holds any of them, as readers of the export expect."""
+    return with_values(rated, {charge: cents(charge) for charge in CHARGES.values()})

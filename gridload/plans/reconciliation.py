@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridload.functions.decimals import ratio, total
-from gridload.functions.sql import literal
+from gridload.functions.sql import any_of, literal
 from gridload.operators.joins import union_all
 from gridload.plans import exports, rating
 from gridload.sources.schemas import id_column
@@ -92,16 +92,46 @@ def reconcile_measures(rated: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def usage_drift(judged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The bills behind a failed reconciliation: one row per usage id on which source and usage table differ.
+
+    `finding` is NOT_LOADED for a valid bill that the table lacks; NOT_IN_SOURCE or NOW_INVALID for a stored
+    one that the source no longer backs; else MOVED_MONTH or AMOUNTS_DIFFER. The gaps are source minus
+    target with invalid bills as 0, so they add up to the differences of `reconcile_measures`.
+    """
+    amounts = [column for measure, (column, _) in MEASURES.items() if measure != "COUNT"]
+    calculated = ", ".join(f"{rating.CHARGES.get(column, column)} AS {column}" for column in amounts)
+    source = judged.selectExpr(
+        "usage_id", "error_code", f"IF(error_code IS NULL, struct(billing_month, {calculated}), NULL) AS source"
+    )
+    target = stored.selectExpr("usage_id", f"struct(billing_month, {', '.join(amounts)}) AS target")
+    differ = any_of(f"source.{column} IS DISTINCT FROM target.{column}" for column in amounts)
+    finding = f"""CASE
+        WHEN target IS NULL THEN IF(source IS NULL, NULL, 'NOT_LOADED')
+        WHEN source IS NULL THEN IF(error_code IS NULL, 'NOT_IN_SOURCE', 'NOW_INVALID')
+        WHEN source.billing_month <> target.billing_month THEN 'MOVED_MONTH'
+        WHEN {differ} THEN 'AMOUNTS_DIFFER' END"""
+    compared = source.join(target, "usage_id", "full").selectExpr(
+        "usage_id",
+        f"{finding} AS finding",
+        "error_code",
+        "source.billing_month AS source_month",
+        "target.billing_month AS target_month",
+        "coalesce(source.kwh_usage, 0) - coalesce(target.kwh_usage, 0) AS kwh_gap",
+        "coalesce(source.total_billed, 0) - coalesce(target.total_billed, 0) AS billed_gap",
+    )
+    return compared.where("finding IS NOT NULL")
+
+
 def reconcile_exports(source: Source, as_of: date) -> DataFrame:
     """Whether each export has exactly one row per source id, and the usage export all the kWh."""
 
     def compare(name: str, table: str, export: DataFrame) -> DataFrame:
-        kwh = f"{total('kwh_usage', 3)}" if table == "monthly_usage" else "CAST(NULL AS decimal(38,3))"
+        kwh = total("kwh_usage", 3) if table == "monthly_usage" else "CAST(NULL AS decimal(38,3))"
         label = f"{literal(name)} AS export_name"
         read = source.latest(table).selectExpr(label, "count(*) AS source_rows", f"{kwh} AS source_kwh")
-        exported = export.selectExpr(
-            label, "count(*) AS export_rows", f"count(DISTINCT {id_column(table)}) AS export_keys", f"{kwh} AS export_kwh"
-        )
+        keys = f"count(DISTINCT {id_column(table)})"
+        exported = export.selectExpr(label, "count(*) AS export_rows", f"{keys} AS export_keys", f"{kwh} AS export_kwh")
         return read.unionByName(exported, allowMissingColumns=True)
 
     figures = union_all(

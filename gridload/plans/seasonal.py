@@ -18,13 +18,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from gridload.functions.dates import is_month
-from gridload.functions.frames import aggregate
+from gridload.functions.frames import aggregate, with_values
 from gridload.functions.sql import literal, one_of
 from gridload.operators.joins import lookup
+from gridload.operators.ranking import latest_per_key
 from gridload.operators.rules import accepted, first_failure
-from gridload.plans import billing
+from gridload.plans import billing, rating, service
 from gridload.plans.validation import METERING_RULES
 from gridload.scratch import Scratch
+from gridload.sources.source import Source
 
 # Waves per year in the shared season, and the weight, in premise-months, that pulls them towards flat.
 SEASON_HARMONICS = 3
@@ -58,11 +60,11 @@ class UsageModel:
     season: Sequence[float]
     premises: DataFrame
 
-    def predict(self, bills: DataFrame) -> DataFrame:
-        """Add `expected_kwh` and the premise's figures to those bills whose premise the model knows."""
+    def predict(self, bills: DataFrame, keep_unknown: bool = False) -> DataFrame:
+        """Add `expected_kwh` and the premise's figures. Bills of unknown premises are dropped, or get nulls."""
         own = f"level + cos_weight * {_wave('cos', _MONTH)} + sin_weight * {_wave('sin', _MONTH)}"
         expected = f"exp({_season_of(self.season, _MONTH)} + {own}) AS expected_kwh"
-        return lookup(bills, self.premises, "premise_id", "inner").selectExpr("*", expected)
+        return lookup(bills, self.premises, "premise_id", "left" if keep_unknown else "inner").selectExpr("*", expected)
 
 
 def _season_of(season: Sequence[float], month: str) -> str:
@@ -142,13 +144,31 @@ def backtest(usage: DataFrame, months: Sequence[str], scratch: Scratch) -> DataF
     trusted = usage.where(f"{TRUSTED_READ} AND {one_of('billing_month', months)}")
     reads = scratch.stage(trusted.select("usage_id", "premise_id", "billing_month", "kwh_usage"))
     held_out = f"billing_month = {literal(months[-1])}"
-    return (
-        fit(reads.where(f"NOT {held_out}"), scratch)
-        .predict(reads.where(held_out))
-        .selectExpr(
-            "usage_id", "premise_id", "kwh_usage AS actual_kwh", "mean_kwh AS baseline_kwh", "expected_kwh AS estimated_kwh"
-        )
+    estimates = fit(reads.where(f"NOT {held_out}"), scratch).predict(reads.where(held_out))
+    return estimates.selectExpr(
+        "usage_id", "premise_id", "kwh_usage AS actual_kwh", "mean_kwh AS baseline_kwh", "expected_kwh AS estimated_kwh"
+    )
+
+
+def estimate_missing_bills(source: Source, months: Sequence[str], scratch: Scratch) -> DataFrame:
+    """The kWh and amount that each missing bill of `months` would probably have had.
+
+    The premise and tariff are those of the account's latest bill. Peak demand isn't estimated, so the
+    amount has no demand charge. Both figures are null for an account with too little history.
+    """
+    key = "energy_account_id"
+    in_period = source.latest("monthly_usage").where(one_of("billing_month", months))
+    bills = scratch.stage(
+        in_period.select("usage_id", key, "premise_id", "billing_month", "rate_plan", "read_type", "kwh_usage")
     )
+    latest_bills = latest_per_key(bills, [key], ["billing_month", "usage_id"]).select(key, "premise_id", "rate_plan")
+    missing = billing.missing_bills(service.active_accounts(source), bills, months).join(latest_bills, key, "left")
+    estimated = fit(bills.where(TRUSTED_READ), scratch).predict(missing, keep_unknown=True)
+    quantities = {"kwh_usage": "try_cast(expected_kwh AS decimal(12,3))", "peak_demand_kw": "0"}
+    tariffs = rating.rate_plans(source.rows("code_value"))
+    rated = rating.compute_charges(lookup(with_values(estimated, quantities), tariffs, "rate_plan"))
+    figures = ("kwh_usage AS estimated_kwh", "calc_total_billed AS estimated_billed")
+    return rated.selectExpr(key, "billing_month", "premise_id", "rate_plan", *figures)
 
 
 def implausible_reads(usage: DataFrame, meters: DataFrame, scratch: Scratch) -> DataFrame:
@@ -163,7 +183,8 @@ def implausible_reads(usage: DataFrame, meters: DataFrame, scratch: Scratch) ->
             "kwh_usage", "prev_meter_reading", "curr_meter_reading",
         )
     )
-    scored = fit(bills.where(TRUSTED_READ), scratch).predict(bills).selectExpr("*", "ln(kwh_usage / expected_kwh) AS excess")
+    model = fit(bills.where(TRUSTED_READ), scratch)
+    scored = model.predict(bills).selectExpr("*", "ln(kwh_usage / expected_kwh) AS excess")
     suspects = scored.where(f"abs(excess) > greatest(ln({MIN_SUSPECT_FACTOR}), {MIN_SUSPECT_DEVIATIONS} * deviation)")
 
     def near(log_factor: str) -> str:

@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.jobs import reports
+from gridload.operators.checks import Bounds, Check, run_checks
 from gridload.plans import audits, billing
-from gridload.queries.defaults import BUSINESS_DATE, output_folder
-from gridload.sources.source import Source
+from gridload.queries.defaults import BUSINESS_DATE, open_source, output_folder
 
 
-def _audit(spark: SparkSession, source_dir: str, business_date: date, checks: Iterable[audits.Check]) -> DataFrame:
-    return audits.run_checks(Source.parquet(spark, source_dir), business_date, checks).drop("actual_rows")
+def _audit(spark: SparkSession, source_dir: str, business_date: date, checks: Iterable[Check]) -> DataFrame:
+    return run_checks(checks, open_source(spark, source_dir), business_date).drop("actual_rows")
 
 
 def acceptance_report(
@@ -22,21 +22,21 @@ def acceptance_report(
     source_dir: str,
     output_dir: str | None = None,
     business_date: date = BUSINESS_DATE,
-    bounds: Mapping[str, audits.Bounds] | None = None,
+    bounds: Mapping[str, Bounds] | None = None,
 ) -> DataFrame:
     """All audits in one written report: failures first, then tallies and an overall verdict."""
-    checks = audits.all_checks(business_date, bounds)
-    return reports.acceptance_report(Source.parquet(spark, source_dir), business_date, checks, output_folder(spark, output_dir))
+    source, checks = open_source(spark, source_dir), audits.all_checks(business_date, bounds)
+    return reports.acceptance_report(source, business_date, checks, output_folder(spark, output_dir))
 
 
 def check_row_counts(
     spark: SparkSession,
     source_dir: str,
     business_date: date = BUSINESS_DATE,
-    bounds: Mapping[str, audits.Bounds] | None = None,
+    bounds: Mapping[str, Bounds] | None = None,
 ) -> DataFrame:
     """Table sizes and change volumes against their expected range, which `bounds` can set per check."""
-    return audits.run_checks(Source.parquet(spark, source_dir), business_date, audits.row_count_checks(business_date, bounds))
+    return run_checks(audits.row_count_checks(business_date, bounds), open_source(spark, source_dir), business_date)
 
 
 def check_duplicate_keys(spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE) -> DataFrame:
@@ -91,9 +91,9 @@ def check_relationships(spark: SparkSession, source_dir: str, business_date: dat
 
 def find_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """The child records whose parent doesn't exist."""
-    return audits.find_orphans(Source.parquet(spark, source_dir))
+    return audits.find_orphans(open_source(spark, source_dir))
 
 
 def check_estimated_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's share of estimated reads, with a warning where it is unusually low or high."""
-    return billing.estimated_share(Source.parquet(spark, source_dir).latest("monthly_usage"))
+    return billing.estimated_share(open_source(spark, source_dir).latest("monthly_usage"))

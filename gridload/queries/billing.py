@@ -7,72 +7,76 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.functions.dates import billed_months, previous_month
-from gridload.plans import billing, changes, rating, seasonal, validation
-from gridload.queries.defaults import BUSINESS_DATE, HISTORY_MONTHS
+from gridload.plans import billing, changes, rating, seasonal, service, validation
+from gridload.queries.defaults import BUSINESS_DATE, HISTORY_MONTHS, open_source
 from gridload.scratch import Scratch
-from gridload.sources.source import Source
 
 
 def rate_plan_params(spark: SparkSession, source_dir: str) -> DataFrame:
     """The active tariffs, with their JSON attributes as typed rates."""
-    return rating.rate_plans(Source.parquet(spark, source_dir).rows("code_value"))
+    return rating.rate_plans(open_source(spark, source_dir).rows("code_value"))
 
 
 def usage_billing_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every bill rated against its tariff, exact to the cent."""
-    source = Source.parquet(spark, source_dir)
-    return rating.usage_export(source.latest("monthly_usage"), source.rows("code_value"))
+    source = open_source(spark, source_dir)
+    return rating.with_uniform_charges(rating.usage_export(source.latest("monthly_usage"), source.rows("code_value")))
 
 
 def billing_month_export(
     spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE, month: str | None = None
 ) -> DataFrame:
     """The rated bills of one month, by default the one before the business date."""
-    source = Source.parquet(spark, source_dir)
+    source = open_source(spark, source_dir)
     bills = billing.month_slice(source, month or previous_month(business_date))
-    return rating.usage_export(bills, source.rows("code_value"))
+    return rating.with_uniform_charges(rating.usage_export(bills, source.rows("code_value")))
 
 
 def monthly_billing_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """What was used and billed each month, and how many bills were rejected or corrected."""
-    return billing.monthly_summary(validation.judged_usage(Source.parquet(spark, source_dir)))
+    return billing.monthly_summary(validation.judged_usage(open_source(spark, source_dir)))
 
 
 def month_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's bills by kind: normal, vacant, impossible, corrected and estimated."""
-    return billing.month_inventory(Source.parquet(spark, source_dir).latest("monthly_usage"))
+    return billing.month_inventory(open_source(spark, source_dir).latest("monthly_usage"))
 
 
 def billing_periods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each bill's calendar month, and whether its dates and day count agree with it."""
-    return billing.with_billing_period(Source.parquet(spark, source_dir).latest("monthly_usage")).select(
-        "usage_id", "period_days", "days_match", "month_start", "month_end", "month_days", "previous_month", "within_month"
-    )
+    periods = billing.with_billing_period(open_source(spark, source_dir).latest("monthly_usage"))
+    of_month = ("month_start", "month_end", "month_days", "previous_month", "within_month")
+    return periods.select("usage_id", "period_days", "days_match", *of_month)
 
 
 def meter_read_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each bill's kWh as its register readings give them, and whether the bill disagrees."""
-    source = Source.parquet(spark, source_dir)
+    source = open_source(spark, source_dir)
     checked = billing.with_read_check(source.latest("monthly_usage"), source.latest("meter"))
     return checked.select("usage_id", "multiplier", "read_kwh", "mismatch")
 
 
+def register_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where a meter's readings don't carry on from one month's bill to the next, so that use is lost or doubled."""
+    return billing.register_gaps(open_source(spark, source_dir).latest("monthly_usage"))
+
+
 def grade_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """A grade for each bill, from its quantities, dates, tariff and readings."""
-    source = Source.parquet(spark, source_dir)
+    source = open_source(spark, source_dir)
     return billing.grade(rating.rated_usage(source), source.latest("meter")).select("usage_id", "usage_grade")
 
 
 def bill_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The bills whose stored total is more than five cents from the calculated one."""
-    return billing.bill_variance(rating.rated_usage(Source.parquet(spark, source_dir))).select(
+    return billing.bill_variance(rating.rated_usage(open_source(spark, source_dir))).select(
         "usage_id", "billing_month", "rate_plan", "total_billed", "calc_total_billed", "variance"
     )
 
 
 def rerate_changed_plans(spark: SparkSession, source_dir: str) -> DataFrame:
     """What the tariffs that changed since the last load do to their bills, per tariff and month."""
-    source = Source.parquet(spark, source_dir)
+    source = open_source(spark, source_dir)
     cursor = changes.table_cursors(source.rows("etl_watermark"), ["code_value"])["code_value"]
     plans = changes.changed_plans(source.rows("code_value"), cursor)
     return billing.rerating_effect(validation.judged_usage(source), plans)
@@ -80,25 +84,34 @@ def rerate_changed_plans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def usage_with_context(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bills with their account, meter, billing number and address."""
-    return billing.usage_with_context(Source.parquet(spark, source_dir))
+    return billing.usage_with_context(open_source(spark, source_dir))
 
 
 def missing_bills(
     spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE, months: int = HISTORY_MONTHS
 ) -> DataFrame:
     """The months for which an active account should have a bill and has none."""
-    return billing.missing_bills(Source.parquet(spark, source_dir), billed_months(business_date, months))
+    source, due = open_source(spark, source_dir), billed_months(business_date, months)
+    return billing.missing_bills(service.active_accounts(source), source.latest("monthly_usage"), due)
+
+
+def estimate_missing_bills(
+    spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE, months: int = HISTORY_MONTHS
+) -> DataFrame:
+    """The unbilled revenue: each missing bill with the kWh and amount that the seasonal model expects of it."""
+    source, due = open_source(spark, source_dir), billed_months(business_date, months)
+    return seasonal.estimate_missing_bills(source, due, Scratch(spark))
 
 
 def estimate_monthly_usage(
     spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE, months: int = HISTORY_MONTHS
 ) -> DataFrame:
     """The last month's actual reads beside what a seasonal model, trained on the months before, expected."""
-    usage = Source.parquet(spark, source_dir).latest("monthly_usage")
+    usage = open_source(spark, source_dir).latest("monthly_usage")
     return seasonal.backtest(usage, billed_months(business_date, months), Scratch(spark))
 
 
 def flag_implausible_reads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid bills that are so far from their premise's normal use that the meter was probably misread."""
-    source = Source.parquet(spark, source_dir)
+    source = open_source(spark, source_dir)
     return seasonal.implausible_reads(source.latest("monthly_usage"), source.latest("meter"), Scratch(spark))

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridload.operators import mapping
 from gridload.plans import cleansing, duplicates
+from gridload.queries.defaults import open_source
 from gridload.scratch import Scratch
-from gridload.sources.source import Source
 
 
 def standardize_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer names in title case, with a `Last, First` name."""
-    customers = Source.parquet(spark, source_dir).latest("utility_customer")
-    return cleansing.standardize_names(customers).select("customer_id", "first_name", "middle_name", "last_name", "full_name")
+    customers = cleansing.standardize_names(open_source(spark, source_dir).latest("utility_customer"))
+    return customers.select("customer_id", "first_name", "middle_name", "last_name", "full_name")
 
 
 def standardize_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Emails and US phones in one format. A bad value becomes null with a warning, and its row stays."""
-    contacts = Source.parquet(spark, source_dir).latest("customer_contact")
+    contacts = open_source(spark, source_dir).latest("customer_contact")
     return cleansing.standardize_contacts(contacts).select(
         "contact_id", "customer_id", "contact_type", "contact_value", "warning_code"
     )
@@ -28,8 +28,8 @@ def standardize_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def standardize_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Premise addresses trimmed and cased, with one mailing line that skips missing parts."""
-    premises = Source.parquet(spark, source_dir).latest("premise")
-    return cleansing.standardize_addresses(premises).select("premise_id", "city", "county", "state_code", "mailing_address")
+    premises = cleansing.standardize_addresses(open_source(spark, source_dir).latest("premise"))
+    return premises.select("premise_id", "city", "county", "state_code", "mailing_address")
 
 
 def apply_mapping(
@@ -39,9 +39,9 @@ def apply_mapping(
     mappings: Sequence[mapping.ColumnMapping] = cleansing.USAGE_MAPPING,
 ) -> DataFrame:
     """Every row of a source table in a target's layout, by a list of column mappings."""
-    return mapping.apply_mapping(Source.parquet(spark, source_dir).rows(table), mappings)
+    return mapping.apply_mapping(open_source(spark, source_dir).rows(table), mappings)
 
 
 def linked_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers grouped by the emails and phones that they share, to find one person under several ids."""
-    return duplicates.linked_customers(Source.parquet(spark, source_dir), Scratch(spark))
+    return duplicates.linked_customers(open_source(spark, source_dir), Scratch(spark))

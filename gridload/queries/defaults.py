@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from gridload.jobs.runs import Run
 from gridload.scratch import new_folder
+from gridload.session import tune
+from gridload.sources.source import Source
 from gridload.targets.parquet import ParquetTarget
 
 # The day on which rows must be valid to count as current.
@@ -18,7 +20,6 @@ LAST_LOAD = datetime(2026, 5, 15, tzinfo=UTC)
 HISTORY_MONTHS = 12
 
 NIGHTLY_START = time(2, tzinfo=UTC)
-MONTHLY_START = time(6, tzinfo=UTC)
 
 
 def output_folder(spark: SparkSession, folder: str | None) -> str:
@@ -26,8 +27,14 @@ def output_folder(spark: SparkSession, folder: str | None) -> str:
     return folder or new_folder(spark)
 
 
+def open_source(spark: SparkSession, folder: str) -> Source:
+    """The source tables in a folder, in a session that has been tuned for them."""
+    return Source.parquet(tune(spark), folder)
+
+
 def open_target(spark: SparkSession, folder: str | None) -> ParquetTarget:
-    return ParquetTarget(spark, output_folder(spark, folder))
+    """The target tables in `output_folder`, in a session that has been tuned for them."""
+    return ParquetTarget(tune(spark), output_folder(spark, folder))
 
 
 def nightly_run(run_id: int, day: date, business_date: date) -> Run:

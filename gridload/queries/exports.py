@@ -7,23 +7,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.plans import exports, service
-from gridload.queries.defaults import BUSINESS_DATE
-from gridload.sources.source import Source
+from gridload.queries.defaults import BUSINESS_DATE, open_source
 
 
 def customer_export(spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE) -> DataFrame:
     """One row per customer, with primary contacts, labels and a change time, and nothing sensitive."""
-    return exports.customer_export(Source.parquet(spark, source_dir), business_date)
+    return exports.customer_export(open_source(spark, source_dir), business_date)
 
 
 def account_export(spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE) -> DataFrame:
     """One row per energy account, with its customer, contacts, billing account, premise and meter."""
-    return exports.account_export(Source.parquet(spark, source_dir), business_date)
+    return exports.account_export(open_source(spark, source_dir), business_date)
 
 
 def primary_contacts(spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE) -> DataFrame:
     """Each customer's newest unexpired primary email and phone."""
-    contacts = Source.parquet(spark, source_dir).latest("customer_contact")
+    contacts = open_source(spark, source_dir).latest("customer_contact")
     return service.primary_contacts(contacts, business_date).select(
         "customer_id", "contact_type", "contact_id", "contact_value", "is_verified", "updated_at"
     )
@@ -31,7 +30,7 @@ def primary_contacts(spark: SparkSession, source_dir: str, business_date: date =
 
 def mailing_contact(spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE) -> DataFrame:
     """Where to send each customer's post: the primary mailing contact, or else the newest."""
-    contacts = Source.parquet(spark, source_dir).latest("customer_contact")
+    contacts = open_source(spark, source_dir).latest("customer_contact")
     return service.mailing_contacts(contacts, business_date).select(
         "customer_id", "contact_id", "contact_value", "is_primary", "effective_date"
     )
@@ -39,20 +38,20 @@ def mailing_contact(spark: SparkSession, source_dir: str, business_date: date =
 
 def current_service_rows(spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE) -> DataFrame:
     """The ids of each account's current billing account, premise and meter."""
-    return service.current_service_rows(Source.parquet(spark, source_dir), business_date)
+    return service.current_service_rows(open_source(spark, source_dir), business_date)
 
 
 def combined_status(spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE) -> DataFrame:
     """One status per account that also reflects its customer's status and both delete flags."""
-    source = Source.parquet(spark, source_dir)
+    source = open_source(spark, source_dir)
     return service.combined_status(source.latest("energy_account"), source.latest("utility_customer"), business_date)
 
 
 def active_service_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """The meters to bill: active, at an open premise of an active account."""
-    return service.active_service_points(Source.parquet(spark, source_dir))
+    return service.active_service_points(open_source(spark, source_dir))
 
 
 def active_meter_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active meters per open premise, to find those with none or several."""
-    return service.active_meter_counts(Source.parquet(spark, source_dir))
+    return service.active_meter_counts(open_source(spark, source_dir))

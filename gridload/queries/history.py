@@ -11,7 +11,7 @@ from gridload.jobs.reconcile import record_measures
 from gridload.jobs.runs import MONTHLY, Run
 from gridload.operators.rules import accepted
 from gridload.plans import history, reconciliation, records, validation
-from gridload.queries.defaults import BUSINESS_DATE, LAST_LOAD, open_target, output_folder
+from gridload.queries.defaults import BUSINESS_DATE, LAST_LOAD, open_source, open_target, output_folder
 from gridload.scratch import stage
 from gridload.sources.source import Source
 
@@ -20,13 +20,13 @@ _PAGE = ("page_number", "page_position")
 
 def run_history(spark: SparkSession, source_dir: str, page_size: int = history.RUNS_PER_PAGE) -> DataFrame:
     """All runs, newest first and in pages, with their duration and counters."""
-    paged = history.run_history(Source.parquet(spark, source_dir).rows("etl_job_run"), page_size)
+    paged = history.run_history(open_source(spark, source_dir).rows("etl_job_run"), page_size)
     return paged.select("run_id", *_PAGE, "job_type", "status", "duration_seconds", *history.COUNTERS)
 
 
 def latest_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most recent run of each job type, whatever came of it."""
-    return history.latest_runs(Source.parquet(spark, source_dir).rows("etl_job_run")).select(
+    return history.latest_runs(open_source(spark, source_dir).rows("etl_job_run")).select(
         "job_type", "run_id", "status", "start_time", "end_time", *history.COUNTERS, "error_summary"
     )
 
@@ -34,38 +34,47 @@ def latest_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_errors(spark: SparkSession, source_dir: str, page_size: int = history.ERRORS_PER_PAGE) -> DataFrame:
     """Each run's rejects in pages, with the run's total."""
     shown = ("source_entity", "source_record_id", "error_code")
-    errors = Source.parquet(spark, source_dir).rows("etl_record_error").select("error_id", "run_id", *shown)
+    errors = open_source(spark, source_dir).rows("etl_record_error").select("error_id", "run_id", *shown)
     return history.run_errors(errors, page_size).select("error_id", "run_id", *_PAGE, "run_total", *shown)
 
 
+def error_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each run's rejected records by rule, split into new ones and those that an earlier run rejected too."""
+    return history.error_summary(open_source(spark, source_dir).rows("etl_record_error"))
+
+
 def score_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every recorded pair of source and target figures, scored against its tolerance."""
-    figures = Source.parquet(spark, source_dir).rows("etl_reconciliation")
+    figures = open_source(spark, source_dir).rows("etl_reconciliation")
     return reconciliation.score_variance(figures).select("recon_id", "variance", "variance_pct", "status")
 
 
 def latest_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scored figures of the newest completed run of each job type."""
-    source = Source.parquet(spark, source_dir)
+    source = open_source(spark, source_dir)
     return history.latest_reconciliation(source.rows("etl_job_run"), source.rows("etl_reconciliation"))
 
 
 def reconcile_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each run accounts for every row that it read."""
-    source = Source.parquet(spark, source_dir)
+    source = open_source(spark, source_dir)
     return reconciliation.run_balance(source.rows("etl_job_run"), source.rows("etl_reconciliation"))
 
 
 def export_run_report(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a CSV report for every run, and return the reports as read back."""
-    source, folder = Source.parquet(spark, source_dir), output_folder(spark, output_dir)
+    source, folder = open_source(spark, source_dir), output_folder(spark, output_dir)
     reports.export_run_reports(source.rows("etl_job_run"), source.rows("etl_reconciliation"), folder)
     return reports.read_run_reports(spark, folder)
 
 
 def reconcile_exports(spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE) -> DataFrame:
     """Whether each export has one row per source record, and the usage export all the kWh."""
-    return reconciliation.reconcile_exports(Source.parquet(spark, source_dir), business_date)
+    return reconciliation.reconcile_exports(open_source(spark, source_dir), business_date)
+
+
+def _usage_as_loaded(source: Source, last_load: datetime) -> DataFrame:
+    return records.usage_records(accepted(validation.judged_usage(source.before(last_load))))
 
 
 def reconcile_measures(
@@ -80,9 +89,14 @@ def reconcile_measures(
 
     The figures, and an overall verdict that fails if any of them does, go to the reconciliation table.
     """
-    source = Source.parquet(spark, source_dir)
+    source = open_source(spark, source_dir)
     today = accepted(validation.judged_usage(source))
-    loaded = records.usage_records(accepted(validation.judged_usage(source.before(last_load))))
-    measures = stage(reconciliation.reconcile_measures(today, loaded))
+    measures = stage(reconciliation.reconcile_measures(today, _usage_as_loaded(source, last_load)))
     record_measures(open_target(spark, target_dir), Run(run_id, business_date), MONTHLY, measures)
     return measures
+
+
+def usage_drift(spark: SparkSession, source_dir: str, last_load: datetime = LAST_LOAD) -> DataFrame:
+    """The single bills that make up the differences of `reconcile_measures`, and why each differs."""
+    source = open_source(spark, source_dir)
+    return reconciliation.usage_drift(validation.judged_usage(source), _usage_as_loaded(source, last_load))

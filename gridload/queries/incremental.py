@@ -6,26 +6,24 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridload.functions.frames import aggregate
 from gridload.functions.sql import one_of
 from gridload.jobs import changed_keys, extracts
 from gridload.jobs.entities import ALL_ENTITIES
 from gridload.jobs.runs import Run, adopt_watermarks, advance_cursors
 from gridload.operators.joins import union_all
 from gridload.plans import changes, watermarks
-from gridload.queries.defaults import BUSINESS_DATE, LAST_LOAD, open_target, output_folder
-from gridload.sources.source import Source
+from gridload.queries.defaults import BUSINESS_DATE, LAST_LOAD, open_source, open_target, output_folder
 from gridload.targets import tables
 
 
 def current_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cursor from which each dataset's next run starts."""
-    return watermarks.current_watermarks(Source.parquet(spark, source_dir).rows("etl_watermark"))
+    return watermarks.current_watermarks(open_source(spark, source_dir).rows("etl_watermark"))
 
 
 def incremental_extract(spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE) -> DataFrame:
     """The records of the three exports that the next daily and monthly loads will read."""
-    source = Source.parquet(spark, source_dir)
+    source = open_source(spark, source_dir)
     cursors = watermarks.read_cursors(source.rows("etl_watermark"), watermarks.EXPORT_CURSORS)
     return union_all(
         entity.extract(source, business_date, cursors[entity.cursor_name]).selectExpr(
@@ -39,22 +37,28 @@ def incremental_extract(spark: SparkSession, source_dir: str, business_date: dat
 
 def changed_account_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The accounts that a change in any of six tables reaches, and which tables reach each."""
-    source = Source.parquet(spark, source_dir)
-    return changes.changed_account_keys(source, changes.table_cursors(source.rows("etl_watermark"), changes.ACCOUNT_TABLES))
+    source = open_source(spark, source_dir)
+    cursors = changes.table_cursors(source.rows("etl_watermark"), changes.ACCOUNT_TABLES)
+    return changes.changed_account_keys(source, cursors)
 
 
 def reference_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The accounts that use a status, customer type or tariff whose entry in the code table has changed."""
-    source = Source.parquet(spark, source_dir)
+    source = open_source(spark, source_dir)
     cursor = changes.table_cursors(source.rows("etl_watermark"), ["code_value"])["code_value"]
     return changes.code_change_impact(source, cursor)
 
 
+def change_profile(spark: SparkSession, source_dir: str, last_load: datetime = LAST_LOAD) -> DataFrame:
+    """What has changed in the source since the last load, by table and column: a look before loading it."""
+    return changes.change_profile(open_source(spark, source_dir), last_load)
+
+
 def unnoticed_account_changes(
     spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE, last_load: datetime = LAST_LOAD
 ) -> DataFrame:
     """The accounts that have changed in a way that the daily load's cursor can't see."""
-    return changes.unnoticed_account_changes(Source.parquet(spark, source_dir), last_load, business_date)
+    return changes.unnoticed_account_changes(open_source(spark, source_dir), last_load, business_date)
 
 
 def advance_watermarks(
@@ -66,7 +70,7 @@ def advance_watermarks(
     status: str = "COMPLETED",
 ) -> DataFrame:
     """The watermark table after a daily run that wrote all changed rows has ended with `status`."""
-    source, target = Source.parquet(spark, source_dir), open_target(spark, target_dir)
+    source, target = open_source(spark, source_dir), open_target(spark, target_dir)
     adopt_watermarks(target, source.rows("etl_watermark"))
     cursors = changes.table_cursors(target.read(tables.WATERMARK), changes.ACCOUNT_TABLES)
     moved = advance_cursors(target, Run(run_id, business_date), changed_keys.table_moves(source, cursors), status)
@@ -80,15 +84,5 @@ def ordered_extract(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, page_size: int = extracts.PAGE_SIZE
 ) -> DataFrame:
     """Write usage in cursor order and in pages. Returns where each page begins and ends, to resume from."""
-    usage = Source.parquet(spark, source_dir).latest("monthly_usage")
-    written = extracts.write_ordered_extract(usage, output_folder(spark, output_dir), page_size)
-    place = "struct(updated_at, usage_id)"
-    pages = aggregate(written, ["page_number"], "count(*) AS row_count", f"min({place}) AS head", f"max({place}) AS tail")
-    return pages.selectExpr(
-        "page_number",
-        "row_count",
-        "head.updated_at AS first_ts",
-        "head.usage_id AS first_id",
-        "tail.updated_at AS last_ts",
-        "tail.usage_id AS last_id",
-    )
+    usage = open_source(spark, source_dir).latest("monthly_usage")
+    return extracts.page_bounds(extracts.write_ordered_extract(usage, output_folder(spark, output_dir), page_size))

@@ -7,33 +7,32 @@ then load what has changed since. Against a standing target, use `gridload.jobs`
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import astuple
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridload.functions.dates import month_start
 from gridload.functions.decimals import percent
 from gridload.functions.sql import literal, one_of
 from gridload.jobs import billing_month, catch_up, changed_keys, dimensions, loads
 from gridload.jobs.entities import ACCOUNTS, ALL_ENTITIES, CUSTOMERS, Entity
 from gridload.jobs.loads import LoadOptions
 from gridload.jobs.runs import LoadFailed, Run, adopt_watermarks
-from gridload.jobs.steps import RejectLimits, TooManyRejects
+from gridload.jobs.steps import RejectLimits, StepResult, TooManyRejects
 from gridload.operators.joins import union_all
 from gridload.plans import constraints, history
 from gridload.queries.defaults import (
     BUSINESS_DATE,
     HISTORY_MONTHS,
     LAST_LOAD,
-    MONTHLY_START,
     nightly_run,
+    open_source,
     open_target,
     output_folder,
 )
 from gridload.scratch import Scratch
 from gridload.session import concurrently, local_frame
-from gridload.sources.source import Source
 from gridload.targets import tables
 from gridload.targets.parquet import ParquetTarget
 
@@ -41,6 +40,13 @@ USUAL_REJECT_LIMITS = RejectLimits(max_count=100, max_pct=5)
 
 _DAILY_ENTITIES = (CUSTOMERS, ACCOUNTS)
 
+_COUNTS = "records_read bigint, records_rejected bigint"
+_CURSOR = "cursor_ts timestamp, cursor_id string"
+_STEP_FIGURES = f"entity_name string, {_COUNTS}, records_inserted bigint, {_CURSOR}"
+_ATTEMPT_FIGURES = f"entity string, {_COUNTS}, over_count boolean, over_pct boolean, status string"
+_RUN_FIGURES = f"""run_time timestamp, {_COUNTS}, records_inserted bigint, records_updated bigint,
+    target_rows bigint, target_billed decimal(38,2), {_CURSOR}"""
+
 
 def initial_load(
     spark: SparkSession,
@@ -51,32 +57,31 @@ def initial_load(
 ) -> DataFrame:
     """Load customers, accounts and rated usage in full. Returns each table's counts, reconciliation and cursor."""
     target = open_target(spark, target_dir)
-    steps = loads.initial_load(Source.parquet(spark, source_dir), target, Run(run_id, business_date))
-    counted = local_frame(
-        spark,
-        [
-            (
-                step.entity.table.name.upper(), step.counters.read, step.counters.rejected, step.counters.inserted,
-                step.cursor and step.cursor.ts, step.cursor and step.cursor.id,
-            )
-            for step in steps
-        ],
-        """entity string, records_read bigint, records_rejected bigint, records_inserted bigint,
-        cursor_ts timestamp, cursor_id string""",
-    )
-    reconciled = target.read(tables.RECONCILIATION).where(f"run_id = {run_id}").selectExpr(
-        "entity_name AS entity", "CAST(target_value AS bigint) AS target_rows", "status AS recon_status"
-    )
-    return counted.join(reconciled, "entity").select(
-        "entity", "records_read", "records_rejected", "records_inserted", "target_rows", "recon_status", "cursor_ts", "cursor_id"
+    steps = loads.initial_load(open_source(spark, source_dir), target, Run(run_id, business_date))
+    counted = local_frame(spark, map(_step_figures, steps), _STEP_FIGURES)
+    reconciled = target.read(tables.RECONCILIATION).where(f"run_id = {run_id}")
+    return counted.join(reconciled, "entity_name").selectExpr(
+        "entity_name AS entity",
+        "records_read",
+        "records_rejected",
+        "records_inserted",
+        "CAST(target_value AS bigint) AS target_rows",
+        "status AS recon_status",
+        "cursor_ts",
+        "cursor_id",
     )
 
 
+def _step_figures(step: StepResult) -> tuple:
+    counters, cursor = step.counters, astuple(step.cursor) if step.cursor else (None, None)
+    return step.entity.table.name.upper(), counters.read, counters.rejected, counters.inserted, *cursor
+
+
 def enforce_constraints(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, business_date: date = BUSINESS_DATE
 ) -> DataFrame:
     """The valid records that an initial load quarantines because they would break a target constraint."""
-    source, target = Source.parquet(spark, source_dir), open_target(spark, target_dir)
+    source, target = open_source(spark, source_dir), open_target(spark, target_dir)
     steps = loads.initial_load(source, target, Run(1, business_date), LoadOptions(scratch=Scratch(spark)))
     return union_all(
         step.outcomes.where(one_of("error_code", constraints.CODES)).selectExpr(
@@ -97,7 +102,7 @@ def reject_threshold(
 
     Each step gets its own target under `target_dir`, so that one's failure doesn't decide another's.
     """
-    source, folder = Source.parquet(spark, source_dir), output_folder(spark, target_dir)
+    source, folder = open_source(spark, source_dir), output_folder(spark, target_dir)
 
     def attempt(entity: Entity) -> tuple:
         target, options = ParquetTarget(spark, f"{folder}/{entity.origin.step}"), LoadOptions(limits, constrained=False)
@@ -106,15 +111,14 @@ def reject_threshold(
             counters, status = step.counters, "PASSED"
         except TooManyRejects as stop:
             counters, status = stop.counters, "FAILED"
-        return entity.name, counters.read, counters.rejected, limits.over_count(counters), limits.over_pct(counters), status
+        exceeded = limits.over_count(counters), limits.over_pct(counters)
+        return entity.name, counters.read, counters.rejected, *exceeded, status
 
-    attempts = local_frame(
-        spark,
-        concurrently(spark, [partial(attempt, entity) for entity in ALL_ENTITIES]),
-        "entity string, records_read bigint, records_rejected bigint, over_count boolean, over_pct boolean, status string",
+    attempts = concurrently(spark, [partial(attempt, entity) for entity in ALL_ENTITIES])
+    share = f"{percent('records_rejected', 'records_read', 4)} AS reject_pct"
+    return local_frame(spark, attempts, _ATTEMPT_FIGURES).selectExpr(
+        "entity", "records_read", "records_rejected", share, "over_count", "over_pct", "status"
     )
-    share = percent("records_rejected", "records_read", 4)
-    return attempts.selectExpr(*attempts.columns[:3], f"{share} AS reject_pct", *attempts.columns[3:])
 
 
 def daily_load(
@@ -125,7 +129,7 @@ def daily_load(
     last_load: datetime = LAST_LOAD,
 ) -> DataFrame:
     """What the daily load does with each changed customer and account, and the status that it leaves stored."""
-    source, target = Source.parquet(spark, source_dir), open_target(spark, target_dir)
+    source, target = open_source(spark, source_dir), open_target(spark, target_dir)
     first = nightly_run(1, last_load.date(), business_date)
     loads.initial_load(source.before(last_load), target, first, entities=_DAILY_ENTITIES)
     steps = loads.daily_load(source, target, Run(2, business_date), LoadOptions(scratch=Scratch(spark)))
@@ -150,7 +154,7 @@ def monthly_load(
     last_load: datetime = LAST_LOAD,
 ) -> DataFrame:
     """The usage table after the daily and the monthly load, with what the latter did to each row."""
-    source, target = Source.parquet(spark, source_dir), open_target(spark, target_dir)
+    source, target = open_source(spark, source_dir), open_target(spark, target_dir)
     loads.initial_load(source.before(last_load), target, nightly_run(1, last_load.date(), business_date))
     loads.daily_load(source, target, Run(2, business_date))
     run = Run(3, business_date)
@@ -170,7 +174,7 @@ def restart_failed_load(
     last_load: datetime = LAST_LOAD,
 ) -> DataFrame:
     """A recovery drill: stop the daily load between its steps, start it again, and show the state each time."""
-    source, folder = Source.parquet(spark, source_dir), output_folder(spark, target_dir)
+    source, folder = open_source(spark, source_dir), output_folder(spark, target_dir)
 
     class Stopped(LoadFailed):
         """The drill's own stop."""
@@ -180,9 +184,10 @@ def restart_failed_load(
             raise Stopped("Stopped on request before the accounts step")
 
     first = nightly_run(1, last_load.date(), business_date)
+    stopping = LoadOptions(before_step=stop_before_accounts)
     attempts = {
         1: partial(loads.initial_load, source.before(last_load), run=first, entities=_DAILY_ENTITIES),
-        2: partial(loads.daily_load, source, run=Run(2, business_date), options=LoadOptions(before_step=stop_before_accounts)),
+        2: partial(loads.daily_load, source, run=Run(2, business_date), options=stopping),
         3: partial(loads.daily_load, source, run=Run(3, business_date)),
     }
     states = []
@@ -222,7 +227,7 @@ def daily_load_by_changed_keys(
     run_id: int = 2,
 ) -> DataFrame:
     """What a daily load with one cursor per source table does with each account that a change reaches."""
-    source, target = Source.parquet(spark, source_dir), open_target(spark, target_dir)
+    source, target = open_source(spark, source_dir), open_target(spark, target_dir)
     earlier = nightly_run(run_id - 1, last_load.date(), business_date)
     concurrently(
         spark,
@@ -247,7 +252,7 @@ def load_billing_month(
     run_id: int = 1,
 ) -> DataFrame:
     """Load one billing month, by default the last, and say of each bill whether it was loaded and why not."""
-    source, target = Source.parquet(spark, source_dir), open_target(spark, target_dir)
+    source, target = open_source(spark, source_dir), open_target(spark, target_dir)
     judged = billing_month.load_billing_month(source, target, Run(run_id, business_date), month, Scratch(spark))
     action = "CASE WHEN is_loaded THEN 'LOADED' WHEN error_code IS NULL THEN 'SKIPPED' ELSE 'REJECTED' END"
     return judged.selectExpr("usage_id", "energy_account_id", "calc_total_billed", f"{action} AS action", "error_code")
@@ -262,17 +267,11 @@ def replay_monthly_loads(
     run_id: int = 1,
 ) -> DataFrame:
     """Catch up the monthly loads of the last `months` months, and show the counters and state after each."""
-    times = [datetime.combine(month_start(business_date, -back), MONTHLY_START) for back in range(months)]
-    done = catch_up.catch_up_monthly_loads(Source.parquet(spark, source_dir), open_target(spark, target_dir), times, run_id)
-    return local_frame(
-        spark,
-        [
-            (
-                each.run.load_ts, each.counters.read, each.counters.rejected, each.counters.inserted,
-                each.counters.updated, each.target_rows, each.target_billed, each.cursor.ts, each.cursor.id,
-            )
-            for each in done
-        ],
-        """run_time timestamp, records_read bigint, records_rejected bigint, records_inserted bigint,
-        records_updated bigint, target_rows bigint, target_billed decimal(38,2), cursor_ts timestamp, cursor_id string""",
-    )
+    source, target = open_source(spark, source_dir), open_target(spark, target_dir)
+    done = catch_up.catch_up_monthly_loads(source, target, catch_up.monthly_run_times(business_date, months), run_id)
+    return local_frame(spark, map(_run_figures, done), _RUN_FIGURES)
+
+
+def _run_figures(done: catch_up.CaughtUpRun) -> tuple:
+    counts = done.counters.read, done.counters.rejected, done.counters.inserted, done.counters.updated
+    return done.run.load_ts, *counts, done.target_rows, done.target_billed, done.cursor.ts, done.cursor.id

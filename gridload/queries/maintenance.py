@@ -5,7 +5,6 @@ Those with a `last_load` are rehearsals in two runs: the source as that load saw
 
 from __future__ import annotations
 
-import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +13,12 @@ from gridload.jobs import dimensions, posted_usage
 from gridload.jobs.runs import Run
 from gridload.operators.joins import union_all
 from gridload.plans import records
-from gridload.queries.defaults import BUSINESS_DATE, LAST_LOAD, nightly_run, open_target
+from gridload.queries.defaults import BUSINESS_DATE, LAST_LOAD, nightly_run, open_source, open_target
 from gridload.scratch import Scratch
 from gridload.sources.source import Source
 from gridload.targets import tables
 from gridload.targets.target import Target
 
-logger = logging.getLogger(__name__)
-
 # Per table that an account row feeds: its parent, a telling column, its active flag and its first day.
 _ACCOUNT_TABLES = {
     "ACCOUNT": (tables.ACCOUNT, "customer_id", "service_type", "is_active", "NULL"),
@@ -39,7 +36,7 @@ def upsert_customers(
     last_load: datetime = LAST_LOAD,
 ) -> DataFrame:
     """The customer table after changed customers were merged in the night after the business date."""
-    source, target = Source.parquet(spark, source_dir), open_target(spark, target_dir)
+    source, target = open_source(spark, source_dir), open_target(spark, target_dir)
     second = nightly_run(2, business_date + timedelta(days=1), business_date)
     dimensions.upsert_customers(source.before(last_load), target, nightly_run(1, last_load.date(), business_date))
     dimensions.upsert_customers(source.since(last_load), target, second)
@@ -63,7 +60,7 @@ def load_account_tables(
 ) -> DataFrame:
     """The accounts, billing accounts, premises and meters that two loads of the account export leave stored."""
     target = open_target(spark, target_dir)
-    _load_accounts_twice(Source.parquet(spark, source_dir), target, business_date, last_load)
+    _load_accounts_twice(open_source(spark, source_dir), target, business_date, last_load)
     return union_all(
         target.read(table).selectExpr(
             f"'{entity}' AS entity",
@@ -88,7 +85,7 @@ def retire_superseded(
 ) -> DataFrame:
     """The stored billing accounts, premises and meters, after those that a newer one replaced were closed."""
     target = open_target(spark, target_dir)
-    run = _load_accounts_twice(Source.parquet(spark, source_dir), target, business_date, last_load)
+    run = _load_accounts_twice(open_source(spark, source_dir), target, business_date, last_load)
     dimensions.retire_superseded(target, run)
     return union_all(
         target.read(child.table).selectExpr(
@@ -99,7 +96,7 @@ def retire_superseded(
             f"{child.end_date} AS end_date",
             "replaced_by",
         )
-        for entity, child in dimensions.CHILD_TABLES.items()
+        for entity, child in tables.CHILD_TABLES.items()
     )
 
 
@@ -111,8 +108,9 @@ def soft_delete(
     last_load: datetime = LAST_LOAD,
 ) -> DataFrame:
     """Stored customers and accounts after the source's delete flags were carried over, and what that changed."""
-    source, target, scratch = Source.parquet(spark, source_dir), open_target(spark, target_dir), Scratch(spark)
-    dimensions.merge_delete_flags(source.before(last_load), target, nightly_run(1, last_load.date(), business_date), scratch)
+    source, target, scratch = open_source(spark, source_dir), open_target(spark, target_dir), Scratch(spark)
+    first = nightly_run(1, last_load.date(), business_date)
+    dimensions.merge_delete_flags(source.before(last_load), target, first, scratch)
     changes = dimensions.merge_delete_flags(source.since(last_load), target, Run(2, business_date), scratch)
     return union_all(
         target.read(table)
@@ -137,7 +135,7 @@ def load_contacts(
     run_id: int = 1,
 ) -> DataFrame:
     """Load the contact table, and say of each contact whether it was loaded and what was wrong with it."""
-    source, target = Source.parquet(spark, source_dir), open_target(spark, target_dir)
+    source, target = open_source(spark, source_dir), open_target(spark, target_dir)
     return dimensions.load_contacts(source, target, Run(run_id, business_date), Scratch(spark)).selectExpr(
         "contact_id", "customer_id", "contact_type", "contact_value", "is_primary", "is_verified",
         "coalesce(error_code, warning_code) AS error_code", "IF(error_code IS NULL, 'LOADED', 'REJECTED') AS action",
@@ -153,21 +151,19 @@ def load_reference_codes(
 ) -> DataFrame:
     """The code table after it was loaded and given a placeholder for each code in use that it lacked."""
     target = open_target(spark, target_dir)
-    dimensions.load_codes(Source.parquet(spark, source_dir), target, Run(run_id, business_date))
-    return target.read(tables.CODE).selectExpr(
-        "domain", "code", "code_label", "display_order", "is_active", "IF(is_placeholder = 1, 'INSERTED', 'LOADED') AS action"
-    )
+    dimensions.load_codes(open_source(spark, source_dir), target, Run(run_id, business_date))
+    action = "IF(is_placeholder = 1, 'INSERTED', 'LOADED') AS action"
+    return target.read(tables.CODE).selectExpr("domain", "code", "code_label", "display_order", "is_active", action)
 
 
 def merge_corrections(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, business_date: date = BUSINESS_DATE
 ) -> DataFrame:
     """One bill per account and month: the original bills, with every strictly newer correction merged in."""
-    usage = Source.parquet(spark, source_dir).rows("monthly_usage")
+    usage = open_source(spark, source_dir).rows("monthly_usage")
     target, scratch, table = open_target(spark, target_dir), Scratch(spark), tables.ACCOUNT_BILL
-    posted_usage.merge_corrections(usage.where("is_correction IS NOT TRUE"), target, Run(1, business_date), scratch)
-    changes, counters = posted_usage.merge_corrections(usage.where("is_correction"), target, Run(2, business_date), scratch)
-    logger.info("Corrections: %d inserted, %d updated, %d skipped", counters.inserted, counters.updated, counters.skipped)
+    posted_usage.store_bills(usage.where("is_correction IS NOT TRUE"), target, Run(1, business_date))
+    changes = posted_usage.merge_corrections(usage.where("is_correction"), target, Run(2, business_date), scratch)
     return (
         target.read(table)
         .join(changes.select(*table.key, "action"), list(table.key), "left")
@@ -182,7 +178,7 @@ def backfill_column(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, business_date: date = BUSINESS_DATE
 ) -> DataFrame:
     """Store the bills as they were posted, then fill their missing totals and add their tariffs as JSON."""
-    source, target, run = Source.parquet(spark, source_dir), open_target(spark, target_dir), Run(1, business_date)
+    source, target, run = open_source(spark, source_dir), open_target(spark, target_dir), Run(1, business_date)
     as_posted = tables.POSTED_USAGE.without("rate_attributes")
     target.upsert(as_posted, run.stamp(records.posted_records(source.latest("monthly_usage"))))
     changes = posted_usage.backfill_usage(source.rows("code_value"), target, Scratch(spark))
@@ -197,7 +193,7 @@ def assign_sequence_ids(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, last_load: datetime = LAST_LOAD
 ) -> DataFrame:
     """Gap-free surrogate keys for usage ids, given in two loads of which the second only appends."""
-    source, target = Source.parquet(spark, source_dir), open_target(spark, target_dir)
+    source, target = open_source(spark, source_dir), open_target(spark, target_dir)
     posted_usage.assign_usage_keys(source.before(last_load).rows("monthly_usage"), target, load_number=1)
     posted_usage.assign_usage_keys(source.since(last_load).rows("monthly_usage"), target, load_number=2)
     return target.read(tables.USAGE_KEY)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.plans import codes, profiles
-from gridload.sources.source import Source
+from gridload.queries.defaults import open_source
 
 
 def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -15,19 +15,19 @@ def table_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def code_domain_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of codes in each domain of the code table."""
-    return codes.domain_counts(Source.parquet(spark, source_dir).rows("code_value"))
+    return codes.domain_counts(open_source(spark, source_dir).rows("code_value"))
 
 
 def load_batch_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bills and accounts per month and creation minute, which exposes a batch that was posted twice."""
-    return profiles.load_batch_profile(Source.parquet(spark, source_dir).latest("monthly_usage"))
+    return profiles.load_batch_profile(open_source(spark, source_dir).latest("monthly_usage"))
 
 
 def approx_month_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct bills, accounts and meters per month: a check on an extract that shuffles no rows."""
-    return profiles.approx_month_profile(Source.parquet(spark, source_dir).rows("monthly_usage"))
+    return profiles.approx_month_profile(open_source(spark, source_dir).rows("monthly_usage"))
 
 
 def usage_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate kWh percentiles per tariff and month, from which to set plausible ranges."""
-    return profiles.usage_quantiles(Source.parquet(spark, source_dir).latest("monthly_usage"))
+    return profiles.usage_quantiles(open_source(spark, source_dir).latest("monthly_usage"))

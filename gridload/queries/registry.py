@@ -22,7 +22,20 @@ from gridload.queries import (
     validation,
 )
 
-MODULES = (exports, billing, validation, cleansing, loads, maintenance, incremental, streams, history, audits, repairs, profiles)
+MODULES = (
+    exports,
+    billing,
+    validation,
+    cleansing,
+    loads,
+    maintenance,
+    incremental,
+    streams,
+    history,
+    audits,
+    repairs,
+    profiles,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

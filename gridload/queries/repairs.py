@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridload.functions.dates import previous_month
 from gridload.operators.joins import flag_known
 from gridload.plans import billing, repairs
-from gridload.queries.defaults import BUSINESS_DATE, output_folder
+from gridload.queries.defaults import BUSINESS_DATE, open_source, output_folder
 from gridload.scratch import stage
 from gridload.sources.files import write_table
 from gridload.sources.source import Source
@@ -17,7 +17,7 @@ from gridload.sources.source import Source
 
 def hash_sample(spark: SparkSession, source_dir: str, one_in: int = repairs.SAMPLE_ONE_IN) -> DataFrame:
     """A sample of bills for spot checks, in which a bill's id alone decides whether it is drawn."""
-    sampled = repairs.hash_sample(Source.parquet(spark, source_dir).rows("monthly_usage"), one_in)
+    sampled = repairs.hash_sample(open_source(spark, source_dir).rows("monthly_usage"), one_in)
     return sampled.select("usage_id", "hash_value", "energy_account_id", "billing_month", "total_billed")
 
 
@@ -25,7 +25,7 @@ def hash_cohort(
     spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE, size: int = repairs.COHORT_SIZE
 ) -> DataFrame:
     """A fixed number of billable accounts that every rerun picks again, and which have last month's bill."""
-    source = Source.parquet(spark, source_dir)
+    source = open_source(spark, source_dir)
     bills = billing.month_slice(source, previous_month(business_date))
     return flag_known(repairs.hash_cohort(source, size), bills, "energy_account_id", "already_billed")
 
@@ -47,7 +47,7 @@ def cohort_repair_plan(
     Writes the plan to `<output_dir>/plan`, and what it would cost and leave behind to `<output_dir>/impact`.
     """
     folder = output_folder(spark, output_dir)
-    plan = write_table(_cohort_plan(Source.parquet(spark, source_dir), business_date, size), f"{folder}/plan")
+    plan = write_table(_cohort_plan(open_source(spark, source_dir), business_date, size), f"{folder}/plan")
     write_table(repairs.repair_impact(plan), f"{folder}/impact")
     return plan
 
@@ -56,14 +56,14 @@ def cohort_repair_impact(
     spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE, size: int = repairs.COHORT_SIZE
 ) -> DataFrame:
     """The bills, kWh and money that the cohort repair would keep and remove, and the duplicates it would leave."""
-    return repairs.repair_impact(_cohort_plan(Source.parquet(spark, source_dir), business_date, size))
+    return repairs.repair_impact(_cohort_plan(open_source(spark, source_dir), business_date, size))
 
 
 def unpaired_meters(spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE) -> DataFrame:
     """The day's half-done meter swaps."""
-    return repairs.unpaired_meters(Source.parquet(spark, source_dir).latest("meter"), business_date)
+    return repairs.unpaired_meters(open_source(spark, source_dir).latest("meter"), business_date)
 
 
 def meter_repair_plan(spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE) -> DataFrame:
     """The new meters that would complete the day's half-done swaps."""
-    return repairs.meter_repair_plan(Source.parquet(spark, source_dir).latest("meter"), business_date)
+    return repairs.meter_repair_plan(open_source(spark, source_dir).latest("meter"), business_date)

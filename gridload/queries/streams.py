@@ -9,8 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridload.queries.defaults import BUSINESS_DATE, open_target
-from gridload.sources.source import Source
+from gridload.queries.defaults import BUSINESS_DATE, open_source, open_target
 from gridload.streaming import customers, usage
 from gridload.streaming.feeds import StreamSettings, read_feed
 from gridload.targets import tables
@@ -31,12 +30,11 @@ def stream_usage_load(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Rate, validate and merge arriving usage. Each id ends up with its newest valid version."""
-    target, code_value = open_target(spark, target_dir), Source.parquet(spark, source_dir).rows("code_value")
+    target, code_value = open_target(spark, target_dir), open_source(spark, source_dir).rows("code_value")
     feed = read_feed(spark, source_dir, "monthly_usage", files_per_batch)
     usage.stream_usage_load(feed, code_value, target, _settings(target, "usage_load", business_date)).awaitTermination()
-    return target.read(tables.USAGE).select(
-        "usage_id", "energy_account_id", "billing_month", "kwh_usage", "usage_quality_status", "total_billed", "source_updated_at"
-    )
+    figures = ("kwh_usage", "usage_quality_status", "total_billed", "source_updated_at")
+    return target.read(tables.USAGE).select("usage_id", "energy_account_id", "billing_month", *figures)
 
 
 def stream_latest_version(
@@ -80,5 +78,6 @@ def stream_customer_changes(
     """Customers with their primary email and phone, kept current from both tables' changes."""
     target = open_target(spark, target_dir)
     feeds = (read_feed(spark, source_dir, table, files_per_batch) for table in ("utility_customer", "customer_contact"))
-    customers.stream_customer_changes(*feeds, target, _settings(target, "customer_changes", business_date)).awaitTermination()
+    settings = _settings(target, "customer_changes", business_date)
+    customers.stream_customer_changes(*feeds, target, settings).awaitTermination()
     return target.read(tables.CUSTOMER_PROFILE)

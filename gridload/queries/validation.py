@@ -5,55 +5,49 @@ Quarantines are written under `output_dir` as `verdict=accepted` and `verdict=re
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.functions.sql import flag, literal
-from gridload.jobs import screening
 from gridload.jobs.entities import ALL_ENTITIES
-from gridload.jobs.error_log import Origin, log_rejects
+from gridload.jobs.error_log import log_rejects
 from gridload.jobs.runs import INITIAL, Run
-from gridload.operators.joins import lookup, union_all
-from gridload.operators.ranking import number_rows
-from gridload.operators.rules import Rule, accepted, first_failure, one_row_per_violation, rejected
-from gridload.plans import catalogue, cleansing, history, validation
-from gridload.queries.defaults import BUSINESS_DATE, open_target, output_folder
-from gridload.scratch import working_scratch
-from gridload.session import concurrently
+from gridload.jobs.screening import Batch, screen_batches
+from gridload.operators.joins import union_all
+from gridload.operators.rules import accepted, first_failure, one_row_per_violation, rejected
+from gridload.plans import catalogue, cleansing, constraints, history, validation
+from gridload.queries.defaults import BUSINESS_DATE, open_source, open_target, output_folder
 from gridload.sources.files import write_apart
 from gridload.sources.schemas import id_column
-from gridload.sources.source import Source
 from gridload.targets import tables
-from gridload.targets.parquet import ParquetTarget
 
 _VERDICT = ("error_code", "error_message")
 
 
 def validate_customers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each customer's verdict: the first rule that it breaks, if any."""
-    judged = validation.judged_customers(Source.parquet(spark, source_dir))
+    judged = validation.judged_customers(open_source(spark, source_dir))
     return write_apart(judged, output_folder(spark, output_dir)).select("customer_id", *_VERDICT)
 
 
 def validate_accounts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each account's verdict, after closed accounts have become inactive ones."""
-    judged = validation.judged_accounts(Source.parquet(spark, source_dir))
+    judged = validation.judged_accounts(open_source(spark, source_dir))
     written = write_apart(judged, output_folder(spark, output_dir))
     return written.select("energy_account_id", "account_status", "is_active", *_VERDICT)
 
 
 def validate_usage(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each rated bill's verdict under sixteen ordered rules."""
-    judged = validation.judged_usage(Source.parquet(spark, source_dir))
+    judged = validation.judged_usage(open_source(spark, source_dir))
     return write_apart(judged, output_folder(spark, output_dir)).select("usage_id", *_VERDICT)
 
 
 def status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many valid customers and accounts are active, and how many are not."""
-    return validation.status_counts(Source.parquet(spark, source_dir))
+    return validation.status_counts(open_source(spark, source_dir))
 
 
 def error_log(
@@ -64,49 +58,31 @@ def error_log(
     run_id: int = 1,
 ) -> DataFrame:
     """Log every invalid customer, account and bill by its ids, without loading anything."""
-    source, target, run = Source.parquet(spark, source_dir), open_target(spark, target_dir), Run(run_id, business_date)
+    source, target, run = open_source(spark, source_dir), open_target(spark, target_dir), Run(run_id, business_date)
     rejects = {entity.origin: rejected(entity.judge_all(source)) for entity in ALL_ENTITIES}
-    with working_scratch(spark) as scratch:
-        narrow = [rows.select(*origin.shown.values(), *_VERDICT) for origin, rows in rejects.items()]
-        staged = concurrently(spark, [partial(scratch.stage, rows) for rows in narrow])
-        log_rejects(target, run, INITIAL, dict(zip(rejects, staged, strict=True)))
+    log_rejects(target, run, INITIAL, rejects, compute_once=True)
     return target.read(tables.ERROR).where(f"run_id = {run_id}").drop("error_id", "error_timestamp")
 
 
 def reprocess_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every record in the error history, judged again: which can now be loaded, and which keep failing."""
-    source = Source.parquet(spark, source_dir)
+    source = open_source(spark, source_dir)
     verdicts = {
-        entity.origin.source_entity: entity.judge_all(source).selectExpr(f"{entity.id_column} AS record_id", "error_code")
+        entity.origin.source_entity: entity.judge_all(source).withColumnRenamed(entity.id_column, "record_id")
         for entity in ALL_ENTITIES
     }
     return history.reprocess_rejects(source.rows("etl_record_error"), verdicts)
 
 
-def _screen(
-    spark: SparkSession, batches: Mapping[str, tuple[str, DataFrame, Sequence[Rule]]], run: Run, output_dir: str | None
-) -> dict[str, DataFrame]:
-    """Screen each entity's rows into a folder named after its table, and log all that was found."""
-    folder = output_folder(spark, output_dir)
-    screened = concurrently(
-        spark, [partial(screening.screen, rows, rules, f"{folder}/{table}") for table, rows, rules in batches.values()]
-    )
-    origins = [Origin(table, entity, id_column(table)) for entity, (table, _, _) in batches.items()]
-    screening.log_violations(dict(zip(origins, screened, strict=True)), ParquetTarget(spark, folder), run)
-    return dict(zip(batches, screened, strict=True))
-
-
-def _broken_rules(
-    spark: SparkSession, batches: Mapping[str, tuple[str, DataFrame, Sequence[Rule]]], run: Run, output_dir: str | None
-) -> DataFrame:
+def _broken_rules(screened: Mapping[Batch, DataFrame]) -> DataFrame:
     return union_all(
-        one_row_per_violation(screened).selectExpr(
-            f"{literal(entity)} AS entity",
-            f"CAST({id_column(batches[entity][0])} AS string) AS record_id",
+        one_row_per_violation(rows).selectExpr(
+            f"{literal(batch.entity)} AS entity",
+            f"CAST({id_column(batch.table)} AS string) AS record_id",
             "error_code",
             "action",
         )
-        for entity, screened in _screen(spark, batches, run, output_dir).items()
+        for batch, rows in screened.items()
     )
 
 
@@ -119,13 +95,13 @@ def apply_rule_catalogue(
     allowed: catalogue.AllowedValues = catalogue.STANDARD_VALUES,
 ) -> DataFrame:
     """Every catalogue rule that a premise, meter or billing account breaks, and what was done about it."""
-    source = Source.parquet(spark, source_dir)
-    batches = {
-        "PREMISE": ("premise", source.latest("premise"), catalogue.premise_rules(allowed)),
-        "METER": ("meter", source.latest("meter"), catalogue.meter_rules(allowed)),
-        "BILLING": ("billing_account", source.latest("billing_account"), catalogue.billing_rules(allowed)),
-    }
-    return _broken_rules(spark, batches, Run(run_id, business_date), output_dir)
+    source = open_source(spark, source_dir)
+    batches = [
+        Batch("PREMISE", "premise", source.latest("premise"), catalogue.premise_rules(allowed)),
+        Batch("METER", "meter", source.latest("meter"), catalogue.meter_rules(allowed)),
+        Batch("BILLING", "billing_account", source.latest("billing_account"), catalogue.billing_rules(allowed)),
+    ]
+    return _broken_rules(screen_batches(spark, batches, Run(run_id, business_date), output_folder(spark, output_dir)))
 
 
 def strict_party_rules(
@@ -137,15 +113,15 @@ def strict_party_rules(
     allowed: catalogue.AllowedValues = catalogue.STANDARD_VALUES,
 ) -> DataFrame:
     """Every catalogue rule that a customer, account or code breaks, once old status codes are translated."""
-    source = Source.parquet(spark, source_dir)
+    source = open_source(spark, source_dir)
     customers = cleansing.translate_codes(source.latest("utility_customer"), "account_status")
     accounts = cleansing.translate_codes(source.latest("energy_account"), "account_status")
-    batches = {
-        "CUSTOMER": ("utility_customer", customers, catalogue.customer_rules(allowed)),
-        "ACCOUNT": ("energy_account", accounts, catalogue.account_rules(allowed)),
-        "CODE": ("code_value", source.rows("code_value"), catalogue.code_rules()),
-    }
-    return _broken_rules(spark, batches, Run(run_id, business_date), output_dir)
+    batches = [
+        Batch("CUSTOMER", "utility_customer", customers, catalogue.customer_rules(allowed)),
+        Batch("ACCOUNT", "energy_account", accounts, catalogue.account_rules(allowed)),
+        Batch("CODE", "code_value", source.rows("code_value"), catalogue.code_rules()),
+    ]
+    return _broken_rules(screen_batches(spark, batches, Run(run_id, business_date), output_folder(spark, output_dir)))
 
 
 def strict_usage_rules(
@@ -157,9 +133,10 @@ def strict_usage_rules(
     allowed: catalogue.AllowedValues = catalogue.STANDARD_VALUES,
 ) -> DataFrame:
     """Each bill with all the catalogue rules that it breaks, and whether it passes, warns or is rejected."""
-    usage = catalogue.usage_to_screen(Source.parquet(spark, source_dir))
-    batch = {"USAGE": ("monthly_usage", usage, catalogue.usage_rules(allowed))}
-    return _screen(spark, batch, Run(run_id, business_date), output_dir)["USAGE"].selectExpr(
+    usage = catalogue.usage_to_screen(open_source(spark, source_dir))
+    batch = Batch("USAGE", "monthly_usage", usage, catalogue.usage_rules(allowed))
+    screened = screen_batches(spark, [batch], Run(run_id, business_date), output_folder(spark, output_dir))
+    return screened[batch].selectExpr(
         "usage_id",
         "array_join(violations.error_code, ',') AS violations",
         "CASE WHEN is_rejected THEN 'REJECT' WHEN size(violations) > 0 THEN 'WARN' ELSE 'PASS' END AS outcome",
@@ -173,7 +150,7 @@ def translate_codes(
     translations: Mapping[str, str] = cleansing.STATUS_TRANSLATIONS,
 ) -> DataFrame:
     """The canonical status of each customer and account. Rows with a code that the list lacks are quarantined."""
-    source = Source.parquet(spark, source_dir)
+    source = open_source(spark, source_dir)
     statuses = union_all(
         source.latest(table).selectExpr(
             f"'{entity}' AS entity", f"{id_column(table)} AS record_id", "account_status AS source_code"
@@ -192,13 +169,12 @@ def resolve_foreign_keys(spark: SparkSession, source_dir: str, output_dir: str |
 
     Valid accounts are numbered in id order. Children of any other account are quarantined.
     """
-    source, key = Source.parquet(spark, source_dir), "energy_account_id"
-    account_keys = number_rows(accepted(validation.judged_accounts(source)).select(key), "account_key", [key])
+    source = open_source(spark, source_dir)
     children = union_all(
-        source.latest(table).selectExpr(f"'{entity}' AS entity", f"{id_column(table)} AS record_id", key)
-        for entity, table in (("BILLING", "billing_account"), ("PREMISE", "premise"), ("USAGE", "monthly_usage"))
+        source.latest(table).selectExpr(f"'{name}' AS entity", f"{id_column(table)} AS record_id", "energy_account_id")
+        for name, table in (("BILLING", "billing_account"), ("PREMISE", "premise"), ("USAGE", "monthly_usage"))
     )
-    unresolved = Rule(catalogue.UNKNOWN_PARENT, "account_key IS NULL", "the account is unknown or was rejected")
-    judged = first_failure(lookup(children, account_keys, key), [unresolved])
-    written = write_apart(judged, output_folder(spark, output_dir))
-    return written.select("entity", "record_id", key, "account_key", "error_code")
+    accounts = accepted(validation.judged_accounts(source))
+    resolved = constraints.resolve_keys(children, accounts, "energy_account_id", "account_key")
+    written = write_apart(resolved, output_folder(spark, output_dir))
+    return written.select(*children.columns, "account_key", "error_code")

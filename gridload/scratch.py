@@ -8,13 +8,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridload.session import concurrently
 from gridload.sources import filesystem
 
+K = TypeVar("K")
+
 _setup_lock = threading.Lock()
 
 
@@ -64,6 +69,16 @@ class Scratch:
         self._paths[staged] = path
         return staged
 
+    def stage_all(self, frames: Mapping[K, DataFrame]) -> dict[K, DataFrame]:
+        """Stage several frames side by side."""
+        staged = concurrently(self._spark, [partial(self.stage, df) for df in frames.values()])
+        return dict(zip(frames, staged, strict=True))
+
+    def fits_broadcast(self, staged: DataFrame) -> bool:
+        """Whether a table that `stage` returned is small enough for Spark to broadcast it by itself."""
+        limit = self._spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        return filesystem.size_in_bytes(self._spark, self._paths[staged]) <= limit
+
     def release(self, staged: DataFrame) -> None:
         """Remove one table that `stage` returned."""
         filesystem.remove_tree(self._spark, self._paths.pop(staged))

@@ -17,32 +17,52 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, microsecond timestamps carry the statistics that cursor filters skip on.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+# What the jobs are tuned for. None of these changes a result, and all can be set in a running session.
+TUNING = {
     # Hot join keys are split by adaptive execution; see gridload.operators.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # A load generates several hundred classes, and most of them come back in its later steps.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Where every partition of the parent side turns out this small, wide rows are joined without a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer method, and rating and judging a bill in one would exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task keeps one file open per month or verdict instead of sorting its rows by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Unlike the default INT96, microsecond timestamps carry the statistics that cursor filters skip on.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream's state grows with the number of bills, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Further settings for the sessions that this library starts itself.
+OWN_SESSION = {
+    "spark.sql.session.timeZone": "UTC",
+    # A load generates several hundred classes, and most of them come back in its later steps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply `TUNING` to a session. Whatever the session or its cluster has set already stays as it is."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("gridload").config(map={**SETTINGS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A tuned session. Without `master`, spark-submit decides where it runs."""
+    builder = SparkSession.builder.appName("gridload").config(map={**OWN_SESSION, **(overrides or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

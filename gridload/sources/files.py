@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.functions.dates import month_folder
+from gridload.sources.filesystem import escape_glob
 from gridload.sources.schemas import ddl, require_columns
 
 # CSV as in RFC 4180: quotes are doubled, values may span lines, and outer spaces are data.
@@ -49,12 +50,12 @@ def read_delivery(spark: SparkSession, path: str, layout: dict[str, str]) -> Dat
 def write_table(df: DataFrame, folder: str) -> DataFrame:
     """Write Parquet and return the rows as read back."""
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(folder))
 
 
 def _write_partitioned(df: DataFrame, folder: str, partition: str) -> DataFrame:
     df.write.partitionBy(partition).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder).drop(partition)
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(folder)).drop(partition)
 
 
 def write_by_month(df: DataFrame, folder: str) -> DataFrame:

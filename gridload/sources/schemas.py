@@ -80,7 +80,8 @@ LAYOUTS = {**BUSINESS, **CONTROL}
 
 
 def id_column(table: str) -> str:
-    return next(iter(BUSINESS[table]))
+    """A table's first column."""
+    return next(iter(LAYOUTS[table]))
 
 
 class MissingColumns(ValueError):

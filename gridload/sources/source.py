@@ -36,12 +36,20 @@ def verify_folder(spark: SparkSession, folder: str, tables: Iterable[str] = tupl
 
 
 class Source:
-    """Source tables by name. Each is opened once, so that all steps of a job see the same files."""
+    """Source tables by name. Each is opened once, so that all steps of a job see the same files.
+
+    A `live` source, such as a database, can change between two reads all the same; see `frozen`.
+    """
 
     def __init__(
-        self, spark: SparkSession, read: Callable[[str], DataFrame], latest: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        latest: Mapping[str, DataFrame] | None = None,
+        live: bool = False,
     ) -> None:
         self.spark = spark
+        self.live = live
         self._read = cache(read)
         self._latest = dict(latest or {})
 
@@ -85,16 +93,28 @@ class Source:
         """The rows that `before` leaves out."""
         return self._keeping(f"updated_at >= {literal(moment)}")
 
+    def frozen(self, moment: datetime, scratch: Scratch, reread: Iterable[str] = ()) -> Source:
+        """A live source as it stood at `moment`, with a staged copy of the tables that will be `reread`.
+
+        Its tables, and the ranges of each, are read at different times. Without the bound, a late read
+        could carry a cursor past a row that changed just after an early one, and no run would load that row.
+        """
+        if not self.live:
+            return self
+        bounded = self.before(moment)
+        return bounded.replacing(scratch.stage_all({table: bounded.rows(table) for table in reread}))
+
     def replacing(self, frames: Mapping[str, DataFrame]) -> Source:
         """This source with other rows for some of its tables."""
-        return Source(self.spark, lambda table: frames[table] if table in frames else self.rows(table))
+        return Source(self.spark, lambda table: frames[table] if table in frames else self.rows(table), live=self.live)
 
     def with_staged_latest(self, scratch: Scratch) -> Source:
         """This source with every table's latest rows computed once, for jobs that read them many times."""
-        staged = concurrently(self.spark, [partial(scratch.stage, self.latest(table)) for table in VERSIONED])
-        return Source(self.spark, self.rows, dict(zip(VERSIONED, staged, strict=True)))
+        staged = scratch.stage_all({table: self.latest(table) for table in VERSIONED})
+        return Source(self.spark, self.rows, staged, self.live)
 
     def _keeping(self, condition: str) -> Source:
-        return Source(
-            self.spark, lambda table: self.rows(table).where(condition) if table in VERSIONED else self.rows(table)
-        )
+        def read(table: str) -> DataFrame:
+            return self.rows(table).where(condition) if table in VERSIONED else self.rows(table)
+
+        return Source(self.spark, read, live=self.live)

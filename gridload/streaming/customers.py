@@ -7,6 +7,8 @@ batch derives again the customers that it touches.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from gridload.jobs.runs import Run
 from gridload.operators import merge
 from gridload.operators.joins import rows_for_keys, union_all
 from gridload.plans import exports
-from gridload.scratch import Scratch
+from gridload.scratch import working_scratch
 from gridload.session import concurrently
 from gridload.sources.source import latest_versions
 from gridload.streaming.feeds import StreamSettings, start
@@ -37,21 +39,13 @@ def combine_feeds(customers: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
-def update_customers_batch(batch: DataFrame, run: Run, scratch: Scratch, target: Target) -> None:
-    """Update the customers that a batch of `combine_feeds` touches, then store its newer versions.
+def _newer_versions(batch: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+    arrived = latest_versions(batch.where(f"{name} IS NOT NULL").select(f"{name}.*"), name)
+    return merge.applied(merge.classify(arrived, stored, _VERSIONS[name].key, ["updated_at"], remember=["customer_id"]))
 
-    The versions go last. Were they stored first, a batch that came again after a stop would seem to
-    change nothing, and its customers would stay stale.
-    """
-    stored = {name: target.read(table) for name, table in _VERSIONS.items()}
-
-    def newer_versions(name: str) -> DataFrame:
-        arrived = latest_versions(batch.where(f"{name} IS NOT NULL").select(f"{name}.*"), name)
-        classified = merge.classify(arrived, stored[name], _VERSIONS[name].key, ["updated_at"], remember=["customer_id"])
-        return scratch.stage(merge.applied(classified))
 
-    newer = dict(zip(_VERSIONS, concurrently(target.spark, [partial(newer_versions, name) for name in _VERSIONS]), strict=True))
-    # A contact that moves to another customer touches the former one too.
+def _touched_profiles(stored: Mapping[str, DataFrame], newer: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+    """The profiles of the customers that newer versions touch. A contact that moves touches its former one too."""
     touched = union_all(
         rows.selectExpr("explode(array(customer_id, stored_customer_id)) AS customer_id") for rows in newer.values()
     )
@@ -59,9 +53,21 @@ def update_customers_batch(batch: DataFrame, run: Run, scratch: Scratch, target:
         rows_for_keys(merge.upsert(stored[name], newer[name], table.key), touched, "customer_id")
         for name, table in _VERSIONS.items()
     )
-    profiles = exports.customer_profiles(customers, contacts, run.business_date)
-    target.upsert(tables.CUSTOMER_PROFILE, scratch.stage(tables.CUSTOMER_PROFILE.conform(profiles)))
-    concurrently(target.spark, [partial(target.upsert, table, newer[name]) for name, table in _VERSIONS.items()])
+    return exports.customer_profiles(customers, contacts, as_of)
+
+
+def update_customers_batch(batch: DataFrame, run: Run, target: Target) -> None:
+    """Update the customers that a batch of `combine_feeds` touches, then store its newer versions.
+
+    The versions go last. Were they stored first, a batch that came again after a stop would seem to
+    change nothing, and its customers would stay stale.
+    """
+    spark = target.spark
+    stored = {name: target.read(table) for name, table in _VERSIONS.items()}
+    with working_scratch(spark) as scratch:
+        newer = scratch.stage_all({name: _newer_versions(batch, rows, name) for name, rows in stored.items()})
+        target.upsert(tables.CUSTOMER_PROFILE, _touched_profiles(stored, newer, run.business_date), compute_once=True)
+        concurrently(spark, [partial(target.upsert, table, newer[name]) for name, table in _VERSIONS.items()])
 
 
 def stream_customer_changes(

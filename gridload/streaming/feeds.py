@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridload.jobs.runs import Run
-from gridload.scratch import Scratch, working_scratch
 from gridload.sources.filesystem import escape_glob
 from gridload.sources.schemas import VERSIONED, ddl
 from gridload.sources.source import table_path
 
-BatchJob = Callable[[DataFrame, Run, Scratch], None]
+BatchJob = Callable[[DataFrame, Run], None]
 
 
 @dataclass(frozen=True)
@@ -49,11 +48,9 @@ def start(stream: DataFrame, job: BatchJob, settings: StreamSettings, output_mod
     No stream here has an event-time watermark: corrections reach back any number of months, and none may
     be dropped for being late.
     """
-    spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with working_scratch(spark) as scratch:
-            job(batch, Run(settings.first_run_id + batch_id, settings.business_date, triggered_by="STREAM"), scratch)
+        job(batch, Run(settings.first_run_id + batch_id, settings.business_date, triggered_by="STREAM"))
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)

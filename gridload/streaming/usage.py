@@ -17,7 +17,7 @@ from gridload.jobs.runs import Job, Run
 from gridload.operators import merge
 from gridload.operators.rules import accepted, rejected
 from gridload.plans import rating, records, validation
-from gridload.scratch import Scratch
+from gridload.scratch import working_scratch
 from gridload.session import concurrently
 from gridload.sources.source import latest_versions
 from gridload.streaming.feeds import StreamSettings, start
@@ -35,22 +35,24 @@ _VERSION = ["source_updated_at"]
 _AMOUNTS = {"total_kwh": ("kwh_usage", 3), "total_billed": ("total_billed", 2)}
 
 
-def load_usage_batch(batch: DataFrame, run: Run, scratch: Scratch, code_value: DataFrame, target: Target) -> None:
+def load_usage_batch(batch: DataFrame, run: Run, code_value: DataFrame, target: Target) -> None:
     """Rate and validate every version in a batch, and merge each id's newest valid one if it is newer."""
-    judged = scratch.stage(records.usage_records(validation.validate_usage(rating.usage_export(batch, code_value))))
+    judged = records.usage_records(validation.validate_usage(rating.usage_export(batch, code_value)))
     newest = latest_versions(accepted(judged), "monthly_usage")
     newer = merge.applied(merge.classify(newest, target.read(tables.USAGE), tables.USAGE.key, _VERSION))
-    rejects = rejected(judged).dropDuplicates(["usage_id", *_VERSION])
+    rejects = rejected(judged).select(*_ORIGIN.shown.values(), *_VERSION, "error_code", "error_message").distinct()
     concurrently(
         target.spark,
         [
-            lambda: target.upsert(tables.USAGE, run.stamp(scratch.stage(newer))),
-            partial(log_rejects, target, run, USAGE_STREAM, {_ORIGIN: rejects}),
+            partial(target.upsert, tables.USAGE, run.stamp(newer), compute_once=True),
+            partial(log_rejects, target, run, USAGE_STREAM, {_ORIGIN: rejects}, compute_once=True),
         ],
     )
 
 
-def stream_usage_load(usage: DataFrame, code_value: DataFrame, target: Target, settings: StreamSettings) -> StreamingQuery:
+def stream_usage_load(
+    usage: DataFrame, code_value: DataFrame, target: Target, settings: StreamSettings
+) -> StreamingQuery:
     """Keep the rated usage table current as files arrive. The table itself is the stream's only state."""
     return start(usage, partial(load_usage_batch, code_value=code_value, target=target), settings)
 
@@ -65,8 +67,8 @@ def stream_latest_version(usage: DataFrame, target: Target, settings: StreamSett
     details = [column for column in usage.columns if column not in (*key, *BILL_VERSION)]
     winners = aggregate(usage, key, f"max(struct({', '.join([*BILL_VERSION, *details])})) AS bill")
 
-    def publish(batch: DataFrame, run: Run, scratch: Scratch) -> None:
-        target.upsert(tables.ACCOUNT_BILL, run.stamp(records.posted_records(scratch.stage(batch))))
+    def publish(batch: DataFrame, run: Run) -> None:
+        target.upsert(tables.ACCOUNT_BILL, run.stamp(records.posted_records(batch)), compute_once=True)
 
     return start(winners.select(*key, "bill.*"), publish, settings, output_mode="update")
 
@@ -81,33 +83,35 @@ def _movements(newer: DataFrame) -> DataFrame:
     return entering.union(leaving)
 
 
-def update_totals_batch(batch: DataFrame, run: Run, scratch: Scratch, target: Target) -> None:
+def _moved_totals(newer: DataFrame, published: DataFrame, run: Run) -> DataFrame:
+    """The new totals of the months that the newer versions touch, unless this run has moved them already."""
+    sums = (f"{total(column, scale)} AS {name}" for name, (column, scale) in _AMOUNTS.items())
+    moves = run.stamp(aggregate(_movements(newer), ["billing_month"], "sum(bills) AS bills", *sums))
+    figures = ["bills", *_AMOUNTS]
+    due = merge.applied(merge.classify(moves, published, tables.MONTH_TOTAL.key, ["etl_run_id"], remember=figures))
+    added = (f"{figure} + coalesce(stored_{figure}, 0) AS {figure}" for figure in figures)
+    return due.selectExpr("billing_month", "etl_run_id", *added)
+
+
+def update_totals_batch(batch: DataFrame, run: Run, target: Target) -> None:
     """Move the monthly totals by a batch, then store its versions so that later ones can replace them.
 
     Totals carry the run that last moved them. If the batch comes again before its versions were stored,
     that stamp keeps it from counting twice; if it comes after, none of its versions is newer.
     """
-    table = tables.POSTED_USAGE
-    posted = records.posted_records(latest_versions(batch, "monthly_usage"))
+    table = tables.COUNTED_BILL
+    arrived = latest_versions(table.conform(batch), "monthly_usage")
     replaced = ["billing_month", *(column for column, _ in _AMOUNTS.values())]
-    newer = scratch.stage(merge.applied(merge.classify(posted, target.read(table), table.key, _VERSION, remember=replaced)))
-
-    sums = (f"{total(column, scale)} AS {name}" for name, (column, scale) in _AMOUNTS.items())
-    moved = aggregate(_movements(newer), ["billing_month"], "sum(bills) AS bills", *sums)
-    figures = ["bills", *_AMOUNTS]
-    totals = merge.classify(
-        run.stamp(moved), target.read(tables.MONTH_TOTAL), tables.MONTH_TOTAL.key, ["etl_run_id"], remember=figures
-    )
-    added = merge.applied(totals).selectExpr(
-        "billing_month", "etl_run_id", *(f"{figure} + coalesce(stored_{figure}, 0) AS {figure}" for figure in figures)
-    )
-    target.upsert(tables.MONTH_TOTAL, scratch.stage(added))
-    target.upsert(table, run.stamp(newer))
+    classified = merge.classify(arrived, target.read(table), table.key, ["updated_at"], remember=replaced)
+    with working_scratch(target.spark) as scratch:
+        newer = scratch.stage(merge.applied(classified))
+        target.upsert(tables.MONTH_TOTAL, _moved_totals(newer, target.read(tables.MONTH_TOTAL), run), compute_once=True)
+        target.upsert(table, newer)
 
 
 def stream_monthly_totals(usage: DataFrame, target: Target, settings: StreamSettings) -> StreamingQuery:
     """Publish control totals per billing month after each batch. A correction replaces the bill it corrects."""
-    return start(usage, partial(update_totals_batch, target=target), settings)
+    return start(tables.COUNTED_BILL.conform(usage), partial(update_totals_batch, target=target), settings)
 
 
 def monthly_totals(target: Target) -> DataFrame:

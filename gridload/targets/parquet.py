@@ -18,6 +18,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.operators import merge
+from gridload.scratch import Scratch, working_scratch
 from gridload.session import local_frame
 from gridload.sources import filesystem
 from gridload.targets.tables import Table
@@ -35,20 +36,22 @@ class ParquetTarget(Target):
 
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         current = self._current(table)
-        if current and near is not None and table.partitioned:
+        if current and near is not None and table.partitioning:
             return self._scan(table, current, _partitions_of(table, near))
         return self._scan(table, current, current)
 
-    def upsert(self, table: Table, changes: DataFrame) -> None:
+    def upsert(self, table: Table, changes: DataFrame, compute_once: bool = False) -> None:
         current = self._current(table)
         if not current:
-            self._publish(table, table.conform(changes, complete=True), ())
+            self._publish(table, _gathered(table, table.conform(changes, complete=True)))
             return
-        changes = table.conform(changes)
-        touched = self._touched(table, current, changes) if table.partitioned else current
-        if touched:
-            merged = merge.upsert(self._scan(table, current, touched), changes, table.key, table.insert_only)
-            self._publish(table, merged, touched)
+        with working_scratch(self.spark) as scratch:
+            changes = scratch.stage(table.conform(changes)) if compute_once else table.conform(changes)
+            if table.partitioning:
+                self._upsert_partitions(table, current, changes, scratch)
+            else:
+                stored = self._scan(table, current, current)
+                self._publish(table, merge.upsert(stored, changes, table.key, table.insert_only))
 
     def current_folders(self, table: Table) -> list[str]:
         """The folders that make up the table now, for readers that don't use this library."""
@@ -58,24 +61,44 @@ class ParquetTarget(Target):
         """The folders that later writes have replaced."""
         return sorted({folder for _, folder in self._completed(table)} - set(self.current_folders(table)))
 
-    def _touched(self, table: Table, current: dict[str, str], changes: DataFrame) -> set[str]:
-        """The partitions that the changes fall in, and those that a changed row may be leaving."""
-        if table.partitioned in table.key:
-            return _partitions_of(table, changes)
-        leaving = self._scan(table, current, current).join(changes, list(table.key), "left_semi")
-        return _partitions_of(table, leaving.select(table.partitioned).union(changes.select(table.partitioned)))
+    def _upsert_partitions(self, table: Table, current: dict[str, str], changes: DataFrame, scratch: Scratch) -> None:
+        """Rewrite the partitions that the changes fall in, and those that a changed row leaves.
 
-    def _publish(self, table: Table, rows: DataFrame, replaced: Collection[str]) -> None:
-        taken = [int(folder.rpartition("/v")[2]) for folder in self._find(table, "v[0-9]*")]
+        Most of a batch is new, so the keys that it overwrites are staged by themselves. Where Spark can
+        broadcast them, the other stored rows are copied from file to file without a shuffle.
+        """
+        entered = _partitions_of(table, changes)
+        rows_can_move = not set(table.partitioning.columns) <= set(table.key)
+        searched = current.keys() if rows_can_move else entered & current.keys()
+        if not entered:
+            return
+        if not searched:
+            self._publish(table, _gathered(table, table.conform(changes, complete=True)))
+            return
+
+        stored = self._scan(table, current, searched)
+        kept = merge.kept_on_update(stored, changes, table.insert_only)
+        needed = dict.fromkeys([*table.key, *table.partitioning.columns, *kept])
+        overwritten = scratch.stage(stored.join(changes, list(table.key), "left_semi").selectExpr(*needed))
+        touched = entered | _partitions_of(table, overwritten) if rows_can_move else entered
+
+        untouched = table.conform(merge.missing_from(overwritten, self._scan(table, current, touched), table.key))
+        written = table.conform(merge.carry_over(changes, overwritten, table.key, kept))
+        if scratch.fits_broadcast(overwritten):
+            self._publish(table, _labelled(table, untouched).union(_gathered(table, written)), touched)
+        else:
+            self._publish(table, _gathered(table, untouched.union(written)), touched)
+
+    def _publish(self, table: Table, rows: DataFrame, replaced: Collection[str] = ()) -> None:
+        taken = [_write_number(folder) for folder in self._find(table, "v[0-9]*")]
         folder = f"{self.folder}/{table.name}/v{max(taken, default=0) + 1:06d}"
-        if not table.partitioned:
+        if not table.partitioning:
             rows.write.parquet(folder)
             return
         # A partition whose last row has moved away gets no files, but must still hide its predecessor.
         for partition in replaced:
             filesystem.make_folder(self.spark, f"{folder}/part={partition}")
-        by_partition = rows.selectExpr("*", f"{table.partition} AS part").hint("rebalance", "part")
-        by_partition.write.mode("append").partitionBy("part").parquet(folder)
+        rows.write.mode("append").partitionBy("part").parquet(folder)
 
     def _scan(self, table: Table, current: dict[str, str], partitions: Collection[str]) -> DataFrame:
         folders = [folder for partition, folder in current.items() if partition in partitions]
@@ -90,16 +113,30 @@ class ParquetTarget(Target):
     def _completed(self, table: Table) -> list[tuple[str, str]]:
         """The partitions and folders of all finished writes, oldest first."""
         finished = {marker.rpartition("/")[0] for marker in self._find(table, "v[0-9]*/_SUCCESS")}
-        if table.partitioned:
-            found = [folder.rpartition("/part=") for folder in self._find(table, "v[0-9]*/part=*")]
-        else:
-            found = [(write, "", _WHOLE_TABLE) for write in finished]
-        found.sort(key=lambda entry: int(entry[0].rpartition("/v")[2]))
-        return [(partition, write + infix + partition) for write, infix, partition in found if write in finished]
+        if not table.partitioning:
+            return [(_WHOLE_TABLE, write) for write in sorted(finished, key=_write_number)]
+        found = [folder.rsplit("/part=", 1) for folder in self._find(table, "v[0-9]*/part=*")]
+        found.sort(key=lambda entry: _write_number(entry[0]))
+        return [(partition, f"{write}/part={partition}") for write, partition in found if write in finished]
 
     def _find(self, table: Table, pattern: str) -> list[str]:
         return filesystem.matching(self.spark, f"{filesystem.escape_glob(self.folder)}/{table.name}/{pattern}")
 
 
+def _write_number(folder: str) -> int:
+    return int(folder.rpartition("/v")[2])
+
+
 def _partitions_of(table: Table, rows: DataFrame) -> set[str]:
-    return {partition for (partition,) in rows.selectExpr(table.partition).distinct().collect()}
+    return {partition for (partition,) in rows.selectExpr(table.partitioning.label).distinct().collect()}
+
+
+def _labelled(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"{table.partitioning.label} AS part")
+
+
+def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+    """Labelled rows, shuffled so that each partition gets files of a good size. A large one gets many tasks."""
+    if not table.partitioning:
+        return rows
+    return _labelled(table, rows).hint("rebalance", *(["part"] if table.partitioning.mixed else []))

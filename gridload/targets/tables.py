@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -10,30 +11,45 @@ from gridload.functions.dates import month_folder
 from gridload.sources.schemas import CONTROL, VERSIONED, columns, ddl
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """How a table is split, so that a write replaces only the parts that it touches.
+
+    label:  an expression over `columns` that names a row's part.
+    mixed:  whether one write usually spans many parts, so that its rows must first be brought together.
+    """
+
+    columns: tuple[str, ...]
+    label: str
+    mixed: bool = False
+
+
+BY_MONTH = Partitioning(("billing_month",), month_folder("billing_month"), mixed=True)
+BY_LOAD = Partitioning(("load_number",), "CAST(load_number AS string)")
+BY_RUN_STEP = Partitioning(("run_id", "step_name"), "run_id || '-' || regexp_replace(step_name, '[^A-Za-z0-9]', '_')")
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A target table.
 
     key:          the columns that identify a row.
     insert_only:  columns that an update leaves as they are.
-    partitioned:  the column, if any, by which file targets split the table into folders.
     """
 
     name: str
     key: tuple[str, ...]
     layout: dict[str, str]
     insert_only: tuple[str, ...] = ("created_at",)
-    partitioned: str | None = None
+    partitioning: Partitioning | None = None
 
     @property
     def ddl(self) -> str:
         return ddl(self.layout)
 
-    @property
-    def partition(self) -> str:
-        """The name of a row's folder, as an expression."""
-        column = self.partitioned
-        return month_folder(column) if column == "billing_month" else f"CAST({column} AS string)"
+    def updated_among(self, supplied: Iterable[str]) -> list[str]:
+        """Those of the supplied columns that an update sets."""
+        return [name for name in supplied if name not in (*self.key, *self.insert_only)]
 
     def keyed_by(self, *key: str) -> Table:
         """The same stored table, merged on another of its unique keys."""
@@ -118,7 +134,24 @@ METER = Table(
         is_active int, replaced_by, {_AUDIT}"""),
 )
 
-# Rated usage: the charges are the calculated ones.
+
+@dataclass(frozen=True)
+class ChildTable:
+    """A table of which each parent should have one current row, and the columns that say so."""
+
+    table: Table
+    parent: str
+    current_flag: str
+    end_date: str
+
+
+CHILD_TABLES = {
+    "BILLING": ChildTable(BILLING, "energy_account_id", "is_current", "end_date"),
+    "PREMISE": ChildTable(PREMISE, "energy_account_id", "is_current", "end_date"),
+    "METER": ChildTable(METER, "premise_id", "is_active", "removal_date"),
+}
+
+# Rated usage: the charges are the calculated ones, each as wide as rating can make it.
 USAGE = Table(
     "tgt_monthly_usage",
     ("usage_id",),
@@ -127,10 +160,10 @@ USAGE = Table(
         bill_start_date date, bill_end_date date, billing_days int,
         kwh_usage decimal(12,3), kwh_effective decimal(12,3), peak_demand_kw decimal(10,3),
         prev_meter_reading decimal(12,3), curr_meter_reading decimal(12,3), read_type, rate_plan,
-        fixed_charge decimal(20,2), energy_charge decimal(20,2), demand_charge decimal(20,2),
-        subtotal_charge decimal(20,2), tax_amount decimal(20,2), total_billed decimal(20,2),
+        fixed_charge decimal(10,2), energy_charge decimal(15,2), demand_charge decimal(13,2),
+        subtotal_charge decimal(17,2), tax_amount decimal(20,2), total_billed decimal(20,2),
         usage_quality_status, is_correction int, correction_reason, {_AUDIT}"""),
-    partitioned="billing_month",
+    partitioning=BY_MONTH,
 )
 
 # Usage as the billing system posted it, with its own charges: one row per usage id.
@@ -138,7 +171,7 @@ POSTED_USAGE = Table(
     "tgt_posted_usage",
     ("usage_id",),
     {**VERSIONED["monthly_usage"], **columns(f"rate_attributes, {_AUDIT}")},
-    partitioned="billing_month",
+    partitioning=BY_MONTH,
 )
 
 # The posted bill that stands for each account and month.
@@ -146,7 +179,7 @@ ACCOUNT_BILL = Table(
     "tgt_account_bill",
     ("energy_account_id", "billing_month"),
     {**VERSIONED["monthly_usage"], **columns(f"correction_flag int, {_AUDIT}")},
-    partitioned="billing_month",
+    partitioning=BY_MONTH,
 )
 
 USAGE_KEY = Table(
@@ -154,7 +187,7 @@ USAGE_KEY = Table(
     ("load_number", "usage_id"),
     columns("usage_id, usage_key bigint, key_text, load_number int"),
     insert_only=(),
-    partitioned="load_number",
+    partitioning=BY_LOAD,
 )
 
 # What the change streams keep: each id's newest version, and what is derived from those.
@@ -171,6 +204,14 @@ CUSTOMER_PROFILE = Table(
     insert_only=(),
 )
 
+COUNTED_BILL = Table(
+    "stg_counted_bill",
+    ("usage_id",),
+    columns("usage_id, billing_month, kwh_usage decimal(12,3), total_billed decimal(10,2), updated_at timestamp"),
+    insert_only=(),
+    partitioning=BY_MONTH,
+)
+
 MONTH_TOTAL = Table(
     "tgt_month_total",
     ("billing_month",),
@@ -197,7 +238,7 @@ ERROR = Table(
     ("run_id", "step_name", "error_id"),
     CONTROL["etl_record_error"],
     insert_only=(),
-    partitioned="run_id",
+    partitioning=BY_RUN_STEP,
 )
 
 # Findings about rows that were loaded all the same. They are kept apart so that they never count as rejects.

@@ -22,9 +22,12 @@ class Target(ABC):
         """
 
     @abstractmethod
-    def upsert(self, table: Table, changes: DataFrame) -> None:
+    def upsert(self, table: Table, changes: DataFrame, compute_once: bool = False) -> None:
         """Update the rows whose key is in `changes` and insert the rest, all or nothing.
 
-        `changes` has one row per key and may be evaluated more than once. An update keeps the stored
-        values of insert-only columns and of columns that `changes` lacks.
+        `changes` has one row per key. An update keeps the stored values of insert-only columns and of
+        columns that `changes` lacks.
+
+        A target may need several passes over `changes`. Unless they come from a staged table, ask for
+        `compute_once`, and it stages them when it does.
         """

@@ -15,7 +15,9 @@ from tests.builders import at, code, tariff
 
 BLANKS = ["", " ", "\t\n", "\N{IDEOGRAPHIC SPACE}"]
 # A no-break space is not blank. The last two sort one way by code point and the other way in UTF-16.
-AWKWARD_IDS = ["", " ", "\N{NO-BREAK SPACE}", "it's", "back\\slash", "${env:HOME}", 'a,"b"', "\N{FULLWIDTH TILDE}", "\U0001f600"]
+AWKWARD_IDS = [
+    "", " ", "\N{NO-BREAK SPACE}", "it's", "back\\slash", "${env:HOME}", 'a,"b"', "\N{FULLWIDTH TILDE}", "\U0001f600"
+]
 
 TIMES = [
     None,
@@ -49,6 +51,7 @@ TARIFFS = {
     "HUGE": '{"fixed": 99999999.995, "energy": 10000, "tax": 0.1}',
     "LIST": '[{"fixed": 1}]',
     "TORN": '{"fixed": 1, "ene',
+    "TAIL": '{"fixed": 1, "energy": 0.1, "tax": 0}}',
     "NONE": None,
 }
 
@@ -117,8 +120,12 @@ class DirtySource:
     def _contact(self) -> dict:
         kind = self._any(["EMAIL", "EMAIL", "PHONE", "PHONE", "MAILING", " email", "PHONE ", "FAX"])
         number = self.random.randrange(40)
-        emails = [f" Box{number}@Mail.example ", f"box{number}@mail.example", "a@b@c.d", "@x.y", "a@.b", "a@b.", "a@b..c"]
-        phones = [f"(555) 555-01{number:02d}", f"+1 555 555 01{number:02d}", "25555550100", "1555555010", "555-0100", "٥" * 10]
+        emails = [
+            f" Box{number}@Mail.example ", f"box{number}@mail.example", "a@b@c.d", "@x.y", "a@.b", "a@b.", "a@b..c"
+        ]
+        phones = [
+            f"(555) 555-01{number:02d}", f"+1 555 555 01{number:02d}", "25555550100", "1555555010", "555-0100", "٥" * 10
+        ]
         return {
             "customer_id": self._parent(self.customers),
             "contact_type": kind,
@@ -205,19 +212,26 @@ class DirtySource:
     def _codes(self) -> list[dict]:
         listed = [("ACCT_STATUS", "ACTIVE"), ("ACCT_STATUS", "INACTIVE"), ("ACCT_STATUS", "CLOSED"), ("ZONE", " ")]
         listed += [("CUST_TYPE", "RESIDENTIAL"), ("CUST_TYPE", "INDUSTRIAL"), ("RATE_CLASS", "RESIDENTIAL")]
-        rows = [code(n, *pair, is_active=self._any(FLAGS), display_order=self._any([None, n])) for n, pair in enumerate(listed)]
+        rows = [
+            code(n, *pair, is_active=self._any(FLAGS), display_order=self._any([None, n]))
+            for n, pair in enumerate(listed)
+        ]
         labels = ["Plain", '{"a"', 'says "a":\n', ': then "', 'a "\n:']
         rows += [tariff(20 + n, *plan, code_label=self._any(labels)) for n, plan in enumerate(TARIFFS.items())]
         rows.append(tariff(40, "OLD", TARIFFS["HOME"], is_active=self._any([False, None])))
         return [{**row, "updated_at": self._any(TIMES)} for row in rows]
 
     def _watermarks(self) -> list[dict]:
-        datasets = ["CUSTOMER_EXPORT", "CUSTOMER_ACCOUNT_EXPORT", "UTILITY_CUSTOMER", "CUSTOMER_CONTACT", "ENERGY_ACCOUNT"]
+        datasets = [
+            "CUSTOMER_EXPORT", "CUSTOMER_ACCOUNT_EXPORT", "UTILITY_CUSTOMER", "CUSTOMER_CONTACT", "ENERGY_ACCOUNT"
+        ]
         datasets += ["BILLING_ACCOUNT", "PREMISE", "METER", "CODE_VALUE"]
         names = [*(("DAILY", name) for name in datasets), ("MONTHLY", "MONTHLY_USAGE_EXPORT"), ("INITIAL", "OTHER")]
         return [
             {
-                "job_type": job_type, "table_name": name, "last_extracted_ts": self._any([at(14, 22), at(20), at(1, 23, 6)]),
+                "job_type": job_type,
+                "table_name": name,
+                "last_extracted_ts": self._any([at(14, 22), at(20), at(1, 23, 6)]),
                 "last_max_source_id": self._any([None, "C3", "M5", *AWKWARD_IDS]), "record_count": 7,
                 "is_active": self._mostly(1, [0]), "created_at": at(1), "updated_at": at(1),
             }
@@ -255,7 +269,8 @@ class DirtySource:
         entity = self._any(list(entities))
         return {
             "error_id": error_id, "run_id": self._any([1, 1, 2, 30]), "job_name": "JOB", "step_name": "step",
-            "source_entity": entity, "source_record_id": self._mostly(self._parent(entities[entity]), [None, "UNKNOWN"]),
+            "source_entity": entity,
+            "source_record_id": self._mostly(self._parent(entities[entity]), [None, "UNKNOWN"]),
             "error_code": self._any(["E1", "E2", "E3"]), "error_message": "text",
             "error_timestamp": self._any([at(1), at(2)]), "is_retryable": 0,
         }

@@ -1,9 +1,14 @@
-"""A target that fails on purpose, to show what a job leaves behind when it dies."""
+"""Targets that fail on purpose, to show what a job leaves behind when it dies."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
+
 from pyspark.sql import DataFrame
 
+from gridload.targets.parquet import ParquetTarget
 from gridload.targets.tables import Table
 from gridload.targets.target import Target
 
@@ -21,7 +26,21 @@ class CrashingTarget(Target):
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         return self._target.read(table, near)
 
-    def upsert(self, table: Table, changes: DataFrame) -> None:
+    def upsert(self, table: Table, changes: DataFrame, compute_once: bool = False) -> None:
         if table.name == self._dies_at.name:
             raise Crash
-        self._target.upsert(table, changes)
+        self._target.upsert(table, changes, compute_once)
+
+
+@contextmanager
+def crashing_after(last_write: Table) -> Iterator[None]:
+    """Within the block, every Parquet target fails right after it has written one table."""
+    upsert = ParquetTarget.upsert
+
+    def upsert_and_crash(target: ParquetTarget, table: Table, *args, **options) -> None:
+        upsert(target, table, *args, **options)
+        if table.name == last_write.name:
+            raise Crash
+
+    with patch.object(ParquetTarget, "upsert", upsert_and_crash):
+        yield

@@ -15,7 +15,7 @@ from tests.comparison import assert_same_rows
 from tests.dirty_source import DirtySource
 
 # The results of these can't be stated in SQL at all; other tests measure them.
-UNSTATED = {"flag_implausible_reads"}
+UNSTATED = {"estimate_missing_bills", "flag_implausible_reads"}
 
 
 @pytest.fixture(scope="module", params=["sample", "dirty"])
@@ -30,9 +30,13 @@ def source_dir(request, spark, data_dir, tmp_path_factory) -> str:
 def results(request, spark, source_dir):
     """The selected queries, started together: at this size each spends most of its time waiting."""
     queries = all_queries()
-    selected = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames)
+    selected = dict.fromkeys(
+        item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames
+    )
     with ThreadPoolExecutor(6) as pool:
-        futures = {name: pool.submit(lambda name: queries[name](spark, source_dir).toArrow(), name) for name in selected}
+        futures = {
+            name: pool.submit(lambda name: queries[name](spark, source_dir).toArrow(), name) for name in selected
+        }
         wait(futures.values())
     return futures
 

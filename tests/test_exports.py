@@ -10,7 +10,20 @@ from gridload.functions.dates import EPOCH
 from gridload.plans import billing, exports, service
 from gridload.sources.schemas import BUSINESS, SENSITIVE_COLUMNS
 from gridload.sources.source import Source
-from tests.builders import TODAY, account, at, bill, billing_account, contact, customer, mapping_of, meter, premise, rows_of, source_of
+from tests.builders import (
+    TODAY,
+    account,
+    at,
+    bill,
+    billing_account,
+    contact,
+    customer,
+    mapping_of,
+    meter,
+    premise,
+    rows_of,
+    source_of,
+)
 
 YESTERDAY, TOMORROW = TODAY - timedelta(days=1), TODAY + timedelta(days=1)
 
@@ -26,13 +39,21 @@ def test_which_contact_is_picked(spark):
     ]
     expected = {"tie": "K2", "ends today": "K3", "ended": "K4", "future": "K6", "demoted": None, "alone": None}
     source = source_of(spark, utility_customer=map(customer, expected), customer_contact=contacts)
-    assert mapping_of(exports.customer_export(source, TODAY), "customer_id", "substring_index(email_address, '@', 1)") == expected
+    assert mapping_of(
+        exports.customer_export(source, TODAY), "customer_id", "substring_index(email_address, '@', 1)"
+    ) == expected
 
 
 def test_an_account_needs_its_customer_and_nothing_else(spark):
-    source = source_of(spark, utility_customer=[customer(updated_at=None)], energy_account=[account(updated_at=None), account("A2", "nobody")])
+    source = source_of(
+        spark,
+        utility_customer=[customer(updated_at=None)],
+        energy_account=[account(updated_at=None), account("A2", "nobody")],
+    )
     export = exports.account_export(source, TODAY)
-    assert rows_of(export, "energy_account_id", "full_address", "meter_id", "record_effective_ts") == [("A1", None, None, EPOCH)]
+    assert rows_of(export, "energy_account_id", "full_address", "meter_id", "record_effective_ts") == [
+        ("A1", None, None, EPOCH)
+    ]
 
 
 def test_another_premises_meter_never_stands_in(spark):
@@ -41,12 +62,18 @@ def test_another_premises_meter_never_stands_in(spark):
         energy_account=[account()],
         billing_account=[billing_account("started"), billing_account("next", effective_date=TOMORROW)],
         premise=[premise("old"), premise("new", effective_date=date(2024, 1, 1))],
-        meter=[meter("elsewhere", "old"), meter("removed", "new", removal_date=YESTERDAY), meter("off", "new", is_active=False)],
+        meter=[
+            meter("elsewhere", "old"),
+            meter("removed", "new", removal_date=YESTERDAY),
+            meter("off", "new", is_active=False),
+        ],
     )
     assert rows_of(service.current_service_rows(source, TODAY)) == [("A1", "next", "started", "new", None)]
 
 
-@pytest.mark.parametrize("changed", ["utility_customer", "customer_contact", "energy_account", "billing_account", "premise", "meter"])
+@pytest.mark.parametrize(
+    "changed", ["utility_customer", "customer_contact", "energy_account", "billing_account", "premise", "meter"]
+)
 def test_a_change_in_any_picked_row_moves_the_export_timestamp(spark, changed):
     rows = {
         "utility_customer": customer(), "customer_contact": contact(contact_type="PHONE"), "energy_account": account(),
@@ -62,11 +89,15 @@ def test_a_month_holds_the_bills_whose_latest_version_is_in_it(spark):
         bill("stayed"), bill("stayed", updated_at=at(2)),
         bill("left", updated_at=None), bill("left", billing_month="2026-03"),
         bill("came", billing_month="2026-03", updated_at=None), bill("came"),
-        bill("returned"), bill("returned", billing_month="2026-03", updated_at=at(2)), bill("returned", updated_at=at(3)),
+        bill("returned"),
+        bill("returned", billing_month="2026-03", updated_at=at(2)),
+        bill("returned", updated_at=at(3)),
         bill("undated", updated_at=None),
     ]
     in_april = billing.month_slice(source_of(spark, monthly_usage=rows), "2026-04")
-    assert mapping_of(in_april, "usage_id", "updated_at") == {"stayed": at(2), "came": at(1), "returned": at(3), "undated": None}
+    assert mapping_of(in_april, "usage_id", "updated_at") == {
+        "stayed": at(2), "came": at(1), "returned": at(3), "undated": None
+    }
 
 
 def test_sensitive_columns_are_never_read(spark, data_dir):

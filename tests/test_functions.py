@@ -24,7 +24,9 @@ def applied(spark, expression: str, values, kind: str = "string") -> dict:
 def test_literals_come_back_unchanged(spark):
     values = ["it's", "a\\b\\", "${env:HOME}", 'line\n"two"', "", 7, True, Decimal("0.10"), None, date(2026, 6, 1)]
     values.append(datetime(2026, 3, 8, 2, 30, 0, 1, tzinfo=UTC))
-    assert rows_of(spark.range(1), *(f"{sql.literal(value)} AS c{n}" for n, value in enumerate(values))) == [tuple(values)]
+    assert rows_of(
+        spark.range(1), *(f"{sql.literal(value)} AS c{n}" for n, value in enumerate(values))
+    ) == [tuple(values)]
 
 
 def test_a_time_without_a_zone_is_refused():
@@ -90,7 +92,9 @@ def test_last_change_counts_null_as_the_epoch(spark):
     ancient, recent = datetime(1960, 1, 1, tzinfo=UTC), datetime(2026, 1, 1, tzinfo=UTC)
     rows = [(1, ancient, ancient), (2, ancient, None), (3, None, recent), (4, None, None)]
     frame = local_frame(spark, rows, "n int, a timestamp, b timestamp")
-    assert mapping_of(frame, "n", dates.last_change("a", "b")) == {1: ancient, 2: dates.EPOCH, 3: recent, 4: dates.EPOCH}
+    assert mapping_of(frame, "n", dates.last_change("a", "b")) == {
+        1: ancient, 2: dates.EPOCH, 3: recent, 4: dates.EPOCH
+    }
 
 
 def test_billed_months_cross_the_year():

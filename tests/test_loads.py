@@ -13,58 +13,32 @@ from gridload.jobs.loads import LoadOptions
 from gridload.jobs.narrowing import Narrowing
 from gridload.jobs.runs import Counters, CursorMove, Run, advance_cursors, next_run_id
 from gridload.jobs.steps import RejectLimits, TooManyRejects
+from gridload.operators.checks import run_checks
 from gridload.operators.cursors import Cursor
-from gridload.plans import history, watermarks
+from gridload.plans import history, integrity, watermarks
+from gridload.session import local_frame
 from gridload.sources.source import Source
 from gridload.targets import tables
 from gridload.targets.parquet import ParquetTarget
 from tests.builders import (
-    TODAY, account, at, bill, billing_account, contact, customer, mapping_of, meter, premise, rows_of, source_of, write_source,
+    TODAY,
+    account,
+    at,
+    bill,
+    customer,
+    mapping_of,
+    meter,
+    premise,
+    rows_of,
+    source_of,
+    write_source,
 )
 from tests.dirty_source import DirtySource
 from tests.failures import Crash, CrashingTarget
+from tests.scenario import BUSINESS_TABLES, LAST_LOAD, ROWS, STAMPS, business_state, cursors_of, run
 
-BUSINESS_TABLES = (tables.CUSTOMER, tables.ACCOUNT, tables.BILLING, tables.PREMISE, tables.METER, tables.USAGE)
-STAMPS = ("etl_run_id", "etl_load_ts", "created_at", "updated_at")
 ALWAYS_NARROW = Narrowing(max_share=1)
 
-LAST_LOAD = at(15)
-
-ROWS = {
-    "utility_customer": [
-        customer("C1"), customer("C2", last_name="", first_name="Secret"), customer("C3"),
-        customer("C3", account_status="???", updated_at=at(20)), customer("C4", updated_at=at(21)),
-    ],
-    "customer_contact": [contact("K1", "C1"), contact("K2", "C2", contact_value="secret@mail.example")],
-    "energy_account": [
-        account("A1", "C1"), account("A2", "C2"), account("A3", "C3"),
-        account("A3", "C3", account_status="CLOSED", updated_at=at(20)),
-        account("A4", "C4", updated_at=at(21)), account("A5", "C4", account_number="N-A1", updated_at=at(22)),
-    ],
-    "billing_account": [billing_account("B1", "A1")],
-    "premise": [premise("P1", "A1")],
-    "meter": [meter("M1", "P1"), meter("M2", "P1", install_date=date(2026, 5, 20), meter_type=None, updated_at=at(20))],
-    "monthly_usage": [
-        bill("U1", "A1", "2026-03", peak_demand_kw="5"), bill("U1", "A1", "2026-02", is_correction=True, updated_at=at(20)),
-        bill("U2", "A1"), bill("U2", "A1", kwh_usage="-1", updated_at=at(25)),
-        bill("U3", "A2"), bill("U4", "A4", updated_at=at(21)),
-    ],
-}
-
-
-def run(run_id: int) -> Run:
-    return Run(run_id, TODAY, at(run_id, month=6))
-
-
-def business_state(target) -> dict:
-    """Everything that must not depend on how many runs it took."""
-    state = {table.name: rows_of(target.read(table).drop(*STAMPS)) for table in BUSINESS_TABLES}
-    return {**state, "cursors": cursors_of(target)}
-
-
-def cursors_of(target) -> list[Cursor]:
-    return list(watermarks.read_cursors(target.read(tables.WATERMARK), watermarks.EXPORT_CURSORS).values())
-
 
 @pytest.fixture(scope="module")
 def source(spark) -> Source:
@@ -102,7 +76,9 @@ def test_a_reject_cascades_to_its_children(seeded):
 def test_defaults_and_stamps(seeded):
     stamps = (1, at(1, month=6), at(1, month=6), at(1, month=6))
     assert rows_of(seeded.read(tables.CUSTOMER), "preferred_language", *STAMPS) == [("EN", *stamps)] * 2
-    assert rows_of(seeded.read(tables.BILLING), "payment_method", "auto_pay_enrolled", "effective_date", "is_current") == [
+    assert rows_of(
+        seeded.read(tables.BILLING), "payment_method", "auto_pay_enrolled", "effective_date", "is_current"
+    ) == [
         ("PAPER_BILL", 0, date(2026, 6, 1), 1)
     ]
 
@@ -138,6 +114,25 @@ def test_cursors_stop_at_the_last_row_written(current):
     assert cursors_of(current) == [Cursor(at(21), "C4"), Cursor(at(21), "A4"), Cursor(at(21), "U4")]
 
 
+def findings(target) -> dict:
+    return mapping_of(run_checks(integrity.TARGET_CHECKS, target).where("status <> 'PASS'"), "check_id", "status")
+
+
+def test_the_loads_keep_the_targets_constraints_and_a_breach_is_found(spark, current, tmp_path):
+    assert findings(current) == {"CURRENT-METER": "WARN"}
+    target = copy_of(current, tmp_path)
+    stray = "energy_account_id string, customer_id string, account_number string"
+    target.upsert(tables.ACCOUNT, local_frame(spark, [("A9", "C9", "N-A1")], stray))
+    assert findings(target) == {"CURRENT-METER": "WARN", "PARENT-ACCOUNT": "FAIL", "UNIQUE-ACCOUNT": "FAIL"}
+
+
+def test_a_load_can_retire_what_it_replaces(source, seeded, tmp_path):
+    target = copy_of(seeded, tmp_path)
+    loads.daily_load(source, target, run(2), LoadOptions(retire=True))
+    meters = rows_of(target.read(tables.METER), "meter_id", "is_active", "removal_date", "replaced_by")
+    assert meters == [("M1", 0, TODAY, "M2"), ("M2", 1, None, None)]
+
+
 def test_an_initial_load_can_be_repeated(source, seeded, tmp_path):
     target = copy_of(seeded, tmp_path)
     steps = loads.initial_load(source.before(LAST_LOAD), target, run(2))
@@ -161,9 +156,13 @@ def test_a_daily_load_that_dies_is_repaired_by_the_next(source, seeded, current,
 
     loads.daily_load(source, target, run(3))
     state, uninterrupted = business_state(target), business_state(current)
-    assert [state[table.name] for table in BUSINESS_TABLES[:-1]] == [uninterrupted[table.name] for table in BUSINESS_TABLES[:-1]]
+    assert [state[table.name] for table in BUSINESS_TABLES[:-1]] == [
+        uninterrupted[table.name] for table in BUSINESS_TABLES[:-1]
+    ]
     assert state["cursors"][:2] == uninterrupted["cursors"][:2]
-    assert rows_of(target.read(tables.RUN), "run_id", "status", "error_summary")[1:] == [(2, "FAILED", "Crash"), (3, "COMPLETED", None)]
+    assert rows_of(target.read(tables.RUN), "run_id", "status", "error_summary")[1:] == [
+        (2, "FAILED", "Crash"), (3, "COMPLETED", None)
+    ]
 
 
 def test_a_step_over_its_limit_logs_its_rejects_and_writes_nothing(source, target):
@@ -171,7 +170,9 @@ def test_a_step_over_its_limit_logs_its_rejects_and_writes_nothing(source, targe
         loads.initial_load(source, target, run(1), LoadOptions(RejectLimits(max_count=1)), [CUSTOMERS])
     assert rows_of(target.read(tables.ERROR), "source_record_id") == [("C2",), ("C3",)]
     assert rows_of(target.read(tables.CUSTOMER)) == rows_of(target.read(tables.WATERMARK)) == []
-    assert rows_of(target.read(tables.RUN), "status", "error_summary") == [("FAILED", "Step customers rejected 2 of 4 rows")]
+    assert rows_of(target.read(tables.RUN), "status", "error_summary") == [
+        ("FAILED", "Step customers rejected 2 of 4 rows")
+    ]
 
 
 def test_limits_are_exceeded_only_above_them():
@@ -182,7 +183,9 @@ def test_limits_are_exceeded_only_above_them():
 
 
 def test_only_a_completed_run_moves_cursors(target):
-    moves = {watermarks.USAGE_CURSOR: CursorMove(Cursor(at(9), "U9"), 1), watermarks.CUSTOMER_CURSOR: CursorMove(None, 0)}
+    moves = {
+        watermarks.USAGE_CURSOR: CursorMove(Cursor(at(9), "U9"), 1), watermarks.CUSTOMER_CURSOR: CursorMove(None, 0)
+    }
     assert advance_cursors(target, run(1), moves, "FAILED") == []
     assert advance_cursors(target, run(2), moves, "COMPLETED") == [watermarks.USAGE_CURSOR]
     assert cursors_of(target) == [Cursor(), Cursor(), Cursor(at(9), "U9")]
@@ -207,7 +210,12 @@ def test_a_busy_day_is_not_narrowed(dirty, scratch):
 
 
 def test_table_cursors_see_an_expiry_that_the_export_cursor_misses(spark, target):
-    rows = {"utility_customer": [customer()], "energy_account": [account(), account("A2")], "premise": [premise()], "meter": [meter()]}
+    rows = {
+        "utility_customer": [customer()],
+        "energy_account": [account(), account("A2")],
+        "premise": [premise()],
+        "meter": [meter()],
+    }
     options = LoadOptions(constrained=False, narrowing=ALWAYS_NARROW)
     changed_keys.daily_load_by_changed_keys(source_of(spark, **rows), target, run(1), options)
 
@@ -244,6 +252,10 @@ def test_catching_up_equals_running_the_monthly_loads_in_turn(spark, dirty, tmp_
 
     for table in (tables.USAGE, tables.ERROR):
         assert rows_of(at_once.read(table)) == rows_of(in_turn.read(table))
-    assert rows_of(at_once.read(tables.RUN), "run_id", *history.COUNTERS) == rows_of(in_turn.read(tables.RUN), "run_id", *history.COUNTERS)
+    assert rows_of(at_once.read(tables.RUN), "run_id", *history.COUNTERS) == rows_of(
+        in_turn.read(tables.RUN), "run_id", *history.COUNTERS
+    )
     assert cursors_of(at_once) == cursors_of(in_turn)
-    assert [(last.target_rows, last.target_billed)] == rows_of(in_turn.read(tables.USAGE), "count(*)", "sum(total_billed)")
+    assert [(last.target_rows, last.target_billed)] == rows_of(
+        in_turn.read(tables.USAGE), "count(*)", "sum(total_billed)"
+    )

@@ -25,7 +25,10 @@ def test_latest_per_key_ranks_null_lowest_and_collapses_copies(spark):
 
 def test_flag_first_marks_one_eligible_row_per_key(spark):
     draw = random.Random(1)
-    rows = [(n, draw.choice(["hot", "hot", None, f"k{n % 90}"]), draw.randrange(9), draw.choice([True, True, False, None])) for n in range(9000)]
+    rows = [
+        (n, draw.choice(["hot", "hot", None, f"k{n % 90}"]), draw.randrange(9), draw.choice([True, True, False, None]))
+        for n in range(9000)
+    ]
     frame = local_frame(spark, rows, "id int, k string, rank int, ok boolean").repartition(5)
     winners = {}
     for row_id, key, _, _ in sorted((row for row in rows if row[3]), key=lambda row: (row[2], row[0])):
@@ -41,7 +44,9 @@ def test_number_rows_leaves_no_gap_between_ranges(spark, with_settings, ascendin
     with with_settings(KEEP_PARTITIONS):
         numbered = ranking.number_rows(frame, "n", ["ts", "id"], start=10, ascending=ascending)
         assert numbered.rdd.getNumPartitions() > 1
-        assert [tuple(row) for row in numbered.collect()] == [(*row, n) for n, row in enumerate(sorted(rows, reverse=not ascending), 10)]
+        assert [tuple(row) for row in numbered.collect()] == [
+            (*row, n) for n, row in enumerate(sorted(rows, reverse=not ascending), 10)
+        ]
 
 
 def test_number_rows_of_nothing(spark):
@@ -53,13 +58,21 @@ def test_key_joins_ignore_repeated_parents_and_never_match_null(spark):
     parents = local_frame(spark, [("a",), ("a",), ("z",), (None,)], "k string")
     assert rows_of(joins.rows_for_keys(children, parents, "k"), "n") == [(1,), (2,)]
     assert rows_of(joins.orphans(children, parents, "k"), "n") == [(3,), (4,)]
-    assert mapping_of(joins.flag_known(children, parents, "k", "known"), "n", "known") == {1: True, 2: True, 3: False, 4: False}
+    assert mapping_of(joins.flag_known(children, parents, "k", "known"), "n", "known") == {
+        1: True, 2: True, 3: False, 4: False
+    }
     assert mapping_of(joins.child_counts(parents.distinct(), children, "k", "n"), "k", "n") == {"a": 2, "z": 0, None: 0}
 
 
 def test_upsert_lets_null_overwrite_and_keeps_what_it_must(spark):
-    stored = local_frame(spark, [(1, "old", "born", "kept"), (2, "old", None, "kept"), (3, "old", "born", "kept")], "id int, v string, created string, other string")
-    changes = local_frame(spark, [(1, None, "now"), (2, "new", "now"), (4, "new", "now")], "id int, v string, created string")
+    stored = local_frame(
+        spark,
+        [(1, "old", "born", "kept"), (2, "old", None, "kept"), (3, "old", "born", "kept")],
+        "id int, v string, created string, other string",
+    )
+    changes = local_frame(
+        spark, [(1, None, "now"), (2, "new", "now"), (4, "new", "now")], "id int, v string, created string"
+    )
     assert rows_of(merge.upsert(stored, changes, ["id"], ["created"])) == [
         (1, None, "born", "kept"), (2, "new", None, "kept"), (3, "old", "born", "kept"), (4, "new", "now", None),
     ]
@@ -69,9 +82,18 @@ def test_upsert_lets_null_overwrite_and_keeps_what_it_must(spark):
     ("update_if", "updated"), [("newer", {"later", "dated"}), ("different", {"later", "dated", "earlier", "undated"})]
 )
 def test_classify_compares_versions_with_null_lowest(spark, update_if, updated):
-    versions = {"later": (1, 2), "tied": (1, 1), "earlier": (2, 1), "dated": (None, 1), "undated": (1, None), "both": (None, None)}
+    versions = {
+        "later": (1, 2),
+        "tied": (1, 1),
+        "earlier": (2, 1),
+        "dated": (None, 1),
+        "undated": (1, None),
+        "both": (None, None),
+    }
     stored = local_frame(spark, [(name, old) for name, (old, _) in versions.items()], "id string, version int")
-    changes = local_frame(spark, [("new", None), *((name, new) for name, (_, new) in versions.items())], "id string, version int")
+    changes = local_frame(
+        spark, [("new", None), *((name, new) for name, (_, new) in versions.items())], "id string, version int"
+    )
     assert mapping_of(merge.classify(changes, stored, ["id"], ["version"], update_if), "id", "action") == {
         "new": "INSERTED", **{name: "UPDATED" if name in updated else "SKIPPED" for name in versions}
     }
@@ -86,7 +108,9 @@ def test_a_verdict_stands_against_later_rules(spark):
     frame = local_frame(spark, [(-1,), (0,), (1,), (None,)], "v int")
     first = rules.first_failure(frame, [rules.Rule("NEGATIVE", "v < 0", "below zero")])
     judged = rules.first_failure(first, [rules.Rule("SMALL", "v < 1", "below one")])
-    assert rows_of(judged) == [(None, None, None), (-1, "NEGATIVE", "below zero"), (0, "SMALL", "below one"), (1, None, None)]
+    assert rows_of(judged) == [
+        (None, None, None), (-1, "NEGATIVE", "below zero"), (0, "SMALL", "below one"), (1, None, None)
+    ]
 
 
 def test_all_failures_repairs_only_rows_that_pass(spark):
@@ -94,7 +118,11 @@ def test_all_failures_repairs_only_rows_that_pass(spark):
         rules.Rule("B", "v <= 0", "", rules.Action.DEFAULT, {"v": "1"}),
         rules.Rule("A", "name = ''", ""),
     ]
-    frame = local_frame(spark, [(1, "x", Decimal("-2.5")), (2, "", Decimal("-2.5")), (3, None, None)], "id int, name string, v decimal(4,1)")
+    frame = local_frame(
+        spark,
+        [(1, "x", Decimal("-2.5")), (2, "", Decimal("-2.5")), (3, None, None)],
+        "id int, name string, v decimal(4,1)",
+    )
     judged = rules.all_failures(frame, catalogue)
     assert judged.schema["v"].dataType == frame.schema["v"].dataType
     assert rows_of(judged, "id", "v", "violations.error_code", "is_rejected") == [
@@ -112,7 +140,9 @@ def test_all_failures_repairs_only_rows_that_pass(spark):
     ],
 )
 def test_high_watermark(spark, rows, expected):
-    assert cursors.high_watermark(local_frame(spark, rows, "id string, ts timestamp"), "ts", "id") == (expected, len(rows))
+    assert cursors.high_watermark(
+        local_frame(spark, rows, "id string, ts timestamp"), "ts", "id"
+    ) == (expected, len(rows))
 
 
 def test_only_rows_past_the_cursor_are_extracted(spark):
@@ -132,7 +162,9 @@ def test_pages_resume_inside_a_bulk_update(spark):
 
 
 def test_a_mapping_fits_any_table(spark):
-    rows = [(1, " y", " Mixed ", Decimal("0.125"), "12"), (2, "N", None, Decimal("0.135"), "x"), (3, None, "", None, None)]
+    rows = [
+        (1, " y", " Mixed ", Decimal("0.125"), "12"), (2, "N", None, Decimal("0.135"), "x"), (3, None, "", None, None)
+    ]
     frame = local_frame(spark, rows, "id int, `yes no` string, word string, amount decimal(6,3), digits string")
     mappings = [
         ColumnMapping("id"),

@@ -36,22 +36,31 @@ BILLS = [
 
 
 def test_bills(spark):
-    rated = rating.usage_export(frame(spark, "monthly_usage", [row for row, _ in BILLS]), frame(spark, "code_value", TARIFFS))
+    rated = rating.usage_export(
+        frame(spark, "monthly_usage", [row for row, _ in BILLS]), frame(spark, "code_value", TARIFFS)
+    )
     charges = f"array({', '.join(list(rating.CHARGES.values())[1:])})"
     assert mapping_of(rated, "usage_id", charges) == {
-        row["usage_id"]: [None if amount == "-" else Decimal(amount) for amount in amounts.split()] for row, amounts in BILLS
+        row["usage_id"]: [
+            None if amount == "-" else Decimal(amount) for amount in amounts.split()
+        ] for row, amounts in BILLS
     }
 
 
 def test_rates_are_parsed_without_ever_failing(spark):
     expected = {
-        '{"fixed": 8.50}': "8.50", '{"fixed": "8.50"}': "8.50", '{"fixed": -0.05}': "-0.05", '{"fixed": 12.125}': "12.13",
+        '{"fixed": 8.50}': "8.50",
+        '{"fixed": "8.50"}': "8.50",
+        '{"fixed": -0.05}': "-0.05",
+        '{"fixed": 12.125}': "12.13",
         '{"fixed": 1e2}': "100", '{"fixed": null}': None, '{"fixed": "N/A"}': None, '{"fixed": true}': None,
         '{"Fixed": 1}': None, '{"notes": {"fixed": 1}}': None, '{"fixed": 100000000}': None, '[{"fixed": 1}]': None,
         '{"fixed": 1': None, '"text"': None, "": None,
     }
     plans = rating.rate_plans(frame(spark, "code_value", [tariff(n, text, text) for n, text in enumerate(expected)]))
-    assert mapping_of(plans, "rate_plan", "fixed_rate") == {text: rate and Decimal(rate) for text, rate in expected.items()}
+    assert mapping_of(plans, "rate_plan", "fixed_rate") == {
+        text: rate and Decimal(rate) for text, rate in expected.items()
+    }
 
 
 def test_a_tariff_defined_twice_bills_once(spark):
@@ -61,6 +70,10 @@ def test_a_tariff_defined_twice_bills_once(spark):
 
 
 def test_an_estimate_stays_an_estimate_when_corrected(spark):
-    rows = [bill("1", read_type="ESTIMATED", is_correction=True), bill("2", is_correction=True), bill("3", read_type=None, is_correction=None)]
+    rows = [
+        bill("1", read_type="ESTIMATED", is_correction=True),
+        bill("2", is_correction=True),
+        bill("3", read_type=None, is_correction=None),
+    ]
     rated = rating.usage_export(frame(spark, "monthly_usage", rows), frame(spark, "code_value", TARIFFS))
     assert mapping_of(rated, "usage_id", "usage_quality_status") == {"1": "ESTIMATED", "2": "CORRECTED", "3": "ACTUAL"}

@@ -18,11 +18,11 @@ from gridload.sources import files
 from gridload.sources.schemas import MissingColumns, columns
 from gridload.sources.source import verify_folder
 from gridload.targets.parquet import ParquetTarget
-from gridload.targets.tables import Table
+from gridload.targets.tables import BY_MONTH, Table
 from tests.builders import at, bill, frame, mapping_of, rows_of, write_source
 from tests.dirty_source import DirtySource
 
-BILLS = Table("bills", ("id",), columns("id, billing_month, amount int"), (), partitioned="billing_month")
+BILLS = Table("bills", ("id",), columns("id, billing_month, amount int"), (), partitioning=BY_MONTH)
 PLAIN = Table("plain", ("id",), columns("id, billing_month, amount int"), ())
 
 
@@ -46,6 +46,15 @@ def test_a_row_that_changes_month_leaves_no_copy_even_if_the_month_is_left_empty
     assert rows_of(target.read(BILLS)) == [("a", "2026-04", 2)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["few overwritten", "many overwritten"])
+def test_an_update_keeps_the_columns_that_it_lacks(spark, target, with_settings, broadcast_limit):
+    put(target, BILLS, ("a", "2026-03", 1), ("b", "2026-03", 2))
+    moves = local_frame(spark, [("a", "2026-04"), ("c", "2026-04")], "id string, billing_month string")
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        target.upsert(BILLS, moves, compute_once=True)
+    assert rows_of(target.read(BILLS)) == [("a", "2026-04", 1), ("b", "2026-03", 2), ("c", "2026-04", None)]
+
+
 def test_reading_near_some_rows_opens_only_their_months(spark, target):
     put(target, BILLS, ("a", "2026-03", 1), ("b", "2026-04", 1))
     near = target.read(BILLS, near=local_frame(spark, [("2026-04",)], "billing_month string"))
@@ -55,7 +64,9 @@ def test_reading_near_some_rows_opens_only_their_months(spark, target):
 @pytest.mark.parametrize("table", [BILLS, PLAIN], ids=["partitioned", "plain"])
 def test_a_write_that_dies_leaves_the_table_as_it_was(spark, target, table):
     put(target, table, ("a", "2026-03", 1))
-    doomed = spark.range(1).selectExpr("'a' AS id", "'2026-03' AS billing_month", "CAST(raise_error('lost') AS int) AS amount")
+    doomed = spark.range(1).selectExpr(
+        "'a' AS id", "'2026-03' AS billing_month", "CAST(raise_error('lost') AS int) AS amount"
+    )
     with pytest.raises(Exception, match="lost"):
         target.upsert(table, doomed)
     assert rows_of(target.read(table)) == [("a", "2026-03", 1)]
@@ -110,7 +121,13 @@ def test_a_delivery_is_read_by_name(spark, tmp_path):
         ",,,,,3\n"
     )
     assert rows_of(files.read_delivery(spark, deliver(tmp_path, content), LAYOUT)) == [
-        ("1", ' a "b",\r\nc ', Decimal("123456789.120"), date(2026, 5, 1), datetime(2026, 5, 2, 4, 30, 0, 1, tzinfo=UTC)),
+        (
+            "1",
+            ' a "b",\r\nc ',
+            Decimal("123456789.120"),
+            date(2026, 5, 1),
+            datetime(2026, 5, 2, 4, 30, 0, 1, tzinfo=UTC),
+        ),
         ("2", "", None, None, datetime(2026, 5, 1, 23, 30, tzinfo=UTC)),
         ("3", None, None, None, None),
     ]
@@ -137,7 +154,9 @@ def test_one_runs_report_is_fetched_by_its_id(spark, tmp_path):
     folder, run_id = str(tmp_path / "reports"), tables["etl_job_run"][0]["run_id"]
     reports.export_run_reports(runs, figures, folder)
     everything = reports.read_run_reports(spark, folder)
-    assert rows_of(reports.read_run_reports(spark, folder, run_id)) == rows_of(everything.where(f"run_id = {run_id}")) != []
+    assert rows_of(reports.read_run_reports(spark, folder, run_id)) == rows_of(
+        everything.where(f"run_id = {run_id}")
+    ) != []
 
 
 def test_the_ordered_extract_is_in_order_from_file_to_file(spark, tmp_path, with_settings):
@@ -145,7 +164,11 @@ def test_the_ordered_extract_is_in_order_from_file_to_file(spark, tmp_path, with
     with with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         extracts.write_ordered_extract(frame(spark, "monthly_usage", rows), str(tmp_path / "out"), page_size=40)
     parts = sorted((tmp_path / "out").glob("*.parquet"))
-    written = [(row["updated_at"], row["usage_id"], row["page_number"]) for part in parts for row in pq.read_table(part).to_pylist()]
+    written = [
+        (row["updated_at"], row["usage_id"], row["page_number"])
+        for part in parts
+        for row in pq.read_table(part).to_pylist()
+    ]
     in_order = sorted((row["updated_at"], row["usage_id"]) for row in rows)
     assert len(parts) > 1
     assert written == [(*place, n // 40) for n, place in enumerate(in_order)]

@@ -8,7 +8,19 @@ from gridload.plans import catalogue, exports, rating, validation
 from gridload.queries import validation as queries
 from gridload.targets import tables
 from gridload.targets.parquet import ParquetTarget
-from tests.builders import CODES, account, bill, customer, frame, mapping_of, meter, premise, rows_of, tariff, write_source
+from tests.builders import (
+    CODES,
+    account,
+    bill,
+    customer,
+    frame,
+    mapping_of,
+    meter,
+    premise,
+    rows_of,
+    tariff,
+    write_source,
+)
 
 CUSTOMERS = [
     (customer(), None),
@@ -76,7 +88,12 @@ def assert_verdicts(spark, table, cases, judge):
 
 
 def test_customer_rules(spark):
-    assert_verdicts(spark, "utility_customer", CUSTOMERS, lambda rows: validation.validate_customers(exports.describe_customers(rows)))
+    assert_verdicts(
+        spark,
+        "utility_customer",
+        CUSTOMERS,
+        lambda rows: validation.validate_customers(exports.describe_customers(rows)),
+    )
 
 
 def test_a_lost_full_name_is_noticed(spark):
@@ -90,18 +107,25 @@ def test_account_rules(spark):
 
 def test_usage_rules(spark):
     codes = frame(spark, "code_value", TARIFFS)
-    assert_verdicts(spark, "monthly_usage", BILLS, lambda rows: validation.validate_usage(rating.usage_export(rows, codes)))
+    assert_verdicts(
+        spark, "monthly_usage", BILLS, lambda rows: validation.validate_usage(rating.usage_export(rows, codes))
+    )
 
 
 def test_the_cases_reach_every_rule():
     reached = {code for _, code in (*CUSTOMERS, *ACCOUNTS, *BILLS)} | {"CUST_MISSING_FULLNAME"}
-    assert reached - {None} == {rule.code for rule in (*validation.CUSTOMER_RULES, *validation.ACCOUNT_RULES, *validation.USAGE_RULES)}
+    assert reached - {None} == {
+        rule.code for rule in (*validation.CUSTOMER_RULES, *validation.ACCOUNT_RULES, *validation.USAGE_RULES)
+    }
 
 
 def test_every_row_lands_on_exactly_one_side(spark, tmp_path):
     source = write_source(tmp_path / "source", {"utility_customer": [customer("ok"), customer("bad", last_name="")]})
     queries.validate_customers(spark, source, str(tmp_path / "out"))
-    sides = {side: rows_of(spark.read.parquet(str(tmp_path / f"out/verdict={side}")), "customer_id") for side in ("accepted", "rejected")}
+    sides = {
+        side: rows_of(spark.read.parquet(str(tmp_path / f"out/verdict={side}")), "customer_id")
+        for side in ("accepted", "rejected")
+    }
     assert sides == {"accepted": [("ok",)], "rejected": [("bad",)]}
 
 
@@ -116,12 +140,16 @@ def test_screening_repairs_warned_rows_and_logs_them_apart_from_rejects(spark, t
     def written(table: str, side: str):
         return spark.read.parquet(str(out / table / f"verdict={side}"))
 
-    assert rows_of(written("premise", "accepted"), "premise_id", "geo_latitude", "geo_longitude") == [("adrift", None, None)]
+    assert rows_of(
+        written("premise", "accepted"), "premise_id", "geo_latitude", "geo_longitude"
+    ) == [("adrift", None, None)]
     assert rows_of(written("premise", "rejected"), "premise_id") == [("abroad",)]
     assert mapping_of(written("meter", "accepted"), "meter_id", "multiplier") == {"zero": 1, "dial": 40}
     logs = ParquetTarget(spark, str(out))
     assert mapping_of(logs.read(tables.ERROR), "source_record_id", "error_code") == {"abroad": "VAL-PREM-004"}
-    assert mapping_of(logs.read(tables.WARNING), "source_record_id", "error_code") == {"adrift": "VAL-PREM-006", "zero": "VAL-MTR-003"}
+    assert mapping_of(logs.read(tables.WARNING), "source_record_id", "error_code") == {
+        "adrift": "VAL-PREM-006", "zero": "VAL-MTR-003"
+    }
 
 
 def test_logging_a_run_again_adds_no_row(spark, tmp_path):
