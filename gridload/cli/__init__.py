@@ -1,4 +1,4 @@
-"""The command line: `python -m gridload {load,stream,verify,report,query} ...`.
+"""The command line: `python -m gridload {ingest,audit,load,stream,verify,report,query} ...`.
 
 Each command is a module with `add_options(parser)` and `run(spark, args)`, which returns whether all is well.
 """
@@ -11,10 +11,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from gridload.cli import load, query, report, stream, verify
+from gridload.cli import audit, ingest, load, query, report, stream, verify
 from gridload.session import build_session
 
-COMMANDS = {"load": load, "stream": stream, "verify": verify, "report": report, "query": query}
+COMMANDS = {
+    "ingest": ingest,
+    "audit": audit,
+    "load": load,
+    "stream": stream,
+    "verify": verify,
+    "report": report,
+    "query": query,
+}
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -9,8 +9,8 @@ from decimal import Decimal
 from pyspark.sql import SparkSession
 
 from gridload.cli import options
-from gridload.jobs import billing_month, catch_up, changed_keys, dimensions, loads
-from gridload.jobs.runs import LoadFailed, Run, next_run_id
+from gridload.jobs import billing_month, catch_up, changed_keys, dimensions, loads, posted_usage, retry
+from gridload.jobs.runs import LoadFailed, Run, abandon_unfinished_runs, next_run_id, unfinished_runs
 from gridload.jobs.steps import RejectLimits
 from gridload.plans import history
 from gridload.sources.source import Source
@@ -23,6 +23,7 @@ STEPPED_LOADS = {
     "daily": loads.daily_load,
     "daily-by-keys": changed_keys.daily_load_by_changed_keys,
     "monthly": loads.monthly_load,
+    "retry": retry.retry_rejects,
 }
 TABLE_LOADS = {
     "contacts": dimensions.load_contacts,
@@ -32,13 +33,14 @@ TABLE_LOADS = {
 
 
 def add_options(parser: ArgumentParser) -> None:
-    options.add_job(parser, [*STEPPED_LOADS, "month", "catch-up", *TABLE_LOADS])
+    options.add_job(parser, [*STEPPED_LOADS, "month", "catch-up", "corrections", *TABLE_LOADS])
     options.add_source(parser)
     options.add_target(parser)
     options.add_business_date(parser)
     parser.add_argument("--run-id", type=int, help="default: one more than the target's last")
     parser.add_argument("--month", help="for month: YYYY-MM; default: the month before the business date")
     parser.add_argument("--months", type=int, default=1, help="for catch-up: how many monthly loads are due")
+    parser.add_argument("--abandon-unfinished", action="store_true", help="go on after a run that was killed")
 
     stepped = parser.add_argument_group(f"for {', '.join(STEPPED_LOADS)}")
     stepped.add_argument("--max-rejects", type=int, help="fail a step that rejects more rows than this")
@@ -54,15 +56,26 @@ def _load(source: Source, target: Target, this_run: Run, args: Namespace) -> Non
         TABLE_LOADS[args.job](source, target, this_run)
     elif args.job == "month":
         billing_month.load_billing_month(source, target, this_run, args.month)
+    elif args.job == "corrections":
+        posted_usage.merge_corrections(source.rows("monthly_usage"), target, this_run)
     else:
         due = catch_up.monthly_run_times(this_run.business_date, args.months)
         catch_up.catch_up_monthly_loads(source, target, due, this_run.run_id)
 
 
+def _require_no_other_run(target: Target, abandon: bool) -> None:
+    """A target takes one writer at a time. This is no lock, but it catches a run that overlaps the next."""
+    if unfinished := unfinished_runs(target):
+        if not abandon:
+            raise LoadFailed(f"Run {unfinished[-1]} hasn't finished. If it was killed, pass --abandon-unfinished.")
+        abandon_unfinished_runs(target)
+
+
 def run(spark: SparkSession, args: Namespace) -> bool:
     source, target = options.open_source(spark, args.source), options.open_target(spark, args.target)
     this_run = Run(args.run_id or next_run_id(target), args.business_date, triggered_by="CLI")
     try:
+        _require_no_other_run(target, args.abandon_unfinished)
         _load(source, target, this_run, args)
     except LoadFailed as failure:
         print(failure, file=sys.stderr)

@@ -24,14 +24,20 @@ def add_options(parser: ArgumentParser) -> None:
     options.add_business_date(parser)
     parser.add_argument("--last-load", type=_moment, default=LAST_LOAD, help="when the last load read the source")
     parser.add_argument("--output", help="a new folder for the whole result, as Parquet; default: show the first rows")
+    parser.add_argument("--work-dir", help="a new folder for the tables or quarantine that the query writes on its way")
     options.add_rows(parser)
 
 
 def run(spark: SparkSession, args: Namespace) -> bool:
     query = all_queries()[args.job]
-    times = {"business_date": args.business_date, "last_load": args.last_load}
+    offered = {
+        "business_date": args.business_date,
+        "last_load": args.last_load,
+        "target_dir": args.work_dir,
+        "output_dir": args.work_dir,
+    }
     wanted = inspect.signature(query).parameters
-    result = query(spark, args.source, **{name: value for name, value in times.items() if name in wanted})
+    result = query(spark, args.source, **{name: value for name, value in offered.items() if name in wanted})
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -1,4 +1,4 @@
-"""Report on a target's runs."""
+"""Report on a target's runs and tables."""
 
 from __future__ import annotations
 
@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from gridload.cli import options
 from gridload.jobs import reports
 from gridload.jobs.runs import next_run_id
-from gridload.plans import history, reconciliation, watermarks
+from gridload.plans import history, integrity, reconciliation, watermarks
 from gridload.targets import tables
+from gridload.targets.parquet import ParquetTarget
 from gridload.targets.target import Target
 
-REPORTS = ("runs", "latest-runs", "errors", "error-summary", "reconciliation", "balance", "watermarks")
+REPORTS = ("runs", "latest-runs", "errors", "error-summary", "reconciliation", "balance", "watermarks", "tables")
 
 
 def add_options(parser: ArgumentParser) -> None:
-    options.add_job(parser, [*REPORTS, "export"])
+    options.add_job(parser, [*REPORTS, "export", "superseded"])
     options.add_target(parser)
     options.add_rows(parser)
     parser.add_argument("--page", type=int, default=0, help="for runs and errors; the first is 0")
-    parser.add_argument("--run-id", type=int, help="for runs and errors; errors default to the last run")
+    parser.add_argument("--run-id", type=int, help="for runs, reconciliation and errors")
     parser.add_argument("--output", help="for export: a new folder for the CSV reports")
 
 
@@ -40,12 +41,16 @@ def _report(target: Target, args: Namespace) -> DataFrame:
             return history.error_page(target.read(tables.ERROR), run_id, args.page, args.rows)
         case "error-summary":
             return history.error_summary(target.read(tables.ERROR)).orderBy(["run_id", "records"], ascending=False)
+        case "reconciliation" if args.run_id:
+            return target.read(tables.RECONCILIATION).where(f"run_id = {args.run_id}").drop("recon_id")
         case "reconciliation":
             figures = history.latest_reconciliation(runs, target.read(tables.RECONCILIATION))
             return figures.orderBy("job_type", "entity_name", "recon_metric")
         case "balance":
             balance = reconciliation.run_balance(runs, target.read(tables.RECONCILIATION))
             return balance.orderBy("run_id", ascending=False)
+        case "tables":
+            return integrity.target_inventory(target).orderBy("table_name")
         case _:
             return watermarks.current_watermarks(target.read(tables.WATERMARK)).orderBy("watermark_name")
 
@@ -54,9 +59,13 @@ def run(spark: SparkSession, args: Namespace) -> bool:
     target = options.open_target(spark, args.target)
     if args.job in REPORTS:
         options.show(_report(target, args), args.rows)
-    elif args.output:
+    elif args.job == "export" and args.output:
         reports.export_run_reports(target.read(tables.RUN), target.read(tables.RECONCILIATION), args.output)
+    elif args.job == "superseded" and isinstance(target, ParquetTarget):
+        for table in tables.ALL_TABLES:
+            for folder in target.superseded(table):
+                print(folder)
     else:
-        print("report export needs --output", file=sys.stderr)
+        print("export needs --output, and superseded a target that is a folder", file=sys.stderr)
         return False
     return True

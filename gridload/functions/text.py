@@ -15,8 +15,12 @@ def blank(*columns: str) -> str:
     """True if any column is null, empty or only white space.
 
     Tabs, line breaks and Unicode spaces are white space, which `trim` would miss. No-break spaces are not.
+    Nearly all text starts with a visible ASCII character, and is settled without the regular expression.
     """
-    return any_of(rf"({column} RLIKE r'\P{{javaWhitespace}}') IS NOT TRUE" for column in columns)
+    return any_of(
+        rf"({column} >= '!' AND {column} < '~' OR {column} RLIKE r'\P{{javaWhitespace}}') IS NOT TRUE"
+        for column in columns
+    )
 
 
 def title_case(column: str) -> str:

@@ -9,16 +9,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from gridload.jobs.dimensions import retire_superseded, upsert_codes
+from gridload.jobs.dimensions import upsert_codes
 from gridload.jobs.entities import ACCOUNTS
-from gridload.jobs.loads import DEFAULT_OPTIONS, LoadOptions
+from gridload.jobs.loads import DEFAULT_OPTIONS, LoadOptions, run_steps
 from gridload.jobs.narrowing import around_accounts
-from gridload.jobs.runs import DAILY, CursorMove, LoadFailed, Run, recorded_run
-from gridload.jobs.steps import StepResult, load_step
+from gridload.jobs.runs import DAILY, CursorMove, Run, recorded_run
+from gridload.jobs.steps import StepResult
 from gridload.operators.cursors import Cursor, high_watermark
-from gridload.plans import changes, exports
+from gridload.plans import changes
 from gridload.plans.watermarks import CursorName, table_cursor
 from gridload.scratch import working_scratch
 from gridload.session import concurrently
@@ -45,8 +43,8 @@ def table_moves(source: Source, cursors: Mapping[str, Cursor]) -> dict[CursorNam
 
 def daily_load_by_changed_keys(
     source: Source, target: Target, run: Run, options: LoadOptions = DEFAULT_OPTIONS
-) -> tuple[StepResult, DataFrame]:
-    """Reload every account that a changed row or code reaches. Returns the step and its validated batch.
+) -> list[StepResult]:
+    """Reload every account that a changed row or code reaches, after the changed codes themselves.
 
     Both ends of every cursor are fixed before anything is extracted, so a row that arrives during the run
     is read by the next one.
@@ -65,12 +63,5 @@ def daily_load_by_changed_keys(
         candidates = scratch.stage(by_rows.union(by_codes).distinct())
         if options.narrowing.pays(candidates.count(), source.rows("energy_account").count()):
             source = around_accounts(source, candidates, scratch)
-        export = exports.account_export(source, run.business_date).join(candidates, _KEY, "left_semi")
-        batch = scratch.stage(ACCOUNTS.validate(export))
-
-        step = load_step(ACCOUNTS, batch, target, record, scratch, options.limits, options.constrained)
-        if options.retire:
-            retire_superseded(target, run)
-        if not step.counters.is_balanced:
-            raise LoadFailed(f"The counters don't add up: {step.counters}")
-        return step, batch
+        extract = partial(ACCOUNTS.extract_ids, source, run.business_date, candidates)
+        return run_steps({ACCOUNTS: extract}, target, record, scratch, options)

@@ -138,7 +138,7 @@ def apply_delete_flags(source: Source, target: Target, run: Run) -> None:
 
 
 def _counted_upsert(table: tables.Table, rows: DataFrame, target: Target, run: Run) -> Counters:
-    counters = Counters.of(merge.classify(rows.select(*table.key), target.read(table), table.key))
+    counters = Counters.of(merge.classify(rows.select(*table.key), target.read_for(table, rows), table.key))
     if counters.read:
         target.upsert(table, run.stamp(rows))
     return counters

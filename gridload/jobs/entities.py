@@ -23,6 +23,7 @@ from gridload.targets.target import Target
 class Entity:
     """One step of a load.
 
+    read_from:  the source table that has one id per row of the export.
     extract:    the export's rows as of a day; with a cursor, only those beyond it.
     validate:   adds the verdict that a row earns by itself.
     judge_all:  the same verdicts for the whole source, without building the export.
@@ -32,6 +33,7 @@ class Entity:
 
     name: str
     origin: Origin
+    read_from: str
     table: tables.Table
     cursor_name: watermarks.CursorName
     change_ts: str
@@ -45,6 +47,10 @@ class Entity:
     def id_column(self) -> str:
         return self.origin.id_column
 
+    def extract_ids(self, source: Source, as_of: date, ids: DataFrame) -> DataFrame:
+        """The export's rows with the given ids, wherever they lie in cursor order."""
+        return self.extract(source, as_of, None).join(ids, self.id_column, "left_semi")
+
 
 def _extract_customers(source: Source, as_of: date, cursor: Cursor | None) -> DataFrame:
     export = exports.customer_export(source, as_of)
@@ -62,12 +68,20 @@ def _extract_usage(source: Source, _: date, cursor: Cursor | None) -> DataFrame:
 
 
 def _constrain_accounts(accounts: DataFrame, target: Target) -> DataFrame:
-    stored = map(target.read, (tables.CUSTOMER, tables.ACCOUNT, tables.METER))
-    return constraints.check_accounts(accounts, *stored)
+    return constraints.check_accounts(
+        accounts,
+        stored_customers=target.read_for(tables.CUSTOMER, accounts),
+        stored_accounts=target.read_for(tables.ACCOUNT, accounts, on=["account_number"]),
+        stored_meters=target.read_for(tables.METER, accounts, on=["meter_number"]),
+    )
 
 
 def _constrain_usage(usage: DataFrame, target: Target) -> DataFrame:
-    return constraints.check_usage(usage, target.read(tables.ACCOUNT), target.read(tables.USAGE, near=usage))
+    return constraints.check_usage(
+        usage,
+        stored_accounts=target.read_for(tables.ACCOUNT, usage),
+        stored_usage=target.read_for(tables.USAGE, usage, on=["energy_account_id", "billing_month"]),
+    )
 
 
 def write_customers(customers: DataFrame, target: Target, run: Run) -> None:
@@ -98,6 +112,7 @@ def write_usage(usage: DataFrame, target: Target, run: Run) -> None:
 CUSTOMERS = Entity(
     name="CUSTOMER",
     origin=Origin("customers", "VW_DAILY_CUSTOMER_EXPORT", "customer_id"),
+    read_from="utility_customer",
     table=tables.CUSTOMER,
     cursor_name=watermarks.CUSTOMER_CURSOR,
     change_ts="record_effective_ts",
@@ -111,6 +126,7 @@ CUSTOMERS = Entity(
 ACCOUNTS = Entity(
     name="ACCOUNT",
     origin=Origin("accounts", "VW_DAILY_CUSTOMER_ACCOUNT_EXPORT", "energy_account_id"),
+    read_from="energy_account",
     table=tables.ACCOUNT,
     cursor_name=watermarks.ACCOUNT_CURSOR,
     change_ts="record_effective_ts",
@@ -124,6 +140,7 @@ ACCOUNTS = Entity(
 USAGE = Entity(
     name="USAGE",
     origin=Origin("usage", "VW_MONTHLY_USAGE_BILLING_EXPORT", "usage_id", {"EA": "energy_account_id"}),
+    read_from="monthly_usage",
     table=tables.USAGE,
     cursor_name=watermarks.USAGE_CURSOR,
     change_ts="updated_at",

@@ -45,6 +45,11 @@ class Origin:
     def shown(self) -> dict[str, str]:
         return {self.id_column.upper(): self.id_column, **self.also_shown}
 
+    @property
+    def logged_id(self) -> str:
+        """A row's id as the log holds it, for finding the row's entries."""
+        return clipped(self.id_column, MAX_LENGTHS["source_record_id"])
+
 
 def error_records(stamped: DataFrame, job: Job, origin: Origin) -> DataFrame:
     """Log rows for stamped rows with an `error_code` and `error_message`.

@@ -19,9 +19,7 @@ from gridload.jobs.narrowing import DEFAULT_NARROWING, Narrowing, around_changes
 from gridload.jobs.reconcile import reconcile_counts
 from gridload.jobs.runs import DAILY, INITIAL, MONTHLY, CursorMove, Run, RunRecord, recorded_run
 from gridload.jobs.steps import NO_LIMITS, RejectLimits, StepResult, load_step
-from gridload.operators.cursors import Cursor
 from gridload.plans.changes import ACCOUNT_TABLES, OWNER_TABLES
-from gridload.plans.watermarks import CursorName
 from gridload.scratch import Scratch, working_scratch
 from gridload.session import started
 from gridload.sources.source import Source
@@ -61,7 +59,7 @@ def initial_load(
     """Load everything, and seed the cursors that the daily and monthly loads go on from."""
     with recorded_run(target, run, INITIAL) as record, working_scratch(source.spark, options.scratch) as scratch:
         source = source.frozen(run.load_ts, scratch, reread=[*OWNER_TABLES, "code_value"])
-        return _load(source, target, record, entities, {}, scratch, options)
+        return _load(source, target, record, entities, scratch, options)
 
 
 def daily_load(source: Source, target: Target, run: Run, options: LoadOptions = DEFAULT_OPTIONS) -> list[StepResult]:
@@ -71,15 +69,15 @@ def daily_load(source: Source, target: Target, run: Run, options: LoadOptions =
         cursors = record.read_cursors(target, [entity.cursor_name for entity in entities])
         source = source.frozen(run.load_ts, scratch, reread=[*ACCOUNT_TABLES, "code_value"])
         affected = around_changes(source, min(cursors.values()).ts, scratch, options.narrowing)
-        return _load(affected, target, record, entities, cursors, scratch, options)
+        return _load(affected, target, record, entities, scratch, options)
 
 
 def monthly_load(source: Source, target: Target, run: Run, options: LoadOptions = DEFAULT_OPTIONS) -> list[StepResult]:
     """Rate and load the usage that is new or corrected since its stored cursor."""
     with recorded_run(target, run, MONTHLY) as record, working_scratch(source.spark, options.scratch) as scratch:
-        cursors = record.read_cursors(target, [USAGE.cursor_name])
+        record.read_cursors(target, [USAGE.cursor_name])
         source = source.frozen(run.load_ts, scratch, reread=["code_value"])
-        return _load(source, target, record, [USAGE], cursors, scratch, options)
+        return _load(source, target, record, [USAGE], scratch, options)
 
 
 def _load(
@@ -87,23 +85,40 @@ def _load(
     target: Target,
     record: RunRecord,
     entities: Sequence[Entity],
-    cursors: Mapping[CursorName, Cursor],
     scratch: Scratch,
     options: LoadOptions,
 ) -> list[StepResult]:
-    def extract(entity: Entity) -> DataFrame:
-        rows = entity.extract(source, record.run.business_date, cursors.get(entity.cursor_name))
-        return scratch.stage(entity.validate(rows))
+    """Load what lies beyond the cursors that the run has read, or everything if it has read none."""
+    extracts = {
+        entity: partial(entity.extract, source, record.run.business_date, record.cursors.get(entity.cursor_name))
+        for entity in entities
+    }
+    steps = run_steps(extracts, target, record, scratch, options, whole_table=not record.cursors)
+    record.moves = {step.entity.cursor_name: CursorMove(step.cursor, step.counters.written) for step in steps}
+    return steps
+
+
+def run_steps(
+    extracts: Mapping[Entity, Callable[[], DataFrame]],
+    target: Target,
+    record: RunRecord,
+    scratch: Scratch,
+    options: LoadOptions,
+    whole_table: bool = False,
+) -> list[StepResult]:
+    """What all loads share: stage the extracts side by side, load them in their order, and reconcile."""
+
+    def stage_batch(entity: Entity) -> DataFrame:
+        return scratch.stage(entity.validate(extracts[entity]()))
 
     steps = []
-    with started(source.spark, [partial(extract, entity) for entity in entities]) as batches:
-        for entity, batch in zip(entities, batches, strict=True):
+    with started(target.spark, [partial(stage_batch, entity) for entity in extracts]) as batches:
+        for entity, batch in zip(extracts, batches, strict=True):
             if options.before_step:
                 options.before_step(entity)
             step = load_step(entity, batch.result(), target, record, scratch, options.limits, options.constrained)
             if options.retire and entity is ACCOUNTS:
                 retire_superseded(target, record.run)
-            record.moves[entity.cursor_name] = CursorMove(step.cursor, step.counters.written)
             steps.append(step)
-    reconcile_counts(target, record.run, record.job, steps, whole_table=not cursors)
+    reconcile_counts(target, record.run, record.job, steps, whole_table)
     return steps

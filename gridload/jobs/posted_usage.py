@@ -43,7 +43,7 @@ def merge_corrections(usage_rows: DataFrame, target: Target, run: Run, scratch:
     """
     table = tables.ACCOUNT_BILL
     with recorded_run(target, run, CORRECTIONS) as record, working_scratch(target.spark, scratch) as work:
-        bills, stored = records.posted_records(standing_bills(usage_rows)), target.read(table, near=usage_rows)
+        bills, stored = records.posted_records(standing_bills(usage_rows)), target.read_for(table, usage_rows)
         changes = work.stage(merge.classify(bills, stored, table.key, ["source_updated_at"]))
         flagged = with_values(merge.applied(changes), {"correction_flag": flag("action = 'UPDATED'")})
         write = partial(target.upsert, table, run.stamp(flagged))

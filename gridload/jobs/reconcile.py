@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from gridload.functions.sql import literal
 from gridload.functions.text import fingerprint
-from gridload.jobs.runs import Job, Run
+from gridload.jobs.runs import Job, LoadFailed, Run
 from gridload.jobs.steps import StepResult
 from gridload.operators.rules import accepted
 from gridload.session import concurrently, local_frame
@@ -18,8 +19,18 @@ from gridload.targets.target import Target
 
 OVERALL = "OVERALL"
 
-_FIGURES = """entity_name string, recon_metric string, source_value bigint, target_value bigint,
-    tolerance_pct int, notes string, status string"""
+_FIGURES = """entity_name string, recon_metric string, status string, notes string,
+    source_value bigint, target_value bigint, tolerance_pct int"""
+
+
+class _Figure(NamedTuple):
+    entity_name: str
+    recon_metric: str
+    status: str
+    notes: str
+    source_value: int | None = None
+    target_value: int | None = None
+    tolerance_pct: int | None = None
 
 
 def _save(target: Target, run: Run, job: Job, figures: DataFrame) -> None:
@@ -38,20 +49,25 @@ def reconcile_counts(target: Target, run: Run, job: Job, steps: Sequence[StepRes
     """Compare each step's accepted rows with the target; any difference is a FAIL.
 
     A full load counts the whole table. An incremental one counts the batch's ids that carry this run's stamp.
+    Missing rows also fail the run, since no later one would read them once the cursor had moved. Surplus
+    rows, which a full load finds in a target that holds more than today's source, are only recorded.
     """
 
-    def figure(step: StepResult) -> tuple:
+    def figure(step: StepResult) -> _Figure:
         table, counters = step.entity.table, step.counters
         stored = target.read(table)
         if not whole_table:
             of_run = stored.where(f"etl_run_id = {run.run_id}")
             stored = of_run.join(accepted(step.outcomes), list(table.key), "left_semi")
         expected, found = counters.read - counters.rejected, stored.count()
-        notes = f"read {counters.read}, rejected {counters.rejected}, accepted {expected}"
-        return table.name.upper(), "COUNT", expected, found, 0, notes, "PASS" if found == expected else "FAIL"
+        status = "PASS" if found == expected else "FAIL"
+        return _Figure(table.name.upper(), "COUNT", status, f"{counters}, accepted {expected}", expected, found, 0)
 
     figures = concurrently(target.spark, [partial(figure, step) for step in steps])
     _save(target, run, job, local_frame(target.spark, figures, _FIGURES))
+    for counted in figures:
+        if (lost := counted.source_value - counted.target_value) > 0:
+            raise LoadFailed(f"{counted.entity_name} lacks {lost} of {counted.source_value} accepted rows")
 
 
 def record_measures(target: Target, run: Run, job: Job, measures: DataFrame) -> int:
@@ -61,7 +77,7 @@ def record_measures(target: Target, run: Run, job: Job, measures: DataFrame) ->
     """
     entity = tables.USAGE.name.upper()
     failed = measures.where("status = 'FAIL'").count()
-    overall = (entity, OVERALL, None, None, None, f"{failed} measures failed", "FAIL" if failed else "PASS")
+    overall = _Figure(entity, OVERALL, "FAIL" if failed else "PASS", f"{failed} measures failed")
     figures = measures.selectExpr(
         f"'{entity}/' || billing_month AS entity_name",
         "measure AS recon_metric",

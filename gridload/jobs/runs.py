@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import astuple, dataclass, field
+from dataclasses import asdict, astuple, dataclass, field
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
@@ -25,6 +25,8 @@ logger = logging.getLogger(__name__)
 
 MAX_SUMMARY_LENGTH = 500
 
+_UNFINISHED = "status = 'STARTED'"
+
 
 class Job(NamedTuple):
     name: str
@@ -93,6 +95,9 @@ class Counters:
     def is_balanced(self) -> bool:
         return self.read == self.written + self.skipped + self.rejected
 
+    def __str__(self) -> str:
+        return ", ".join(f"{name} {count}" for name, count in asdict(self).items())
+
     def __add__(self, other: Counters) -> Counters:
         return Counters(*(mine + theirs for mine, theirs in zip(astuple(self), astuple(other), strict=True)))
 
@@ -154,6 +159,18 @@ def next_run_id(target: Target) -> int:
     return target.read(tables.RUN).selectExpr("coalesce(max(run_id), 0) + 1").collect()[0][0]
 
 
+def unfinished_runs(target: Target) -> list[int]:
+    """The runs that have started and not ended: they are still writing, or were killed before they could say so."""
+    return sorted(run_id for (run_id,) in target.read(tables.RUN).where(_UNFINISHED).select("run_id").collect())
+
+
+def abandon_unfinished_runs(target: Target) -> None:
+    """Record the unfinished runs as ABANDONED. They moved no cursor, so the next run does their work again."""
+    unfinished = target.read(tables.RUN).where(_UNFINISHED)
+    abandoned = unfinished.selectExpr("run_id", "'ABANDONED' AS status", f"{literal(_now())} AS updated_at")
+    target.upsert(tables.RUN, abandoned, compute_once=True)
+
+
 def advance_cursors(target: Target, run: Run, moves: Mapping[CursorName, CursorMove], status: str) -> list[CursorName]:
     """Store and activate the cursors of a completed run, and return the names of those that moved."""
     moved = {name: move for name, move in moves.items() if move.cursor and status == "COMPLETED"}

@@ -10,12 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from gridload.functions.frames import with_values
+from gridload.functions.sql import one_of
 from gridload.jobs.entities import Entity
 from gridload.jobs.error_log import log_rejects
 from gridload.jobs.runs import COUNT_ACTIONS, Counters, LoadFailed, RunRecord
 from gridload.operators.cursors import Cursor, position
 from gridload.operators.merge import classify
 from gridload.operators.rules import accepted, rejected
+from gridload.plans import constraints
 from gridload.scratch import Scratch
 from gridload.session import concurrently
 from gridload.targets.target import Target
@@ -48,22 +50,24 @@ class TooManyRejects(LoadFailed):
 
 @dataclass(frozen=True)
 class StepResult:
-    """What a step did.
+    """What a step did. Its two frames are readable as long as the step's scratch is.
 
     cursor:    the greatest position written, if any.
-    outcomes:  each row's ids, change time, verdict and `action`. Readable as long as the step's scratch is.
+    batch:     the extracted rows, as validated.
+    outcomes:  each row's ids, change time, final verdict and `action`.
     """
 
     entity: Entity
     counters: Counters
     cursor: Cursor | None
+    batch: DataFrame
     outcomes: DataFrame
 
 
 def _outcomes(entity: Entity, batch: DataFrame, target: Target, constrained: bool) -> DataFrame:
     judged = entity.constrain(batch, target) if constrained else batch
     narrow = judged.select(*entity.origin.shown.values(), entity.change_ts, "error_code", "error_message")
-    classified = classify(narrow, target.read(entity.table), entity.table.key).drop("is_stored")
+    classified = classify(narrow, target.read_for(entity.table, batch), entity.table.key).drop("is_stored")
     return with_values(classified, {"action": "IF(error_code IS NULL, action, 'REJECTED')"})
 
 
@@ -86,6 +90,8 @@ def load_step(
     *counts, reached = outcomes.selectExpr(*COUNT_ACTIONS, greatest).collect()[0]
     counters = Counters(*counts)
     logger.info("Run %d, step %s: %s", record.run.run_id, entity.origin.step, counters)
+    if not counters.is_balanced:
+        raise LoadFailed(f"The counters of step {entity.origin.step} don't add up: {counters}")
 
     log = partial(log_rejects, target, record.run, record.job, {entity.origin: rejected(outcomes)})
     if limits.over_count(counters) or limits.over_pct(counters):
@@ -95,8 +101,9 @@ def load_step(
 
     rows = accepted(batch)
     if constrained:
-        rows = rows.join(rejected(outcomes), entity.id_column, "left_anti")
+        refused = outcomes.where(one_of("error_code", constraints.CODES)).select(entity.id_column)
+        rows = rows.join(scratch.measured(refused), entity.id_column, "left_anti")
     write = partial(entity.write, rows, target, record.run)
     concurrently(target.spark, [action for action, due in ((log, counters.rejected), (write, counters.written)) if due])
     record.counters += counters
-    return StepResult(entity, counters, Cursor.from_position(reached), outcomes)
+    return StepResult(entity, counters, Cursor.from_position(reached), batch, outcomes)

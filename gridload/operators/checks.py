@@ -6,8 +6,8 @@ aggregation, so each dataset is computed once however many checks it has.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -31,6 +31,14 @@ class Check:
     allowed: Bounds = (0, 0)
 
 
+def with_bounds(checks: Sequence[Check], bounds: Mapping[str, Bounds] | None) -> list[Check]:
+    """The checks, with another allowed range for those that `bounds` names."""
+    bounds = bounds or {}
+    if unknown := bounds.keys() - {check.check_id for check in checks}:
+        raise ValueError(f"There is no check {', '.join(sorted(unknown))}")
+    return [replace(check, allowed=bounds.get(check.check_id, check.allowed)) for check in checks]
+
+
 def repeated(dataset: Dataset, *key: str) -> Dataset:
     """One row for each value of the key that several rows of a dataset hold."""
     return lambda *inputs: dataset(*inputs).groupBy(*key).count().where("count > 1")

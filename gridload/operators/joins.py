@@ -50,6 +50,25 @@ def flag_known(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], nam
     return lookup(rows, known, on).selectExpr(*rows.columns, f"_known IS NOT NULL AS {name}")
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark would broadcast `df` by itself, going by the size of the files behind it."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def prefiltered(stored: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """At least those rows of `stored` whose key occurs in `batch`.
+
+    An outer join can't broadcast the side that it keeps, so looking up a small batch in a large table would
+    shuffle the whole table. A semi-join can, and drops the other rows as they are scanned. Where the table
+    is small or the batch is large that gains nothing, and all rows stay.
+    """
+    if fits_broadcast(stored):
+        return stored
+    keys = batch.selectExpr(*_as_list(on))
+    return stored.join(keys, _as_list(on), "left_semi") if fits_broadcast(keys) else stored
+
+
 def child_counts(parents: DataFrame, children: DataFrame, on: str, name: str) -> DataFrame:
     """Add `name`: how many children each parent has, zero included. Children are counted before the join."""
     counts = children.groupBy(on).count().withColumnRenamed("count", "_children")

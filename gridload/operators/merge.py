@@ -11,14 +11,16 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridload.operators.joins import prefiltered
+
 
 def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()) -> DataFrame:
     """The stored rows after updating those that `changes` names and inserting the rest.
 
     Nulls overwrite. An update leaves alone the `insert_only` columns and any that `changes` lacks.
-    Untouched rows pass through an anti-join, which shuffles nothing when the changes are few.
+    When the changes are few, the other stored rows are only scanned and never shuffled.
     """
-    written = carry_over(changes, stored, key, kept_on_update(stored, changes, insert_only))
+    written = carry_over(changes, prefiltered(stored, changes, key), key, kept_on_update(stored, changes, insert_only))
     return missing_from(changes, stored, key).selectExpr(*stored.columns).union(written.selectExpr(*stored.columns))
 
 

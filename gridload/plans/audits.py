@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
 from datetime import date
 from functools import cache
 
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from gridload.functions.decimals import negative
 from gridload.functions.sql import any_of, literal, one_of
 from gridload.functions.text import blank, matches
-from gridload.operators.checks import Bounds, Check, Dataset, repeated
+from gridload.operators.checks import Bounds, Check, Dataset, repeated, with_bounds
 from gridload.operators.joins import lookup, orphans, rows_for_keys, union_all
 from gridload.plans import billing, cleansing, codes, exports, rating, service
 from gridload.plans.catalogue import STANDARD_VALUES
@@ -114,7 +113,7 @@ def row_count_checks(as_of: date, bounds: Mapping[str, Bounds] | None = None) ->
         Check("V-RC-009", "Number of tariffs", _CODES, "domain = 'RATE_PLAN'", allowed=(9, 9)),
         Check("DC-07a", "Number of meters removed on the business date", _METERS, removed_today, allowed=(10, 100)),
     ]
-    return [replace(check, allowed=(bounds or {}).get(check.check_id, check.allowed)) for check in checks]
+    return with_bounds(checks, bounds)
 
 
 DUPLICATE_KEY_CHECKS = (
@@ -299,8 +298,9 @@ BILLING_WARNINGS = (
 
 
 def all_checks(as_of: date, bounds: Mapping[str, Bounds] | None = None) -> list[Check]:
-    return [
-        *row_count_checks(as_of, bounds),
+    """Every audit. `bounds` replaces the allowed range of the checks that it names, which tolerates known defects."""
+    checks = [
+        *row_count_checks(as_of),
         *ORPHAN_CHECKS,
         *DUPLICATE_KEY_CHECKS,
         *REQUIRED_FIELD_CHECKS,
@@ -313,3 +313,4 @@ def all_checks(as_of: date, bounds: Mapping[str, Bounds] | None = None) -> list[
         *CHARGE_IDENTITY_CHECKS,
         *BILLING_WARNINGS,
     ]
+    return with_bounds(checks, bounds)

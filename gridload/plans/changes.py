@@ -87,7 +87,8 @@ def changed_plans(code_value: DataFrame, cursor: Cursor) -> DataFrame:
 def code_change_impact(source: Source, cursor: Cursor) -> DataFrame:
     """One row per account and changed status, customer type or tariff that it uses.
 
-    Customers and bills are narrowed to the changed codes before they are shuffled to their accounts.
+    Customers and bills are narrowed to the changed codes before they are shuffled to their accounts. On
+    most days no tariff has changed, and the bills aren't read at all.
     """
     codes = changed_codes(source.rows("code_value"), cursor)
     accounts = source.latest("energy_account")
@@ -100,15 +101,14 @@ def code_change_impact(source: Source, cursor: Cursor) -> DataFrame:
     status = ("ACCT_STATUS", "account_status")
     owners = using_changed(source.latest("utility_customer"), "customer_id", status, ("CUST_TYPE", "customer_type"))
     per_owner = owners.groupBy("customer_id").agg(F.expr("collect_set(struct(domain, code)) AS codes"))
-    billed = using_changed(source.latest("monthly_usage"), _KEY, ("RATE_PLAN", "rate_plan")).distinct()
-    impact = union_all(
-        [
-            using_changed(accounts, _KEY, status),
-            lookup(accounts, per_owner, "customer_id", "inner").selectExpr(_KEY, "inline(codes)"),
-            rows_for_keys(billed, source.rows("energy_account"), _KEY),
-        ]
-    )
-    return impact.select(_KEY, "domain", "code").distinct()
+    impact = [
+        using_changed(accounts, _KEY, status),
+        lookup(accounts, per_owner, "customer_id", "inner").selectExpr(_KEY, "inline(codes)"),
+    ]
+    if not in_domain(codes, "RATE_PLAN").isEmpty():
+        billed = using_changed(source.latest("monthly_usage"), _KEY, ("RATE_PLAN", "rate_plan")).distinct()
+        impact.append(rows_for_keys(billed, source.rows("energy_account"), _KEY))
+    return union_all(impact).select(_KEY, "domain", "code").distinct()
 
 
 def change_profile(source: Source, last_load: datetime) -> DataFrame:

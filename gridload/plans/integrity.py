@@ -1,4 +1,4 @@
-"""Checks of a loaded target. Each dataset here is made from a `Target`.
+"""An inventory and checks of a loaded target. Each dataset here is made from a `Target`.
 
 The loads keep these constraints, but files enforce none, so a repair by hand or a load without constraints
 can break them unseen.
@@ -6,9 +6,43 @@ can break them unseen.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
+from gridload.functions.sql import literal
 from gridload.operators.checks import Check, repeated
-from gridload.operators.joins import orphans
-from gridload.targets.tables import ACCOUNT, BILLING, CHILD_TABLES, CUSTOMER, METER, PREMISE, USAGE, ChildTable, Table
+from gridload.operators.joins import orphans, union_all
+from gridload.targets.tables import (
+    ACCOUNT,
+    ALL_TABLES,
+    BILLING,
+    CHILD_TABLES,
+    CUSTOMER,
+    METER,
+    PREMISE,
+    USAGE,
+    ChildTable,
+    Table,
+)
+from gridload.targets.target import Target
+
+
+def target_inventory(target: Target) -> DataFrame:
+    """Each table that holds rows: how many, how many are active and not, and the last run that wrote any."""
+
+    def figures(table: Table) -> DataFrame:
+        def first_of(*names: str) -> str:
+            return next((name for name in names if name in table.layout), "CAST(NULL AS int)")
+
+        active = first_of("is_active", "is_current")
+        return target.read(table).selectExpr(
+            f"{literal(table.name)} AS table_name",
+            "count(*) AS row_count",
+            f"sum({active}) AS active_count",
+            f"sum(1 - {active}) AS inactive_count",
+            f"max({first_of('etl_run_id', 'run_id', 'last_run_id')}) AS last_run_id",
+        )
+
+    return union_all(map(figures, ALL_TABLES)).where("row_count > 0")
 
 
 def _unique(check_id: str, table: Table, *columns: str) -> Check:

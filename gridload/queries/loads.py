@@ -6,6 +6,7 @@ then load what has changed since. Against a standing target, use `gridload.jobs`
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import astuple
 from datetime import date, datetime
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridload.functions.decimals import percent
 from gridload.functions.sql import literal, one_of
-from gridload.jobs import billing_month, catch_up, changed_keys, dimensions, loads
+from gridload.jobs import billing_month, catch_up, changed_keys, dimensions, loads, retry
 from gridload.jobs.entities import ACCOUNTS, ALL_ENTITIES, CUSTOMERS, Entity
 from gridload.jobs.loads import LoadOptions
 from gridload.jobs.runs import LoadFailed, Run, adopt_watermarks
@@ -83,9 +84,13 @@ def enforce_constraints(
     """The valid records that an initial load quarantines because they would break a target constraint."""
     source, target = open_source(spark, source_dir), open_target(spark, target_dir)
     steps = loads.initial_load(source, target, Run(1, business_date), LoadOptions(scratch=Scratch(spark)))
+    return _outcomes(steps).where(one_of("error_code", constraints.CODES)).drop("action")
+
+
+def _outcomes(steps: Iterable[StepResult]) -> DataFrame:
     return union_all(
-        step.outcomes.where(one_of("error_code", constraints.CODES)).selectExpr(
-            f"'{step.entity.name}' AS entity", f"{step.entity.id_column} AS record_id", "error_code"
+        step.outcomes.selectExpr(
+            f"'{step.entity.name}' AS entity", f"{step.entity.id_column} AS record_id", "action", "error_code"
         )
         for step in steps
     )
@@ -127,12 +132,13 @@ def daily_load(
     target_dir: str | None = None,
     business_date: date = BUSINESS_DATE,
     last_load: datetime = LAST_LOAD,
+    run_id: int = 2,
 ) -> DataFrame:
     """What the daily load does with each changed customer and account, and the status that it leaves stored."""
     source, target = open_source(spark, source_dir), open_target(spark, target_dir)
-    first = nightly_run(1, last_load.date(), business_date)
+    first = nightly_run(run_id - 1, last_load.date(), business_date)
     loads.initial_load(source.before(last_load), target, first, entities=_DAILY_ENTITIES)
-    steps = loads.daily_load(source, target, Run(2, business_date), LoadOptions(scratch=Scratch(spark)))
+    steps = loads.daily_load(source, target, Run(run_id, business_date), LoadOptions(scratch=Scratch(spark)))
     return union_all(
         step.outcomes.join(target.read(step.entity.table), step.entity.id_column, "left").selectExpr(
             f"'{step.entity.name}' AS entity",
@@ -152,12 +158,13 @@ def monthly_load(
     target_dir: str | None = None,
     business_date: date = BUSINESS_DATE,
     last_load: datetime = LAST_LOAD,
+    run_id: int = 3,
 ) -> DataFrame:
     """The usage table after the daily and the monthly load, with what the latter did to each row."""
     source, target = open_source(spark, source_dir), open_target(spark, target_dir)
-    loads.initial_load(source.before(last_load), target, nightly_run(1, last_load.date(), business_date))
-    loads.daily_load(source, target, Run(2, business_date))
-    run = Run(3, business_date)
+    loads.initial_load(source.before(last_load), target, nightly_run(run_id - 2, last_load.date(), business_date))
+    loads.daily_load(source, target, Run(run_id - 1, business_date))
+    run = Run(run_id, business_date)
     loads.monthly_load(source, target, run)
     return target.read(tables.USAGE).selectExpr(
         "usage_id", "energy_account_id", "billing_month", "kwh_usage", "peak_demand_kw", "read_type",
@@ -237,12 +244,27 @@ def daily_load_by_changed_keys(
         ],
     )
     options = LoadOptions(constrained=False, scratch=Scratch(spark))
-    step, batch = changed_keys.daily_load_by_changed_keys(source, target, Run(run_id, business_date), options)
+    (step,) = changed_keys.daily_load_by_changed_keys(source, target, Run(run_id, business_date), options)
     key = ACCOUNTS.id_column
-    exported = batch.select(key, "account_status", "billing_account_id", "premise_id", "meter_id")
+    exported = step.batch.select(key, "account_status", "billing_account_id", "premise_id", "meter_id")
     return exported.join(step.outcomes.select(key, "error_code", "action"), key)
 
 
+def retry_rejects(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    business_date: date = BUSINESS_DATE,
+    last_load: datetime = LAST_LOAD,
+    run_id: int = 2,
+) -> DataFrame:
+    """What becomes of each record that the last load rejected when it is loaded again from today's source."""
+    source, target = open_source(spark, source_dir), open_target(spark, target_dir)
+    loads.initial_load(source.before(last_load), target, nightly_run(run_id - 1, last_load.date(), business_date))
+    steps = retry.retry_rejects(source, target, Run(run_id, business_date), LoadOptions(scratch=Scratch(spark)))
+    return _outcomes(steps)
+
+
 def load_billing_month(
     spark: SparkSession,
     source_dir: str,

@@ -15,6 +15,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridload.operators.joins import fits_broadcast
 from gridload.session import concurrently
 from gridload.sources import filesystem
 
@@ -74,10 +75,13 @@ class Scratch:
         staged = concurrently(self._spark, [partial(self.stage, df) for df in frames.values()])
         return dict(zip(frames, staged, strict=True))
 
-    def fits_broadcast(self, staged: DataFrame) -> bool:
-        """Whether a table that `stage` returned is small enough for Spark to broadcast it by itself."""
-        limit = self._spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-        return filesystem.size_in_bytes(self._spark, self._paths[staged]) <= limit
+    def measured(self, df: DataFrame) -> DataFrame:
+        """`df` in a form that Spark broadcasts if it really is small.
+
+        Spark takes a filtered table to be as large as the whole, and would start to shuffle the other side
+        of a join before it learned better.
+        """
+        return df if fits_broadcast(df) else self.stage(df)
 
     def release(self, staged: DataFrame) -> None:
         """Remove one table that `stage` returned."""

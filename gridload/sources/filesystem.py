@@ -23,10 +23,9 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files under a folder."""
+def is_file(spark: SparkSession, location: str) -> bool:
     file_system, path = _open(spark, location)
-    return file_system.getContentSummary(path).getLength()
+    return file_system.isFile(path)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:

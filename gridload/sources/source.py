@@ -55,8 +55,13 @@ class Source:
 
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str) -> Source:
-        """The tables `<folder>/<name>.parquet`, read with their declared layouts."""
-        return cls(spark, lambda table: spark.read.schema(ddl(LAYOUTS[table])).parquet(table_path(folder, table)))
+        """The tables `<folder>/<name>.parquet`, read with their declared layouts however they are partitioned."""
+
+        def read(table: str) -> DataFrame:
+            layout = LAYOUTS[table]
+            return spark.read.schema(ddl(layout)).parquet(table_path(folder, table)).selectExpr(*layout)
+
+        return cls(spark, read)
 
     def rows(self, table: str) -> DataFrame:
         """Every row, older versions and exact copies included."""

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridload.jobs.runs import Run
 from gridload.operators import merge
-from gridload.operators.joins import rows_for_keys, union_all
+from gridload.operators.joins import prefiltered, rows_for_keys, union_all
 from gridload.plans import exports
 from gridload.scratch import working_scratch
 from gridload.session import concurrently
@@ -40,8 +40,9 @@ def combine_feeds(customers: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 def _newer_versions(batch: DataFrame, stored: DataFrame, name: str) -> DataFrame:
-    arrived = latest_versions(batch.where(f"{name} IS NOT NULL").select(f"{name}.*"), name)
-    return merge.applied(merge.classify(arrived, stored, _VERSIONS[name].key, ["updated_at"], remember=["customer_id"]))
+    arrived, key = batch.where(f"{name} IS NOT NULL").select(f"{name}.*"), _VERSIONS[name].key
+    newest, known = latest_versions(arrived, name), prefiltered(stored, arrived, key)
+    return merge.applied(merge.classify(newest, known, key, ["updated_at"], remember=["customer_id"]))
 
 
 def _touched_profiles(stored: Mapping[str, DataFrame], newer: Mapping[str, DataFrame], as_of: date) -> DataFrame:

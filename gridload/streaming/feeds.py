@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gridload.jobs.runs import Run
-from gridload.sources.filesystem import escape_glob
+from gridload.sources.filesystem import escape_glob, is_file
 from gridload.sources.schemas import VERSIONED, ddl
 from gridload.sources.source import table_path
 
@@ -37,9 +37,11 @@ def read_feed(spark: SparkSession, folder: str, table: str, max_files_per_batch:
     reader = spark.readStream.schema(ddl(VERSIONED[table]))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # A plain path must be a folder. As a pattern, it may also be a table that is one file.
-    path = escape_glob(table_path(folder, table))
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+    path = table_path(folder, table)
+    if is_file(spark, path):
+        # Spark streams a folder or a pattern, so a table that is one file is named by a pattern.
+        path = f"{escape_glob(path[:-1])}[{path[-1]}]"
+    return reader.parquet(path).selectExpr(*VERSIONED[table])
 
 
 def start(stream: DataFrame, job: BatchJob, settings: StreamSettings, output_mode: str = "append") -> StreamingQuery:

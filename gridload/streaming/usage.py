@@ -39,7 +39,7 @@ def load_usage_batch(batch: DataFrame, run: Run, code_value: DataFrame, target:
     """Rate and validate every version in a batch, and merge each id's newest valid one if it is newer."""
     judged = records.usage_records(validation.validate_usage(rating.usage_export(batch, code_value)))
     newest = latest_versions(accepted(judged), "monthly_usage")
-    newer = merge.applied(merge.classify(newest, target.read(tables.USAGE), tables.USAGE.key, _VERSION))
+    newer = merge.applied(merge.classify(newest, target.read_for(tables.USAGE, batch), tables.USAGE.key, _VERSION))
     rejects = rejected(judged).select(*_ORIGIN.shown.values(), *_VERSION, "error_code", "error_message").distinct()
     concurrently(
         target.spark,
@@ -102,7 +102,7 @@ def update_totals_batch(batch: DataFrame, run: Run, target: Target) -> None:
     table = tables.COUNTED_BILL
     arrived = latest_versions(table.conform(batch), "monthly_usage")
     replaced = ["billing_month", *(column for column, _ in _AMOUNTS.values())]
-    classified = merge.classify(arrived, target.read(table), table.key, ["updated_at"], remember=replaced)
+    classified = merge.classify(arrived, target.read_for(table, batch), table.key, ["updated_at"], remember=replaced)
     with working_scratch(target.spark) as scratch:
         newer = scratch.stage(merge.applied(classified))
         target.upsert(tables.MONTH_TOTAL, _moved_totals(newer, target.read(tables.MONTH_TOTAL), run), compute_once=True)

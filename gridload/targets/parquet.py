@@ -18,6 +18,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.operators import merge
+from gridload.operators.joins import fits_broadcast
 from gridload.scratch import Scratch, working_scratch
 from gridload.session import local_frame
 from gridload.sources import filesystem
@@ -50,8 +51,7 @@ class ParquetTarget(Target):
             if table.partitioning:
                 self._upsert_partitions(table, current, changes, scratch)
             else:
-                stored = self._scan(table, current, current)
-                self._publish(table, merge.upsert(stored, changes, table.key, table.insert_only))
+                self._upsert_whole(table, self._scan(table, current, current), changes)
 
     def current_folders(self, table: Table) -> list[str]:
         """The folders that make up the table now, for readers that don't use this library."""
@@ -61,6 +61,11 @@ class ParquetTarget(Target):
         """The folders that later writes have replaced."""
         return sorted({folder for _, folder in self._completed(table)} - set(self.current_folders(table)))
 
+    def _upsert_whole(self, table: Table, stored: DataFrame, changes: DataFrame) -> None:
+        """Rewrite a table that has no partitions. For a large one it pays to ask first if anything changes."""
+        if fits_broadcast(stored) or not changes.isEmpty():
+            self._publish(table, merge.upsert(stored, changes, table.key, table.insert_only))
+
     def _upsert_partitions(self, table: Table, current: dict[str, str], changes: DataFrame, scratch: Scratch) -> None:
         """Rewrite the partitions that the changes fall in, and those that a changed row leaves.
 
@@ -84,7 +89,7 @@ class ParquetTarget(Target):
 
         untouched = table.conform(merge.missing_from(overwritten, self._scan(table, current, touched), table.key))
         written = table.conform(merge.carry_over(changes, overwritten, table.key, kept))
-        if scratch.fits_broadcast(overwritten):
+        if fits_broadcast(overwritten):
             self._publish(table, _labelled(table, untouched).union(_gathered(table, written)), touched)
         else:
             self._publish(table, _gathered(table, untouched.union(written)), touched)

@@ -243,3 +243,9 @@ ERROR = Table(
 
 # Findings about rows that were loaded all the same. They are kept apart so that they never count as rejects.
 WARNING = replace(ERROR, name="etl_record_warning")
+
+ALL_TABLES = (
+    CODE, CUSTOMER, CONTACT, ACCOUNT, BILLING, PREMISE, METER, USAGE, POSTED_USAGE, ACCOUNT_BILL, USAGE_KEY,
+    CUSTOMER_VERSION, CONTACT_VERSION, CUSTOMER_PROFILE, COUNTED_BILL, MONTH_TOTAL,
+    RUN, WATERMARK, RECONCILIATION, ERROR, WARNING,
+)

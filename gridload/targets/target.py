@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridload.operators.joins import prefiltered
 from gridload.targets.tables import Table
 
 
@@ -21,6 +23,16 @@ class Target(ABC):
         `near` is a hint: the target may leave out partitions in which none of its rows would fall.
         """
 
+    def read_for(self, table: Table, batch: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """At least those stored rows that a batch matches in the columns `on`, by default the table's key.
+
+        Joining a small batch to these doesn't shuffle the table. The batch may be read once more for it, so
+        it should be a staged table or a plain scan.
+        """
+        on = on or table.key
+        same_partition = table.partitioning and set(table.partitioning.columns) <= set(on)
+        return prefiltered(self.read(table, near=batch if same_partition else None), batch, on)
+
     @abstractmethod
     def upsert(self, table: Table, changes: DataFrame, compute_once: bool = False) -> None:
         """Update the rows whose key is in `changes` and insert the rest, all or nothing.

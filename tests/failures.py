@@ -32,6 +32,18 @@ class CrashingTarget(Target):
         self._target.upsert(table, changes, compute_once)
 
 
+class LossyTarget(ParquetTarget):
+    """Silently drops the changes to one table that meet a condition."""
+
+    def __init__(self, target: ParquetTarget, table: Table, lost_when: str) -> None:
+        super().__init__(target.spark, target.folder)
+        self._table, self._lost_when = table, lost_when
+
+    def upsert(self, table: Table, changes: DataFrame, compute_once: bool = False) -> None:
+        kept = changes.where(f"NOT ({self._lost_when})") if table.name == self._table.name else changes
+        super().upsert(table, kept, compute_once)
+
+
 @contextmanager
 def crashing_after(last_write: Table) -> Iterator[None]:
     """Within the block, every Parquet target fails right after it has written one table."""

@@ -6,15 +6,33 @@ import pytest
 
 from gridload.cli import main, report
 from gridload.jobs import reports
+from gridload.jobs.runs import DAILY, RunRecord, save_runs
+from gridload.sources.files import CSV_FORMAT
+from gridload.sources.source import Source, table_path
 from gridload.targets import tables
 from gridload.targets.parquet import ParquetTarget
-from tests.builders import TODAY, rows_of, write_source
-from tests.scenario import ROWS
+from tests.builders import (
+    CODES,
+    TODAY,
+    account,
+    bill,
+    billing_account,
+    code,
+    contact,
+    customer,
+    frame,
+    meter,
+    premise,
+    rows_of,
+    write_source,
+)
+from tests.scenario import ROWS, run
 
 
 @pytest.fixture(scope="module")
 def source_options(spark, tmp_path_factory) -> list[str]:
-    return ["--source", write_source(tmp_path_factory.mktemp("source"), ROWS), "--business-date", str(TODAY)]
+    folder = write_source(tmp_path_factory.mktemp("source"), {**ROWS, "code_value": CODES})
+    return ["--source", folder, "--business-date", str(TODAY)]
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +56,19 @@ def test_a_load_over_its_reject_limit_exits_with_a_failure(spark, source_options
     assert "rejected 2 of 4 rows" in capsys.readouterr().err
 
 
+def test_a_load_does_not_start_beside_an_unfinished_one(spark, source_options, target, capsys):
+    save_runs(target, [RunRecord(run(1), DAILY)])
+    command = ["load", "corrections", *source_options, "--target", target.folder]
+    assert main(command, spark) == 1
+    assert "Run 1 hasn't finished" in capsys.readouterr().err
+
+    assert main([*command, "--abandon-unfinished"], spark) == 0
+    assert rows_of(target.read(tables.RUN), "run_id", "job_name", "status") == [
+        (1, "DAILY_INCREMENTAL_JOB", "ABANDONED"),
+        (2, "BILL_CORRECTION_JOB", "COMPLETED"),
+    ]
+
+
 REPORTED = {
     "runs": "REFERENCE_CODE_JOB",
     "latest-runs": "MONTHLY_USAGE_JOB",
@@ -46,6 +77,7 @@ REPORTED = {
     "reconciliation": "TGT_CUSTOMER",
     "balance": "PASS",
     "watermarks": "DAILY/CUSTOMER_EXPORT",
+    "tables": "tgt_energy_account",
 }
 
 
@@ -68,6 +100,38 @@ def test_an_export_needs_a_folder(spark, loaded, tmp_path):
     assert reports.read_run_reports(spark, str(tmp_path / "csv"), run_id=1).count() == 3
 
 
+def test_only_folders_that_are_no_longer_read_are_listed_as_superseded(spark, loaded, capsys):
+    assert main(["report", "superseded", "--target", loaded.folder], spark) == 0
+    listed = set(capsys.readouterr().out.splitlines())
+    assert listed and not any(listed & set(loaded.current_folders(table)) for table in tables.ALL_TABLES)
+
+
+def test_an_audit_fails_until_the_source_meets_what_is_expected(spark, tmp_path, capsys):
+    rows = {
+        "utility_customer": [customer()],
+        "customer_contact": [contact()],
+        "energy_account": [account()],
+        "billing_account": [billing_account()],
+        "premise": [premise()],
+        "meter": [meter()],
+        "monthly_usage": [bill()],
+        "code_value": [*CODES, code(9, "RATE_CLASS", "RESIDENTIAL")],
+    }
+    command = ["audit", "--source", write_source(tmp_path / "source", rows), "--business-date", str(TODAY)]
+    sizes = [f"--expect=V-RC-00{number}=1:" for number in range(1, 10)]
+    assert main([*command, *sizes, "--output", str(tmp_path / "first")], spark) == 1
+    assert "DC-07a" in capsys.readouterr().out
+    assert main([*command, *sizes, "--expect=DC-07a=0:5", "--output", str(tmp_path / "second")], spark) == 0
+
+
+def test_an_ingested_delivery_is_a_source_table(spark, tmp_path):
+    usage = frame(spark, "monthly_usage", ROWS["monthly_usage"])
+    usage.write.options(**CSV_FORMAT).csv(str(tmp_path / "delivery"))
+    output = table_path(str(tmp_path), "monthly_usage")
+    assert main(["ingest", "--delivery", str(tmp_path / "delivery"), "--output", output], spark) == 0
+    assert rows_of(Source.parquet(spark, str(tmp_path)).rows("monthly_usage")) == rows_of(usage)
+
+
 def test_a_loaded_target_verifies(spark, source_options, loaded, capsys):
     assert main(["verify", "--target", loaded.folder, *source_options[:2]], spark) == 0
     assert "NOT_LOADED" in capsys.readouterr().out
@@ -85,3 +149,9 @@ def test_a_query_gets_the_times_that_it_takes(spark, source_options, tmp_path):
         ["query", "change_profile", *source_options, "--last-load", "2026-05-25", "--output", output], spark
     ) == 0
     assert rows_of(spark.read.parquet(output)) == [("monthly_usage", "kwh_usage", 1)]
+
+
+def test_a_querys_quarantine_goes_to_the_folder_that_is_named(spark, source_options, tmp_path):
+    assert main(["query", "validate_customers", *source_options, "--work-dir", str(tmp_path / "work")], spark) == 0
+    refused = spark.read.parquet(str(tmp_path / "work" / "verdict=rejected"))
+    assert rows_of(refused, "customer_id") == [("C2",), ("C3",)]

@@ -11,7 +11,7 @@ from gridload.jobs import billing_month, catch_up, changed_keys, loads, narrowin
 from gridload.jobs.entities import ACCOUNTS, CUSTOMERS
 from gridload.jobs.loads import LoadOptions
 from gridload.jobs.narrowing import Narrowing
-from gridload.jobs.runs import Counters, CursorMove, Run, advance_cursors, next_run_id
+from gridload.jobs.runs import Counters, CursorMove, LoadFailed, Run, advance_cursors, next_run_id
 from gridload.jobs.steps import RejectLimits, TooManyRejects
 from gridload.operators.checks import run_checks
 from gridload.operators.cursors import Cursor
@@ -34,7 +34,7 @@ from tests.builders import (
     write_source,
 )
 from tests.dirty_source import DirtySource
-from tests.failures import Crash, CrashingTarget
+from tests.failures import Crash, CrashingTarget, LossyTarget
 from tests.scenario import BUSINESS_TABLES, LAST_LOAD, ROWS, STAMPS, business_state, cursors_of, run
 
 ALWAYS_NARROW = Narrowing(max_share=1)
@@ -114,6 +114,13 @@ def test_cursors_stop_at_the_last_row_written(current):
     assert cursors_of(current) == [Cursor(at(21), "C4"), Cursor(at(21), "A4"), Cursor(at(21), "U4")]
 
 
+def test_the_inventory_counts_active_and_inactive_rows(current):
+    inventory = {name: figures for name, *figures in rows_of(integrity.target_inventory(current))}
+    assert inventory["tgt_energy_account"] == [3, 2, 1, 2]
+    assert inventory["tgt_monthly_usage"] == [3, None, None, 3]
+    assert "tgt_customer_contact" not in inventory
+
+
 def findings(target) -> dict:
     return mapping_of(run_checks(integrity.TARGET_CHECKS, target).where("status <> 'PASS'"), "check_id", "status")
 
@@ -165,6 +172,15 @@ def test_a_daily_load_that_dies_is_repaired_by_the_next(source, seeded, current,
     ]
 
 
+def test_a_load_that_loses_a_row_fails_before_its_cursor_moves(source, target):
+    lossy = LossyTarget(target, tables.CUSTOMER, "customer_id = 'C1'")
+    with pytest.raises(LoadFailed, match="TGT_CUSTOMER lacks 1 of 2"):
+        loads.initial_load(source, lossy, run(1), entities=[CUSTOMERS])
+    assert rows_of(target.read(tables.RECONCILIATION), "source_value", "target_value", "status") == [(2, 1, "FAIL")]
+    assert rows_of(target.read(tables.RUN), "status") == [("FAILED",)]
+    assert rows_of(target.read(tables.WATERMARK)) == []
+
+
 def test_a_step_over_its_limit_logs_its_rejects_and_writes_nothing(source, target):
     with pytest.raises(TooManyRejects):
         loads.initial_load(source, target, run(1), LoadOptions(RejectLimits(max_count=1)), [CUSTOMERS])

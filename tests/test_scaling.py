@@ -7,15 +7,17 @@ import re
 
 import pytest
 
+from gridload.operators import merge
 from gridload.operators.cursors import Cursor
-from gridload.operators.joins import lookup
+from gridload.operators.joins import fits_broadcast, lookup, prefiltered
 from gridload.operators.ranking import flag_first, latest_per_key
 from gridload.operators.rules import accepted
-from gridload.plans import validation
+from gridload.plans import changes, validation
 from gridload.queries import billing
 from gridload.queries.registry import all_queries
 from gridload.session import TUNING, tune
 from gridload.sources.source import Source
+from tests.builders import at, rows_of
 from tests.plans import physical_plan
 
 ROWS = 90_000
@@ -79,6 +81,38 @@ def test_versions_are_reduced_before_they_are_shuffled(skewed):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan)
 
 
+@pytest.fixture
+def large_table(spark, scratch, with_settings):
+    """A stored table, in a session whose broadcast limit it exceeds."""
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        yield scratch.stage(spark.range(ROWS).selectExpr("md5(string(id)) AS id", "0 AS amount", "id AS created"))
+
+
+def test_a_few_changes_are_merged_without_shuffling_the_table(large_table, scratch):
+    batch = scratch.stage(large_table.where("created < 2").selectExpr("id", "1 AS amount").coalesce(1))
+    merged = merge.upsert(large_table, batch, ["id"])
+    assert len(merged.collect()) == ROWS
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", physical_plan(merged))
+    assert shuffled and max(map(float, shuffled)) == 2
+    assert rows_of(merged.where("amount = 1"), "created") == [(0,), (1,)]
+
+
+def test_a_large_batch_is_not_used_to_filter_a_table(large_table):
+    assert prefiltered(large_table, large_table, "id") is large_table
+
+
+def test_a_sliver_of_a_large_table_is_broadcast_once_it_is_measured(large_table, scratch):
+    sliver = large_table.where("created < 2")
+    assert [fits_broadcast(sliver), fits_broadcast(scratch.measured(sliver))] == [False, True]
+    assert not fits_broadcast(scratch.measured(large_table))
+
+
+def test_the_bills_are_not_read_unless_a_tariff_has_changed(spark, source_dir):
+    source = Source.parquet(spark, source_dir)
+    plans = [physical_plan(changes.code_change_impact(source, since)) for since in (Cursor(), Cursor(at(1, month=12)))]
+    assert ["monthly_usage" in plan for plan in plans] == [True, False]
+
+
 def test_a_cursor_reaches_the_scan(spark, source_dir):
     changed = Source.parquet(spark, source_dir).changed("monthly_usage", Cursor())
     assert "GreaterThanOrEqual(updated_at" in physical_plan(changed)

@@ -55,6 +55,13 @@ def test_an_update_keeps_the_columns_that_it_lacks(spark, target, with_settings,
     assert rows_of(target.read(BILLS)) == [("a", "2026-04", 1), ("b", "2026-03", 2), ("c", "2026-04", None)]
 
 
+def test_a_large_table_is_not_rewritten_for_no_change(target, with_settings):
+    put(target, PLAIN, ("a", "2026-03", 1))
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        put(target, PLAIN)
+    assert target.superseded(PLAIN) == []
+
+
 def test_reading_near_some_rows_opens_only_their_months(spark, target):
     put(target, BILLS, ("a", "2026-03", 1), ("b", "2026-04", 1))
     near = target.read(BILLS, near=local_frame(spark, [("2026-04",)], "billing_month string"))

@@ -13,7 +13,7 @@ from gridload.queries.expected import expected_sql
 from gridload.sources.source import table_path
 from gridload.targets import tables
 from gridload.targets.parquet import ParquetTarget
-from tests.builders import CODES, at, bill, contact, customer, rows_of, write_rows, write_source
+from tests.builders import CODES, at, bill, contact, customer, frame, rows_of, write_rows, write_source
 from tests.comparison import assert_same_rows
 from tests.dirty_source import DirtySource
 from tests.failures import crashing_after
@@ -96,3 +96,11 @@ def test_an_older_contact_takes_over_from_a_withdrawn_one(spark, tmp_path):
     demoted = contact("K2", is_primary=False, updated_at=at(2))
     arrivals.deliver(utility_customer=[customer()], customer_contact=[demoted])
     assert rows_of(arrivals.run(streams.stream_customer_changes), "email_address") == [("K1@mail.example",)]
+
+
+def test_a_feed_may_keep_a_column_in_its_folder_names(spark, tmp_path):
+    arrivals = Arrivals(spark, tmp_path, CODES)
+    bills = frame(spark, "monthly_usage", [bill("U1", billing_month="2026-03"), bill("U2", billing_month="2026-04")])
+    bills.write.partitionBy("billing_month").parquet(table_path(arrivals.source_dir, "monthly_usage"))
+    totals = arrivals.run(streams.stream_monthly_totals)
+    assert rows_of(totals, "billing_month", "bills") == [("2026-03", 1), ("2026-04", 1)]
