@@ -18,10 +18,15 @@ from gridload.operators.joins import union_all
 Dataset = Callable[..., DataFrame]
 Bounds = tuple[int, int | None]
 
+_TALLY = "_tally"
+
 
 @dataclass(frozen=True)
 class Check:
-    """The rows of `dataset` that meet `counted` must number within `allowed`; by default there must be none."""
+    """The rows of `dataset` that meet `counted` must number within `allowed`; by default there must be none.
+
+    In a dataset that starts from `tallied`, each row counts for all the rows that it stands for.
+    """
 
     check_id: str
     description: str
@@ -44,6 +49,11 @@ def repeated(dataset: Dataset, *key: str) -> Dataset:
     return lambda *inputs: dataset(*inputs).groupBy(*key).count().where("count > 1")
 
 
+def tallied(rows: DataFrame, *key: str) -> DataFrame:
+    """One row per key that stands for all rows with it, so that a check joins a hot key only once."""
+    return rows.groupBy(*key).count().withColumnRenamed("count", _TALLY)
+
+
 def by_dataset(checks: Iterable[Check]) -> list[list[Check]]:
     """The checks in groups that one pass over a dataset answers."""
     groups: dict[Dataset, list[Check]] = {}
@@ -52,20 +62,22 @@ def by_dataset(checks: Iterable[Check]) -> list[list[Check]]:
     return list(groups.values())
 
 
-def _counted(check: Check) -> str:
+def _counted(check: Check, weight: str) -> str:
     low, high = check.allowed
     return f"""named_struct(
         'check_id', {literal(check.check_id)}, 'description', {literal(check.description)},
         'severity', {literal(check.severity)}, 'low', {low}L, 'high', CAST({literal(high)} AS bigint),
-        'actual_rows', count_if({check.counted}))"""
+        'actual_rows', coalesce(sum(IF({check.counted}, {weight}, 0)), 0))"""
+
+
+def _count_all(checks: Sequence[Check], rows: DataFrame) -> DataFrame:
+    weight = _TALLY if _TALLY in rows.columns else "1"
+    return rows.selectExpr(f"array({', '.join(_counted(check, weight) for check in checks)}) AS checks")
 
 
 def run_checks(checks: Iterable[Check], *inputs: object) -> DataFrame:
     """One row per check. `offending_rows` is the distance from `actual_rows` to the nearest allowed count."""
-    counted = union_all(
-        group[0].dataset(*inputs).selectExpr(f"array({', '.join(map(_counted, group))}) AS checks")
-        for group in by_dataset(checks)
-    )
+    counted = union_all(_count_all(group, group[0].dataset(*inputs)) for group in by_dataset(checks))
     distance = "greatest(low - actual_rows, actual_rows - high, 0)"
     return counted.selectExpr("inline(checks)").selectExpr(
         "check_id",

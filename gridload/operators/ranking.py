@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from gridload.scratch import checkpoint
 from gridload.session import local_frame
 
-SALTS = 4096
+# Enough salts for a hot key to spread evenly over the shuffle partitions, however many the cluster uses.
+SALTS_PER_PARTITION = 16
 
 # monotonically_increasing_id keeps a row's position within its partition in this many low bits.
 _POSITION_BITS = 33
@@ -43,7 +44,8 @@ def flag_first(
     The losers stay, so they can't be dropped before the shuffle as in `latest_per_key`. Instead each key
     is salted into heats, and only the heat winners meet in one task.
     """
-    heat = [*keys, "_eligible", f"pmod(xxhash64({row_id}), {SALTS})"]
+    salts = SALTS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heat = [*keys, "_eligible", f"pmod(xxhash64({row_id}), {salts})"]
     final = [*keys, "_finalist", f"IF(_finalist, NULL, {row_id})"]
     return (
         df.selectExpr("*", f"({eligible}) IS TRUE AS _eligible")

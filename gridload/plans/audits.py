@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from gridload.functions.decimals import negative
 from gridload.functions.sql import any_of, literal, one_of
 from gridload.functions.text import blank, matches
-from gridload.operators.checks import Bounds, Check, Dataset, repeated, with_bounds
+from gridload.operators.checks import Bounds, Check, Dataset, repeated, tallied, with_bounds
 from gridload.operators.joins import lookup, orphans, rows_for_keys, union_all
 from gridload.plans import billing, cleansing, codes, exports, rating, service
 from gridload.plans.catalogue import STANDARD_VALUES
@@ -34,15 +34,16 @@ RELATIONSHIPS = {
 def find_orphans(source: Source) -> DataFrame:
     """Every child record whose parent doesn't exist, over all relationships."""
     return union_all(
-        _orphans(source, child, parent).selectExpr(
+        orphans(source.latest(child), source.rows(parent), id_column(parent)).selectExpr(
             f"'{check_id}' AS check_id", f"{id_column(child)} AS record_id", f"{id_column(parent)} AS parent_id"
         )
         for check_id, (child, parent) in RELATIONSHIPS.items()
     )
 
 
-def _orphans(source: Source, child: str, parent: str) -> DataFrame:
-    return orphans(source.latest(child), source.rows(parent), id_column(parent))
+def _orphans(child: str, parent: str) -> Dataset:
+    key = id_column(parent)
+    return lambda source, _: orphans(tallied(source.latest(child), key), source.rows(parent), key)
 
 
 @cache
@@ -54,7 +55,7 @@ def _table(name: str) -> Dataset:
 def _unknown_codes(table: str, column: str, domain: str, known_when: str = "true") -> Dataset:
     def dataset(source: Source, _: date) -> DataFrame:
         known = codes.in_domain(source.rows("code_value"), domain).where(known_when)
-        return orphans(source.latest(table).selectExpr(f"{column} AS code").dropna(), known, "code")
+        return orphans(tallied(source.latest(table).selectExpr(f"{column} AS code").dropna(), "code"), known, "code")
 
     return dataset
 
@@ -80,7 +81,8 @@ def _meters_in_service(source: Source, as_of: date) -> DataFrame:
 
 
 def _active_without_email(source: Source, as_of: date) -> DataFrame:
-    owned = rows_for_keys(service.active_accounts(source), source.rows("utility_customer"), "customer_id")
+    per_owner = tallied(service.active_accounts(source), "customer_id")
+    owned = rows_for_keys(per_owner, source.rows("utility_customer"), "customer_id")
     return orphans(owned, _primary_emails(source, as_of), "customer_id")
 
 
@@ -278,12 +280,10 @@ CHARGE_IDENTITY_CHECKS = (
     *_identity_checks("Stored", "-STORED", rating.CHARGES),
 )
 
-
-def _orphan_check(check_id: str, child: str, parent: str) -> Check:
-    return Check(check_id, f"Rows of {child} without their {parent}", lambda source, _: _orphans(source, child, parent))
-
-
-ORPHAN_CHECKS = tuple(_orphan_check(check_id, *tables) for check_id, tables in RELATIONSHIPS.items())
+ORPHAN_CHECKS = tuple(
+    Check(check_id, f"Rows of {child} without their {parent}", _orphans(child, parent))
+    for check_id, (child, parent) in RELATIONSHIPS.items()
+)
 
 BILLING_WARNINGS = (
     Check("V-CR-005", "Stored totals that differ from calculated ones", _rated, billing.total_differs(), "WARN"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gridload.functions.sql import literal
-from gridload.operators.checks import Check, repeated
+from gridload.operators.checks import Check, repeated, tallied
 from gridload.operators.joins import orphans, union_all
 from gridload.targets.tables import (
     ACCOUNT,
@@ -55,7 +55,7 @@ def _has_parent(check_id: str, child: Table, parent: Table) -> Check:
     return Check(
         check_id,
         f"Rows of {child.name} without their {parent.name}",
-        lambda target: orphans(target.read(child), target.read(parent), parent.key),
+        lambda target: orphans(tallied(target.read(child), *parent.key), target.read(parent), parent.key),
     )
 
 
