@@ -35,7 +35,7 @@ def add_options(parser: ArgumentParser) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> bool:
     checks = audits.all_checks(args.business_date, dict(args.expect))
-    report = reports.acceptance_report(options.open_source(spark, args.source), args.business_date, checks, args.output)
+    report = reports.acceptance_report(options.open_source(spark, args), args.business_date, checks, args.output)
     findings = report.where("status <> 'PASS' OR offending_rows IS NULL")
     options.show(findings.orderBy("report_position").drop("report_position"), findings.count())
     return report.where("status = 'FAIL'").isEmpty()

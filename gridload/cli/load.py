@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from argparse import ArgumentParser, Namespace
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
@@ -46,12 +47,28 @@ def add_options(parser: ArgumentParser) -> None:
     stepped.add_argument("--max-rejects", type=int, help="fail a step that rejects more rows than this")
     stepped.add_argument("--max-reject-pct", type=Decimal, help="fail a step that rejects a greater percentage")
     stepped.add_argument("--retire", action="store_true", help="close replaced premises, meters and billing accounts")
+    stepped.add_argument(
+        "--lookback-hours", type=float, default=0, help="start this far behind the cursors, for rows that arrive late"
+    )
+    stepped.add_argument(
+        "--lapsed-since",
+        type=date.fromisoformat,
+        help="for daily-by-keys: the last load's business date, to also reload accounts whose rows have run out since",
+    )
+
+
+def _load_options(args: Namespace) -> loads.LoadOptions:
+    return loads.LoadOptions(
+        RejectLimits(args.max_rejects, args.max_reject_pct),
+        retire=args.retire,
+        lookback=timedelta(hours=args.lookback_hours),
+        lapsed_since=args.lapsed_since,
+    )
 
 
 def _load(source: Source, target: Target, this_run: Run, args: Namespace) -> None:
     if args.job in STEPPED_LOADS:
-        limits = RejectLimits(args.max_rejects, args.max_reject_pct)
-        STEPPED_LOADS[args.job](source, target, this_run, loads.LoadOptions(limits, retire=args.retire))
+        STEPPED_LOADS[args.job](source, target, this_run, _load_options(args))
     elif args.job in TABLE_LOADS:
         TABLE_LOADS[args.job](source, target, this_run)
     elif args.job == "month":
@@ -72,7 +89,7 @@ def _require_no_other_run(target: Target, abandon: bool) -> None:
 
 
 def run(spark: SparkSession, args: Namespace) -> bool:
-    source, target = options.open_source(spark, args.source), options.open_target(spark, args.target)
+    source, target = options.open_source(spark, args), options.open_target(spark, args.target)
     this_run = Run(args.run_id or next_run_id(target), args.business_date, triggered_by="CLI")
     try:
         _require_no_other_run(target, args.abandon_unfinished)

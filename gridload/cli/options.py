@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
-from argparse import ArgumentParser
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.sources.database import Database
+from gridload.sources.schemas import BUSINESS
 from gridload.sources.source import Source, verify_folder
 from gridload.targets.catalog import CatalogTarget
 from gridload.targets.database import DatabaseTarget
@@ -27,8 +28,24 @@ def add_job(parser: ArgumentParser, jobs: Iterable[str]) -> None:
     parser.add_argument("job", choices=names, metavar="JOB", help=", ".join(names))
 
 
+def table_name(text: str) -> tuple[str, str]:
+    """`TABLE=NAME`, for a table that the source keeps under another name."""
+    table, _, name = text.partition("=")
+    if table not in BUSINESS or not name:
+        raise ArgumentTypeError(f"expected TABLE=NAME, with TABLE one of {', '.join(BUSINESS)}")
+    return table, name
+
+
 def add_source(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--source", required=required, help=f"a folder, or {_URL_HELP.format('SOURCE')}")
+    parser.add_argument(
+        "--table",
+        type=table_name,
+        action="append",
+        default=[],
+        metavar="TABLE=NAME",
+        help="the source's own name for a table, such as utility_customer=CRM.CUSTOMER; may be repeated",
+    )
 
 
 def add_target(parser: ArgumentParser) -> None:
@@ -50,12 +67,13 @@ def _database(spark: SparkSession, url: str, side: str) -> Database:
     return Database(spark, url, {name: value for name, value in login.items() if value is not None})
 
 
-def open_source(spark: SparkSession, place: str) -> Source:
-    """The source that `--source` names. A folder is checked for the declared columns first."""
+def open_source(spark: SparkSession, args: Namespace) -> Source:
+    """The source that `--source` and `--table` name. A folder is checked for the declared columns first."""
+    place, names = args.source, dict(args.table)
     if place.startswith("jdbc:"):
-        return _database(spark, place, "SOURCE").as_source()
-    verify_folder(spark, place)
-    return Source.parquet(spark, place)
+        return _database(spark, place, "SOURCE").as_source(names)
+    verify_folder(spark, place, names)
+    return Source.parquet(spark, place, names)
 
 
 def open_target(spark: SparkSession, place: str) -> Target:

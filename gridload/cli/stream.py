@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from gridload.cli import options
-from gridload.sources.source import Source
+from gridload.sources.source import read_table
 from gridload.streaming import customers, usage
 from gridload.streaming.feeds import StreamSettings, read_feed
 
@@ -17,7 +18,7 @@ def add_options(parser: ArgumentParser) -> None:
     options.add_job(parser, ["usage", "latest-bills", "monthly-totals", "customers"])
     parser.add_argument("--source", required=True, help="the folder in whose tables files arrive")
     options.add_target(parser)
-    options.add_business_date(parser)
+    parser.add_argument("--business-date", type=date.fromisoformat, help="default: the day of each batch, in UTC")
     parser.add_argument("--checkpoint", required=True, help="the shared folder for the stream's progress")
     parser.add_argument("--first-run-id", type=int, required=True, help="batch n is stamped with this id plus n")
     parser.add_argument("--interval", help="such as '5 minutes'; default: take what has arrived and stop")
@@ -30,8 +31,8 @@ def run(spark: SparkSession, args: Namespace) -> bool:
     feed = partial(read_feed, spark, args.source, max_files_per_batch=args.files_per_batch)
     match args.job:
         case "usage":
-            code_value = Source.parquet(spark, args.source).rows("code_value")
-            query = usage.stream_usage_load(feed("monthly_usage"), code_value, target, settings)
+            read_codes = partial(read_table, spark, args.source, "code_value")
+            query = usage.stream_usage_load(feed("monthly_usage"), read_codes, target, settings)
         case "latest-bills":
             query = usage.stream_latest_version(feed("monthly_usage"), target, settings)
         case "monthly-totals":

@@ -1,30 +1,45 @@
-"""Check a target's keys and references. With a source, also count the bills on which the two differ."""
+"""Check a target's keys and references. With a source, also find the records on which the two differ."""
 
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gridload.cli import options
+from gridload.functions.sql import literal
 from gridload.operators.checks import run_checks
-from gridload.plans import integrity, reconciliation, validation
-from gridload.scratch import working_scratch
+from gridload.operators.joins import union_all
+from gridload.plans import drift, integrity, reconciliation, validation
+from gridload.scratch import Scratch, working_scratch
+from gridload.sources.files import write_table
 from gridload.targets import tables
+from gridload.targets.target import Target
 
 
 def add_options(parser: ArgumentParser) -> None:
     options.add_target(parser)
     options.add_source(parser, required=False)
+    options.add_business_date(parser)
+    parser.add_argument("--output", help="with a source: a new folder for the records that differ; default: count them")
+
+
+def _differing_records(target: Target, scratch: Scratch, args: Namespace) -> DataFrame:
+    source = options.open_source(target.spark, args)
+    accounts = drift.account_drift(drift.loadable_rows(source, args.business_date, scratch), drift.stored_rows(target))
+    bills = reconciliation.usage_drift(validation.judged_usage(source), target.read(tables.USAGE))
+    named = bills.selectExpr("*", f"{literal(tables.USAGE.name)} AS table_name")
+    return union_all([accounts, named.withColumnRenamed("usage_id", "record_id")], fill_missing=True)
 
 
 def run(spark: SparkSession, args: Namespace) -> bool:
     target = options.open_target(spark, args.target)
-    if args.source:
-        judged = validation.judged_usage(options.open_source(spark, args.source))
-        drift = reconciliation.usage_drift(judged, target.read(tables.USAGE))
-        options.show(drift.groupBy("finding").count().orderBy("finding"))
     with working_scratch(spark) as scratch:
+        if args.source:
+            differing = _differing_records(target, scratch, args)
+            if args.output:
+                differing = write_table(differing, args.output)
+            options.show(differing.groupBy("table_name", "finding").count().orderBy("table_name", "finding"))
         results = scratch.stage(run_checks(integrity.TARGET_CHECKS, target))
         options.show(results.drop("actual_rows").orderBy("check_id"), len(integrity.TARGET_CHECKS))
         return results.where("status = 'FAIL'").isEmpty()

@@ -16,6 +16,7 @@ from gridload.jobs.narrowing import around_accounts
 from gridload.jobs.runs import DAILY, CursorMove, Run, recorded_run
 from gridload.jobs.steps import StepResult
 from gridload.operators.cursors import Cursor, high_watermark
+from gridload.operators.joins import union_all
 from gridload.plans import changes
 from gridload.plans.watermarks import CursorName, table_cursor
 from gridload.scratch import working_scratch
@@ -56,11 +57,12 @@ def daily_load_by_changed_keys(
         cursors = {table: stored[table_cursor(table)] for table in watched}
         record.moves = table_moves(source, cursors)
 
-        upsert_codes(changes.changed_codes(source.rows(_CODES), cursors[_CODES]), target, run)
-
-        by_rows = changes.changed_account_keys(source, cursors).select(_KEY)
-        by_codes = changes.code_change_impact(source, cursors[_CODES]).select(_KEY)
-        candidates = scratch.stage(by_rows.union(by_codes).distinct())
+        starts = {table: cursor.rewound(options.lookback) for table, cursor in cursors.items()}
+        upsert_codes(changes.changed_codes(source.rows(_CODES), starts[_CODES]), target, run)
+        reached = [changes.changed_account_keys(source, starts), changes.code_change_impact(source, starts[_CODES])]
+        if options.lapsed_since:
+            reached.append(changes.lapsed_account_keys(source, options.lapsed_since, run.business_date))
+        candidates = scratch.stage(union_all(accounts.select(_KEY) for accounts in reached).distinct())
         if options.narrowing.pays(candidates.count(), source.rows("energy_account").count()):
             source = around_accounts(source, candidates, scratch)
         extract = partial(ACCOUNTS.extract_ids, source, run.business_date, candidates)

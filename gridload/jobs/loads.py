@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from gridload.jobs.dimensions import retire_superseded
 from gridload.jobs.entities import ACCOUNTS, ALL_ENTITIES, CUSTOMERS, USAGE, Entity
 from gridload.jobs.narrowing import DEFAULT_NARROWING, Narrowing, around_changes
 from gridload.jobs.reconcile import reconcile_counts
-from gridload.jobs.runs import DAILY, INITIAL, MONTHLY, CursorMove, Run, RunRecord, recorded_run
+from gridload.jobs.runs import DAILY, INITIAL, MONTHLY, Run, RunRecord, recorded_run
 from gridload.jobs.steps import NO_LIMITS, RejectLimits, StepResult, load_step
 from gridload.plans.changes import ACCOUNT_TABLES, OWNER_TABLES
 from gridload.scratch import Scratch, working_scratch
@@ -33,6 +34,9 @@ class LoadOptions:
     limits:       how much a step may reject before it fails the run.
     constrained:  whether the target's constraints apply on top of validation.
     retire:       whether billing accounts, premises and meters that a newer one replaces are closed.
+    lookback:     how far behind its cursors an incremental load starts, for rows that arrive late.
+    lapsed_since: the last load's business date. The load by changed keys then also takes the accounts
+                  whose rows have run out since without being updated.
     narrowing:    when a daily load first cuts the source down to what changed.
     before_step:  called before each step; raising stops the run there, with earlier steps written.
     scratch:      where to stage, if the caller wants to read the steps' outcomes afterwards.
@@ -41,6 +45,8 @@ class LoadOptions:
     limits: RejectLimits = NO_LIMITS
     constrained: bool = True
     retire: bool = False
+    lookback: timedelta = timedelta(0)
+    lapsed_since: date | None = None
     narrowing: Narrowing = DEFAULT_NARROWING
     before_step: Callable[[Entity], None] | None = None
     scratch: Scratch | None = None
@@ -68,7 +74,8 @@ def daily_load(source: Source, target: Target, run: Run, options: LoadOptions =
     with recorded_run(target, run, DAILY) as record, working_scratch(source.spark, options.scratch) as scratch:
         cursors = record.read_cursors(target, [entity.cursor_name for entity in entities])
         source = source.frozen(run.load_ts, scratch, reread=[*ACCOUNT_TABLES, "code_value"])
-        affected = around_changes(source, min(cursors.values()).ts, scratch, options.narrowing)
+        start = min(cursors.values()).rewound(options.lookback)
+        affected = around_changes(source, start.ts, scratch, options.narrowing)
         return _load(affected, target, record, entities, scratch, options)
 
 
@@ -89,12 +96,14 @@ def _load(
     options: LoadOptions,
 ) -> list[StepResult]:
     """Load what lies beyond the cursors that the run has read, or everything if it has read none."""
+    starts = {name: cursor.rewound(options.lookback) for name, cursor in record.cursors.items()}
     extracts = {
-        entity: partial(entity.extract, source, record.run.business_date, record.cursors.get(entity.cursor_name))
+        entity: partial(entity.extract, source, record.run.business_date, starts.get(entity.cursor_name))
         for entity in entities
     }
     steps = run_steps(extracts, target, record, scratch, options, whole_table=not record.cursors)
-    record.moves = {step.entity.cursor_name: CursorMove(step.cursor, step.counters.written) for step in steps}
+    for step in steps:
+        record.move_cursor(step.entity.cursor_name, step.cursor, step.counters.written)
     return steps
 
 

@@ -135,6 +135,10 @@ class RunRecord:
         self.cursors = read_cursors(target.read(tables.WATERMARK), names)
         return self.cursors
 
+    def move_cursor(self, name: CursorName, reached: Cursor | None, rows: int) -> None:
+        """Note where a cursor goes on success. A run that read rows from behind it never moves it back."""
+        self.moves[name] = CursorMove(reached and max(reached, self.cursors.get(name, reached)), rows)
+
     def finish(self, error: BaseException | None = None) -> None:
         """End the run now: as FAILED with an error, else as COMPLETED."""
         self.end_time = _now()

@@ -23,6 +23,10 @@ class Cursor:
         """The cursor for a collected `position`, or None for null."""
         return position and cls(EPOCH + timedelta(microseconds=position.micros), position.id)
 
+    def rewound(self, span: timedelta) -> Cursor:
+        """The position `span` earlier, from which rows that arrived up to that late are still read."""
+        return Cursor(self.ts - span) if span > timedelta(0) else self
+
     def passed_by(self, ts: str, row_id: str) -> str:
         """True for rows beyond the cursor. The first term is what lets a scan skip old files."""
         at = literal(self.ts)

@@ -31,6 +31,14 @@ ACCOUNT_TABLES = {
 # Those of them that feed the customer export too.
 OWNER_TABLES = ("utility_customer", "customer_contact")
 
+# Those of them that are effective-dated, with the column that ends a row.
+LAST_VALID_DAY = {
+    "customer_contact": "end_date",
+    "billing_account": "end_date",
+    "premise": "end_date",
+    "meter": "removal_date",
+}
+
 # What the account export picks from history, with the flag that reports a different pick.
 _PICKS = {
     "billing_account_id": "billing_changed",
@@ -50,29 +58,46 @@ def table_cursors(watermarks: DataFrame, tables: Iterable[str]) -> dict[str, Cur
     return {table: cursors[name] for table, name in names.items()}
 
 
+def _accounts_reached(source: Source, rows: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per account that any of the rows, given by table, belongs to, with a flag for each table."""
+
+    def hits(tables: Iterable[str], column: str) -> DataFrame:
+        return union_all(
+            rows[table].selectExpr(column, f"array({literal(table)}) AS tables") for table in tables if table in rows
+        )
+
+    def reach(tables: Iterable[str], via: str, column: str) -> DataFrame:
+        per_parent = hits(tables, column).groupBy(column).agg(F.expr("collect_set(tables[0]) AS tables"))
+        return lookup(source.latest(via).select(_KEY, column), per_parent, column, "inner").select(_KEY, "tables")
+
+    reached = [
+        reach(OWNER_TABLES, "energy_account", "customer_id"),
+        reach(["meter"], "premise", "premise_id"),
+        hits(["energy_account", "billing_account", "premise"], _KEY),
+    ]
+    flags = (F.expr(f"bool_or(array_contains(tables, '{table}')) AS {ACCOUNT_TABLES[table]}") for table in rows)
+    return union_all(reached).groupBy(_KEY).agg(*flags)
+
+
 def changed_account_keys(source: Source, cursors: Mapping[str, Cursor]) -> DataFrame:
     """One row per account that a row beyond its table's cursor reaches, with a flag per table.
 
     Ended and non-primary rows count too: an expiry changes the export as much as a new row does.
     """
+    return _accounts_reached(source, {table: source.changed(table, cursors[table]) for table in ACCOUNT_TABLES})
 
-    def changed(table: str, column: str) -> DataFrame:
-        return source.changed(table, cursors[table]).selectExpr(column, f"array({literal(table)}) AS tables")
 
-    def reach(hits: Iterable[DataFrame], via: str, column: str) -> DataFrame:
-        per_parent = union_all(hits).groupBy(column).agg(F.expr("collect_set(tables[0]) AS tables"))
-        return lookup(source.latest(via).select(_KEY, column), per_parent, column, "inner").select(_KEY, "tables")
+def lapsed_account_keys(source: Source, since: date, as_of: date) -> DataFrame:
+    """One row per account with a row that was still valid on `since` and has run out by `as_of`.
 
-    owners = [changed(table, "customer_id") for table in OWNER_TABLES]
-    hits = union_all(
-        [
-            reach(owners, "energy_account", "customer_id"),
-            reach([changed("meter", "premise_id")], "premise", "premise_id"),
-            *(changed(table, _KEY) for table in ("energy_account", "billing_account", "premise")),
-        ]
-    )
-    flags = (F.expr(f"bool_or(array_contains(tables, '{table}')) AS {name}") for table, name in ACCOUNT_TABLES.items())
-    return hits.groupBy(_KEY).agg(*flags)
+    An end date that was set long ago passes without any update, so no cursor sees it, and yet the export
+    picks another row from that day on.
+    """
+
+    def lapsed(table: str, last_day: str) -> DataFrame:
+        return source.latest_where(table, f"{last_day} >= {literal(since)} AND {last_day} < {literal(as_of)}")
+
+    return _accounts_reached(source, {table: lapsed(table, last_day) for table, last_day in LAST_VALID_DAY.items()})
 
 
 def changed_codes(code_value: DataFrame, cursor: Cursor) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +11,10 @@ from gridload.jobs import reports
 from gridload.jobs.reconcile import record_measures
 from gridload.jobs.runs import MONTHLY, Run
 from gridload.operators.rules import accepted
-from gridload.plans import history, reconciliation, records, validation
+from gridload.plans import drift, history, reconciliation, records, validation
 from gridload.queries.defaults import BUSINESS_DATE, LAST_LOAD, open_source, open_target, output_folder
-from gridload.scratch import stage
+from gridload.scratch import Scratch, stage
+from gridload.session import concurrently
 from gridload.sources.source import Source
 
 _PAGE = ("page_number", "page_position")
@@ -100,3 +102,12 @@ def usage_drift(spark: SparkSession, source_dir: str, last_load: datetime = LAST
     """The single bills that make up the differences of `reconcile_measures`, and why each differs."""
     source = open_source(spark, source_dir)
     return reconciliation.usage_drift(validation.judged_usage(source), _usage_as_loaded(source, last_load))
+
+
+def account_drift(
+    spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE, last_load: datetime = LAST_LOAD
+) -> DataFrame:
+    """The customers, accounts, billing accounts, premises and meters that differ from what the last load saw."""
+    source, scratch = open_source(spark, source_dir), Scratch(spark)
+    sides = [partial(drift.loadable_rows, side, business_date, scratch) for side in (source, source.before(last_load))]
+    return drift.account_drift(*concurrently(spark, sides))

@@ -42,6 +42,13 @@ def changed_account_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes.changed_account_keys(source, cursors)
 
 
+def lapsed_account_keys(
+    spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE, last_load: datetime = LAST_LOAD
+) -> DataFrame:
+    """The accounts with a contact, billing account, premise or meter whose end date has passed since the last load."""
+    return changes.lapsed_account_keys(open_source(spark, source_dir), last_load.date(), business_date)
+
+
 def reference_change_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The accounts that use a status, customer type or tariff whose entry in the code table has changed."""
     source = open_source(spark, source_dir)

@@ -6,10 +6,12 @@ Called again with the same `target_dir`, a stream reads only the files that have
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridload.queries.defaults import BUSINESS_DATE, open_source, open_target
+from gridload.queries.defaults import BUSINESS_DATE, open_target
+from gridload.sources.source import read_table
 from gridload.streaming import customers, usage
 from gridload.streaming.feeds import StreamSettings, read_feed
 from gridload.targets import tables
@@ -30,9 +32,9 @@ def stream_usage_load(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Rate, validate and merge arriving usage. Each id ends up with its newest valid version."""
-    target, code_value = open_target(spark, target_dir), open_source(spark, source_dir).rows("code_value")
+    target, read_codes = open_target(spark, target_dir), partial(read_table, spark, source_dir, "code_value")
     feed = read_feed(spark, source_dir, "monthly_usage", files_per_batch)
-    usage.stream_usage_load(feed, code_value, target, _settings(target, "usage_load", business_date)).awaitTermination()
+    usage.stream_usage_load(feed, read_codes, target, _settings(target, "usage_load", business_date)).awaitTermination()
     figures = ("kwh_usage", "usage_quality_status", "total_billed", "source_updated_at")
     return target.read(tables.USAGE).select("usage_id", "energy_account_id", "billing_month", *figures)
 

@@ -7,6 +7,9 @@ import re
 # Never declared below, so never read: no export, target, quarantine or log can hold them.
 SENSITIVE_COLUMNS = ("date_of_birth", "ssn_last4", "tax_id")
 
+# Not every billing system keeps these. Where absent they read as null: not deleted, and a multiplier of 1.
+OPTIONAL_COLUMNS = ("deleted_flag", "multiplier")
+
 
 def columns(declaration: str) -> dict[str, str]:
     """Column names and SQL types from `name type, ...`. A name without a type is a string."""
@@ -89,7 +92,8 @@ class MissingColumns(ValueError):
 
 
 def require_columns(what: str, declared: dict[str, str], found: list[str]) -> None:
-    present = {name.lower() for name in found}
+    """Raise unless every declared column that isn't optional was found, in whatever case."""
+    present = {*map(str.lower, found), *OPTIONAL_COLUMNS}
     absent = [name for name in declared if name not in present]
     if absent:
         raise MissingColumns(f"{what} lacks the declared columns {', '.join(absent)}")

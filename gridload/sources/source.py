@@ -16,9 +16,9 @@ from gridload.session import concurrently
 from gridload.sources.schemas import BUSINESS, LAYOUTS, VERSIONED, ddl, id_column, require_columns
 
 
-def table_path(folder: str, table: str) -> str:
-    """Where a source folder keeps a table: one Parquet file, or a folder of them."""
-    return f"{folder.rstrip('/')}/{table}.parquet"
+def table_path(folder: str, table: str, names: Mapping[str, str] | None = None) -> str:
+    """Where a source folder keeps a table, under its own name or that in `names`: a Parquet file or folder."""
+    return f"{folder.rstrip('/')}/{(names or {}).get(table, table)}.parquet"
 
 
 def latest_versions(rows: DataFrame, table: str) -> DataFrame:
@@ -26,13 +26,19 @@ def latest_versions(rows: DataFrame, table: str) -> DataFrame:
     return latest_per_key(rows, [id_column(table)], ["updated_at"])
 
 
-def verify_folder(spark: SparkSession, folder: str, tables: Iterable[str] = tuple(BUSINESS)) -> None:
+def read_table(spark: SparkSession, folder: str, table: str, names: Mapping[str, str] | None = None) -> DataFrame:
+    """The files that a table has now, read with its declared layout however they are partitioned."""
+    layout = LAYOUTS[table]
+    return spark.read.schema(ddl(layout)).parquet(table_path(folder, table, names)).selectExpr(*layout)
+
+
+def verify_folder(spark: SparkSession, folder: str, names: Mapping[str, str] | None = None) -> None:
     """Fail before a load starts if a table lacks a declared column, which Parquet would read as nulls."""
 
     def verify(table: str) -> None:
-        require_columns(table, LAYOUTS[table], spark.read.parquet(table_path(folder, table)).columns)
+        require_columns(table, LAYOUTS[table], spark.read.parquet(table_path(folder, table, names)).columns)
 
-    concurrently(spark, [partial(verify, table) for table in tables])
+    concurrently(spark, [partial(verify, table) for table in BUSINESS])
 
 
 class Source:
@@ -54,14 +60,9 @@ class Source:
         self._latest = dict(latest or {})
 
     @classmethod
-    def parquet(cls, spark: SparkSession, folder: str) -> Source:
-        """The tables `<folder>/<name>.parquet`, read with their declared layouts however they are partitioned."""
-
-        def read(table: str) -> DataFrame:
-            layout = LAYOUTS[table]
-            return spark.read.schema(ddl(layout)).parquet(table_path(folder, table)).selectExpr(*layout)
-
-        return cls(spark, read)
+    def parquet(cls, spark: SparkSession, folder: str, names: Mapping[str, str] | None = None) -> Source:
+        """The tables `<folder>/<name>.parquet`. `names` gives those that are kept under another name."""
+        return cls(spark, partial(read_table, spark, folder, names=names))
 
     def rows(self, table: str) -> DataFrame:
         """Every row, older versions and exact copies included."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,13 +21,14 @@ BatchJob = Callable[[DataFrame, Run], None]
 class StreamSettings:
     """How a stream runs.
 
-    checkpoint:    where it keeps its progress. Started again with the same folder, it goes on from there.
-    first_run_id:  each batch is a run; batch n gets this id plus n. Keep the range clear of other jobs.
-    interval:      how often to look for files, such as `5 minutes`. None takes what is there and stops.
+    checkpoint:     where it keeps its progress. Started again with the same folder, it goes on from there.
+    business_date:  the day on which rows must be valid. None is the day of each batch, in UTC.
+    first_run_id:   each batch is a run; batch n gets this id plus n. Keep the range clear of other jobs.
+    interval:       how often to look for files, such as `5 minutes`. None takes what is there and stops.
     """
 
     checkpoint: str
-    business_date: date
+    business_date: date | None = None
     first_run_id: int = 1
     interval: str | None = None
 
@@ -52,7 +53,8 @@ def start(stream: DataFrame, job: BatchJob, settings: StreamSettings, output_mod
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        job(batch, Run(settings.first_run_id + batch_id, settings.business_date, triggered_by="STREAM"))
+        now = datetime.now(UTC)
+        job(batch, Run(settings.first_run_id + batch_id, settings.business_date or now.date(), now, "STREAM"))
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)

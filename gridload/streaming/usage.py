@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -51,10 +52,13 @@ def load_usage_batch(batch: DataFrame, run: Run, code_value: DataFrame, target:
 
 
 def stream_usage_load(
-    usage: DataFrame, code_value: DataFrame, target: Target, settings: StreamSettings
+    usage: DataFrame, read_codes: Callable[[], DataFrame], target: Target, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keep the rated usage table current as files arrive. The table itself is the stream's only state."""
-    return start(usage, partial(load_usage_batch, code_value=code_value, target=target), settings)
+    """Keep the rated usage table current as files arrive. The table itself is the stream's only state.
+
+    The code table is opened anew for each batch, so a stream that runs for weeks follows a change of tariff.
+    """
+    return start(usage, lambda batch, run: load_usage_batch(batch, run, read_codes(), target), settings)
 
 
 def stream_latest_version(usage: DataFrame, target: Target, settings: StreamSettings) -> StreamingQuery:

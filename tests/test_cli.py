@@ -137,6 +137,26 @@ def test_a_loaded_target_verifies(spark, source_options, loaded, capsys):
     assert "NOT_LOADED" in capsys.readouterr().out
 
 
+def test_the_records_that_differ_can_be_written_out(spark, source_options, loaded, tmp_path):
+    output = str(tmp_path / "differing")
+    assert main(["verify", "--target", loaded.folder, *source_options, "--output", output], spark) == 0
+    assert rows_of(spark.read.parquet(output), "table_name", "record_id", "finding") == [
+        ("tgt_energy_account", "A2", "MISSING"),
+        ("tgt_energy_account", "A5", "MISSING"),
+        ("tgt_monthly_usage", "U3", "NOT_LOADED"),
+    ]
+
+
+def test_a_source_may_have_its_own_table_names_and_lack_optional_columns(spark, target, tmp_path):
+    folder = write_source(tmp_path / "source", {"customer_contact": [contact()]})
+    frame(spark, "utility_customer", [customer()]).drop("deleted_flag").write.parquet(table_path(folder, "people"))
+    command = ["load", "contacts", "--source", folder, "--target", target.folder]
+    with pytest.raises(SystemExit):
+        main([*command, "--table", "customers=people"], spark)
+    assert main([*command, "--table", "utility_customer=people"], spark) == 0
+    assert rows_of(target.read(tables.CONTACT), "contact_id") == [("K1",)]
+
+
 def test_a_stream_takes_what_has_arrived_and_stops(spark, source_options, target, tmp_path):
     progress = ["--checkpoint", str(tmp_path / "progress"), "--first-run-id", "1000"]
     assert main(["stream", "usage", *source_options, "--target", target.folder, *progress], spark) == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from gridload.queries import streams
 from gridload.queries.expected import expected_sql
-from gridload.sources.source import table_path
+from gridload.sources.source import read_table, table_path
+from gridload.streaming import usage
+from gridload.streaming.feeds import StreamSettings, read_feed
 from gridload.targets import tables
 from gridload.targets.parquet import ParquetTarget
-from tests.builders import CODES, at, bill, contact, customer, frame, rows_of, write_rows, write_source
+from tests.builders import CODES, at, bill, contact, customer, frame, rows_of, tariff, write_rows, write_source
 from tests.comparison import assert_same_rows
 from tests.dirty_source import DirtySource
 from tests.failures import crashing_after
@@ -34,7 +37,10 @@ class Arrivals:
     def deliver(self, **rows_by_table: list[dict]) -> None:
         for table, rows in rows_by_table.items():
             self._files += 1
-            write_rows(Path(table_path(self.source_dir, table), f"{self._files}.parquet"), table, rows)
+            # Spark ignores the file until it is complete and loses its underscore.
+            unfinished = Path(table_path(self.source_dir, table), "_arriving")
+            write_rows(unfinished, table, rows)
+            unfinished.rename(unfinished.with_name(f"{self._files}.parquet"))
 
     def run(self, stream):
         return stream(self.spark, self.source_dir, self.target.folder, files_per_batch=1)
@@ -81,6 +87,24 @@ def test_a_replayed_batch_logs_each_rejected_version_once(spark, tmp_path):
     assert rows_of(arrivals.target.read(tables.ERROR), "error_code") == [("USG_NEGATIVE_KWH",)] * 2
 
 
+def test_a_running_stream_follows_a_change_of_tariff(spark, tmp_path):
+    arrivals = Arrivals(spark, tmp_path, CODES)
+    arrivals.deliver(monthly_usage=[bill("before")])
+    feed = read_feed(spark, arrivals.source_dir, "monthly_usage")
+    read_codes = partial(read_table, spark, arrivals.source_dir, "code_value")
+    settings = StreamSettings(str(tmp_path / "progress"), interval="100 milliseconds")
+
+    stream = usage.stream_usage_load(feed, read_codes, arrivals.target, settings)
+    try:
+        stream.processAllAvailable()
+        dearer = tariff(9, "HOME", {"fixed": 10, "energy": 0.115, "tax": 0.08}, updated_at=at(2))
+        arrivals.deliver(code_value=[dearer], monthly_usage=[bill("after")])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_of(arrivals.target.read(tables.USAGE), "usage_id", "fixed_charge") == [("after", 10), ("before", 8.5)]
+
+
 def test_a_month_that_its_only_bill_leaves_has_no_total(spark, tmp_path):
     arrivals = Arrivals(spark, tmp_path, CODES)
     arrivals.deliver(monthly_usage=[bill(billing_month="2026-03")])
