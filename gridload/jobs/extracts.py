@@ -12,9 +12,9 @@ from gridload.sources.schemas import VERSIONED
 PAGE_SIZE = 1000
 
 
-def ingest_usage_delivery(spark: SparkSession, delivery_dir: str, table_dir: str) -> DataFrame:
+def ingest_usage_delivery(spark: SparkSession, delivery_dir: str, table_dir: str, multi_line: bool = True) -> DataFrame:
     """Read a CSV delivery of usage against the declared layout, and store it as a table by billing month."""
-    return write_by_month(read_delivery(spark, delivery_dir, VERSIONED["monthly_usage"]), table_dir)
+    return write_by_month(read_delivery(spark, delivery_dir, VERSIONED["monthly_usage"], multi_line), table_dir)
 
 
 def write_ordered_extract(usage: DataFrame, folder: str, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from gridload.functions.decimals import negative
 from gridload.functions.sql import any_of, literal, one_of
 from gridload.functions.text import blank, matches
+from gridload.operators import periods
 from gridload.operators.checks import Bounds, Check, Dataset, repeated, tallied, with_bounds
 from gridload.operators.joins import lookup, orphans, rows_for_keys, union_all
 from gridload.plans import billing, cleansing, codes, exports, rating, service
@@ -30,6 +31,15 @@ RELATIONSHIPS = {
     "V-RI-006": ("monthly_usage", "energy_account"),
 }
 
+# What a parent should have one of at a time: its table, the parent's id, and its first and last day.
+# The day of a swap belongs to the new meter.
+SUCCESSIONS = {
+    "BILLING": ("billing_account", "energy_account_id", "effective_date", "end_date"),
+    "PREMISE": ("premise", "energy_account_id", "effective_date", "end_date"),
+    "METER": ("meter", "premise_id", "install_date", "date_sub(removal_date, 1)"),
+    "USAGE": ("monthly_usage", "meter_id", "bill_start_date", "bill_end_date"),
+}
+
 
 def find_orphans(source: Source) -> DataFrame:
     """Every child record whose parent doesn't exist, over all relationships."""
@@ -41,6 +51,16 @@ def find_orphans(source: Source) -> DataFrame:
     )
 
 
+def period_conflicts(source: Source) -> DataFrame:
+    """Every billing account, premise, meter and bill that doesn't start on the day after its predecessors end."""
+
+    def of(entity: str, table: str, parent: str, first_day: str, last_day: str) -> DataFrame:
+        rows = source.latest(table).selectExpr(literal(entity), id_column(table), parent, first_day, last_day)
+        return periods.conflicts(rows.toDF("entity", "record_id", "parent_id", "first_day", "last_day"), ["parent_id"])
+
+    return union_all(of(entity, *succession) for entity, succession in SUCCESSIONS.items())
+
+
 def _orphans(child: str, parent: str) -> Dataset:
     key = id_column(parent)
     return lambda source, _: orphans(tallied(source.latest(child), key), source.rows(parent), key)

@@ -94,6 +94,11 @@ def find_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.find_orphans(open_source(spark, source_dir))
 
 
+def period_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The billing accounts, premises, meters and bills whose periods tie, overlap or leave days uncovered."""
+    return audits.period_conflicts(open_source(spark, source_dir))
+
+
 def check_estimated_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's share of estimated reads, with a warning where it is unusually low or high."""
     return billing.estimated_share(open_source(spark, source_dir).latest("monthly_usage"))

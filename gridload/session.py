@@ -33,6 +33,8 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Unlike the default INT96, microsecond timestamps carry the statistics that cursor filters skip on.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark renders each plan for its listeners after every adaptive step, and the exports' plans are long.
+    "spark.sql.ui.explainMode": "simple",
     # A stream's state grows with the number of bills, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

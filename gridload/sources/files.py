@@ -31,20 +31,34 @@ _CSV_READING = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, layout: dict[str, str]) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, layout: dict[str, str], **options: object) -> DataFrame:
     """CSV files that are known to have exactly the columns of `layout`, in its order."""
-    return spark.read.options(**_CSV_READING).schema(ddl(layout)).csv(path).select(*layout)
+    return spark.read.options(**{**_CSV_READING, **options}).schema(ddl(layout)).csv(path).select(*layout)
 
 
-def read_delivery(spark: SparkSession, path: str, layout: dict[str, str]) -> DataFrame:
+def _line_ending(spark: SparkSession, path: str) -> str:
+    """How the header of the first file ends."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
+def read_delivery(spark: SparkSession, path: str, layout: dict[str, str], multi_line: bool = True) -> DataFrame:
     """A CSV delivery, read by column name with the types of `layout`.
 
-    The columns may come in any order, the same in all files, and undeclared ones are ignored. A missing
-    column fails at once; a value that doesn't fit its type fails the job that reads it.
+    The columns may come in any order and the lines end in LF or CRLF, the same in all files. Undeclared
+    columns are ignored. A missing column fails at once; a value that doesn't fit its type fails the job
+    that reads it.
+
+    A file whose values may span lines can't be split, so each is read by one task. Where the sender rules
+    such values out, turn `multi_line` off and a large file is read by many.
     """
-    header = [name.lower() for name in spark.read.options(**_CSV_READING).csv(path).columns]
+    options = {"lineSep": _line_ending(spark, path), "multiLine": multi_line}
+    header = [name.lower() for name in spark.read.options(**{**_CSV_READING, **options}).csv(path).columns]
     require_columns(f"The delivery in {path}", layout, header)
-    return read_csv(spark, path, {f"`{name}`": layout.get(name, "string") for name in header}).select(*layout)
+    rows = read_csv(spark, path, {f"`{name}`": layout.get(name, "string") for name in header}, **options)
+    return rows.selectExpr(
+        *(name if name in header else f"CAST(NULL AS {kind}) AS {name}" for name, kind in layout.items())
+    )
 
 
 def write_table(df: DataFrame, folder: str) -> DataFrame:

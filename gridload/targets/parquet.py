@@ -27,6 +27,9 @@ from gridload.targets.target import Target
 
 _WHOLE_TABLE = ""
 
+# A cluster may have turned the marker off, and then no write would ever count.
+_WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class ParquetTarget(Target):
     """Target tables under one folder of a file system that all executors share."""
@@ -97,13 +100,14 @@ class ParquetTarget(Target):
     def _publish(self, table: Table, rows: DataFrame, replaced: Collection[str] = ()) -> None:
         taken = [_write_number(folder) for folder in self._find(table, "v[0-9]*")]
         folder = f"{self.folder}/{table.name}/v{max(taken, default=0) + 1:06d}"
+        writer = rows.write.options(**_WITH_MARKER)
         if not table.partitioning:
-            rows.write.parquet(folder)
+            writer.parquet(folder)
             return
         # A partition whose last row has moved away gets no files, but must still hide its predecessor.
         for partition in replaced:
             filesystem.make_folder(self.spark, f"{folder}/part={partition}")
-        rows.write.mode("append").partitionBy("part").parquet(folder)
+        writer.mode("append").partitionBy("part").parquet(folder)
 
     def _scan(self, table: Table, current: dict[str, str], partitions: Collection[str]) -> DataFrame:
         folders = [folder for partition, folder in current.items() if partition in partitions]

@@ -81,6 +81,15 @@ def test_a_write_that_dies_leaves_the_table_as_it_was(spark, target, table):
     assert mapping_of(target.read(table), "id", "amount") == {"a": 1, "b": 2}
 
 
+@pytest.mark.parametrize("table", [BILLS, PLAIN], ids=["partitioned", "plain"])
+def test_writes_count_where_the_cluster_has_turned_success_markers_off(spark, tmp_path, table):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    target = ParquetTarget(session, str(tmp_path))
+    put(target, table, ("a", "2026-03", 1))
+    assert rows_of(target.read(table)) == [("a", "2026-03", 1)]
+
+
 def test_a_target_folder_may_have_any_name(spark, tmp_path):
     target = ParquetTarget(spark, str(tmp_path / "v1 [test] {a,b}"))
     put(target, BILLS, ("a", "2026-03", 1))
@@ -140,6 +149,21 @@ def test_a_delivery_is_read_by_name(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_lines_may_end_in_crlf(spark, tmp_path, multi_line):
+    folder = deliver(tmp_path, 'id,"note"\r\n1,plain \r\n2,"quoted"\r\n3,""\r\n4,\r\n')
+    read = files.read_delivery(spark, folder, columns("id, note"), multi_line)
+    assert rows_of(read) == [("1", "plain "), ("2", "quoted"), ("3", ""), ("4", None)]
+
+
+def test_a_file_of_single_lines_is_read_by_many_tasks(spark, tmp_path, with_settings):
+    folder = deliver(tmp_path, "note,id\n" + "".join(f'"a, b",{number}\n' for number in range(1000)))
+    with with_settings({"spark.sql.files.maxPartitionBytes": "2k"}):
+        read = files.read_delivery(spark, folder, columns("id int, note, deleted_flag"), multi_line=False)
+        assert rows_of(read) == [(number, "a, b", None) for number in range(1000)]
+        assert read.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
 def test_a_delivery_without_a_declared_column_fails_at_once(spark, tmp_path):
     with pytest.raises(MissingColumns, match="amount, ts"):
         files.read_delivery(spark, deliver(tmp_path, "id,note,day\n1,x,\n"), LAYOUT)
