@@ -140,8 +140,10 @@ def test_a_loaded_target_verifies(spark, source_options, loaded, capsys):
 def test_the_records_that_differ_can_be_written_out(spark, source_options, loaded, tmp_path):
     output = str(tmp_path / "differing")
     assert main(["verify", "--target", loaded.folder, *source_options, "--output", output], spark) == 0
+    # The customers of A2 and A3 were rejected, A5 repeats an account number, and U3 is a bill of A2.
     assert rows_of(spark.read.parquet(output), "table_name", "record_id", "finding") == [
         ("tgt_energy_account", "A2", "MISSING"),
+        ("tgt_energy_account", "A3", "MISSING"),
         ("tgt_energy_account", "A5", "MISSING"),
         ("tgt_monthly_usage", "U3", "NOT_LOADED"),
     ]
