@@ -37,3 +37,13 @@ def remove_tree(spark: SparkSession, location: str) -> None:
     """Remove a folder with its content. Only `Scratch` calls this, on the folder it made itself."""
     file_system, path = _open(spark, location)
     file_system.delete(path, True)
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a new small file. An existing one is an error."""
+    file_system, path = _open(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
