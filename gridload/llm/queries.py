@@ -6,14 +6,26 @@ The folder holds `documents`, `pages`, `benchmark`, `labels` and `conversations`
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridload.functions.frames import aggregate
+from gridload.llm import chat
+from gridload.llm.classifier import classify, train_classifier
 from gridload.llm.decontamination import find_contamination
+from gridload.llm.html_text import extract_main_text
+from gridload.llm.licenses import scan_licenses
 from gridload.llm.near_duplicates import near_duplicate_classes
 from gridload.llm.packing import pack_documents
 from gridload.llm.quality import judge_quality
 from gridload.llm.repeats import remove_repeats
+from gridload.llm.runtime import stage_result
 from gridload.sources.source import table_path
 
+# A fifth of the documents, whose labels the quality classifier never sees.
+IS_HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
+# Losing a good document is worse than keeping a poor one, so the bar is below one half.
+QUALITY_THRESHOLD = 0.3
+
 
 def read_corpus_table(spark: SparkSession, corpus_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(corpus_dir, table))
@@ -26,6 +38,53 @@ def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "compression_ratio", "reject_reason")
 
 
+def license_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where the three commonest phrases stand in it."""
+    return scan_licenses(read_corpus_table(spark, corpus_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_base",
+        "first_word",
+        "last_word",
+        "array_join(base_labels, ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format the conversations and read them back: digests of each one's turns and of the text under its mask.
+
+    A digest needs its whole text in order, so the few conversations that have several parts are put together again.
+    """
+    parts = chat.read_back(chat.format_conversations(turns)).selectExpr(
+        "conv_id",
+        "part",
+        "CAST(size(turns) AS long) AS n_turns",
+        r"concat_ws('', transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))) AS transcript",
+        "loss_text",
+        "CAST(length(text) AS long) AS formatted_chars",
+    )
+    divided = stage_result(turns.where(chat.part_number() != 0).selectExpr("conv_id AS divided_id").distinct())
+    is_divided = F.expr("conv_id <=> divided_id")
+    rejoined = aggregate(
+        parts.join(divided, is_divided, "left_semi"),
+        ["conv_id"],
+        "sum(n_turns) AS n_turns",
+        "listagg(transcript) WITHIN GROUP (ORDER BY part) AS transcript",
+        "listagg(loss_text) WITHIN GROUP (ORDER BY part) AS loss_text",
+        "sum(formatted_chars) AS formatted_chars",
+    )
+    return rejoined.unionByName(parts.join(divided, is_divided, "left_anti").drop("part")).selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(transcript, 256) AS turns_sha256",
+        "CAST(length(loss_text) AS long) AS loss_chars",
+        "sha2(loss_text, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
 def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens."""
     return pack_documents(read_corpus_table(spark, corpus_dir, "documents")).selectExpr(
@@ -33,6 +92,24 @@ def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_corpus_table(spark, corpus_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "CAST(length(text) AS long) AS n_chars")
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, as learned from the labels that aren't held out."""
+    docs, labels = (read_corpus_table(spark, corpus_dir, table) for table in ("documents", "labels"))
+    model = train_classifier(docs, labels.where(f"NOT ({IS_HELD_OUT})").selectExpr("doc_id", "quality AS label"))
+    return classify(docs, model).selectExpr(
+        "doc_id",
+        f"{IS_HELD_OUT} AS held_out",
+        "probabilities[1] AS score",
+        f"CAST(probabilities[1] >= {QUALITY_THRESHOLD}D AS int) AS predicted",
+    )
+
+
 def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one that stays."""
     return near_duplicate_classes(read_corpus_table(spark, corpus_dir, "documents")).drop("variant")
