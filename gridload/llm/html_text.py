@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -38,8 +38,10 @@ def _names(listed: str) -> frozenset[str]:
 
 _REGIONS = _names("article aside body center div footer form header main nav section td")
 _PROSE = _names("blockquote h1 h2 h3 h4 h5 h6 p pre")
-_OTHER_BLOCKS = "address br caption dd details dialog dl dt fieldset figcaption figure hr li menu ol summary table th tr ul"
-_BLOCKS = _REGIONS | _PROSE | _names(_OTHER_BLOCKS)
+_OTHER_BLOCKS = _names(
+    "address br caption dd details dialog dl dt fieldset figcaption figure hr li menu ol summary table th tr ul"
+)
+_BLOCKS = _REGIONS | _PROSE | _OTHER_BLOCKS
 _VOID = _names("area base br col embed hr img input link meta source track wbr")
 _CLOSED_BY_SIBLING = _names("a dd dt li option td th tr")
 
@@ -59,11 +61,13 @@ _QUALIFIERS = _names("category has no tag with without")
 class LineBlocks:
     """The sum over `window` lines surges at `surge_chars`, or at its peak on a page that never gets there.
 
-    On a page that marks its article, text outside that counts only by `outside_weight`.
+    A rise with less than `min_share` of the text of the greatest is no surge, however steep. On a page that marks
+    its article, text outside that counts only by `outside_weight`.
     """
 
     window: int = 3
     surge_chars: int = 160
+    min_share: float = 0.2
     outside_weight: float = 0.05
     max_link_share: float = 0.6
 
@@ -83,22 +87,32 @@ def _main_texts(pages: Sequence[bytes], settings: LineBlocks) -> Columns:
 
 
 def main_text(html: str, settings: LineBlocks = LineBlocks()) -> str:
-    """The lines of one page from the foot of the first surge to the dive after the last."""
+    """The lines of one page from the foot of the first surge, or a title just before it, to the dive after the last."""
     lines = _Stripper(settings).lines(html)
     outside = settings.outside_weight if any(line.in_article for line in lines) else 1
     totals = [0, *accumulate(len(line.text) * (1 if line.in_article else outside) for line in lines)]
     blocks = [later - earlier for earlier, later in zip(totals, totals[settings.window :], strict=False)]
-    if not (level := min(settings.surge_chars, max(blocks))):
+    turns = [at for at in range(1, len(blocks)) if bool(blocks[at]) != bool(blocks[at - 1])]
+    rises = [slice(foot, dive) for foot, dive in batched(turns, 2)]
+    if not rises:
         return ""
-    surges = [at for at, chars in enumerate(blocks) if chars >= level]
-    foot = surges[0] - blocks[surges[0] :: -1].index(0)
-    dive = blocks.index(0, surges[-1])
-    return "\n".join(line.text for line in lines[foot:dive] if line.text)
+    greatest = max((blocks[rise] for rise in rises), key=sum)
+    level, bulk = min(settings.surge_chars, max(greatest)), settings.min_share * sum(greatest)
+    surges = [number for number, rise in enumerate(rises) if max(blocks[rise]) >= level and sum(blocks[rise]) >= bulk]
+    first, last = surges[0], surges[-1]
+    if first and outside == 1 and not _has_title(lines[rises[first]]) and _has_title(lines[rises[first - 1]]):
+        first -= 1
+    return "\n".join(line.text for line in lines[rises[first].start : rises[last].stop] if line.text)
 
 
 class _Line(NamedTuple):
     text: str = ""
     in_article: bool = False
+    is_title: bool = False
+
+
+def _has_title(lines: Sequence[_Line]) -> bool:
+    return any(line.is_title for line in lines)
 
 
 @dataclass(slots=True)
@@ -146,7 +160,7 @@ class _Stripper:
             text, inside = " ".join("".join(self._pending).split()), self._open[-1]
             is_menu = not inside.in_prose and self._link_chars > self._settings.max_link_share * len(text)
             if text and not is_menu:
-                self._lines.append(_Line(text, inside.in_article))
+                self._lines.append(_Line(text, inside.in_article, self._open_tags["h1"] > 0))
             self._pending, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
