@@ -78,10 +78,11 @@ def classify(docs: DataFrame, model: Model) -> DataFrame:
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> tuple[list[bytes], list[int]]:
     texts = identified_texts(docs)
     known = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").between(0, training.classes - 1))
-    drawn = known.join(texts, "doc_id", "left_semi").distinct().withColumn("lot", F.xxhash64("doc_id", F.lit(training.seed)))
+    usable = known.join(texts, "doc_id", "left_semi").distinct()
+    drawn = usable.withColumn("lot", F.xxhash64("doc_id", F.lit(training.seed)))
     with workspace(docs.sparkSession) as work:
         chosen = F.broadcast(drawn.orderBy("lot", "label").limit(training.max_examples))
-        examples = texts.join(chosen, "doc_id").select(F.xxhash64("lot", "label", "variant").alias("lot"), "label", "text")
+        examples = texts.join(chosen, "doc_id").selectExpr("xxhash64(lot, label, variant) AS lot", "label", "text")
         examples = work.stage(examples.distinct())
         sizes = examples.select("lot", F.length("text")).orderBy("lot").limit(training.max_examples).collect()
         fitting, room = [], training.max_bytes
@@ -149,7 +150,7 @@ def _features(texts: Sequence[bytes], training: Training) -> Iterator[tuple[np.n
         yield buckets(hashes[starts]), np.searchsorted(starts, offsets)
 
 
-def _probabilities(texts: Sequence[bytes], shares: Broadcast[np.ndarray], bias: np.ndarray, training: Training) -> Columns:
+def _probabilities(texts: Sequence[bytes], shares: Broadcast, bias: np.ndarray, training: Training) -> Columns:
     sums, counts = np.zeros((len(texts), training.classes)), np.zeros(len(texts))
     for buckets, bounds in _features(texts, training):
         counts += np.diff(bounds)

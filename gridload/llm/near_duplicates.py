@@ -90,7 +90,7 @@ def _components(
     representatives: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int, work: Workspace
 ) -> DataFrame:
     """Each representative that reaches a smaller one, with the smallest."""
-    sketches = representatives.selectExpr("doc_id", "n_shingles", "signature", f"n_shingles + {_ROW_SHINGLES} AS weight")
+    sketches = representatives.drop("digest").withColumn("weight", F.col("n_shingles") + _ROW_SHINGLES)
     members = work.stage(_neighbourhoods(representatives, similarity.bands).join(sketches, "doc_id"))
     member_texts = work.stage(texts.drop("variant").join(members.select("doc_id"), "doc_id", "left_semi"))
     blocks = f"least(count(*), ceil(sum(weight) / {block_shingles})) AS blocks"

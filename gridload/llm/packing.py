@@ -131,7 +131,7 @@ def _pack_partition(batches: Iterator[pa.RecordBatch], tokenizer_path: str, pack
     partition = TaskContext.get().partitionId()
     packer = BestFit(packing, packing.open_sequences)
     documents = chain.from_iterable(_tokenized(batch, tokenizer_path, packing.end_id) for batch in batches)
-    pieces = (whole.part(skip, packing.length) for whole in documents for skip in range(0, whole.length, packing.length))
+    pieces = (doc.part(skip, packing.length) for doc in documents for skip in range(0, doc.length, packing.length))
     yield from _rows(packer.pack(pieces), first_id=2 * partition << 32)
     yield from _rows([packer.leftovers()], first_id=0, pool=partition // _PARTITIONS_PER_POOL)
 

@@ -70,11 +70,15 @@ def count_document_tokens(files: DataFrame, layout: TokenFormat = TokenFormat())
     blocks = sized.selectExpr("*", f"explode(sequence(0L, file_tokens - 1, {layout.block_tokens}L)) AS first")
     total_bytes = (sized.selectExpr("sum(file_tokens)").first()[0] or 0) * layout.id_bytes
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // _BYTES_PER_TASK)
-    scanned = stage_result(map_batches(blocks.repartition(tasks, "path", "first"), partial(_scan, layout=layout), _SCANNED))
+    spread = blocks.repartition(tasks, "path", "first")
+    scanned = stage_result(map_batches(spread, partial(_scan, layout=layout), _SCANNED))
 
     earlier = "OVER (PARTITION BY path ORDER BY first ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     carries = scanned.selectExpr(
-        "path", "first", f"coalesce(sum(n_ends) {earlier}, 0) AS docs_before", f"coalesce(max(last_end) {earlier} + 1, 0) AS opened"
+        "path",
+        "first",
+        f"coalesce(sum(n_ends) {earlier}, 0) AS docs_before",
+        f"coalesce(max(last_end) {earlier} + 1, 0) AS opened",
     )
     terminated = (
         scanned.select("path", "first", "ends")
