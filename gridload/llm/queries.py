@@ -5,10 +5,16 @@ The folder holds `documents`, `pages`, `benchmark`, `labels` and `conversations`
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridload.functions.frames import aggregate
 from gridload.llm import chat
 from gridload.llm.classifier import classify, train_classifier
 from gridload.llm.decontamination import find_contamination
@@ -18,7 +24,8 @@ from gridload.llm.near_duplicates import near_duplicate_classes
 from gridload.llm.packing import pack_documents
 from gridload.llm.quality import judge_quality
 from gridload.llm.repeats import remove_repeats
-from gridload.llm.runtime import stage_result
+from gridload.llm.runtime import Columns, map_partitions, stage_result
+from gridload.sources.schemas import ddl
 from gridload.sources.source import table_path
 
 # A fifth of the documents, whose labels the quality classifier never sees.
@@ -55,34 +62,43 @@ def license_labels(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format the conversations and read them back: digests of each one's turns and of the text under its mask.
 
-    A digest needs its whole text in order, so the few conversations that have several parts are put together again.
+    The rare conversation of several parts may be too long for any row, so its parts are fed to the digests in turn.
     """
     parts = chat.read_back(chat.format_conversations(turns)).selectExpr(
         "conv_id",
         "part",
         "CAST(size(turns) AS long) AS n_turns",
-        r"concat_ws('', transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))) AS transcript",
-        "loss_text",
+        r"concat_ws('', transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))) AS turns",
+        "CAST(length(loss_text) AS long) AS loss_chars",
+        "loss_text AS loss",
         "CAST(length(text) AS long) AS formatted_chars",
     )
     divided = stage_result(turns.where(chat.part_number() != 0).selectExpr("conv_id AS divided_id").distinct())
     is_divided = F.expr("conv_id <=> divided_id")
-    rejoined = aggregate(
-        parts.join(divided, is_divided, "left_semi"),
-        ["conv_id"],
-        "sum(n_turns) AS n_turns",
-        "listagg(transcript) WITHIN GROUP (ORDER BY part) AS transcript",
-        "listagg(loss_text) WITHIN GROUP (ORDER BY part) AS loss_text",
-        "sum(formatted_chars) AS formatted_chars",
-    )
-    return rejoined.unionByName(parts.join(divided, is_divided, "left_anti").drop("part")).selectExpr(
+    digests = parts.join(divided, is_divided, "left_anti").selectExpr(
         "conv_id",
         "n_turns",
-        "sha2(transcript, 256) AS turns_sha256",
-        "CAST(length(loss_text) AS long) AS loss_chars",
-        "sha2(loss_text, 256) AS loss_sha256",
+        "sha2(turns, 256) AS turns_sha256",
+        "loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
         "formatted_chars",
     )
+    if divided.isEmpty():
+        return digests
+    others = parts.join(divided, is_divided, "left_semi").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return digests.union(map_partitions(others, _digest_in_turn, ddl(dict(digests.dtypes))))
+
+
+def _digest_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    parts = (part for batch in batches for part in batch.to_pylist())
+    for conv_id, own_parts in groupby(parts, itemgetter("conv_id")):
+        counts, digests = Counter(), {"turns": sha256(), "loss": sha256()}
+        for part in own_parts:
+            counts.update({name: part[name] for name in ("n_turns", "loss_chars", "formatted_chars")})
+            for name, digest in digests.items():
+                digest.update(part[name].encode())
+        row = {"conv_id": conv_id, **counts} | {f"{name}_sha256": done.hexdigest() for name, done in digests.items()}
+        yield {name: [value] for name, value in row.items()}
 
 
 def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
