@@ -1,11 +1,12 @@
-"""A model of each premise's normal use, for estimating bills and spotting misreads.
+"""A model of each premise's normal use.
 
     log kWh = the season that all premises share + the premise's level + the premise's own yearly wave
 
 The shared season is a smooth periodic curve, so it also covers months that the history lacks. The premise's
 wave says whether it heats or cools electrically; it is a ridge regression, which shrinks it to nothing when
-there is little history. Everything is fitted from per-premise, per-calendar-month means, so no task holds
-more than twelve rows of a premise.
+there is little history. Months that stand out are left out of a second fit, so that a misread can't make itself
+look normal. Everything is fitted from per-premise, per-calendar-month means, so no task holds more than twelve
+rows of a premise.
 """
 
 from __future__ import annotations
@@ -17,40 +18,36 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from gridload.functions.dates import is_month
 from gridload.functions.frames import aggregate, with_values
 from gridload.functions.sql import literal, one_of
 from gridload.operators.joins import lookup
-from gridload.operators.ranking import latest_per_key
-from gridload.operators.rules import accepted, first_failure
-from gridload.plans import billing, rating, service
-from gridload.plans.validation import METERING_RULES
 from gridload.scratch import Scratch
-from gridload.sources.source import Source
 
 # Waves per year in the shared season, and the weight, in premise-months, that pulls them towards flat.
 SEASON_HARMONICS = 3
 SEASON_RIDGE = 5.0
-# The weight, in months, that pulls a premise's own wave towards flat.
-PREMISE_RIDGE = 1.0
-# Months further than this factor from a premise's median are taken for misreads and not learned from.
+# The weight, in months, that pulls a premise's own wave towards flat, divided by its months of history.
+PREMISE_RIDGE = 3.0
+# The first fit leaves out months further than this factor from a premise's median.
 MAX_TRAINING_FACTOR = 3.0
+# The second leaves out those that miss the first by both this factor and this many median deviations.
+MAX_RESIDUAL_FACTOR = 1.5
+MAX_RESIDUAL_DEVIATIONS = 4.5
 
+# With fewer bills than this, a premise's own history doesn't show how much it usually varies.
 MIN_HISTORY_BILLS = 3
 
-# A bill is implausible beyond both this factor and this many of its premise's usual deviations.
-MIN_SUSPECT_FACTOR = 2.5
-MIN_SUSPECT_DEVIATIONS = 5.0
-# An explanation fits if undoing it brings the bill within this factor of normal.
-EXPLANATION_FACTOR = 1.5
-
 TRUSTED_READ = "read_type = 'ACTUAL' AND kwh_usage > 0"
 
-_MONTH = "CAST(right(billing_month, 2) AS int)"
+_MONTH = "try_cast(right(billing_month, 2) AS int)"
 
 
 def _wave(function: str, month: str) -> str:
-    return f"{function}(2 * pi() * {month} / 12)"
+    return f"coalesce({function}(2 * pi() * {month} / 12), 0)"
+
+
+def _own_level(month: str) -> str:
+    return f"(level + cos_weight * {_wave('cos', month)} + sin_weight * {_wave('sin', month)})"
 
 
 @dataclass(frozen=True)
@@ -60,15 +57,19 @@ class UsageModel:
     season: Sequence[float]
     premises: DataFrame
 
-    def predict(self, bills: DataFrame, keep_unknown: bool = False) -> DataFrame:
-        """Add `expected_kwh` and the premise's figures. Bills of unknown premises are dropped, or get nulls."""
-        own = f"level + cos_weight * {_wave('cos', _MONTH)} + sin_weight * {_wave('sin', _MONTH)}"
-        expected = f"exp({_season_of(self.season, _MONTH)} + {own}) AS expected_kwh"
-        return lookup(bills, self.premises, "premise_id", "left" if keep_unknown else "inner").selectExpr("*", expected)
+    @property
+    def log_season(self) -> str:
+        """The shared season in a bill's `billing_month`. A malformed month has none."""
+        return _season_of(self.season, _MONTH)
+
+    def predict(self, bills: DataFrame) -> DataFrame:
+        """Add `expected_kwh` and the premise's figures, which are all null for a premise without history."""
+        expected = f"exp({self.log_season} + {_own_level(_MONTH)}) AS expected_kwh"
+        return lookup(bills, self.premises, "premise_id").selectExpr("*", expected)
 
 
 def _season_of(season: Sequence[float], month: str) -> str:
-    return f"element_at(array({', '.join(f'{value:.12e}D' for value in season)}), {month})"
+    return f"coalesce(get(array({', '.join(f'{value:.12e}D' for value in season)}), {month} - 1), 0)"
 
 
 def _fit_season(deviations: DataFrame) -> list[float]:
@@ -92,21 +93,36 @@ def fit(history: DataFrame, scratch: Scratch) -> UsageModel:
         "count(*) AS bills",
         "sum(kwh_usage) AS kwh",
     )
-    typical = "percentile_disc(0.5) WITHIN GROUP (ORDER BY log_kwh) OVER (PARTITION BY premise_id)"
     months = scratch.stage(
-        monthly.selectExpr("*", f"{typical} AS typical").selectExpr(
+        monthly.selectExpr("*", f"{_premise_median('log_kwh')} AS typical").selectExpr(
             "*", f"abs(log_kwh - typical) <= ln({MAX_TRAINING_FACTOR}) AS is_normal"
         )
     )
     season = _fit_season(months.where("is_normal"))
 
+    points = months.repartition("premise_id").selectExpr("*", f"log_kwh - {_season_of(season, 'month')} AS adjusted")
+    tolerance = f"greatest(ln({MAX_RESIDUAL_FACTOR}), {MAX_RESIDUAL_DEVIATIONS} * {_premise_median('miss')})"
+    misses = (
+        points.join(_fit_premises(points), "premise_id")
+        .selectExpr(*points.columns, f"adjusted - {_own_level('month')} AS residual")
+        .selectExpr("*", f"abs(residual - {_premise_median('residual')}) AS miss")
+    )
+    return UsageModel(season, _fit_premises(with_values(misses, {"is_normal": f"miss <= {tolerance}"})))
+
+
+def _premise_median(value: str) -> str:
+    return f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {value}) OVER (PARTITION BY premise_id)"
+
+
+def _fit_premises(months: DataFrame) -> DataFrame:
+    """Each premise's level, wave and usual deviation, from its normal months."""
     points = months.selectExpr(
         "premise_id",
         "bills",
         "kwh",
         f"IF(is_normal, {_wave('cos', 'month')}, NULL) AS c",
         f"IF(is_normal, {_wave('sin', 'month')}, NULL) AS s",
-        f"IF(is_normal, log_kwh - {_season_of(season, 'month')}, NULL) AS y",
+        "IF(is_normal, adjusted, NULL) AS y",
     )
     moments = aggregate(
         points,
@@ -116,7 +132,7 @@ def fit(history: DataFrame, scratch: Scratch) -> UsageModel:
         "count(y) AS n",
         *(f"avg({name}) AS mean_{name}" for name in "csy"),
         *(f"count(y) * covar_pop({a}, {b}) AS {a}{b}" for a, b in ("cs", "cy", "sy", "yy")),
-        *(f"count(y) * var_pop({name}) + {PREMISE_RIDGE} AS {name}{name}" for name in "cs"),
+        *(f"count(y) * var_pop({name}) + {PREMISE_RIDGE} / count(y) AS {name}{name}" for name in "cs"),
     )
     # The two normal equations of the ridge regression, solved by Cramer's rule.
     waves = moments.selectExpr(
@@ -124,7 +140,7 @@ def fit(history: DataFrame, scratch: Scratch) -> UsageModel:
         "(cy * ss - sy * cs) / (cc * ss - cs * cs) AS cos_weight",
         "(sy * cc - cy * cs) / (cc * ss - cs * cs) AS sin_weight",
     )
-    premises = waves.selectExpr(
+    return waves.selectExpr(
         "premise_id",
         "history_bills",
         "mean_kwh",
@@ -133,78 +149,17 @@ def fit(history: DataFrame, scratch: Scratch) -> UsageModel:
         "mean_y - cos_weight * mean_c - sin_weight * mean_s AS level",
         "sqrt(greatest(yy - cos_weight * cy - sin_weight * sy, 0) / greatest(n - 3, 1)) AS deviation",
     )
-    return UsageModel(season, premises.where(f"history_bills >= {MIN_HISTORY_BILLS}"))
 
 
 def backtest(usage: DataFrame, months: Sequence[str], scratch: Scratch) -> DataFrame:
     """Learn from all of `months` but the last, and estimate that one's actual reads without looking at them.
 
-    `baseline_kwh`, the premise's plain mean, is there to compare with.
+    Only premises with enough history are compared. `baseline_kwh` is the premise's plain mean.
     """
     trusted = usage.where(f"{TRUSTED_READ} AND {one_of('billing_month', months)}")
     reads = scratch.stage(trusted.select("usage_id", "premise_id", "billing_month", "kwh_usage"))
     held_out = f"billing_month = {literal(months[-1])}"
     estimates = fit(reads.where(f"NOT {held_out}"), scratch).predict(reads.where(held_out))
-    return estimates.selectExpr(
+    return estimates.where(f"history_bills >= {MIN_HISTORY_BILLS}").selectExpr(
         "usage_id", "premise_id", "kwh_usage AS actual_kwh", "mean_kwh AS baseline_kwh", "expected_kwh AS estimated_kwh"
     )
-
-
-def estimate_missing_bills(source: Source, months: Sequence[str], scratch: Scratch) -> DataFrame:
-    """The kWh and amount that each missing bill of `months` would probably have had.
-
-    The premise and tariff are those of the account's latest bill. Peak demand isn't estimated, so the
-    amount has no demand charge. Both figures are null for an account with too little history.
-    """
-    key = "energy_account_id"
-    in_period = source.latest("monthly_usage").where(one_of("billing_month", months))
-    bills = scratch.stage(
-        in_period.select("usage_id", key, "premise_id", "billing_month", "rate_plan", "read_type", "kwh_usage")
-    )
-    latest_bills = latest_per_key(bills, [key], ["billing_month", "usage_id"]).select(key, "premise_id", "rate_plan")
-    missing = billing.missing_bills(service.active_accounts(source), bills, months).join(latest_bills, key, "left")
-    estimated = fit(bills.where(TRUSTED_READ), scratch).predict(missing, keep_unknown=True)
-    quantities = {"kwh_usage": "try_cast(expected_kwh AS decimal(12,3))", "peak_demand_kw": "0"}
-    tariffs = rating.rate_plans(source.rows("code_value"))
-    rated = rating.compute_charges(lookup(with_values(estimated, quantities), tariffs, "rate_plan"))
-    figures = ("kwh_usage AS estimated_kwh", "calc_total_billed AS estimated_billed")
-    return rated.selectExpr(key, "billing_month", "premise_id", "rate_plan", *figures)
-
-
-def implausible_reads(usage: DataFrame, meters: DataFrame, scratch: Scratch) -> DataFrame:
-    """Bills that pass the metering rules but lie far from their premise's normal use, with a likely cause.
-
-    A bill for no use at all is a vacancy or a net exporter, not a misread, and is left alone.
-    """
-    valid = accepted(first_failure(usage, METERING_RULES)).where(f"kwh_usage > 0 AND {is_month('billing_month')}")
-    bills = scratch.stage(
-        valid.select(
-            "usage_id", "energy_account_id", "premise_id", "meter_id", "billing_month", "read_type",
-            "kwh_usage", "prev_meter_reading", "curr_meter_reading",
-        )
-    )
-    model = fit(bills.where(TRUSTED_READ), scratch)
-    scored = model.predict(bills).selectExpr("*", "ln(kwh_usage / expected_kwh) AS excess")
-    suspects = scored.where(f"abs(excess) > greatest(ln({MIN_SUSPECT_FACTOR}), {MIN_SUSPECT_DEVIATIONS} * deviation)")
-
-    def near(log_factor: str) -> str:
-        return f"abs({log_factor}) < ln({EXPLANATION_FACTOR})"
-
-    cause = f"""CASE
-        WHEN {near('excess + ln(multiplier)')} THEN 'MULTIPLIER_OMITTED'
-        WHEN {near('excess - ln(multiplier)')} THEN 'MULTIPLIER_TOO_HIGH'
-        WHEN {near('excess - ln(10) * round(excess / ln(10))')} THEN 'MISPLACED_DECIMAL'
-        WHEN excess > 0 THEN 'SPIKE'
-        ELSE 'DROP' END"""
-    return billing.with_read_check(suspects, meters).selectExpr(
-        "usage_id",
-        "energy_account_id",
-        "premise_id",
-        "meter_id",
-        "billing_month",
-        "kwh_usage",
-        "round(expected_kwh, 3) AS expected_kwh",
-        "round(exp(excess), 4) AS times_expected",
-        f"{cause} AS likely_cause",
-        "IF(read_kwh IS NULL, NULL, NOT mismatch) AS register_agrees",
-    )

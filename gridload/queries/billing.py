@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.functions.dates import billed_months, previous_month
-from gridload.plans import billing, changes, rating, seasonal, service, validation
+from gridload.plans import billing, changes, estimates, rating, seasonal, service, validation
 from gridload.queries.defaults import BUSINESS_DATE, HISTORY_MONTHS, open_source
-from gridload.scratch import Scratch
+from gridload.scratch import result_of
 
 
 def rate_plan_params(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,9 +99,9 @@ def missing_bills(
 def estimate_missing_bills(
     spark: SparkSession, source_dir: str, business_date: date = BUSINESS_DATE, months: int = HISTORY_MONTHS
 ) -> DataFrame:
-    """The unbilled revenue: each missing bill with the kWh and amount that the seasonal model expects of it."""
+    """The unbilled revenue: each missing bill with the kWh, kW and amount that the seasonal model expects of it."""
     source, due = open_source(spark, source_dir), billed_months(business_date, months)
-    return seasonal.estimate_missing_bills(source, due, Scratch(spark))
+    return result_of(spark, partial(estimates.estimate_missing_bills, source, due, business_date))
 
 
 def estimate_monthly_usage(
@@ -108,10 +109,10 @@ def estimate_monthly_usage(
 ) -> DataFrame:
     """The last month's actual reads beside what a seasonal model, trained on the months before, expected."""
     usage = open_source(spark, source_dir).latest("monthly_usage")
-    return seasonal.backtest(usage, billed_months(business_date, months), Scratch(spark))
+    return result_of(spark, partial(seasonal.backtest, usage, billed_months(business_date, months)))
 
 
 def flag_implausible_reads(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid bills that are so far from their premise's normal use that the meter was probably misread."""
-    source = open_source(spark, source_dir)
-    return seasonal.implausible_reads(source.latest("monthly_usage"), source.latest("meter"), Scratch(spark))
+    usage, meters = map(open_source(spark, source_dir).latest, ("monthly_usage", "meter"))
+    return result_of(spark, partial(estimates.implausible_reads, usage, meters))

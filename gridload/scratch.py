@@ -8,7 +8,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
@@ -107,3 +107,9 @@ def working_scratch(spark: SparkSession, borrowed: Scratch | None = None) -> Ite
 def stage(df: DataFrame) -> DataFrame:
     """Like `Scratch.stage`, for a result that is handed to the caller and must stay readable."""
     return Scratch(df.sparkSession).stage(df)
+
+
+def result_of(spark: SparkSession, plan: Callable[[Scratch], DataFrame]) -> DataFrame:
+    """Stage what `plan` returns, and remove everything that it staged on the way."""
+    with working_scratch(spark) as scratch:
+        return stage(plan(scratch))

@@ -11,9 +11,9 @@ import pytest
 
 from gridload.functions.dates import billed_months
 from gridload.functions.frames import aggregate, with_values
-from gridload.plans import profiles, seasonal
+from gridload.plans import estimates, profiles, rating, seasonal
 from gridload.sources.source import Source
-from tests.builders import TODAY, account, bill, frame, mapping_of, meter, rows_of, source_of
+from tests.builders import TODAY, account, bill, frame, mapping_of, meter, premise, rows_of, source_of, tariff
 from tests.dirty_source import DirtySource
 
 MONTHS = billed_months(TODAY, 12)
@@ -54,11 +54,11 @@ def test_the_model_beats_the_premises_mean_on_the_month_it_has_not_seen(sample,
 def test_the_held_out_month_has_no_influence_on_its_estimates(source, scratch):
     usage = source.latest("monthly_usage")
     altered = with_values(usage, {"kwh_usage": f"IF(billing_month = '{MONTHS[-1]}' AND kwh_usage > 0, 1, kwh_usage)"})
-    estimates, again = (
+    first, again = (
         mapping_of(seasonal.backtest(rows, MONTHS, scratch), "usage_id", "estimated_kwh") for rows in (usage, altered)
     )
-    assert estimates == pytest.approx(again)
-    assert estimates and all(0 <= estimate < math.inf for estimate in estimates.values())
+    assert first == pytest.approx(again)
+    assert first and all(0 <= estimate < math.inf for estimate in first.values())
 
 
 def test_planted_misreads_are_flagged_with_their_cause_and_nothing_else_is(spark, scratch):
@@ -67,6 +67,7 @@ def test_planted_misreads_are_flagged_with_their_cause_and_nothing_else_is(spark
         "2/2026-01": (1 / 40, "MULTIPLIER_OMITTED"),
         "3/2026-03": (4.5, "SPIKE"),
         "4/2025-11": (0.25, "DROP"),
+        **dict.fromkeys(["7/2025-09", "8/2025-12", "9/2026-04", "10/2025-06", "10/2026-02"], (2.7, "SPIKE")),
     }
     bills = household_bills()
     for usage_id, (factor, _) in planted.items():
@@ -74,32 +75,54 @@ def test_planted_misreads_are_flagged_with_their_cause_and_nothing_else_is(spark
     bills["5/2025-07"]["kwh_usage"], bills["6/2025-07"]["kwh_usage"] = "0", "-9000"
 
     usage, meters = frame(spark, "monthly_usage", bills.values()), frame(spark, "meter", [meter("M2", multiplier="40")])
-    flagged = mapping_of(seasonal.implausible_reads(usage, meters, scratch), "usage_id", "likely_cause")
+    flagged = mapping_of(estimates.implausible_reads(usage, meters, scratch), "usage_id", "likely_cause")
     assert flagged == {usage_id: cause for usage_id, (_, cause) in planted.items()}
 
 
+def test_every_bill_is_scored_and_a_new_premise_by_the_bills_like_it(spark, scratch):
+    new = {"premise_id": "new"}
+    unusual = [
+        bill("first", **new),
+        bill("second", billing_month="2026-05", kwh_usage="500000", **new),
+        bill("no month", billing_month="soon", premise_id="P1"),
+        bill("rare tariff", premise_id="other", rate_plan="RARE", read_type="ESTIMATED"),
+    ]
+    usage = frame(spark, "monthly_usage", [*household_bills().values(), *unusual])
+    scored = estimates.scored_reads(usage, scratch).dropna(subset=["excess", "deviation"])
+    bases = mapping_of(scored, "usage_id", "basis")
+    assert len(bases) == usage.count()
+    assert [bases[row["usage_id"]] for row in unusual] == ["RATE_PLAN", "RATE_PLAN", "PREMISE", "ALL_BILLS"]
+    assert rows_of(estimates.implausible_reads(usage, frame(spark, "meter", []), scratch), "usage_id") == [("second",)]
+
+
 def test_a_flagged_bill_is_flagged_once_and_is_far_from_normal(source, scratch):
-    flagged = seasonal.implausible_reads(source.latest("monthly_usage"), source.latest("meter"), scratch)
+    flagged = estimates.implausible_reads(source.latest("monthly_usage"), source.latest("meter"), scratch)
     factors = mapping_of(flagged, "usage_id", "times_expected").values()
     assert factors and not any(
-        1 / seasonal.MIN_SUSPECT_FACTOR < factor < seasonal.MIN_SUSPECT_FACTOR for factor in factors
+        1 / estimates.MIN_SUSPECT_FACTOR < factor < estimates.MIN_SUSPECT_FACTOR for factor in factors
     )
 
 
-def test_withheld_bills_are_estimated_closely(spark, scratch):
-    bills = household_bills()
+def test_withheld_bills_on_a_demand_tariff_are_estimated_closely_and_none_goes_without(spark, scratch):
+    bills, plans = household_bills(), [tariff(1, "HOME", {"fixed": 8.5, "energy": 0.115, "demand": 12, "tax": 0.08})]
+    for row in bills.values():
+        row["peak_demand_kw"] = f"{float(row['kwh_usage']) / (100 + 10 * int(row['premise_id'][1:])):.3f}"
     withheld = {f"A{home}": bills.pop(f"{home}/{MONTHS[home % 12]}") for home in range(HOUSEHOLDS)}
-    accounts = [account(name) for name in (*withheld, "never billed")]
-    source = source_of(spark, energy_account=accounts, monthly_usage=list(bills.values()))
-    estimates = seasonal.estimate_missing_bills(source, MONTHS, scratch).collect()
-
-    known = [row for row in estimates if row.energy_account_id in withheld]
-    assert [row.estimated_kwh for row in estimates if row not in known] == [None] * len(MONTHS)
-    assert len(known) == HOUSEHOLDS
-    errors = [float(row.estimated_kwh) / float(withheld[row.energy_account_id]["kwh_usage"]) - 1 for row in known]
-    assert median(map(abs, errors)) < 0.08
-    for row in known:
-        assert float(row.estimated_billed) == pytest.approx((8.5 + 0.115 * float(row.estimated_kwh)) * 1.08, abs=0.02)
+    accounts = [*map(account, [*withheld, "never billed"]), account("unheard of", rate_class="OTHER")]
+    tables = {"energy_account": accounts, "premise": [premise("vacant", "never billed")], "code_value": plans}
+    source = source_of(spark, monthly_usage=list(bills.values()), **tables)
+    estimated = estimates.estimate_missing_bills(source, MONTHS, TODAY, scratch).collect()
+
+    known = [row for row in estimated if row.energy_account_id in withheld]
+    assert len(known) == HOUSEHOLDS and len(estimated) == HOUSEHOLDS + 2 * len(MONTHS)
+    assert {(row.premise_id, row.basis) for row in estimated if row not in known} == {
+        ("vacant", "RATE_CLASS"), (None, "ALL_BILLS"),
+    }
+    assert all(row.estimated_billed > 20 for row in estimated)
+    rated = rating.rate(frame(spark, "monthly_usage", withheld.values()), source.rows("code_value"))
+    for estimate, figure in (("estimated_kwh", "kwh_usage"), ("estimated_billed", "calc_total_billed")):
+        actual = mapping_of(rated, "energy_account_id", figure)
+        assert median(abs(row[estimate] / actual[row.energy_account_id] - 1) for row in known) < 0.08
 
 
 def test_distinct_counts_are_within_five_percent(source):
@@ -117,8 +140,8 @@ def test_each_quantile_is_a_value_of_its_group_near_its_rank(source):
         groups.setdefault((plan, month), []).append(kwh)
     result = rows_of(profiles.usage_quantiles(usage))
     assert len(result) == len(groups)
-    for plan, month, bills, *estimates in result:
+    for plan, month, bills, *found in result:
         values = groups[plan, month]
-        for quantile, estimate in zip((0.01, 0.5, 0.99), estimates, strict=True):
+        for quantile, estimate in zip((0.01, 0.5, 0.99), found, strict=True):
             ranks = range(bisect_left(values, estimate) + 1, bisect_right(values, estimate) + 1)
             assert any(abs(rank - quantile * bills) <= 0.002 * bills + 1 for rank in ranks)
