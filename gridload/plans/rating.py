@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gridload.functions.decimals import cents
 from gridload.functions.frames import with_values
-from gridload.operators.joins import lookup
+from gridload.operators.joins import fits_broadcast, lookup
 from gridload.plans.codes import in_domain, unique_codes
 from gridload.sources.source import Source
 
@@ -36,16 +36,20 @@ USAGE_EXPORT = (
     "usage_quality_status", "is_correction", "correction_reason", "created_at", "updated_at",
 )
 
+MAX_BROADCAST_CODES = 100_000
+
 _QUALITY = "CASE WHEN read_type = 'ESTIMATED' THEN 'ESTIMATED' WHEN is_correction THEN 'CORRECTED' ELSE 'ACTUAL' END"
 
 
 def tariff_entry(key: str, as_type: str) -> str:
     """A top-level entry of `attributes`; null if it is absent, or the text is no JSON object.
 
-    The parser ignores whatever follows the first value. Inside brackets it has to read all of the text.
+    The parser ignores whatever follows the first value, but has to read on to the end of an enclosing one. A stray
+    `]` could close an array early and a stray `}` an object, so the text must parse inside both. An object that
+    repeats a key is ambiguous, and counts as malformed.
     """
-    listed = "try_parse_json('[' || attributes || ']')"
-    return f"IF(try_variant_get({listed}, '$[1]') IS NULL, try_variant_get({listed}, '$[0].{key}', '{as_type}'), NULL)"
+    in_array, in_object = "try_parse_json('[' || attributes || ']')", """try_parse_json('{"v":' || attributes || '}')"""
+    return f"IF({in_object} IS NULL, NULL, try_variant_get({in_array}, '$[0].{key}', '{as_type}'))"
 
 
 def with_rates(code_value: DataFrame) -> DataFrame:
@@ -82,9 +86,15 @@ def compute_charges(df: DataFrame) -> DataFrame:
     )
 
 
-def rate(usage: DataFrame, code_value: DataFrame) -> DataFrame:
-    """Add rates, calculated charges, effective kWh, a quality status and `is_known_plan` to usage rows."""
+def rate(usage: DataFrame, code_value: DataFrame, count_first: bool = False) -> DataFrame:
+    """Add rates, calculated charges, effective kWh, a quality status and `is_known_plan` to usage rows.
+
+    Spark can't tell the size of a code table in a database, and would shuffle the bills to it. With `count_first`
+    the codes are counted now, and the tariffs broadcast if they are few.
+    """
     plans = rate_plans(code_value).selectExpr("*", "true AS is_known_plan")
+    if count_first and not fits_broadcast(code_value) and code_value.count() <= MAX_BROADCAST_CODES:
+        plans = plans.hint("broadcast")
     return compute_charges(lookup(usage, plans, "rate_plan")).selectExpr(
         "*", "coalesce(kwh_adjusted, kwh_usage) AS kwh_effective", f"{_QUALITY} AS usage_quality_status"
     )
@@ -95,9 +105,9 @@ def rated_usage(source: Source) -> DataFrame:
     return rate(source.latest("monthly_usage"), source.rows("code_value"))
 
 
-def usage_export(usage: DataFrame, code_value: DataFrame) -> DataFrame:
+def usage_export(usage: DataFrame, code_value: DataFrame, count_first: bool = False) -> DataFrame:
     """Rated usage in the layout that is loaded: calculated charges only. Invalid rows stay."""
-    return rate(usage, code_value).selectExpr(*USAGE_EXPORT)
+    return rate(usage, code_value, count_first).selectExpr(*USAGE_EXPORT)
 
 
 def with_uniform_charges(rated: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from decimal import Decimal
 
 from gridload.plans import rating
-from tests.builders import at, bill, frame, mapping_of, rows_of, tariff
+from gridload.queries import audits
+from tests.builders import at, bill, frame, mapping_of, rows_of, tariff, write_source
 
 TARIFFS = [
     tariff(1, "HOME", {"fixed": 8.5, "energy": 0.115, "demand": None, "tax": 0.08}),
@@ -47,6 +48,19 @@ def test_bills(spark):
     }
 
 
+COMPLETE = '{"fixed": 1, "energy": 2, "tax": 0}'
+MALFORMED = [
+    *(COMPLETE + rest for rest in ("]", "] junk", "}", " junk", ", 1", ', "more": 1', COMPLETE)),
+    *(f"{COMPLETE[:-1]}, {repeat}}}" for repeat in ('"fixed": 9', '"note": 1, "note": 2')),
+]
+
+
+def test_the_audit_reports_every_malformed_tariff(spark, tmp_path):
+    plans = [tariff(number, text, text, code_label="A plan") for number, text in enumerate([COMPLETE, *MALFORMED])]
+    findings = audits.check_rate_plans(spark, write_source(tmp_path, {"code_value": plans})).where("status = 'FAIL'")
+    assert set(rows_of(findings, "offending_rows")) == {(len(MALFORMED),)}
+
+
 def test_rates_are_parsed_without_ever_failing(spark):
     expected = {
         '{"fixed": 8.50}': "8.50",
@@ -55,7 +69,7 @@ def test_rates_are_parsed_without_ever_failing(spark):
         '{"fixed": 12.125}': "12.13",
         '{"fixed": 1e2}': "100", '{"fixed": null}': None, '{"fixed": "N/A"}': None, '{"fixed": true}': None,
         '{"Fixed": 1}': None, '{"notes": {"fixed": 1}}': None, '{"fixed": 100000000}': None, '[{"fixed": 1}]': None,
-        '{"fixed": 1': None, '"text"': None, "": None,
+        '{"fixed": 1': None, '"text"': None, "": None, ' {"fixed": 1}\n': "1", **dict.fromkeys(MALFORMED),
     }
     plans = rating.rate_plans(frame(spark, "code_value", [tariff(n, text, text) for n, text in enumerate(expected)]))
     assert mapping_of(plans, "rate_plan", "fixed_rate") == {
