@@ -22,7 +22,7 @@ def add_options(parser: ArgumentParser) -> None:
     options.add_job(parser, [*REPORTS, "export", "superseded"])
     options.add_target(parser)
     options.add_rows(parser)
-    parser.add_argument("--page", type=int, default=0, help="for runs and errors; the first is 0")
+    parser.add_argument("--after", type=int, help="for runs and errors: the last id of the page before")
     parser.add_argument("--run-id", type=int, help="for runs, reconciliation and errors")
     parser.add_argument("--output", help="for export: a new folder for the CSV reports")
 
@@ -33,12 +33,12 @@ def _report(target: Target, args: Namespace) -> DataFrame:
         case "runs" if args.run_id:
             return history.run_by_id(runs, args.run_id)
         case "runs":
-            return history.run_page(runs, args.page, args.rows)
+            return history.run_page(runs, args.after, args.rows)
         case "latest-runs":
             return history.latest_runs(runs)
         case "errors":
             run_id = args.run_id or next_run_id(target) - 1
-            return history.error_page(target.read(tables.ERROR), run_id, args.page, args.rows)
+            return history.error_page(target.read(tables.ERROR), run_id, args.after, args.rows)
         case "error-summary":
             return history.error_summary(target.read(tables.ERROR)).orderBy(["run_id", "records"], ascending=False)
         case "reconciliation" if args.run_id:

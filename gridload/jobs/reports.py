@@ -9,7 +9,7 @@ from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.operators.checks import Check, by_dataset, run_checks
@@ -17,7 +17,7 @@ from gridload.plans import history
 from gridload.scratch import Scratch, working_scratch
 from gridload.session import concurrently, local_frame
 from gridload.sources.files import CSV_FORMAT, read_csv, write_table
-from gridload.sources.schemas import columns
+from gridload.sources.schemas import MissingColumns, columns
 from gridload.sources.source import Source
 
 logger = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ RUN_REPORT = columns("""
     error_summary, entity_name, recon_metric, source_value decimal(20,6), target_value decimal(20,6),
     variance decimal(21,6), recon_status""")
 
-_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+_SPARK_ERRORS = (PySparkException, Py4JJavaError, MissingColumns)
 
 
 class _Line(NamedTuple):
@@ -42,20 +42,28 @@ class _Line(NamedTuple):
     offending_rows: int | None
 
 
+def _raise_unless_unreadable(error: Exception) -> None:
+    """A missing or damaged table is a finding about the source. Trouble with the cluster is not."""
+    if not isinstance(error, AnalysisException | MissingColumns) and "FAILED_READ_FILE" not in str(error):
+        raise error
+
+
 def _staged_if_readable(source: Source, scratch: Scratch) -> Source:
     """Most checks start from some table's latest rows, so those are computed once for all of them."""
     try:
         return source.with_staged_latest(scratch)
-    except _SPARK_ERRORS:
+    except _SPARK_ERRORS as error:
+        _raise_unless_unreadable(error)
         logger.exception("A source table can't be read; the checks that need it will fail")
         return source
 
 
 def _results(checks: Sequence[Check], source: Source, as_of: date) -> list[_Line]:
-    """Run the checks of one dataset. If they can't run, they fail without a count and the others go on."""
+    """Run the checks of one dataset. If it is unreadable, they fail without a count and the others go on."""
     try:
         return [_Line(*row) for row in run_checks(checks, source, as_of).select(*_Line._fields).collect()]
-    except _SPARK_ERRORS:
+    except _SPARK_ERRORS as error:
+        _raise_unless_unreadable(error)
         logger.exception("Could not run checks %s", [check.check_id for check in checks])
         return [_Line(check.check_id, f"{check.description} (could not be run)", "FAIL", None) for check in checks]
 

@@ -35,9 +35,10 @@ def run_history(runs: DataFrame, page_size: int = RUNS_PER_PAGE) -> DataFrame:
     return with_pages(numbered, "_index", page_size).drop("_index")
 
 
-def run_page(runs: DataFrame, page: int, page_size: int = RUNS_PER_PAGE) -> DataFrame:
-    """One page of `run_history`, counted from 0, without numbering the others."""
-    return with_duration(runs).orderBy(F.desc("run_id")).offset(page * page_size).limit(page_size)
+def run_page(runs: DataFrame, after: int | None = None, page_size: int = RUNS_PER_PAGE) -> DataFrame:
+    """One page of `run_history`: the first, or the one that follows the run id `after`."""
+    older = runs if after is None else runs.where(f"run_id < {int(after)}")
+    return with_duration(older).orderBy(F.desc("run_id")).limit(page_size)
 
 
 def run_by_id(runs: DataFrame, run_id: int) -> DataFrame:
@@ -60,10 +61,10 @@ def run_errors(errors: DataFrame, page_size: int = ERRORS_PER_PAGE) -> DataFrame
     return with_pages(lookup(numbered, per_run, "run_id"), "_number - _first", page_size).drop("_number", "_first")
 
 
-def error_page(errors: DataFrame, run_id: int, page: int, page_size: int = ERRORS_PER_PAGE) -> DataFrame:
-    """One page of one run's rejects, with the run's total."""
+def error_page(errors: DataFrame, run_id: int, after: int | None = None, page_size: int = ERRORS_PER_PAGE) -> DataFrame:
+    """One page of one run's rejects, with the run's total: the first, or the one that follows the error id `after`."""
     of_run = errors.where(f"run_id = {int(run_id)}")
-    rows = of_run.orderBy("error_id").offset(page * page_size).limit(page_size)
+    rows = (of_run if after is None else of_run.where(f"error_id > {int(after)}")).orderBy("error_id").limit(page_size)
     return rows.selectExpr("*", f"{of_run.count()}L AS run_total")
 
 

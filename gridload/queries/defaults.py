@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from gridload.jobs.runs import Run
 from gridload.scratch import new_folder
-from gridload.session import tune
 from gridload.sources.source import Source
 from gridload.targets.parquet import ParquetTarget
 
@@ -28,13 +27,13 @@ def output_folder(spark: SparkSession, folder: str | None) -> str:
 
 
 def open_source(spark: SparkSession, folder: str) -> Source:
-    """The source tables in a folder, in a session that has been tuned for them."""
-    return Source.parquet(tune(spark), folder)
+    """The source tables in a folder."""
+    return Source.parquet(spark, folder)
 
 
 def open_target(spark: SparkSession, folder: str | None) -> ParquetTarget:
-    """The target tables in `output_folder`, in a session that has been tuned for them."""
-    return ParquetTarget(tune(spark), output_folder(spark, folder))
+    """The target tables in `output_folder`."""
+    return ParquetTarget(spark, output_folder(spark, folder))
 
 
 def nightly_run(run_id: int, day: date, business_date: date) -> Run:
