@@ -8,6 +8,7 @@ from gridload.functions.sql import literal
 from gridload.functions.text import matches
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+OTHER_MONTHS = "other"
 
 
 def unexpired(end: str, as_of: date) -> str:
@@ -33,7 +34,7 @@ def is_month(column: str) -> str:
 
 def month_folder(column: str) -> str:
     """The folder for a billing month. Malformed months share one, so they can't multiply folders."""
-    return f"IF({is_month(column)}, {column}, 'other')"
+    return f"IF({is_month(column)}, {column}, '{OTHER_MONTHS}')"
 
 
 def month_start(day: date, months_later: int = 0) -> date:

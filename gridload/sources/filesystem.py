@@ -47,3 +47,11 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def move(spark: SparkSession, location: str, destination: str) -> None:
+    """Rename a folder to a path that doesn't exist yet."""
+    file_system, path = _open(spark, destination)
+    file_system.mkdirs(path.getParent())
+    if file_system.exists(path) or not file_system.rename(_open(spark, location)[1], path):
+        raise OSError(f"{location} can't be moved to {destination}")

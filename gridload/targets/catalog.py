@@ -1,7 +1,7 @@
 """Target tables in a Spark catalog, for a table format that has MERGE INTO, such as Delta Lake or Iceberg.
 
 Such a format rewrites only the files that hold a changed row, where plain Parquet rewrites a whole month or
-table. Its jar and extensions must be set up in the session.
+bucket. Its jar and extensions must be set up in the session.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ class CatalogTarget(Target):
             return local_frame(self.spark, [], table.ddl)
         return table.conform(self.spark.table(self._name(table)), complete=True)
 
-    def upsert(self, table: Table, changes: DataFrame, compute_once: bool = False) -> None:
+    def upsert(
+        self, table: Table, changes: DataFrame, compute_once: bool = False, former: DataFrame | None = None
+    ) -> None:
         if not self.spark.catalog.tableExists(self._name(table)):
             self._create(table, table.conform(changes, complete=True))
             return

@@ -1,113 +1,136 @@
-"""Target tables as plain Parquet folders.
+"""Target tables as ordinary partitioned Parquet folders, which any reader can open.
 
-Parquet can't be updated in place, and overwriting a folder loses the table if the job dies half way.
-So each write goes to a new numbered folder, and counts only once Spark has put `_SUCCESS` in it:
+    tgt_monthly_usage/part=2026-05/    usage by billing month
+    tgt_customer/part=3-of-64/         customers and accounts by a hash of their key
 
-    tgt_customer/v000002/                    the whole table
-    tgt_monthly_usage/v000001/part=2026-04/  still current
-    tgt_monthly_usage/v000001/part=2026-05/  replaced by the next line
-    tgt_monthly_usage/v000002/part=2026-05/  a write holds only the partitions that it touched
-
-Nothing is ever removed. `superseded` lists what a retention job may delete.
+A merge writes the partitions that it touches to `_incoming`, and only then moves them into place. The files that
+they replace go to `_superseded`. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.operators import merge
-from gridload.operators.joins import fits_broadcast
+from gridload.operators.joins import fits_broadcast, prefiltered, union_all
 from gridload.scratch import Scratch, working_scratch
 from gridload.session import local_frame
 from gridload.sources import filesystem
 from gridload.targets.tables import Table
 from gridload.targets.target import Target
 
-_WHOLE_TABLE = ""
+ROWS_PER_BUCKET = 250_000
+FEWEST_BUCKETS = 4
 
 # A cluster may have turned the marker off, and then no write would ever count.
 _WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class ParquetTarget(Target):
-    """Target tables under one folder of a file system that all executors share."""
+    """Target tables under one folder of a file system that all executors share.
+
+    A table's number of buckets is fixed by its first write: at `buckets`, or else to suit the rows of that write.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.buckets = buckets
 
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         current = self._current(table)
-        if current and near is not None and table.partitioning:
-            return self._scan(table, current, _partitions_of(table, near))
+        if len(current) > 1 and near is not None:
+            return self._scan(table, current, _partitions_of(near, _label(table, current)))
         return self._scan(table, current, current)
 
-    def upsert(self, table: Table, changes: DataFrame, compute_once: bool = False) -> None:
+    def upsert(
+        self, table: Table, changes: DataFrame, compute_once: bool = False, former: DataFrame | None = None
+    ) -> None:
+        self._move_in(table)
         current = self._current(table)
-        if not current:
-            self._publish(table, _gathered(table, table.conform(changes, complete=True)))
-            return
         with working_scratch(self.spark) as scratch:
-            changes = scratch.stage(table.conform(changes)) if compute_once else table.conform(changes)
-            if table.partitioning:
-                self._upsert_partitions(table, current, changes, scratch)
+            changes = table.conform(changes, complete=not current)
+            if compute_once and (current or table.bucketed):
+                changes = scratch.stage(changes)
+            if current:
+                self._merge(table, current, changes, former, scratch)
             else:
-                self._upsert_whole(table, self._scan(table, current, current), changes)
-
-    def current_folders(self, table: Table) -> list[str]:
-        """The folders that make up the table now, for readers that don't use this library."""
-        return sorted(self._current(table).values())
+                self._write(table, _gathered(table, changes, self._first_label(table, changes)))
+        self._move_in(table)
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders that later writes have replaced."""
-        return sorted({folder for _, folder in self._completed(table)} - set(self.current_folders(table)))
-
-    def _upsert_whole(self, table: Table, stored: DataFrame, changes: DataFrame) -> None:
-        """Rewrite a table that has no partitions. For a large one it pays to ask first if anything changes."""
-        if fits_broadcast(stored) or not changes.isEmpty():
-            self._publish(table, merge.upsert(stored, changes, table.key, table.insert_only))
-
-    def _upsert_partitions(self, table: Table, current: dict[str, str], changes: DataFrame, scratch: Scratch) -> None:
+        """The folders that writes have replaced, oldest first. A retention job may delete them."""
+        return sorted(self._find(f"_superseded/{table.name}/*/part=*"))
+
+    def _first_label(self, table: Table, rows: DataFrame) -> str:
+        if not table.bucketed:
+            return _label(table, ())
+        if self.buckets or fits_broadcast(rows):
+            return _bucket_label(table, self.buckets or FEWEST_BUCKETS)
+        return _bucket_label(table, max(FEWEST_BUCKETS, rows.count() // ROWS_PER_BUCKET))
+
+    def _merge(
+        self, table: Table, current: dict[str, str], changes: DataFrame, former: DataFrame | None, scratch: Scratch
+    ) -> None:
         """Rewrite the partitions that the changes fall in, and those that a changed row leaves.
 
-        Most of a batch is new, so the keys that it overwrites are staged by themselves. Where Spark can
-        broadcast them, the other stored rows are copied from file to file without a shuffle.
+        Where Spark can broadcast the overwritten keys, the other rows are copied from file to file without a shuffle.
         """
-        entered = _partitions_of(table, changes)
-        rows_can_move = not set(table.partitioning.columns) <= set(table.key)
-        searched = current.keys() if rows_can_move else entered & current.keys()
-        if not entered:
-            return
-        if not searched:
-            self._publish(table, _gathered(table, table.conform(changes, complete=True)))
+        key, label = list(table.key), _label(table, current)
+        places = [changes]
+        if not set(table.placed_by) <= set(key):
+            everywhere = self._scan(table, current, current)
+            places.append(everywhere.join(changes, key, "left_semi") if former is None else former)
+        touched = _partitions_of(union_all(rows.select(*table.placed_by) for rows in places), label)
+        if not touched:
             return
 
-        stored = self._scan(table, current, searched)
+        stored = self._scan(table, current, touched)
         kept = merge.kept_on_update(stored, changes, table.insert_only)
-        needed = dict.fromkeys([*table.key, *table.partitioning.columns, *kept])
-        overwritten = scratch.stage(stored.join(changes, list(table.key), "left_semi").selectExpr(*needed))
-        touched = entered | _partitions_of(table, overwritten) if rows_can_move else entered
-
-        untouched = table.conform(merge.missing_from(overwritten, self._scan(table, current, touched), table.key))
-        written = table.conform(merge.carry_over(changes, overwritten, table.key, kept))
-        if fits_broadcast(overwritten):
-            self._publish(table, _labelled(table, untouched).union(_gathered(table, written)), touched)
+        overwritten, leaving = prefiltered(stored, changes, key), changes.select(*key)
+        if touched & current.keys() and not fits_broadcast(leaving):
+            # Most of a large batch is new, so the rows that it overwrites may still be few.
+            overwritten = leaving = scratch.stage(stored.join(changes, key, "left_semi").select(*key, *kept))
+        untouched = table.conform(merge.missing_from(leaving, stored, key))
+        written = table.conform(merge.carry_over(changes, overwritten, key, kept))
+        if table.placed_by and fits_broadcast(leaving) and not fits_broadcast(stored):
+            self._write(table, _labelled(untouched, label).union(_gathered(table, written, label)), touched)
         else:
-            self._publish(table, _gathered(table, untouched.union(written)), touched)
-
-    def _publish(self, table: Table, rows: DataFrame, replaced: Collection[str] = ()) -> None:
-        taken = [_write_number(folder) for folder in self._find(table, "v[0-9]*")]
-        folder = f"{self.folder}/{table.name}/v{max(taken, default=0) + 1:06d}"
-        writer = rows.write.options(**_WITH_MARKER)
-        if not table.partitioning:
-            writer.parquet(folder)
-            return
-        # A partition whose last row has moved away gets no files, but must still hide its predecessor.
+            self._write(table, _gathered(table, untouched.union(written), label), touched)
+
+    def _write(self, table: Table, rows: DataFrame, replaced: Collection[str] = ()) -> None:
+        folder = f"{self.folder}/_incoming/{table.name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        # A partition whose last row has moved away gets no files, but must still replace its predecessor.
         for partition in replaced:
             filesystem.make_folder(self.spark, f"{folder}/part={partition}")
-        writer.mode("append").partitionBy("part").parquet(folder)
+        rows.write.options(**_WITH_MARKER).mode("append").partitionBy("part").parquet(folder)
+
+    def _move_in(self, table: Table) -> None:
+        """Put a finished write's partitions in place. If the job dies half way, the next write carries on."""
+        for write in self._finished_writes(table):
+            aside = f"{self.folder}/_superseded/{table.name}/{write}"
+            standing = self._partitions_in(table.name)
+            for partition, folder in self._partitions_in(f"_incoming/{table.name}/{write}").items():
+                if partition in standing:
+                    filesystem.move(self.spark, standing[partition], f"{aside}/part={partition}")
+                filesystem.move(self.spark, folder, f"{self.folder}/{table.name}/part={partition}")
+            filesystem.move(self.spark, f"{self.folder}/_incoming/{table.name}/{write}", f"{aside}/_write")
+
+    def _finished_writes(self, table: Table) -> list[str]:
+        return sorted(marker.split("/")[-2] for marker in self._find(f"_incoming/{table.name}/*/_SUCCESS"))
+
+    def _current(self, table: Table) -> dict[str, str]:
+        """Each partition's folder, even if it is still on its way in."""
+        current = self._partitions_in(table.name)
+        for write in self._finished_writes(table):
+            current |= self._partitions_in(f"_incoming/{table.name}/{write}")
+        if not current and self._find(f"{table.name}/[^_.]*"):
+            raise ValueError(f"{self.folder}/{table.name} holds something other than a partitioned table")
+        return current
 
     def _scan(self, table: Table, current: dict[str, str], partitions: Collection[str]) -> DataFrame:
         folders = [folder for partition, folder in current.items() if partition in partitions]
@@ -115,37 +138,35 @@ class ParquetTarget(Target):
             return local_frame(self.spark, [], table.ddl)
         return self.spark.read.schema(table.ddl).parquet(*map(filesystem.escape_glob, folders))
 
-    def _current(self, table: Table) -> dict[str, str]:
-        """Each partition's newest folder."""
-        return dict(self._completed(table))
+    def _partitions_in(self, subfolder: str) -> dict[str, str]:
+        return {folder.rpartition("/part=")[2]: folder for folder in self._find(f"{subfolder}/part=*")}
+
+    def _find(self, pattern: str) -> list[str]:
+        return filesystem.matching(self.spark, f"{filesystem.escape_glob(self.folder)}/{pattern}")
 
-    def _completed(self, table: Table) -> list[tuple[str, str]]:
-        """The partitions and folders of all finished writes, oldest first."""
-        finished = {marker.rpartition("/")[0] for marker in self._find(table, "v[0-9]*/_SUCCESS")}
-        if not table.partitioning:
-            return [(_WHOLE_TABLE, write) for write in sorted(finished, key=_write_number)]
-        found = [folder.rsplit("/part=", 1) for folder in self._find(table, "v[0-9]*/part=*")]
-        found.sort(key=lambda entry: _write_number(entry[0]))
-        return [(partition, f"{write}/part={partition}") for write, partition in found if write in finished]
 
-    def _find(self, table: Table, pattern: str) -> list[str]:
-        return filesystem.matching(self.spark, f"{filesystem.escape_glob(self.folder)}/{table.name}/{pattern}")
+def _label(table: Table, partitions: Collection[str]) -> str:
+    """The expression that names a row's partition, in a table that has these already."""
+    if table.bucketed:
+        return _bucket_label(table, int(next(iter(partitions)).partition("-of-")[2]))
+    return table.partitioning.label if table.partitioning else "'all'"
 
 
-def _write_number(folder: str) -> int:
-    return int(folder.rpartition("/v")[2])
+def _bucket_label(table: Table, buckets: int) -> str:
+    return f"pmod(xxhash64({', '.join(table.key)}), {buckets}) || '-of-{buckets}'"
 
 
-def _partitions_of(table: Table, rows: DataFrame) -> set[str]:
-    return {partition for (partition,) in rows.selectExpr(table.partitioning.label).distinct().collect()}
+def _partitions_of(rows: DataFrame, label: str) -> set[str]:
+    labels = rows.selectExpr(label)
+    return {partition for (partition,) in (labels if labels.isLocal() else labels.distinct()).collect()}
 
 
-def _labelled(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"{table.partitioning.label} AS part")
+def _labelled(rows: DataFrame, label: str) -> DataFrame:
+    return rows.selectExpr("*", f"{label} AS part")
 
 
-def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+def _gathered(table: Table, rows: DataFrame, label: str) -> DataFrame:
     """Labelled rows, shuffled so that each partition gets files of a good size. A large one gets many tasks."""
-    if not table.partitioning:
-        return rows
-    return _labelled(table, rows).hint("rebalance", *(["part"] if table.partitioning.mixed else []))
+    if not table.placed_by:
+        return _labelled(rows, label)
+    return _labelled(rows, label).hint("rebalance", *(["part"] if table.bucketed or table.partitioning.mixed else []))

@@ -35,6 +35,7 @@ class Table:
 
     key:          the columns that identify a row.
     insert_only:  columns that an update leaves as they are.
+    bucketed:     whether files are split by a hash of the key, for a large table with no other way to split it.
     """
 
     name: str
@@ -42,6 +43,12 @@ class Table:
     layout: dict[str, str]
     insert_only: tuple[str, ...] = ("created_at",)
     partitioning: Partitioning | None = None
+    bucketed: bool = False
+
+    @property
+    def placed_by(self) -> tuple[str, ...]:
+        """The columns that decide which part of the table a row is in."""
+        return self.key if self.bucketed else self.partitioning.columns if self.partitioning else ()
 
     @property
     def ddl(self) -> str:
@@ -51,10 +58,6 @@ class Table:
         """Those of the supplied columns that an update sets."""
         return [name for name in supplied if name not in (*self.key, *self.insert_only)]
 
-    def keyed_by(self, *key: str) -> Table:
-        """The same stored table, merged on another of its unique keys."""
-        return replace(self, key=key)
-
     def without(self, column: str) -> Table:
         """The table as it was before a column was added."""
         return replace(self, layout={name: kind for name, kind in self.layout.items() if name != column})
@@ -73,22 +76,28 @@ class Table:
 
 _AUDIT = """source_updated_at timestamp, etl_run_id bigint, etl_load_ts timestamp,
     created_at timestamp, updated_at timestamp"""
-_DELETION = "deleted_at timestamp, deletion_reason"
-_CURRENCY = "effective_date date, end_date date, is_current int, replaced_by"
+_DELETION = "deleted_at timestamp, deletion_reason, inactivated_at timestamp, inactivation_reason"
+_CURRENCY = "effective_date date, end_date date, is_current int, replaced_by, close_reason"
+
+# What only the cleansed load sets.
+INACTIVATION = ("inactivation_reason", "inactivated_at")
 
 CODE = Table(
     "ref_code_value",
     ("domain", "code"),
-    columns(f"domain, code, code_label, description, display_order int, is_active int, is_placeholder int, {_AUDIT}"),
+    columns(f"""
+        domain, code, code_value_id bigint, code_label, description, display_order int,
+        is_active int, is_placeholder int, {_AUDIT}"""),
 )
 
 CUSTOMER = Table(
     "tgt_customer",
     ("customer_id",),
     columns(f"""
-        customer_id, first_name, last_name, middle_name, name_suffix, full_name_normalized,
-        customer_type, customer_type_label, preferred_language, account_status, account_status_label,
+        customer_id, first_name, last_name, middle_name, name_suffix, full_name_normalized, full_name,
+        customer_type, customer_type_label, preferred_language, account_status, account_status_label, status_reason,
         is_active int, {_DELETION}, {_AUDIT}"""),
+    bucketed=True,
 )
 
 CONTACT = Table(
@@ -96,7 +105,8 @@ CONTACT = Table(
     ("contact_id",),
     columns(f"""
         contact_id, customer_id, contact_type, contact_value, is_primary int, is_verified int,
-        effective_date date, end_date date, {_AUDIT}"""),
+        effective_date date, end_date date, is_current int, {_AUDIT}"""),
+    bucketed=True,
 )
 
 ACCOUNT = Table(
@@ -105,6 +115,7 @@ ACCOUNT = Table(
     columns(f"""
         energy_account_id, customer_id, account_number, account_status, service_type, rate_class,
         open_date date, close_date date, is_active int, {_DELETION}, {_AUDIT}"""),
+    bucketed=True,
 )
 
 BILLING = Table(
@@ -114,6 +125,7 @@ BILLING = Table(
         billing_account_id, energy_account_id, billing_account_nbr, billing_cycle, payment_method,
         auto_pay_enrolled int, paperless_enrolled int, {_CURRENCY}, {_AUDIT}"""),
     insert_only=("effective_date", "created_at"),
+    bucketed=True,
 )
 
 PREMISE = Table(
@@ -124,14 +136,16 @@ PREMISE = Table(
         geo_latitude decimal(10,6), geo_longitude decimal(11,6), premise_type, full_address,
         {_CURRENCY}, {_AUDIT}"""),
     insert_only=("effective_date", "created_at"),
+    bucketed=True,
 )
 
 METER = Table(
     "tgt_meter",
     ("meter_id",),
     columns(f"""
-        meter_id, premise_id, meter_number, meter_type, install_date date, removal_date date,
-        is_active int, replaced_by, {_AUDIT}"""),
+        meter_id, premise_id, meter_number, meter_type, manufacturer, model, multiplier decimal(10,4),
+        install_date date, removal_date date, is_active int, replaced_by, close_reason, {_AUDIT}"""),
+    bucketed=True,
 )
 
 
@@ -140,15 +154,16 @@ class ChildTable:
     """A table of which each parent should have one current row, and the columns that say so."""
 
     table: Table
+    source_table: str
     parent: str
     current_flag: str
     end_date: str
 
 
 CHILD_TABLES = {
-    "BILLING": ChildTable(BILLING, "energy_account_id", "is_current", "end_date"),
-    "PREMISE": ChildTable(PREMISE, "energy_account_id", "is_current", "end_date"),
-    "METER": ChildTable(METER, "premise_id", "is_active", "removal_date"),
+    "BILLING": ChildTable(BILLING, "billing_account", "energy_account_id", "is_current", "end_date"),
+    "PREMISE": ChildTable(PREMISE, "premise", "energy_account_id", "is_current", "end_date"),
+    "METER": ChildTable(METER, "meter", "premise_id", "is_active", "removal_date"),
 }
 
 # Rated usage: the charges are the calculated ones, each as wide as rating can make it.
@@ -191,9 +206,9 @@ USAGE_KEY = Table(
 )
 
 # What the change streams keep: each id's newest version, and what is derived from those.
-CUSTOMER_VERSION = Table("stg_customer", ("customer_id",), VERSIONED["utility_customer"], insert_only=())
+CUSTOMER_VERSION = Table("stg_customer", ("customer_id",), VERSIONED["utility_customer"], (), bucketed=True)
 
-CONTACT_VERSION = Table("stg_customer_contact", ("contact_id",), VERSIONED["customer_contact"], insert_only=())
+CONTACT_VERSION = Table("stg_customer_contact", ("contact_id",), VERSIONED["customer_contact"], (), bucketed=True)
 
 CUSTOMER_PROFILE = Table(
     "tgt_customer_profile",
@@ -202,6 +217,7 @@ CUSTOMER_PROFILE = Table(
         customer_id, full_name_normalized, customer_status, email_address, phone_number,
         record_effective_ts timestamp"""),
     insert_only=(),
+    bucketed=True,
 )
 
 COUNTED_BILL = Table(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridload.operators.joins import prefiltered
+from gridload.operators.joins import fits_broadcast, prefiltered
 from gridload.targets.tables import Table
 
 
@@ -29,12 +29,15 @@ class Target(ABC):
         Joining a small batch to these doesn't shuffle the table. The batch may be read once more for it, so
         it should be a staged table or a plain scan.
         """
-        on = on or table.key
-        same_partition = table.partitioning and set(table.partitioning.columns) <= set(on)
-        return prefiltered(self.read(table, near=batch if same_partition else None), batch, on)
+        on, stored = on or table.key, self.read(table)
+        if table.placed_by and set(table.placed_by) <= set(on) and not fits_broadcast(stored):
+            stored = self.read(table, near=batch)
+        return prefiltered(stored, batch, on)
 
     @abstractmethod
-    def upsert(self, table: Table, changes: DataFrame, compute_once: bool = False) -> None:
+    def upsert(
+        self, table: Table, changes: DataFrame, compute_once: bool = False, former: DataFrame | None = None
+    ) -> None:
         """Update the rows whose key is in `changes` and insert the rest, all or nothing.
 
         `changes` has one row per key. An update keeps the stored values of insert-only columns and of
@@ -42,4 +45,7 @@ class Target(ABC):
 
         A target may need several passes over `changes`. Unless they come from a staged table, ask for
         `compute_once`, and it stages them when it does.
+
+        An update can move a row to another partition. A caller that has looked up the stored rows already passes
+        their partition columns as `former`, and saves the target searching all its partitions for them again.
         """

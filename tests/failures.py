@@ -26,10 +26,12 @@ class CrashingTarget(Target):
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         return self._target.read(table, near)
 
-    def upsert(self, table: Table, changes: DataFrame, compute_once: bool = False) -> None:
+    def upsert(
+        self, table: Table, changes: DataFrame, compute_once: bool = False, former: DataFrame | None = None
+    ) -> None:
         if table.name == self._dies_at.name:
             raise Crash
-        self._target.upsert(table, changes, compute_once)
+        self._target.upsert(table, changes, compute_once, former)
 
 
 class LossyTarget(ParquetTarget):
@@ -39,9 +41,11 @@ class LossyTarget(ParquetTarget):
         super().__init__(target.spark, target.folder)
         self._table, self._lost_when = table, lost_when
 
-    def upsert(self, table: Table, changes: DataFrame, compute_once: bool = False) -> None:
+    def upsert(
+        self, table: Table, changes: DataFrame, compute_once: bool = False, former: DataFrame | None = None
+    ) -> None:
         kept = changes.where(f"NOT ({self._lost_when})") if table.name == self._table.name else changes
-        super().upsert(table, kept, compute_once)
+        super().upsert(table, kept, compute_once, former)
 
 
 @contextmanager

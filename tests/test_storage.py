@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock, patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -14,16 +15,18 @@ import pytest
 from gridload import scratch as scratch_space
 from gridload.jobs import extracts, reports
 from gridload.session import local_frame
-from gridload.sources import files
+from gridload.sources import files, filesystem
 from gridload.sources.schemas import MissingColumns, columns
 from gridload.sources.source import verify_folder
 from gridload.targets.parquet import ParquetTarget
 from gridload.targets.tables import BY_MONTH, Table
 from tests.builders import at, bill, frame, mapping_of, rows_of, write_source
 from tests.dirty_source import DirtySource
+from tests.failures import Crash
 
 BILLS = Table("bills", ("id",), columns("id, billing_month, amount int"), (), partitioning=BY_MONTH)
 PLAIN = Table("plain", ("id",), columns("id, billing_month, amount int"), ())
+BUCKETED = Table("bucketed", ("id",), columns("id, billing_month, amount int"), (), bucketed=True)
 
 
 def put(target, table, *rows):
@@ -33,10 +36,9 @@ def put(target, table, *rows):
 def test_only_touched_months_are_rewritten(target):
     put(target, BILLS, ("a", "2026-03", 1), ("b", "2026-04", 1), ("c", "", 1), ("d", "03/2026", 1))
     put(target, BILLS, ("b", "2026-04", 2))
-    assert [folder.split("/bills/")[1] for folder in target.current_folders(BILLS)] == [
-        "v000001/part=2026-03", "v000001/part=other", "v000002/part=2026-04",
-    ]
-    assert [folder.split("/bills/")[1] for folder in target.superseded(BILLS)] == ["v000001/part=2026-04"]
+    assert [Path(folder).name for folder in target.superseded(BILLS)] == ["part=2026-04"]
+    as_anyone_reads_it = target.spark.read.parquet(f"{target.folder}/bills")
+    assert mapping_of(as_anyone_reads_it, "id", "part") == {"a": "2026-03", "b": "2026-04", "c": "other", "d": "other"}
     assert rows_of(target.read(BILLS)) == [("a", "2026-03", 1), ("b", "2026-04", 2), ("c", "", 1), ("d", "03/2026", 1)]
 
 
@@ -55,11 +57,38 @@ def test_an_update_keeps_the_columns_that_it_lacks(spark, target, with_settings,
     assert rows_of(target.read(BILLS)) == [("a", "2026-04", 1), ("b", "2026-03", 2), ("c", "2026-04", None)]
 
 
-def test_a_large_table_is_not_rewritten_for_no_change(target, with_settings):
-    put(target, PLAIN, ("a", "2026-03", 1))
-    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        put(target, PLAIN)
-    assert target.superseded(PLAIN) == []
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"], ids=["small", "large"])
+@pytest.mark.parametrize("table", [BILLS, PLAIN, BUCKETED], ids=lambda table: table.name)
+def test_no_table_is_rewritten_for_no_change(target, with_settings, table, broadcast_limit):
+    put(target, table, ("a", "2026-03", 1))
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        put(target, table)
+    assert target.superseded(table) == []
+
+
+def test_one_changed_row_rewrites_one_of_the_buckets_that_the_table_began_with(spark, target):
+    put(ParquetTarget(spark, target.folder, buckets=8), BUCKETED, *((str(number), "", 1) for number in range(100)))
+    put(target, BUCKETED, ("7", "", 2))
+    (rewritten,) = target.superseded(BUCKETED)
+    assert rewritten.endswith("-of-8")
+    assert rows_of(spark.read.parquet(f"{target.folder}/bucketed"), "count(*)", "sum(amount)") == [(100, 101)]
+
+
+@pytest.mark.parametrize("moves_done", range(5))
+def test_a_finished_write_counts_whole_even_if_the_job_dies_while_moving_it_in(target, moves_done):
+    put(target, BILLS, ("a", "2026-03", 1), ("b", "2026-04", 1))
+    moves = iter([*[filesystem.move] * moves_done, Mock(side_effect=Crash)])
+    with patch.object(filesystem, "move", lambda *paths: next(moves)(*paths)), pytest.raises(Crash):
+        put(target, BILLS, ("a", "2026-04", 2))
+    assert rows_of(target.read(BILLS)) == [("a", "2026-04", 2), ("b", "2026-04", 1)]
+    put(target, BILLS, ("c", "2026-05", 3))
+    assert mapping_of(target.spark.read.parquet(f"{target.folder}/bills"), "id", "amount") == {"a": 2, "b": 1, "c": 3}
+
+
+def test_a_folder_of_other_files_is_not_taken_for_an_empty_table(spark, target):
+    spark.range(1).write.parquet(f"{target.folder}/bills")
+    with pytest.raises(ValueError, match="something other than"):
+        target.read(BILLS)
 
 
 def test_reading_near_some_rows_opens_only_their_months(spark, target):
