@@ -10,10 +10,22 @@ from decimal import Decimal
 from pyspark.sql import SparkSession
 
 from gridload.cli import options
-from gridload.jobs import billing_month, catch_up, changed_keys, dimensions, loads, posted_usage, retry
+from gridload.jobs import (
+    all_entities,
+    billing_month,
+    catch_up,
+    changed_keys,
+    cleansed,
+    closing,
+    dimensions,
+    loads,
+    posted_usage,
+    retry,
+)
 from gridload.jobs.runs import LoadFailed, Run, abandon_unfinished_runs, next_run_id, unfinished_runs
 from gridload.jobs.steps import RejectLimits
 from gridload.plans import history
+from gridload.plans.widths import TARGET_WIDTHS
 from gridload.sources.source import Source
 from gridload.targets import tables
 from gridload.targets.target import Target
@@ -21,6 +33,8 @@ from gridload.targets.target import Target
 # The loads that go step by step under `LoadOptions`.
 STEPPED_LOADS = {
     "initial": loads.initial_load,
+    "all-entities": all_entities.load_all_entities,
+    "cleansed": cleansed.cleansed_load,
     "daily": loads.daily_load,
     "daily-by-keys": changed_keys.daily_load_by_changed_keys,
     "monthly": loads.monthly_load,
@@ -30,6 +44,7 @@ TABLE_LOADS = {
     "contacts": dimensions.load_contacts,
     "codes": dimensions.load_codes,
     "delete-flags": dimensions.apply_delete_flags,
+    "close-ended": closing.close_ended_rows,
 }
 
 
@@ -37,6 +52,7 @@ def add_options(parser: ArgumentParser) -> None:
     options.add_job(parser, [*STEPPED_LOADS, "month", "catch-up", "corrections", *TABLE_LOADS])
     options.add_source(parser)
     options.add_target(parser)
+    options.add_buckets(parser)
     options.add_business_date(parser)
     parser.add_argument("--run-id", type=int, help="default: one more than the target's last")
     parser.add_argument("--month", help="for month: YYYY-MM; default: the month before the business date")
@@ -46,7 +62,9 @@ def add_options(parser: ArgumentParser) -> None:
     stepped = parser.add_argument_group(f"for {', '.join(STEPPED_LOADS)}")
     stepped.add_argument("--max-rejects", type=int, help="fail a step that rejects more rows than this")
     stepped.add_argument("--max-reject-pct", type=Decimal, help="fail a step that rejects a greater percentage")
-    stepped.add_argument("--retire", action="store_true", help="close replaced premises, meters and billing accounts")
+    stepped.add_argument("--retire", action="store_true", help="close the child rows that were replaced or have ended")
+    stepped.add_argument("--widths", action="store_true", help="reject values too wide for the target's columns")
+    stepped.add_argument("--balance", action="store_true", help="reconcile each month's count, kWh, kW and money")
     stepped.add_argument(
         "--lookback-hours", type=float, default=0, help="start this far behind the cursors, for rows that arrive late"
     )
@@ -60,7 +78,9 @@ def add_options(parser: ArgumentParser) -> None:
 def _load_options(args: Namespace) -> loads.LoadOptions:
     return loads.LoadOptions(
         RejectLimits(args.max_rejects, args.max_reject_pct),
+        widths=TARGET_WIDTHS if args.widths or args.job == "all-entities" else None,
         retire=args.retire,
+        balance=args.balance,
         lookback=timedelta(hours=args.lookback_hours),
         lapsed_since=args.lapsed_since,
     )
@@ -72,12 +92,12 @@ def _load(source: Source, target: Target, this_run: Run, args: Namespace) -> Non
     elif args.job in TABLE_LOADS:
         TABLE_LOADS[args.job](source, target, this_run)
     elif args.job == "month":
-        billing_month.load_billing_month(source, target, this_run, args.month)
+        billing_month.load_billing_month(source, target, this_run, args.month, _load_options(args))
     elif args.job == "corrections":
         posted_usage.merge_corrections(source.rows("monthly_usage"), target, this_run)
     else:
         due = catch_up.monthly_run_times(this_run.business_date, args.months)
-        catch_up.catch_up_monthly_loads(source, target, due, this_run.run_id)
+        catch_up.catch_up_in_turn(source, target, due, this_run.run_id, _load_options(args))
 
 
 def _require_no_other_run(target: Target, abandon: bool) -> None:
@@ -89,7 +109,7 @@ def _require_no_other_run(target: Target, abandon: bool) -> None:
 
 
 def run(spark: SparkSession, args: Namespace) -> bool:
-    source, target = options.open_source(spark, args), options.open_target(spark, args.target)
+    source, target = options.open_source(spark, args), options.open_target(spark, args.target, args.buckets)
     this_run = Run(args.run_id or next_run_id(target), args.business_date, triggered_by="CLI")
     try:
         _require_no_other_run(target, args.abandon_unfinished)

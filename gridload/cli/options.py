@@ -20,7 +20,7 @@ from gridload.targets.target import Target
 SHOWN_ROWS = 20
 SHOWN_WIDTH = 70
 
-_URL_HELP = "a jdbc: URL whose user and password are in GRIDLOAD_{0}_USER and GRIDLOAD_{0}_PASSWORD"
+_URL_HELP = "a jdbc: URL that GRIDLOAD_{0}_USER, _PASSWORD and _CONNECTIONS complete"
 
 
 def add_job(parser: ArgumentParser, jobs: Iterable[str]) -> None:
@@ -53,6 +53,11 @@ def add_target(parser: ArgumentParser) -> None:
     parser.add_argument("--target", required=True, help=places)
 
 
+def add_buckets(parser: ArgumentParser) -> None:
+    hint = "for a folder: the buckets of new customer and account tables; default: to suit their first rows"
+    parser.add_argument("--buckets", type=int, help=hint)
+
+
 def add_business_date(parser: ArgumentParser) -> None:
     today = datetime.now(UTC).date()
     parser.add_argument("--business-date", type=date.fromisoformat, default=today, help="default: today, in UTC")
@@ -64,7 +69,8 @@ def add_rows(parser: ArgumentParser) -> None:
 
 def _database(spark: SparkSession, url: str, side: str) -> Database:
     login = {name: os.environ.get(f"GRIDLOAD_{side}_{name.upper()}") for name in ("user", "password")}
-    return Database(spark, url, {name: value for name, value in login.items() if value is not None})
+    connections = int(os.environ.get(f"GRIDLOAD_{side}_CONNECTIONS", Database.connections))
+    return Database(spark, url, {name: value for name, value in login.items() if value is not None}, connections)
 
 
 def open_source(spark: SparkSession, args: Namespace) -> Source:
@@ -76,14 +82,14 @@ def open_source(spark: SparkSession, args: Namespace) -> Source:
     return Source.parquet(spark, place, names)
 
 
-def open_target(spark: SparkSession, place: str) -> Target:
+def open_target(spark: SparkSession, place: str, buckets: int | None = None) -> Target:
     """The target that `--target` names."""
     if place.startswith("jdbc:"):
         return DatabaseTarget(_database(spark, place, "TARGET"))
     if place.startswith("catalog:"):
         _, table_format, namespace = place.split(":", 2)
         return CatalogTarget(spark, namespace, table_format)
-    return ParquetTarget(spark, place)
+    return ParquetTarget(spark, place, buckets)
 
 
 def show(df: DataFrame, rows: int = SHOWN_ROWS) -> None:

@@ -18,6 +18,7 @@ def add_options(parser: ArgumentParser) -> None:
     options.add_job(parser, ["usage", "latest-bills", "monthly-totals", "customers"])
     parser.add_argument("--source", required=True, help="the folder in whose tables files arrive")
     options.add_target(parser)
+    options.add_buckets(parser)
     parser.add_argument("--business-date", type=date.fromisoformat, help="default: the day of each batch, in UTC")
     parser.add_argument("--checkpoint", required=True, help="the shared folder for the stream's progress")
     parser.add_argument("--first-run-id", type=int, required=True, help="batch n is stamped with this id plus n")
@@ -26,7 +27,7 @@ def add_options(parser: ArgumentParser) -> None:
 
 
 def run(spark: SparkSession, args: Namespace) -> bool:
-    target = options.open_target(spark, args.target)
+    target = options.open_target(spark, args.target, args.buckets)
     settings = StreamSettings(args.checkpoint, args.business_date, args.first_run_id, args.interval)
     feed = partial(read_feed, spark, args.source, max_files_per_batch=args.files_per_batch)
     match args.job:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridload.cli import options
 from gridload.functions.sql import literal
-from gridload.operators.checks import run_checks
 from gridload.operators.joins import union_all
 from gridload.plans import drift, integrity, reconciliation, validation
 from gridload.scratch import Scratch, working_scratch
@@ -40,6 +39,6 @@ def run(spark: SparkSession, args: Namespace) -> bool:
             if args.output:
                 differing = write_table(differing, args.output)
             options.show(differing.groupBy("table_name", "finding").count().orderBy("table_name", "finding"))
-        results = scratch.stage(run_checks(integrity.TARGET_CHECKS, target))
-        options.show(results.drop("actual_rows").orderBy("check_id"), len(integrity.TARGET_CHECKS))
+        results = scratch.stage(integrity.verify_target(target, integrity.TARGET_CHECKS))
+        options.show(results.drop("entity").orderBy("check_id"), len(integrity.TARGET_CHECKS))
         return results.where("status = 'FAIL'").isEmpty()

@@ -11,87 +11,113 @@ from gridload.functions.frames import with_values
 from gridload.functions.sql import literal
 from gridload.jobs.entities import USAGE
 from gridload.jobs.error_log import log_rejects, log_warnings
+from gridload.jobs.loads import DEFAULT_OPTIONS, LoadOptions
 from gridload.jobs.reconcile import record_measures
 from gridload.jobs.runs import MONTHLY, Counters, LoadFailed, Run, recorded_run
 from gridload.operators import merge
 from gridload.operators.ranking import descending, flag_first
 from gridload.operators.rules import Rule, first_failure, rejected
-from gridload.plans import billing, rating, reconciliation, records
+from gridload.plans import billing, constraints, rating, reconciliation, records, validation, widths
 from gridload.plans.catalogue import UNKNOWN_PARENT
-from gridload.plans.constraints import require_parent
-from gridload.scratch import Scratch, working_scratch
+from gridload.scratch import working_scratch
 from gridload.session import concurrently
 from gridload.sources.schemas import id_column
 from gridload.sources.source import Source
 from gridload.targets import tables
 from gridload.targets.target import Target
 
-_BILLS = tables.USAGE.keyed_by("energy_account_id", "billing_month")
-
 GRADE_RULES = (
     Rule("VAL-USAGE-005", "usage_grade = 'FAIL_NEG_KWH'", "kwh_usage is negative"),
     Rule("VAL-USAGE-006", "usage_grade = 'FAIL_NEG_KW'", "peak_demand_kw is negative"),
     Rule("VAL-USAGE-003", "usage_grade = 'FAIL_DATE_ORDER'", "the bill doesn't end after its start"),
     Rule("VAL-USAGE-007", "usage_grade = 'FAIL_UNKNOWN_RATE'", "rate_plan is no active tariff"),
     Rule("VAL-USAGE-007", "calc_total_billed IS NULL", "the tariff lacks a rate"),
+    Rule(UNKNOWN_PARENT, "NOT has_meter", "meter_id refers to no known record"),
 )
 
-# Writing such a row would store its id twice, and moving it would touch another month.
-_STORED_ELSEWHERE = Rule(
-    "DUPLICATE_KEY",
-    "stored_energy_account_id <> energy_account_id OR stored_billing_month <> billing_month",
-    "the usage id is stored under another account or month; the monthly load moves it",
+_MISMATCH = {"error_code": "usage_grade", "error_message": "'kwh_usage differs from the meter readings'"}
+
+# What decides whether a bill is loaded. Its other columns take no part in the joins.
+_JUDGED_ON = (
+    "usage_id", "energy_account_id", "premise_id", "meter_id", "billing_month", "updated_at", "calc_total_billed",
+    "kwh_usage", "peak_demand_kw", "bill_start_date", "bill_end_date", "is_known_plan",
+    "prev_meter_reading", "curr_meter_reading", "content", "flaw",
 )
 
-_MISMATCH = {"error_code": "usage_grade", "error_message": "'kwh_usage differs from the meter readings'"}
+
+def _content(columns: list[str]) -> str:
+    return f"xxhash64({', '.join(f'CAST({column} AS string)' for column in columns)}) AS content"
+
+
+def rated_month(source: Source, month: str, options: LoadOptions) -> DataFrame:
+    """The month's rated bills, each with the `flaw` for which the target would refuse it by itself."""
+    rated = rating.rate(billing.month_slice(source, month), source.rows("code_value"), count_first=True)
+    fitting = widths.check_widths(validation.validate_usage(rated), options.widths or {})
+    checked = first_failure(fitting, constraints.USAGE_LIMITS)
+    content = _content(["updated_at", *rating.CHARGES.values()])
+    flaw = "struct(error_code, error_message) AS flaw"
+    return checked.selectExpr(*rating.USAGE_EXPORT, "is_known_plan", content, flaw)
 
 
-def _judge(source: Source, target: Target, month: str) -> DataFrame:
-    """The month's rated rows with a verdict, and `is_loaded` for each account's latest valid one."""
-    rated = rating.rate(billing.month_slice(source, month), source.rows("code_value"))
-    judged = first_failure(billing.grade(rated, source.latest("meter")), GRADE_RULES)
-    for parent in ("meter", "premise", "energy_account"):
-        judged = require_parent(judged, source.rows(parent), id_column(parent), UNKNOWN_PARENT)
-    placed = merge.with_stored(judged, target.read(tables.USAGE), tables.USAGE.key, _BILLS.key)
-    judged = first_failure(placed, [_STORED_ELSEWHERE]).select(*judged.columns)
+def judge_month(rated: DataFrame, source: Source, target: Target, constrained: bool) -> DataFrame:
+    """Each bill's verdict and `action`, and `is_loaded` for each account's latest valid one."""
+    judged = first_failure(billing.grade(rated.select(*_JUDGED_ON), source.latest("meter")), GRADE_RULES)
+    for parent in ("premise", "energy_account"):
+        judged = constraints.require_parent(judged, source.rows(parent), id_column(parent), UNKNOWN_PARENT)
     newest_first = descending(["updated_at", "usage_id"])
-    return flag_first(judged, "is_loaded", ["energy_account_id"], newest_first, "usage_id", "error_code IS NULL")
+    judged = flag_first(judged, "is_latest", ["energy_account_id"], newest_first, "usage_id", "error_code IS NULL")
+    if constrained:
+        judged = _held_to_constraints(judged, rated, target)
+
+    stored = target.read_for(tables.USAGE, rated).selectExpr("*", _content(["source_updated_at", *rating.CHARGES]))
+    classified = merge.classify(judged, stored, tables.USAGE.key, ["content"], "different", remember=["billing_month"])
+    action = "CASE WHEN error_code IS NOT NULL THEN 'REJECTED' WHEN is_latest THEN action ELSE 'SKIPPED' END"
+    return classified.selectExpr(
+        "usage_id", "energy_account_id", "calc_total_billed", "usage_grade", "error_code", "error_message",
+        "stored_billing_month", "is_latest AND error_code IS NULL AS is_loaded", f"{action} AS action",
+    )
+
+
+def _held_to_constraints(judged: DataFrame, rated: DataFrame, target: Target) -> DataFrame:
+    """Refuse those of the latest bills that the target can't take. Each is its account's only one here."""
+    bill, verdict = ["energy_account_id", "billing_month"], ("error_code", "error_message")
+    rows = judged.selectExpr("*", f"struct({', '.join(verdict)}) AS own")
+    rows = with_values(rows, {name: f"coalesce({name}, flaw.{name})" for name in verdict})
+    rows = constraints.require_parent(rows, target.read_for(tables.ACCOUNT, rated), "energy_account_id")
+    rows = constraints.require_free(rows, target.read_for(tables.USAGE, rated, bill), bill, "usage_id", "DUPLICATE_KEY")
+    return with_values(rows, {name: f"IF(is_latest, {name}, own.{name})" for name in verdict})
 
 
 def load_billing_month(
-    source: Source, target: Target, run: Run, month: str | None = None, scratch: Scratch | None = None
+    source: Source, target: Target, run: Run, month: str | None = None, options: LoadOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """Load each account's latest valid bill of `month`, by default the one before the business date.
+    """Upsert each account's latest valid bill of `month`, by default the one before the business date.
 
-    Other months stay as they are, and so do bills that are already stored unchanged. The run fails if any
-    of eight measures differs between the loaded rows and the target. Returns the month's judged rows,
-    which stay readable as long as `scratch` does.
+    Bills that are already stored unchanged are skipped, and another month changes only if a bill moves out of it.
+    The run fails if any of eight measures differs between the loaded rows and the target. Returns the result of
+    `judge_month`, which stays readable as long as the scratch of `options` does.
     """
     month = month or previous_month(run.business_date)
-    with recorded_run(target, run, MONTHLY) as record, working_scratch(source.spark, scratch) as work:
-        judged = work.stage(_judge(source, target, month))
-        loaded = judged.where("is_loaded")
-
-        def stored_month() -> DataFrame:
-            return target.read(_BILLS, near=loaded).where(f"billing_month = {literal(month)}")
-
-        version = ("usage_id", "source_updated_at", *rating.CHARGES)
-        changes = merge.classify(records.usage_records(loaded), stored_month(), _BILLS.key, version, "different")
-        not_loaded = judged.where("NOT is_loaded").selectExpr("IF(error_code IS NULL, 'SKIPPED', 'REJECTED') AS action")
-        record.counters = Counters.of(changes.select("action").union(not_loaded))
-
+    with recorded_run(target, run, MONTHLY) as record, working_scratch(source.spark, options.scratch) as work:
+        rated = work.stage(rated_month(source, month, options))
+        judged = work.stage(judge_month(rated, source, target, options.constrained))
+        changes = records.usage_records(rated.join(merge.applied(judged), "usage_id", "left_semi"))
+        former = judged.where("action = 'UPDATED'").selectExpr("stored_billing_month AS billing_month")
         mismatches = with_values(judged.where("usage_grade = 'WARN_KWH_MISMATCH'"), _MISMATCH)
-        concurrently(
+        record.counters, *_ = concurrently(
             source.spark,
             [
-                partial(target.upsert, _BILLS, run.stamp(merge.applied(changes))),
+                partial(Counters.of, judged),
+                partial(target.upsert, tables.USAGE, run.stamp(changes), former=former),
                 partial(log_rejects, target, run, MONTHLY, {USAGE.origin: rejected(judged)}),
                 partial(log_warnings, target, run, MONTHLY, {USAGE.origin: mismatches}),
             ],
         )
 
-        written = stored_month().join(loaded, "energy_account_id", "left_semi")
+        stored = target.read(tables.USAGE, near=rated).where(f"billing_month = {literal(month)}")
+        loaded, written = (rows.join(judged.where("is_loaded"), "usage_id", "left_semi") for rows in (rated, stored))
         failed = record_measures(target, run, MONTHLY, work.stage(reconciliation.reconcile_measures(loaded, written)))
+        work.release(rated)
         if failed:
             raise LoadFailed(f"{failed} measures of {month} differ between source and target")
         return judged

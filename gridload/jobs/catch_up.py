@@ -8,7 +8,9 @@ what each run does follows from the versions alone:
 * If it is rejected, it is read again by each later run until the cursor passes it or a newer version
   replaces it.
 
-So the source is read and rated once and the target written once, however many runs are due.
+So the source is read and rated once and the target written once, however many runs are due. That holds for
+validation only. Under the target's constraints a run's verdicts depend on what the runs before it stored, and
+`catch_up_in_turn` does them one by one.
 """
 
 from __future__ import annotations
@@ -28,9 +30,10 @@ from gridload.functions.frames import aggregate, with_values
 from gridload.functions.sql import literal
 from gridload.jobs.entities import USAGE
 from gridload.jobs.error_log import error_records
+from gridload.jobs.loads import DEFAULT_OPTIONS, LoadOptions, monthly_load
 from gridload.jobs.runs import MONTHLY, Counters, CursorMove, Run, RunRecord, recorded_runs
 from gridload.operators.cursors import Cursor, beyond, position
-from gridload.operators.merge import with_stored
+from gridload.operators.merge import stored_values, with_stored
 from gridload.operators.ranking import latest_per_key
 from gridload.operators.rules import accepted, rejected
 from gridload.plans import rating, records, validation
@@ -87,11 +90,12 @@ def _versions(source: Source, stored: DataFrame, start: Cursor, run_times: Seque
     earlier = f"{history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     whole = f"{history} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     valid_turn, valid_total = "IF(error_code IS NULL, turn, NULL)", "IF(error_code IS NULL, calc_total_billed, NULL)"
-    return with_stored(judged, stored, ["usage_id"], ["total_billed"]).selectExpr(
+    return with_stored(judged, stored, ["usage_id"], ["total_billed", "billing_month"]).selectExpr(
         *rating.USAGE_EXPORT,
         "error_code",
         "error_message",
         "turn",
+        "stored_billing_month",
         f"lead(turn, 1, {len(run_times)}) OVER ({history}) AS next_turn",
         f"coalesce(last({valid_total}, true) OVER ({earlier}), stored_total_billed) AS replaces_total",
         f"min({valid_turn}) OVER ({whole}) AS first_valid_turn",
@@ -149,12 +153,13 @@ def _load(source: Source, target: Target, runs: Sequence[Run], start: Cursor) ->
 
         rejections = _rejections(versions, cursors[:-1])
         final = records.usage_records(versions.where("turn = last_valid_turn"))
+        former = stored_values(final, ["billing_month"])
         rejects, *_ = concurrently(
             source.spark,
             [
                 lambda: dict(rejections.groupBy("turn").count().collect()),
                 partial(target.upsert, tables.ERROR, error_records(_stamp(rejections, runs), MONTHLY, USAGE.origin)),
-                partial(target.upsert, tables.USAGE, _stamp(final, runs, "first_valid_turn")),
+                partial(target.upsert, tables.USAGE, _stamp(final, runs, "first_valid_turn"), former=former),
             ],
         )
 
@@ -168,6 +173,22 @@ def _load(source: Source, target: Target, runs: Sequence[Run], start: Cursor) ->
     return results
 
 
+def _runs_due(run_times: Sequence[datetime], first_run_id: int) -> list[Run]:
+    return [Run(first_run_id + n, due.date(), due, "CATCH_UP") for n, due in enumerate(sorted(run_times))]
+
+
+def catch_up_in_turn(
+    source: Source,
+    target: Target,
+    run_times: Sequence[datetime],
+    first_run_id: int,
+    options: LoadOptions = DEFAULT_OPTIONS,
+) -> None:
+    """Do the monthly loads that were due at `run_times`, each on the source as it stood then."""
+    for run in _runs_due(run_times, first_run_id):
+        monthly_load(source.before(run.load_ts), target, run, options)
+
+
 def catch_up_monthly_loads(
     source: Source, target: Target, run_times: Sequence[datetime], first_run_id: int
 ) -> list[CaughtUpRun]:
@@ -177,7 +198,7 @@ def catch_up_monthly_loads(
     last, so a catch-up that fails can be started again.
     """
     name = USAGE.cursor_name
-    runs = [Run(first_run_id + n, due.date(), due, "CATCH_UP") for n, due in enumerate(sorted(run_times))]
+    runs = _runs_due(run_times, first_run_id)
     run_records = [RunRecord(run, MONTHLY) for run in runs]
     cursor = read_cursors(target.read(tables.WATERMARK), [name])[name]
     with recorded_runs(target, run_records):

@@ -1,4 +1,4 @@
-"""A daily account load with one cursor per source table.
+"""A daily load with one cursor per source table.
 
 The export's own timestamp sees only the rows that it picks, so it misses an expiry, a meter's removal and
 a changed code. Watching each table finds those too.
@@ -7,13 +7,16 @@ a changed code. Watching each table finds those too.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
+from gridload.jobs.closing import close_ended_rows
 from gridload.jobs.dimensions import upsert_codes
-from gridload.jobs.entities import ACCOUNTS
+from gridload.jobs.entities import ACCOUNTS, CUSTOMERS
 from gridload.jobs.loads import DEFAULT_OPTIONS, LoadOptions, run_steps
 from gridload.jobs.narrowing import around_accounts
 from gridload.jobs.runs import DAILY, CursorMove, Run, recorded_run
+from gridload.jobs.snapshots import as_of_run
 from gridload.jobs.steps import StepResult
 from gridload.operators.cursors import Cursor, high_watermark
 from gridload.operators.joins import union_all
@@ -45,14 +48,15 @@ def table_moves(source: Source, cursors: Mapping[str, Cursor]) -> dict[CursorNam
 def daily_load_by_changed_keys(
     source: Source, target: Target, run: Run, options: LoadOptions = DEFAULT_OPTIONS
 ) -> list[StepResult]:
-    """Reload every account that a changed row or code reaches, after the changed codes themselves.
+    """Reload the changed codes, then every customer and every account that a changed row or code reaches.
 
+    Billing accounts, premises and meters that were replaced or have ended are closed, whatever `options` say.
     Both ends of every cursor are fixed before anything is extracted, so a row that arrives during the run
     is read by the next one.
     """
     with recorded_run(target, run, DAILY) as record, working_scratch(source.spark, options.scratch) as scratch:
         watched = [*changes.ACCOUNT_TABLES, _CODES]
-        source = source.frozen(run.load_ts, scratch, reread=watched)
+        source = as_of_run(source, target, record, scratch, watched, reread=watched)
         stored = record.read_cursors(target, map(table_cursor, watched))
         cursors = {table: stored[table_cursor(table)] for table in watched}
         record.moves = table_moves(source, cursors)
@@ -62,8 +66,14 @@ def daily_load_by_changed_keys(
         reached = [changes.changed_account_keys(source, starts), changes.code_change_impact(source, starts[_CODES])]
         if options.lapsed_since:
             reached.append(changes.lapsed_account_keys(source, options.lapsed_since, run.business_date))
-        candidates = scratch.stage(union_all(accounts.select(_KEY) for accounts in reached).distinct())
-        if options.narrowing.pays(candidates.count(), source.rows("energy_account").count()):
-            source = around_accounts(source, candidates, scratch)
-        extract = partial(ACCOUNTS.extract_ids, source, run.business_date, candidates)
-        return run_steps({ACCOUNTS: extract}, target, record, scratch, options)
+        ids = scratch.stage_all(
+            {
+                CUSTOMERS: changes.changed_customer_keys(source, starts["utility_customer"], starts[_CODES]),
+                ACCOUNTS: union_all(accounts.select(_KEY) for accounts in reached).distinct(),
+            }
+        )
+        affected = around_accounts(source, ids[ACCOUNTS], scratch, ids[CUSTOMERS])
+        extracts = {entity: partial(entity.extract_ids, affected, run.business_date, ids[entity]) for entity in ids}
+        steps = run_steps(extracts, target, record, scratch, replace(options, retire=True))
+        close_ended_rows(source, target, run)
+        return steps

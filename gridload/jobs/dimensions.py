@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gridload.functions.frames import aggregate, with_values
+from gridload.functions.frames import with_values
 from gridload.functions.sql import flag, literal
-from gridload.jobs.entities import ACCOUNTS, CUSTOMERS, write_account_tables
+from gridload.jobs.entities import ACCOUNTS, CUSTOMERS, keep_deleted_inactive, write_account_tables
 from gridload.jobs.error_log import Origin, log_rejects, log_warnings
 from gridload.jobs.runs import Counters, Job, Run, recorded_run
 from gridload.operators import merge
-from gridload.operators.joins import lookup
-from gridload.operators.rules import accepted, first_failure, rejected
-from gridload.plans import cleansing, codes, exports, records, validation
-from gridload.plans.catalogue import STANDARD_VALUES, UNKNOWN_PARENT
+from gridload.operators.rules import accepted, rejected
+from gridload.plans import codes, exports, records, validation
+from gridload.plans.catalogue import UNKNOWN_PARENT, validate_contacts
 from gridload.plans.constraints import require_parent
 from gridload.scratch import Scratch, working_scratch
 from gridload.session import concurrently
@@ -35,7 +35,7 @@ _ACTIVE_BY_STATUS = {
     "energy_account": (tables.ACCOUNT, "stored_account_status = 'ACTIVE'"),
 }
 
-_CONTACT_ORIGIN = Origin("contacts", "CUSTOMER_CONTACT", "contact_id")
+CONTACT_ORIGIN = Origin("contacts", "CUSTOMER_CONTACT", "contact_id")
 
 
 def _labelled_customers(source: Source) -> DataFrame:
@@ -45,7 +45,8 @@ def _labelled_customers(source: Source) -> DataFrame:
 def upsert_customers(source: Source, target: Target, run: Run) -> None:
     """Upsert every valid customer of `source`, without cursors or logs."""
     valid = accepted(CUSTOMERS.validate(_labelled_customers(source)))
-    target.upsert(tables.CUSTOMER, run.stamp(records.customer_records(valid)), compute_once=True)
+    changes = keep_deleted_inactive(records.customer_records(valid), tables.CUSTOMER, target)
+    target.upsert(tables.CUSTOMER, run.stamp(changes), compute_once=True)
 
 
 def upsert_accounts(source: Source, target: Target, run: Run) -> None:
@@ -55,31 +56,6 @@ def upsert_accounts(source: Source, target: Target, run: Run) -> None:
         write_account_tables(scratch.stage(accepted(ACCOUNTS.validate(export))), target, run)
 
 
-def retire_superseded(target: Target, run: Run) -> None:
-    """Close the billing accounts, premises and meters for whose parent `run` wrote another one.
-
-    A load only ever sees a parent's current child, so it can't close the former. Closed rows keep the
-    run id of the load that last wrote them.
-    """
-
-    def retire(child: tables.ChildTable) -> None:
-        (key,) = child.table.key
-        current = target.read(child.table).where(f"{child.current_flag} = 1")
-        written = current.where(f"etl_run_id = {run.run_id}")
-        successors = aggregate(written, [child.parent], f"max({key}) AS successor")
-        superseded = lookup(current.where(f"etl_run_id < {run.run_id}"), successors, child.parent, "inner")
-        closed = superseded.selectExpr(
-            key,
-            f"0 AS {child.current_flag}",
-            f"{literal(run.business_date)} AS {child.end_date}",
-            "successor AS replaced_by",
-            f"{literal(run.load_ts)} AS updated_at",
-        )
-        target.upsert(child.table, closed, compute_once=True)
-
-    concurrently(target.spark, [partial(retire, child) for child in tables.CHILD_TABLES.values()])
-
-
 def soft_delete(changes: DataFrame, stored: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Turn the `deleted_flag` of changes into target columns, and add the `transition` that it means.
 
@@ -123,7 +99,8 @@ def apply_delete_flags(source: Source, target: Target, run: Run) -> None:
     """Carry delete flags over to the customers and accounts that the loads have stored.
 
     Unlike `merge_delete_flags` it inserts nothing and sets no business column, so no row gets past
-    validation this way. A reactivated row is active again only if its status says so.
+    validation this way. A reactivated row is active again only if its status says so. Rows keep the run and
+    the load time that last wrote them, so that a rejected change to one stays open.
     """
     with recorded_run(target, run, SOFT_DELETE) as record, working_scratch(source.spark) as scratch:
         for name, (table, active) in _ACTIVE_BY_STATUS.items():
@@ -133,7 +110,7 @@ def apply_delete_flags(source: Source, target: Target, run: Run) -> None:
             differing = flagged.where("transition <> 'NONE' OR is_active <> stored_is_active")
             changes = scratch.stage(differing.select(*table.key, "is_active", "deleted_at", "deletion_reason"))
             if changed := changes.count():
-                target.upsert(table, run.stamp(changes))
+                target.upsert(table, with_values(changes, {"updated_at": literal(run.load_ts)}))
             record.counters += Counters(changed, updated=changed)
 
 
@@ -144,31 +121,30 @@ def _counted_upsert(table: tables.Table, rows: DataFrame, target: Target, run: R
     return counters
 
 
-def _judged_contacts(source: Source) -> DataFrame:
-    contacts = records.contact_records(cleansing.standardize_contacts(source.latest("customer_contact")))
-    typed = first_failure(contacts, [validation.listed("VAL-CONT-002", "contact_type", STANDARD_VALUES.contact_types)])
-    return require_parent(typed, accepted(validation.judged_customers(source)), "customer_id", UNKNOWN_PARENT)
+def _judged_contacts(source: Source, as_of: date) -> DataFrame:
+    contacts = records.contact_records(validate_contacts(source.latest("customer_contact")), as_of)
+    return require_parent(contacts, accepted(validation.judged_customers(source)), "customer_id", UNKNOWN_PARENT)
 
 
 def load_contacts(source: Source, target: Target, run: Run, scratch: Scratch | None = None) -> DataFrame:
     """Cleanse and upsert the contacts that have a known type and a valid customer.
 
-    A bad email or phone loads with a null value and a warning. Returns all contacts with their
+    A bad email or phone loads as it is, with a warning. Returns all contacts with their
     `error_code` and `warning_code`; they stay readable as long as `scratch` does.
     """
     with recorded_run(target, run, CONTACT_LOAD) as record, working_scratch(source.spark, scratch) as work:
-        judged = work.stage(_judged_contacts(source))
+        judged = work.stage(_judged_contacts(source, run.business_date))
         warnings = with_values(
             accepted(judged).where("warning_code IS NOT NULL"),
-            {"error_code": "warning_code", "error_message": "'contact_value was malformed and was removed'"},
+            {"error_code": "warning_code", "error_message": "warning_message"},
         )
         written, refused, *_ = concurrently(
             source.spark,
             [
                 partial(_counted_upsert, tables.CONTACT, accepted(judged), target, run),
                 rejected(judged).count,
-                partial(log_rejects, target, run, CONTACT_LOAD, {_CONTACT_ORIGIN: rejected(judged)}),
-                partial(log_warnings, target, run, CONTACT_LOAD, {_CONTACT_ORIGIN: warnings}),
+                partial(log_rejects, target, run, CONTACT_LOAD, {CONTACT_ORIGIN: rejected(judged)}),
+                partial(log_warnings, target, run, CONTACT_LOAD, {CONTACT_ORIGIN: warnings}),
             ],
         )
         record.counters = written + Counters(refused, rejected=refused)

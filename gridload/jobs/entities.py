@@ -9,9 +9,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from gridload.functions.frames import with_values
 from gridload.jobs.error_log import Origin
 from gridload.jobs.runs import Run
 from gridload.operators.cursors import Cursor, beyond
+from gridload.operators.joins import flag_known, prefiltered
 from gridload.plans import constraints, exports, rating, records, validation, watermarks
 from gridload.session import concurrently
 from gridload.sources.source import Source
@@ -26,9 +28,9 @@ class Entity:
     read_from:  the source table that has one id per row of the export.
     extract:    the export's rows as of a day; with a cursor, only those beyond it.
     validate:   adds the verdict that a row earns by itself.
-    judge_all:  the same verdicts for the whole source, without building the export.
     constrain:  adds the verdicts that depend on the target and on other rows.
-    write:      upserts accepted rows into every table that they feed.
+    write:      upserts accepted rows into every table that they feed, given where the stored ones lie.
+    judge_all:  the verdicts of `validate` for the whole source, without building the export.
     """
 
     name: str
@@ -39,9 +41,9 @@ class Entity:
     change_ts: str
     extract: Callable[[Source, date, Cursor | None], DataFrame]
     validate: Callable[[DataFrame], DataFrame]
-    judge_all: Callable[[Source], DataFrame]
     constrain: Callable[[DataFrame, Target], DataFrame]
-    write: Callable[[DataFrame, Target, Run], None]
+    write: Callable[[DataFrame, Target, Run, DataFrame | None], None]
+    judge_all: Callable[[Source], DataFrame] | None = None
 
     @property
     def id_column(self) -> str:
@@ -64,7 +66,7 @@ def _extract_accounts(source: Source, as_of: date, cursor: Cursor | None) -> Dat
 
 def _extract_usage(source: Source, _: date, cursor: Cursor | None) -> DataFrame:
     usage = source.changed("monthly_usage", cursor) if cursor else source.latest("monthly_usage")
-    return rating.usage_export(usage, source.rows("code_value"))
+    return rating.usage_export(usage, source.rows("code_value"), count_first=True)
 
 
 def _constrain_accounts(accounts: DataFrame, target: Target) -> DataFrame:
@@ -84,17 +86,30 @@ def _constrain_usage(usage: DataFrame, target: Target) -> DataFrame:
     )
 
 
-def write_customers(customers: DataFrame, target: Target, run: Run) -> None:
-    target.upsert(tables.CUSTOMER, run.stamp(records.customer_records(customers)))
+def keep_deleted_inactive(changes: DataFrame, table: tables.Table, target: Target) -> DataFrame:
+    """The changes, inactive wherever the target holds a deletion. Only a withdrawn delete flag undoes one."""
+    if "deletion_reason" not in table.layout:
+        return changes
+    deleted = target.read(table).where("deletion_reason IS NOT NULL")
+    if deleted.isEmpty():
+        return changes
+    marked = flag_known(changes, prefiltered(deleted, changes, table.key), table.key, "is_deleted")
+    return with_values(marked, {"is_active": "IF(is_deleted, 0, is_active)"})
 
 
-def write_account_tables(accounts: DataFrame, target: Target, run: Run) -> None:
+def write_customers(customers: DataFrame, target: Target, run: Run, former: DataFrame | None = None) -> None:
+    changes = keep_deleted_inactive(records.customer_records(customers), tables.CUSTOMER, target)
+    target.upsert(tables.CUSTOMER, run.stamp(changes), former=former)
+
+
+def write_account_tables(accounts: DataFrame, target: Target, run: Run, former: DataFrame | None = None) -> None:
     """Split wide account rows into four tables and upsert each on its own id, parents before children."""
 
     def write(table: tables.Table, rows: DataFrame) -> None:
         target.upsert(table, run.stamp(rows))
 
-    write(tables.ACCOUNT, records.account_records(accounts))
+    changes = keep_deleted_inactive(records.account_records(accounts), tables.ACCOUNT, target)
+    target.upsert(tables.ACCOUNT, run.stamp(changes), former=former)
     concurrently(
         target.spark,
         [
@@ -105,8 +120,8 @@ def write_account_tables(accounts: DataFrame, target: Target, run: Run) -> None:
     write(tables.METER, records.meter_records(accounts))
 
 
-def write_usage(usage: DataFrame, target: Target, run: Run) -> None:
-    target.upsert(tables.USAGE, run.stamp(records.usage_records(usage)))
+def write_usage(usage: DataFrame, target: Target, run: Run, former: DataFrame | None = None) -> None:
+    target.upsert(tables.USAGE, run.stamp(records.usage_records(usage)), former=former)
 
 
 CUSTOMERS = Entity(

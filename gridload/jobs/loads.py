@@ -8,19 +8,22 @@ anywhere is simply started again under a new run id.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gridload.jobs.dimensions import retire_superseded
+from gridload.jobs import closing
 from gridload.jobs.entities import ACCOUNTS, ALL_ENTITIES, CUSTOMERS, USAGE, Entity
-from gridload.jobs.narrowing import DEFAULT_NARROWING, Narrowing, around_changes
-from gridload.jobs.reconcile import reconcile_counts
+from gridload.jobs.narrowing import around_changes
+from gridload.jobs.reconcile import balance_months, reconcile_counts, stored_sums
 from gridload.jobs.runs import DAILY, INITIAL, MONTHLY, Run, RunRecord, recorded_run
-from gridload.jobs.steps import NO_LIMITS, RejectLimits, StepResult, load_step
+from gridload.jobs.snapshots import as_of_run
+from gridload.jobs.steps import NO_LIMITS, RejectLimits, StepResult, judge_step, write_step
 from gridload.plans.changes import ACCOUNT_TABLES, OWNER_TABLES
+from gridload.plans.reconciliation import BALANCED_COLUMNS
+from gridload.plans.widths import Widths, check_widths
 from gridload.scratch import Scratch, working_scratch
 from gridload.session import started
 from gridload.sources.source import Source
@@ -33,21 +36,23 @@ class LoadOptions:
 
     limits:       how much a step may reject before it fails the run.
     constrained:  whether the target's constraints apply on top of validation.
-    retire:       whether billing accounts, premises and meters that a newer one replaces are closed.
+    widths:       the widths of the target's columns. Rows with a wider value are rejected.
+    retire:       whether billing accounts, premises and meters that were replaced or have ended are closed.
+    balance:      whether a usage step also balances each month's count, kWh, kW and billed total.
     lookback:     how far behind its cursors an incremental load starts, for rows that arrive late.
     lapsed_since: the last load's business date. The load by changed keys then also takes the accounts
                   whose rows have run out since without being updated.
-    narrowing:    when a daily load first cuts the source down to what changed.
     before_step:  called before each step; raising stops the run there, with earlier steps written.
     scratch:      where to stage, if the caller wants to read the steps' outcomes afterwards.
     """
 
     limits: RejectLimits = NO_LIMITS
     constrained: bool = True
+    widths: Widths | None = None
     retire: bool = False
+    balance: bool = False
     lookback: timedelta = timedelta(0)
     lapsed_since: date | None = None
-    narrowing: Narrowing = DEFAULT_NARROWING
     before_step: Callable[[Entity], None] | None = None
     scratch: Scratch | None = None
 
@@ -64,7 +69,8 @@ def initial_load(
 ) -> list[StepResult]:
     """Load everything, and seed the cursors that the daily and monthly loads go on from."""
     with recorded_run(target, run, INITIAL) as record, working_scratch(source.spark, options.scratch) as scratch:
-        source = source.frozen(run.load_ts, scratch, reread=[*OWNER_TABLES, "code_value"])
+        read = [*ACCOUNT_TABLES, *([USAGE.read_from] if USAGE in entities else [])]
+        source = as_of_run(source, target, record, scratch, read, reread=[*OWNER_TABLES, "code_value"])
         return _load(source, target, record, entities, scratch, options)
 
 
@@ -73,17 +79,19 @@ def daily_load(source: Source, target: Target, run: Run, options: LoadOptions =
     entities = (CUSTOMERS, ACCOUNTS)
     with recorded_run(target, run, DAILY) as record, working_scratch(source.spark, options.scratch) as scratch:
         cursors = record.read_cursors(target, [entity.cursor_name for entity in entities])
-        source = source.frozen(run.load_ts, scratch, reread=[*ACCOUNT_TABLES, "code_value"])
+        source = as_of_run(source, target, record, scratch, ACCOUNT_TABLES, reread=[*ACCOUNT_TABLES, "code_value"])
         start = min(cursors.values()).rewound(options.lookback)
-        affected = around_changes(source, start.ts, scratch, options.narrowing)
-        return _load(affected, target, record, entities, scratch, options)
+        steps = _load(around_changes(source, start.ts, scratch), target, record, entities, scratch, options)
+        if options.retire:
+            closing.close_ended_rows(source, target, run)
+        return steps
 
 
 def monthly_load(source: Source, target: Target, run: Run, options: LoadOptions = DEFAULT_OPTIONS) -> list[StepResult]:
     """Rate and load the usage that is new or corrected since its stored cursor."""
     with recorded_run(target, run, MONTHLY) as record, working_scratch(source.spark, options.scratch) as scratch:
         record.read_cursors(target, [USAGE.cursor_name])
-        source = source.frozen(run.load_ts, scratch, reread=["code_value"])
+        source = as_of_run(source, target, record, scratch, [USAGE.read_from], reread=["code_value"])
         return _load(source, target, record, [USAGE], scratch, options)
 
 
@@ -118,16 +126,28 @@ def run_steps(
     """What all loads share: stage the extracts side by side, load them in their order, and reconcile."""
 
     def stage_batch(entity: Entity) -> DataFrame:
-        return scratch.stage(entity.validate(extracts[entity]()))
+        validated = entity.validate(extracts[entity]())
+        return scratch.stage(check_widths(validated, options.widths) if options.widths else validated)
 
     steps = []
     with started(target.spark, [partial(stage_batch, entity) for entity in extracts]) as batches:
         for entity, batch in zip(extracts, batches, strict=True):
             if options.before_step:
                 options.before_step(entity)
-            step = load_step(entity, batch.result(), target, record, scratch, options.limits, options.constrained)
-            if options.retire and entity is ACCOUNTS:
-                retire_superseded(target, record.run)
-            steps.append(step)
+            steps.append(_load_step(entity, batch.result(), target, record, scratch, options))
     reconcile_counts(target, record.run, record.job, steps, whole_table)
     return steps
+
+
+def _load_step(
+    entity: Entity, batch: DataFrame, target: Target, record: RunRecord, scratch: Scratch, options: LoadOptions
+) -> StepResult:
+    balances = options.balance and entity.table is USAGE.table
+    step = judge_step(entity, batch, target, scratch, options.constrained, BALANCED_COLUMNS if balances else ())
+    opening = stored_sums(step, target, scratch) if balances else None
+    write_step(step, target, record, scratch, options.limits)
+    if options.retire and entity is ACCOUNTS:
+        closing.retire_superseded(target, record.run)
+    if balances:
+        return replace(step, balance=balance_months(step, opening, target, record.run, record.job, scratch))
+    return step

@@ -8,11 +8,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from gridload.functions.decimals import total
+from gridload.functions.frames import with_values
 from gridload.functions.sql import literal
 from gridload.functions.text import fingerprint
 from gridload.jobs.runs import Job, LoadFailed, Run
 from gridload.jobs.steps import StepResult
-from gridload.operators.rules import accepted
+from gridload.operators.joins import union_all
+from gridload.operators.rules import accepted, rejected
+from gridload.plans import rating
+from gridload.plans.reconciliation import BALANCED_COLUMNS, BALANCED_MEASURES, month_balance, month_sums
+from gridload.scratch import Scratch
 from gridload.session import concurrently, local_frame
 from gridload.targets import tables
 from gridload.targets.target import Target
@@ -55,7 +61,7 @@ def reconcile_counts(target: Target, run: Run, job: Job, steps: Sequence[StepRes
 
     def figure(step: StepResult) -> _Figure:
         table, counters = step.entity.table, step.counters
-        stored = target.read(table)
+        stored = target.read(table) if whole_table else target.read_for(table, step.batch, table.placed_by)
         if not whole_table:
             of_run = stored.where(f"etl_run_id = {run.run_id}")
             stored = of_run.join(accepted(step.outcomes), list(table.key), "left_semi")
@@ -89,3 +95,43 @@ def record_measures(target: Target, run: Run, job: Job, measures: DataFrame) ->
     )
     _save(target, run, job, figures.unionByName(local_frame(target.spark, [overall], _FIGURES)))
     return failed
+
+
+def reconcile_totals(target: Target, run: Run, job: Job, step: StepResult) -> None:
+    """Compare the kWh, kW and billed totals that a full usage step accepted with those that it left stored.
+
+    Any difference fails the run.
+    """
+    sums = [total(column, 3) for column in BALANCED_COLUMNS]
+    taken = with_values(step.batch, rating.CHARGES).join(rejected(step.outcomes), "usage_id", "left_anti")
+    sides = (taken, target.read(tables.USAGE).where(f"etl_run_id = {run.run_id}"))
+    expected, found = concurrently(target.spark, [rows.selectExpr(*sums).first for rows in sides])
+    figures = [
+        _Figure(tables.USAGE.name.upper(), measure, "PASS" if one == other else "FAIL", "all months", one, other, 0)
+        for measure, one, other in zip(BALANCED_MEASURES[1:], expected, found, strict=True)
+    ]
+    _save(target, run, job, local_frame(target.spark, figures, _FIGURES.replace("bigint", "decimal(28,3)")))
+    if expected != found:
+        raise LoadFailed(f"The totals of {tables.USAGE.name} differ from those that were accepted")
+
+
+def stored_sums(step: StepResult, target: Target, scratch: Scratch) -> DataFrame:
+    """The staged `month_sums` of the stored months that a judged usage step reads rows for, or takes rows from."""
+    months = union_all([step.batch.select("billing_month"), step.overwritten(["billing_month"])]).distinct()
+    return scratch.stage(month_sums(target.read(tables.USAGE, near=months)).join(months, "billing_month", "left_semi"))
+
+
+def balance_months(
+    step: StepResult, opening: DataFrame, target: Target, run: Run, job: Job, scratch: Scratch
+) -> DataFrame:
+    """After a usage step has been written: store and return its `month_balance`. One that is off fails the run."""
+    read = with_values(step.batch, rating.CHARGES)
+    refused = read.join(rejected(step.outcomes), "usage_id", "left_semi")
+    replaced = step.overwritten(["billing_month", *BALANCED_COLUMNS])
+    closing = stored_sums(step, target, scratch)
+    balance = scratch.stage(month_balance(opening, *map(month_sums, (read, refused, replaced)), closing))
+    expected = "CAST(closing_value AS decimal(30,3)) + CAST(difference AS decimal(30,3))"
+    measures = with_values(balance, {"source_value": expected, "target_value": "closing_value"})
+    if failed := record_measures(target, run, job, measures):
+        raise LoadFailed(f"{failed} monthly measures don't balance")
+    return balance

@@ -17,6 +17,7 @@ from gridload.jobs.entities import ACCOUNTS, ALL_ENTITIES, CUSTOMERS, USAGE, Ent
 from gridload.jobs.loads import DEFAULT_OPTIONS, LoadOptions, run_steps
 from gridload.jobs.narrowing import around_accounts
 from gridload.jobs.runs import Job, Run, recorded_run
+from gridload.jobs.snapshots import as_of_run
 from gridload.jobs.steps import StepResult
 from gridload.operators.joins import lookup, prefiltered
 from gridload.operators.merge import with_stored
@@ -46,12 +47,12 @@ def open_rejects(entity: Entity, source: Source, target: Target, scratch: Scratc
 def retry_rejects(source: Source, target: Target, run: Run, options: LoadOptions = DEFAULT_OPTIONS) -> list[StepResult]:
     """Load today's version of every open reject, parents first. Those that still fail are logged again."""
     with recorded_run(target, run, RETRY) as record, working_scratch(source.spark, options.scratch) as scratch:
-        source = source.frozen(run.load_ts, scratch, reread=[*ACCOUNT_TABLES, "code_value"])
+        read = [*ACCOUNT_TABLES, USAGE.read_from]
+        source = as_of_run(source, target, record, scratch, read, reread=[*ACCOUNT_TABLES, "code_value"])
         searches = [partial(open_rejects, entity, source, target, scratch) for entity in ALL_ENTITIES]
         ids = dict(zip(ALL_ENTITIES, concurrently(source.spark, searches), strict=True))
 
         source = source.replacing({"monthly_usage": prefiltered(source.rows("monthly_usage"), ids[USAGE], "usage_id")})
-        if options.narrowing.pays(ids[ACCOUNTS].count(), source.rows("energy_account").count()):
-            source = around_accounts(source, ids[ACCOUNTS], scratch, ids[CUSTOMERS])
+        source = around_accounts(source, ids[ACCOUNTS], scratch, ids[CUSTOMERS])
         extracts = {entity: partial(entity.extract_ids, source, run.business_date, ids[entity]) for entity in ids}
         return run_steps(extracts, target, record, scratch, options)

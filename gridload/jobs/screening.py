@@ -1,4 +1,4 @@
-"""Screening a table against catalogue rules: quarantine, repair and log."""
+"""Screening a table against catalogue rules or column widths: quarantine, repair and log."""
 
 from __future__ import annotations
 
@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridload.jobs.error_log import Origin, log_rejects, log_warnings
 from gridload.jobs.runs import Job, Run
-from gridload.operators.rules import Rule, all_failures, one_row_per_violation
+from gridload.operators.joins import union_all
+from gridload.operators.rules import Rule, accepted, all_failures, one_row_per_violation, rejected
+from gridload.plans import widths
+from gridload.scratch import stage, working_scratch
 from gridload.session import concurrently
-from gridload.sources.files import write_apart
-from gridload.sources.schemas import id_column
+from gridload.sources.files import write_apart, write_table
+from gridload.sources.schemas import BUSINESS, id_column
+from gridload.sources.source import Source, table_path
 from gridload.targets.parquet import ParquetTarget
 from gridload.targets.target import Target
 
@@ -57,3 +61,26 @@ def screen_batches(spark: SparkSession, batches: Sequence[Batch], run: Run, fold
     by_origin = {Origin(batch.table, batch.entity, id_column(batch.table)): rows for batch, rows in screened.items()}
     log_violations(by_origin, ParquetTarget(spark, folder), run)
     return screened
+
+
+def screen_widths(source: Source, limits: widths.Widths, run: Run, folder: str) -> DataFrame:
+    """Write the latest records that fit the target's columns to `folder`, as a source that any load can read.
+
+    Each of the others is logged there once, without its values. Returns their `too_wide_values`, by `table_name`.
+    """
+    with working_scratch(source.spark) as scratch:
+        judged = scratch.stage_all(
+            {table: widths.check_widths(widths.with_derived_columns(source, table), limits) for table in BUSINESS}
+        )
+        rejects = {Origin(table, table.upper(), id_column(table)): rejected(rows) for table, rows in judged.items()}
+        passes = [
+            partial(write_table, accepted(rows).select(*BUSINESS[table]), table_path(folder, table))
+            for table, rows in judged.items()
+        ]
+        log = partial(log_rejects, ParquetTarget(source.spark, folder), run, SCREENING, rejects)
+        concurrently(source.spark, [*passes, log])
+        findings = (
+            widths.too_wide_values(rows, origin.id_column, limits).selectExpr(f"'{origin.step}' AS table_name", "*")
+            for origin, rows in rejects.items()
+        )
+        return stage(union_all(findings))

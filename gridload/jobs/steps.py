@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from gridload.functions.frames import with_values
 from gridload.functions.sql import one_of
 from gridload.jobs.entities import Entity
-from gridload.jobs.error_log import log_rejects
+from gridload.jobs.error_log import log_rejects, log_warnings
 from gridload.jobs.runs import COUNT_ACTIONS, Counters, LoadFailed, RunRecord
 from gridload.operators.cursors import Cursor, position
 from gridload.operators.merge import classify
@@ -24,6 +25,8 @@ from gridload.targets.target import Target
 
 logger = logging.getLogger(__name__)
 
+_FINDINGS = ("error_code", "error_message", "warning_code", "warning_message")
+
 
 @dataclass(frozen=True)
 class RejectLimits:
@@ -50,11 +53,12 @@ class TooManyRejects(LoadFailed):
 
 @dataclass(frozen=True)
 class StepResult:
-    """What a step did. Its two frames are readable as long as the step's scratch is.
+    """What a step did. Its frames are readable as long as the step's scratch is.
 
     cursor:    the greatest position written, if any.
     batch:     the extracted rows, as validated.
-    outcomes:  each row's ids, change time, final verdict and `action`.
+    outcomes:  each row's ids, change time, final verdict and `action`, with values of the row that it overwrites.
+    balance:   for usage, if the load was asked for it: each month's `reconciliation.month_balance`.
     """
 
     entity: Entity
@@ -62,48 +66,61 @@ class StepResult:
     cursor: Cursor | None
     batch: DataFrame
     outcomes: DataFrame
+    balance: DataFrame | None = None
 
+    def overwritten(self, columns: Iterable[str]) -> DataFrame:
+        """Remembered columns of the stored rows that the step updates, as they were before."""
+        return self.outcomes.where("action = 'UPDATED'").selectExpr(*(f"stored_{name} AS {name}" for name in columns))
 
-def _outcomes(entity: Entity, batch: DataFrame, target: Target, constrained: bool) -> DataFrame:
-    judged = entity.constrain(batch, target) if constrained else batch
-    narrow = judged.select(*entity.origin.shown.values(), entity.change_ts, "error_code", "error_message")
-    classified = classify(narrow, target.read_for(entity.table, batch), entity.table.key).drop("is_stored")
-    return with_values(classified, {"action": "IF(error_code IS NULL, action, 'REJECTED')"})
 
+def step_outcomes(
+    entity: Entity, batch: DataFrame, target: Target, constrained: bool, remember: Sequence[str] = ()
+) -> DataFrame:
+    """Final verdicts and actions, decided on a few narrow columns. This is a step's only search of the stored ids."""
+    table, judged = entity.table, entity.constrain(batch, target) if constrained else batch
+    ids = dict.fromkeys([*entity.origin.shown.values(), *table.key])
+    narrow = judged.select(*ids, entity.change_ts, *(name for name in _FINDINGS if name in judged.columns))
+    remembered = dict.fromkeys([*table.placed_by, *remember])
+    classified = classify(narrow, target.read_for(table, batch), table.key, remember=list(remembered))
+    return with_values(classified.drop("is_stored"), {"action": "IF(error_code IS NULL, action, 'REJECTED')"})
 
-def load_step(
-    entity: Entity,
-    batch: DataFrame,
-    target: Target,
-    record: RunRecord,
-    scratch: Scratch,
-    limits: RejectLimits = NO_LIMITS,
-    constrained: bool = True,
-) -> StepResult:
-    """Load a validated batch. It must be staged, so that rows, rejects, counters and cursor all agree.
 
-    Constraints are decided on a few narrow columns; the wide rows are only read again to be written.
-    A step over its `limits` logs its rejects and raises `TooManyRejects` before it writes a row.
-    """
-    outcomes = scratch.stage(_outcomes(entity, batch, target, constrained))
+def judge_step(
+    entity: Entity, batch: DataFrame, target: Target, scratch: Scratch, constrained: bool, remember: Sequence[str] = ()
+) -> StepResult:
+    """Decide what becomes of a validated batch. It must be staged, so that rows, counters and cursor all agree."""
+    outcomes = scratch.stage(step_outcomes(entity, batch, target, constrained, remember))
     greatest = f"max({position(entity.change_ts, entity.id_column)}) FILTER (WHERE error_code IS NULL)"
     *counts, reached = outcomes.selectExpr(*COUNT_ACTIONS, greatest).collect()[0]
     counters = Counters(*counts)
-    logger.info("Run %d, step %s: %s", record.run.run_id, entity.origin.step, counters)
     if not counters.is_balanced:
         raise LoadFailed(f"The counters of step {entity.origin.step} don't add up: {counters}")
+    return StepResult(entity, counters, Cursor.from_position(reached), batch, outcomes)
 
+
+def write_step(
+    step: StepResult, target: Target, record: RunRecord, scratch: Scratch, limits: RejectLimits = NO_LIMITS
+) -> None:
+    """Log a judged step's rejects and warnings, and write its other rows.
+
+    A step over its `limits` logs its rejects and raises `TooManyRejects` before it writes a row.
+    """
+    entity, counters, outcomes = step.entity, step.counters, step.outcomes
+    logger.info("Run %d, step %s: %s", record.run.run_id, entity.origin.step, counters)
     log = partial(log_rejects, target, record.run, record.job, {entity.origin: rejected(outcomes)})
     if limits.over_count(counters) or limits.over_pct(counters):
         log()
         record.counters += Counters(counters.read, skipped=counters.written, rejected=counters.rejected)
         raise TooManyRejects(entity, counters)
 
-    rows = accepted(batch)
-    if constrained:
+    actions = [log] if counters.rejected else []
+    if counters.written:
         refused = outcomes.where(one_of("error_code", constraints.CODES)).select(entity.id_column)
-        rows = rows.join(scratch.measured(refused), entity.id_column, "left_anti")
-    write = partial(entity.write, rows, target, record.run)
-    concurrently(target.spark, [action for action, due in ((log, counters.rejected), (write, counters.written)) if due])
+        rows = accepted(step.batch).join(scratch.measured(refused), entity.id_column, "left_anti")
+        actions.append(partial(entity.write, rows, target, record.run, step.overwritten(entity.table.placed_by)))
+    if "warning_code" in outcomes.columns:
+        as_errors = {"error_code": "warning_code", "error_message": "warning_message"}
+        warnings = with_values(accepted(outcomes).where("warning_code IS NOT NULL"), as_errors)
+        actions.append(partial(log_warnings, target, record.run, record.job, {entity.origin: warnings}))
+    concurrently(target.spark, actions)
     record.counters += counters
-    return StepResult(entity, counters, Cursor.from_position(reached), batch, outcomes)

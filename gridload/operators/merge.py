@@ -48,6 +48,11 @@ def with_stored(changes: DataFrame, stored: DataFrame, key: Sequence[str], colum
     return joined.selectExpr("*", "_stored IS NOT NULL AS is_stored").drop("_stored")
 
 
+def stored_values(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What `with_stored` found in columns that are never null, under their own names."""
+    return changes.selectExpr(*(f"stored_{column} AS {column}" for column in columns)).dropna()
+
+
 def classify(
     changes: DataFrame,
     stored: DataFrame,

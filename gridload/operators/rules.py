@@ -81,6 +81,17 @@ def all_failures(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def screened(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Repair rows as `all_failures` does, and add the first reject and the first warning, each as code and message."""
+    firsts = {"error": "action = 'REJECT'", "warning": "action <> 'REJECT'"}
+    findings = {
+        f"{kind}_{part}": f"get(filter(violations, broken -> broken.{condition}), 0).error_{part}"
+        for kind, condition in firsts.items()
+        for part in ("code", "message")
+    }
+    return with_values(all_failures(df, rules), findings).drop("violations", "is_rejected")
+
+
 def one_row_per_violation(judged: DataFrame) -> DataFrame:
     """Spread the result of `all_failures` into rows with `error_code`, `action` and `error_message`."""
     return judged.selectExpr("*", "inline(violations)").drop("violations")

@@ -108,12 +108,13 @@ def with_billing_period(usage: DataFrame) -> DataFrame:
 def with_read_check(usage: DataFrame, meters: DataFrame, tolerance: Decimal = READING_TOLERANCE_KWH) -> DataFrame:
     """Add `read_kwh`, the use that the register shows, and `mismatch` where billed kWh differ from it.
 
-    The multiplier is 1 unless the meter is known and has a positive one.
+    `has_meter` says whether the meter is known. The multiplier is 1 unless it is and has a positive one.
     """
-    multipliers = meters.where("multiplier > 0").select("meter_id", "multiplier")
+    multipliers = meters.selectExpr("meter_id", "IF(multiplier > 0, multiplier, 1) AS multiplier")
     read_kwh = "CAST(round((curr_meter_reading - prev_meter_reading) * multiplier, 6) AS decimal(24,6))"
     return (
         lookup(usage, multipliers, "meter_id")
+        .selectExpr("*", "multiplier IS NOT NULL AS has_meter")
         .withColumn("multiplier", F.expr("CAST(coalesce(multiplier, 1) AS decimal(10,4))"))
         .selectExpr("*", f"{read_kwh} AS read_kwh")
         .selectExpr("*", f"(abs(read_kwh - kwh_usage) > {tolerance}) IS TRUE AS mismatch")

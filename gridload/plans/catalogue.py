@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from gridload.functions.dates import is_month
+from gridload.functions.frames import with_values
 from gridload.functions.sql import none_of, one_of
 from gridload.functions.text import matches
 from gridload.operators.joins import flag_known
-from gridload.operators.rules import Action, Rule
+from gridload.operators.rules import Action, Rule, first_failure
+from gridload.plans import cleansing
 from gridload.plans.validation import CUSTOMER_TYPES, listed, not_negative, text_required, value_required
 from gridload.sources.source import Source
 
@@ -114,6 +116,23 @@ def account_rules(allowed: AllowedValues = STANDARD_VALUES) -> list[Rule]:
     ]
 
 
+def validate_contacts(contacts: DataFrame, allowed: AllowedValues = STANDARD_VALUES) -> DataFrame:
+    """Add `cleansed_type` and `cleansed_value`, a verdict on the type, and a warning on a bad email or phone.
+
+    Such a value stays as the source has it, so that none is lost or null.
+    """
+    cleansed = cleansing.standardize_contacts(contacts.selectExpr("*", "struct(contact_type, contact_value) AS given"))
+    values = {
+        "cleansed_type": "contact_type",
+        "cleansed_value": "coalesce(contact_value, given.contact_value)",
+        "contact_type": "given.contact_type",
+        "contact_value": "given.contact_value",
+        "warning_message": "'contact_value is malformed'",
+    }
+    judged = first_failure(cleansed, [listed("VAL-CONT-002", "contact_type", allowed.contact_types)])
+    return with_values(judged, values).drop("given")
+
+
 def code_rules() -> list[Rule]:
     return [
         text_required("VAL-CODE-002", "domain"),

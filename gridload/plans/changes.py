@@ -49,6 +49,7 @@ _PICKS = {
 }
 
 _KEY = "energy_account_id"
+_STATUS = ("ACCT_STATUS", "account_status")
 
 
 def table_cursors(watermarks: DataFrame, tables: Iterable[str]) -> dict[str, Cursor]:
@@ -109,6 +110,24 @@ def changed_plans(code_value: DataFrame, cursor: Cursor) -> DataFrame:
     return in_domain(changed_codes(code_value, cursor), "RATE_PLAN").selectExpr("code AS rate_plan")
 
 
+def _using(codes: DataFrame, rows: DataFrame, owner: str, *uses: tuple[str, str]) -> DataFrame:
+    """Each `owner` with the `domain` and `code` of every one of `codes` that its row holds in a listed column."""
+    listed = ", ".join(f"{literal(domain)}, {column}" for domain, column in uses)
+    pairs = rows.selectExpr(owner, f"stack({len(uses)}, {listed}) AS (domain, code)")
+    return rows_for_keys(pairs, codes, ["domain", "code"])
+
+
+def _customers_using(codes: DataFrame, source: Source) -> DataFrame:
+    return _using(codes, source.latest("utility_customer"), "customer_id", _STATUS, ("CUST_TYPE", "customer_type"))
+
+
+def changed_customer_keys(source: Source, own_cursor: Cursor, code_cursor: Cursor) -> DataFrame:
+    """The customers whose own row has changed, or the label of whose status or type may have."""
+    relabelled = _customers_using(changed_codes(source.rows("code_value"), code_cursor), source)
+    changed = source.changed("utility_customer", own_cursor)
+    return changed.select("customer_id").union(relabelled.select("customer_id")).distinct()
+
+
 def code_change_impact(source: Source, cursor: Cursor) -> DataFrame:
     """One row per account and changed status, customer type or tariff that it uses.
 
@@ -117,21 +136,14 @@ def code_change_impact(source: Source, cursor: Cursor) -> DataFrame:
     """
     codes = changed_codes(source.rows("code_value"), cursor)
     accounts = source.latest("energy_account")
-
-    def using_changed(rows: DataFrame, owner: str, *uses: tuple[str, str]) -> DataFrame:
-        listed = ", ".join(f"{literal(domain)}, {column}" for domain, column in uses)
-        pairs = rows.selectExpr(owner, f"stack({len(uses)}, {listed}) AS (domain, code)")
-        return rows_for_keys(pairs, codes, ["domain", "code"])
-
-    status = ("ACCT_STATUS", "account_status")
-    owners = using_changed(source.latest("utility_customer"), "customer_id", status, ("CUST_TYPE", "customer_type"))
+    owners = _customers_using(codes, source)
     per_owner = owners.groupBy("customer_id").agg(F.expr("collect_set(struct(domain, code)) AS codes"))
     impact = [
-        using_changed(accounts, _KEY, status),
+        _using(codes, accounts, _KEY, _STATUS),
         lookup(accounts, per_owner, "customer_id", "inner").selectExpr(_KEY, "inline(codes)"),
     ]
     if not in_domain(codes, "RATE_PLAN").isEmpty():
-        billed = using_changed(source.latest("monthly_usage"), _KEY, ("RATE_PLAN", "rate_plan")).distinct()
+        billed = _using(codes, source.latest("monthly_usage"), _KEY, ("RATE_PLAN", "rate_plan")).distinct()
         impact.append(rows_for_keys(billed, source.rows("energy_account"), _KEY))
     return union_all(impact).select(_KEY, "domain", "code").distinct()
 

@@ -31,6 +31,14 @@ def too_long(column: str, limit: int) -> Rule:
     return Rule("TOO_LONG", f"length({column}) > {limit}", f"{column} has more than {limit} characters")
 
 
+CHARGE_OVERFLOW = Rule(
+    "OVERFLOW",
+    any_of(f"abs({charge}) >= {CHARGE_LIMIT}" for charge in CHARGES.values()),
+    "a charge is too large to store",
+)
+USAGE_LIMITS = (too_long("usage_id", MAX_USAGE_ID_LENGTH), CHARGE_OVERFLOW)
+
+
 def require_parent(rows: DataFrame, parents: DataFrame, on: str, code: str = "NO_PARENT") -> DataFrame:
     """Refuse rows whose parent isn't there, so that a reject cascades to its children."""
     rule = Rule(code, "NOT _has_parent", f"{on} refers to no known record")
@@ -44,6 +52,14 @@ def resolve_keys(children: DataFrame, parents: DataFrame, on: str, name: str) ->
     return first_failure(lookup(children, keys, on), [unresolved])
 
 
+def require_free(rows: DataFrame, stored: DataFrame, columns: Sequence[str], owner: str, code: str) -> DataFrame:
+    """Refuse rows whose value another `owner` holds in the target."""
+    holders = stored.groupBy(*columns).agg(F.expr(f"min({owner}) AS _least"), F.expr(f"max({owner}) AS _greatest"))
+    taken = f"_least <> {owner} OR _greatest <> {owner}"
+    rule = Rule(code, taken, f"another record already has this {' and '.join(columns)}")
+    return first_failure(lookup(rows, holders, columns), [rule]).drop("_least", "_greatest")
+
+
 def require_unique(
     rows: DataFrame, stored: DataFrame, columns: Sequence[str], owner: str, order: Sequence[str], code: str
 ) -> DataFrame:
@@ -51,15 +67,12 @@ def require_unique(
 
     `order` ends with the row's id. Null values are never duplicates.
     """
-    what = " and ".join(columns)
-    holders = stored.groupBy(*columns).agg(F.expr(f"min({owner}) AS _least"), F.expr(f"max({owner}) AS _greatest"))
-    taken = Rule(code, f"_least <> {owner} OR _greatest <> {owner}", f"another record already has this {what}")
-    rows = first_failure(lookup(rows, holders, columns), [taken])
-
     competes = " AND ".join(["error_code IS NULL", *(f"{column} IS NOT NULL" for column in columns)])
-    beaten = Rule(code, f"{competes} AND NOT _first", f"an earlier record of this load has the same {what}")
+    message = f"an earlier record of this load has the same {' and '.join(columns)}"
+    beaten = Rule(code, f"{competes} AND NOT _first", message)
+    rows = require_free(rows, stored, columns, owner, code)
     rows = flag_first(rows, "_first", columns, order, row_id=order[-1], eligible=competes)
-    return first_failure(rows, [beaten]).drop("_least", "_greatest", "_first")
+    return first_failure(rows, [beaten]).drop("_first")
 
 
 def check_customers(customers: DataFrame) -> DataFrame:
@@ -79,8 +92,6 @@ def check_accounts(
 
 def check_usage(usage: DataFrame, stored_accounts: DataFrame, stored_usage: DataFrame) -> DataFrame:
     """A bill must fit its columns, have a stored account, and be that account's only one of its month."""
-    overflow = any_of(f"abs({charge}) >= {CHARGE_LIMIT}" for charge in CHARGES.values())
-    rules = [too_long("usage_id", MAX_USAGE_ID_LENGTH), Rule("OVERFLOW", overflow, "a charge is too large to store")]
-    rows = require_parent(first_failure(usage, rules), stored_accounts, "energy_account_id")
+    rows = require_parent(first_failure(usage, USAGE_LIMITS), stored_accounts, "energy_account_id")
     bill = ["energy_account_id", "billing_month"]
     return require_unique(rows, stored_usage, bill, "usage_id", ("updated_at", "usage_id"), "DUPLICATE_KEY")

@@ -24,7 +24,7 @@ from gridload.targets.target import Target
 # The columns that the loads and their upkeep set themselves, and that the source has no say in.
 _BOOKKEEPING = {
     "is_active", "is_current", "effective_date", "end_date", "removal_date", "replaced_by", "deleted_at",
-    "deletion_reason", "source_updated_at", "etl_run_id", "etl_load_ts", "created_at", "updated_at",
+    "deletion_reason", "close_reason", "source_updated_at", "etl_run_id", "etl_load_ts", "created_at", "updated_at",
 }
 
 
@@ -42,7 +42,7 @@ def loadable_rows(source: Source, as_of: date, scratch: Scratch) -> dict[Table,
 
 
 def stored_rows(target: Target) -> dict[Table, DataFrame]:
-    """The same tables of a target, without the rows that have been closed as replaced."""
+    """The same tables of a target, without the rows that have been closed."""
     children = {child.table: f"{child.current_flag} = 1" for child in CHILD_TABLES.values()}
     return {table: target.read(table).where(children.get(table, "true")) for table in (CUSTOMER, ACCOUNT, *children)}
 
@@ -52,8 +52,9 @@ def account_drift(loadable: Mapping[Table, DataFrame], stored: Mapping[Table, Da
 
     def compare(table: Table) -> DataFrame:
         (key,) = table.key
-        columns = [name for name in table.layout if name != key and name not in _BOOKKEEPING]
-        return differences(table.conform(loadable[table]), table.conform(stored[table]), [key], columns).selectExpr(
+        wanted = table.conform(loadable[table])
+        columns = [name for name in wanted.columns if name not in (key, "status_reason", *_BOOKKEEPING)]
+        return differences(wanted, table.conform(stored[table]), [key], columns).selectExpr(
             f"{literal(table.name)} AS table_name", f"{key} AS record_id", "finding", "differing_columns"
         )
 

@@ -6,16 +6,21 @@ can break them unseen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from gridload.functions.frames import aggregate
 from gridload.functions.sql import literal
-from gridload.operators.checks import Check, repeated, tallied
+from gridload.operators.checks import Check, Dataset, repeated, run_checks, tallied
 from gridload.operators.joins import orphans, union_all
 from gridload.targets.tables import (
     ACCOUNT,
     ALL_TABLES,
     BILLING,
     CHILD_TABLES,
+    CODE,
+    CONTACT,
     CUSTOMER,
     METER,
     PREMISE,
@@ -45,18 +50,30 @@ def target_inventory(target: Target) -> DataFrame:
     return union_all(map(figures, ALL_TABLES)).where("row_count > 0")
 
 
-def _unique(check_id: str, table: Table, *columns: str) -> Check:
-    key = columns or table.key
-    dataset = repeated(lambda target: target.read(table), *key)
-    return Check(check_id, f"Repeated {' and '.join(key)} in {table.name}", dataset)
+def _key(table: Table) -> tuple[str, Dataset]:
+    dataset = repeated(lambda target: target.read(table), *table.key)
+    return f"Repeated {' and '.join(table.key)} in {table.name}", dataset
 
 
-def _has_parent(check_id: str, child: Table, parent: Table) -> Check:
-    return Check(
-        check_id,
-        f"Rows of {child.name} without their {parent.name}",
-        lambda target: orphans(tallied(target.read(child), *parent.key), target.read(parent), parent.key),
-    )
+def _unique(table: Table, owner: str, *columns: str) -> tuple[str, Dataset]:
+    def shared(target: Target) -> DataFrame:
+        return aggregate(target.read(table), columns, f"min({owner}) <> max({owner}) AS is_shared").where("is_shared")
+
+    return f"Values of {' and '.join(columns)} that several ids hold in {table.name}", shared
+
+
+def _parent(child: Table, parent: Table) -> tuple[str, Dataset]:
+    def stranded(target: Target) -> DataFrame:
+        return orphans(tallied(target.read(child), *parent.key), target.read(parent), parent.key)
+
+    return f"Rows of {child.name} without their {parent.name}", stranded
+
+
+def _deleted(table: Table) -> tuple[str, Dataset]:
+    def still_active(target: Target) -> DataFrame:
+        return target.read(table).where("deletion_reason IS NOT NULL AND is_active = 1")
+
+    return f"Rows of {table.name} that are deleted and yet active", still_active
 
 
 def _one_current(check_id: str, child: ChildTable) -> Check:
@@ -65,20 +82,36 @@ def _one_current(check_id: str, child: ChildTable) -> Check:
     return Check(check_id, f"Parents with several current rows in {child.table.name}", dataset, severity="WARN")
 
 
-TARGET_CHECKS = (
-    _unique("KEY-CUSTOMER", CUSTOMER),
-    _unique("KEY-ACCOUNT", ACCOUNT),
-    _unique("KEY-BILLING", BILLING),
-    _unique("KEY-PREMISE", PREMISE),
-    _unique("KEY-METER", METER),
-    _unique("KEY-USAGE", USAGE),
-    _unique("UNIQUE-ACCOUNT", ACCOUNT, "account_number"),
-    _unique("UNIQUE-METER", METER, "meter_number"),
-    _unique("UNIQUE-USAGE", USAGE, "energy_account_id", "billing_month"),
-    _has_parent("PARENT-ACCOUNT", ACCOUNT, CUSTOMER),
-    _has_parent("PARENT-BILLING", BILLING, ACCOUNT),
-    _has_parent("PARENT-PREMISE", PREMISE, ACCOUNT),
-    _has_parent("PARENT-METER", METER, PREMISE),
-    _has_parent("PARENT-USAGE", USAGE, ACCOUNT),
-    *(_one_current(f"CURRENT-{name}", child) for name, child in CHILD_TABLES.items()),
+# The tables by the entity with which their checks' ids end.
+CHECKED_TABLES = {
+    "CODE": CODE, "CUSTOMER": CUSTOMER, "CONTACT": CONTACT, "ACCOUNT": ACCOUNT,
+    "BILLING": BILLING, "PREMISE": PREMISE, "METER": METER, "USAGE": USAGE,
+}
+
+CONSTRAINT_CHECKS = (
+    *(Check(f"KEY-{entity}", *_key(table)) for entity, table in CHECKED_TABLES.items() if table is not CODE),
+    Check("UNIQUE-ACCOUNT", *_unique(ACCOUNT, "energy_account_id", "account_number")),
+    Check("UNIQUE-METER", *_unique(METER, "meter_id", "meter_number")),
+    Check("UNIQUE-USAGE", *_unique(USAGE, "usage_id", "energy_account_id", "billing_month")),
+    Check("UNIQUE-CODE", *_unique(CODE, "code_value_id", "domain", "code")),
+    Check("PARENT-CONTACT", *_parent(CONTACT, CUSTOMER)),
+    Check("PARENT-ACCOUNT", *_parent(ACCOUNT, CUSTOMER)),
+    Check("PARENT-BILLING", *_parent(BILLING, ACCOUNT)),
+    Check("PARENT-PREMISE", *_parent(PREMISE, ACCOUNT)),
+    Check("PARENT-METER", *_parent(METER, PREMISE)),
+    Check("PARENT-USAGE", *_parent(USAGE, ACCOUNT)),
+    Check("DELETED-CUSTOMER", *_deleted(CUSTOMER)),
+    Check("DELETED-ACCOUNT", *_deleted(ACCOUNT)),
 )
+TARGET_CHECKS = (*CONSTRAINT_CHECKS, *(_one_current(f"CURRENT-{name}", child) for name, child in CHILD_TABLES.items()))
+
+
+def verify_target(target: Target, checks: Sequence[Check] = CONSTRAINT_CHECKS) -> DataFrame:
+    """One row per check, with its `entity` and that one's number of stored rows. An absent table counts as empty."""
+    entities = {check.check_id.partition("-")[2] for check in checks}
+    sizes = union_all(
+        target.read(CHECKED_TABLES[entity]).selectExpr(f"'{entity}' AS entity", "count(*) AS rows_checked")
+        for entity in sorted(entities)
+    )
+    results = run_checks(checks, target).selectExpr("*", "substring_index(check_id, '-', -1) AS entity")
+    return results.join(sizes, "entity").drop("actual_rows")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridload.functions.decimals import ratio, total
+from gridload.functions.frames import aggregate
 from gridload.functions.sql import any_of, literal
 from gridload.operators.joins import union_all
 from gridload.plans import exports, rating
@@ -27,6 +28,10 @@ MEASURES = {
     "TOTAL": ("total_billed", "0.01"),
 }
 
+# Those that a load balances from what it read to what the target holds.
+BALANCED_MEASURES = ("COUNT", "KWH", "KW", "TOTAL")
+BALANCED_COLUMNS = tuple(MEASURES[measure][0] for measure in BALANCED_MEASURES[1:])
+
 EXPORT_KWH_TOLERANCE = 1
 
 
@@ -92,6 +97,31 @@ def reconcile_measures(rated: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def month_sums(bills: DataFrame) -> DataFrame:
+    """One row per `billing_month` and balanced `measure`, with its exact `value`."""
+    totals = (f"{total(MEASURES[name][0], 3)} AS {name}" for name in BALANCED_MEASURES)
+    sums = aggregate(bills, ["billing_month"], *totals)
+    return sums.unpivot("billing_month", list(BALANCED_MEASURES), "measure", "value")
+
+
+def month_balance(
+    opening: DataFrame, read: DataFrame, rejected: DataFrame, replaced: DataFrame, closing: DataFrame
+) -> DataFrame:
+    """From five `month_sums`: whether each month closes at what it opened with, plus what a load brought and took."""
+    sides = {"opening": opening, "read": read, "rejected": rejected, "replaced": replaced, "closing": closing}
+    entries = union_all(sums.selectExpr("*", f"'{side}' AS side") for side, sums in sides.items())
+    values = (f"{total(f'IF(side = {literal(side)}, value, NULL)', 3)} AS {side}_value" for side in sides)
+    # Summing signed values keeps the scale, which adding columns of the greatest precision would round away.
+    difference = total("IF(side IN ('opening', 'read'), value, -value)", 3)
+    per_row = " ".join(f"WHEN '{name}' THEN {MEASURES[name][1]}" for name in BALANCED_MEASURES)
+    closing_rows = "CAST(max(IF(measure = 'COUNT', closing_value, NULL)) OVER (PARTITION BY billing_month) AS bigint)"
+    return (
+        aggregate(entries, ["billing_month", "measure"], *values, f"{difference} AS difference")
+        .selectExpr("*", f"{closing_rows} * CASE measure {per_row} END AS allowed")
+        .selectExpr("*", "IF(abs(difference) > allowed, 'FAIL', 'PASS') AS status")
+    )
+
+
 def usage_drift(judged: DataFrame, stored: DataFrame) -> DataFrame:
     """The bills behind a failed reconciliation: one row per usage id on which source and usage table differ.
 

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from gridload.functions.dates import unexpired
 from gridload.functions.frames import with_values
 from gridload.functions.sql import flag, literal
 from gridload.functions.text import blank
@@ -27,6 +28,7 @@ DEFAULTS = {
 
 _FROM_EXPORT = {"source_updated_at": "record_effective_ts"}
 _FROM_OWN_ROW = {"source_updated_at": "updated_at"}
+_REOPENED = {"replaced_by": "NULL", "close_reason": "NULL"}
 
 
 def _defaulted(column: str) -> dict[str, str]:
@@ -38,7 +40,11 @@ def _flags(*columns: str) -> dict[str, str]:
 
 
 def _current_from(load_date: date) -> dict[str, str]:
-    return {"effective_date": literal(load_date), "end_date": "NULL", "is_current": "1", "replaced_by": "NULL"}
+    return {"effective_date": literal(load_date), "end_date": "NULL", "is_current": "1", **_REOPENED}
+
+
+def _billing_values() -> dict[str, str]:
+    return {**_defaulted("payment_method"), **_flags("auto_pay_enrolled", "paperless_enrolled")}
 
 
 def customer_records(customers: DataFrame) -> DataFrame:
@@ -56,9 +62,8 @@ def account_records(accounts: DataFrame) -> DataFrame:
 
 
 def billing_records(accounts: DataFrame, load_date: date) -> DataFrame:
-    values = {**_defaulted("payment_method"), **_flags("auto_pay_enrolled", "paperless_enrolled")}
     billed = accounts.where(f"NOT {blank('billing_account_id')}")
-    return with_values(billed, {**values, **_current_from(load_date), **_FROM_EXPORT})
+    return with_values(billed, {**_billing_values(), **_current_from(load_date), **_FROM_EXPORT})
 
 
 def premise_records(accounts: DataFrame, load_date: date) -> DataFrame:
@@ -66,7 +71,7 @@ def premise_records(accounts: DataFrame, load_date: date) -> DataFrame:
 
 
 def meter_records(accounts: DataFrame) -> DataFrame:
-    in_service = {"is_active": "1", "removal_date": "NULL", "replaced_by": "NULL"}
+    in_service = {"is_active": "1", "removal_date": "NULL", **_REOPENED}
     metered = accounts.where(f"NOT {blank('meter_id', 'premise_id')}")
     return with_values(metered, {**_defaulted("meter_type"), **in_service, **_FROM_EXPORT})
 
@@ -81,8 +86,24 @@ def posted_records(usage: DataFrame) -> DataFrame:
     return with_values(usage, _FROM_OWN_ROW)
 
 
-def contact_records(contacts: DataFrame) -> DataFrame:
-    return with_values(contacts, {**_flags("is_primary", "is_verified"), **_FROM_OWN_ROW})
+def history_records(rows: DataFrame, as_of: date) -> DataFrame:
+    """Effective-dated rows as their own table has them. Those that have ended are not current."""
+    return with_values(rows, {"is_current": flag(unexpired("end_date", as_of)), **_FROM_OWN_ROW})
+
+
+def billing_history_records(billing: DataFrame, as_of: date) -> DataFrame:
+    return history_records(with_values(billing, _billing_values()), as_of)
+
+
+def meter_history_records(meters: DataFrame, as_of: date) -> DataFrame:
+    in_service = {"is_active": flag(f"is_active AND {unexpired('removal_date', as_of)}")}
+    return with_values(meters, {**_defaulted("meter_type"), **in_service, **_FROM_OWN_ROW})
+
+
+def contact_records(contacts: DataFrame, as_of: date) -> DataFrame:
+    """Validated contacts with their cleansed type and value."""
+    cleansed = {"contact_type": "cleansed_type", "contact_value": "cleansed_value"}
+    return history_records(with_values(contacts, {**cleansed, **_flags("is_primary", "is_verified")}), as_of)
 
 
 def code_records(code_value: DataFrame) -> DataFrame:

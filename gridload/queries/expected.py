@@ -34,7 +34,7 @@ def unstated_columns(name: str) -> list[str]:
 
 def expected_sql(name: str) -> str:
     """One self-contained statement, for a connection that has the source tables as views."""
-    return _with_includes(_text(name))
+    return with_includes(_text(name))
 
 
 def _text(name: str) -> str:
@@ -42,7 +42,7 @@ def _text(name: str) -> str:
     return (path if path.is_file() else _FOLDER / "parts" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _with_includes(statement: str, early_tables: bool = False) -> str:
+def with_includes(statement: str, early_tables: bool = False) -> str:
     """The statement, preceded by each file that it needs as a common table expression."""
     needed = {table: f"FROM {table} WHERE {_IS_EARLY}" for table in VERSIONED} if early_tables else {}
 
@@ -50,7 +50,7 @@ def _with_includes(statement: str, early_tables: bool = False) -> str:
         early, name = match.groups()
         alias = f"{'early' if early else 'the'}_{name}"
         if alias not in needed:
-            body = _with_includes(_text(name), early_tables=True) if early else _INCLUDE.sub(include, _text(name))
+            body = with_includes(_text(name), early_tables=True) if early else _INCLUDE.sub(include, _text(name))
             needed[alias] = body
         return alias
 

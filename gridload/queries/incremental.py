@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gridload.functions.sql import one_of
 from gridload.jobs import changed_keys, extracts
 from gridload.jobs.entities import ALL_ENTITIES
+from gridload.jobs.narrowing import around_changes
 from gridload.jobs.runs import Run, adopt_watermarks, advance_cursors
 from gridload.operators.joins import union_all
 from gridload.plans import changes, watermarks
 from gridload.queries.defaults import BUSINESS_DATE, LAST_LOAD, open_source, open_target, output_folder
+from gridload.scratch import Scratch
 from gridload.targets import tables
 
 
@@ -25,8 +27,10 @@ def incremental_extract(spark: SparkSession, source_dir: str, business_date: dat
     """The records of the three exports that the next daily and monthly loads will read."""
     source = open_source(spark, source_dir)
     cursors = watermarks.read_cursors(source.rows("etl_watermark"), watermarks.EXPORT_CURSORS)
+    since = min(cursors[watermarks.CUSTOMER_CURSOR], cursors[watermarks.ACCOUNT_CURSOR]).ts
+    affected = around_changes(source, since, Scratch(spark))
     return union_all(
-        entity.extract(source, business_date, cursors[entity.cursor_name]).selectExpr(
+        entity.extract(affected, business_date, cursors[entity.cursor_name]).selectExpr(
             f"'{entity.cursor_name.table_name}' AS dataset",
             f"{entity.id_column} AS record_id",
             f"{entity.change_ts} AS change_ts",

@@ -32,7 +32,7 @@ from gridload.queries.defaults import (
     open_target,
     output_folder,
 )
-from gridload.scratch import Scratch
+from gridload.scratch import stage, working_scratch
 from gridload.session import concurrently, local_frame
 from gridload.targets import tables
 from gridload.targets.parquet import ParquetTarget
@@ -83,8 +83,9 @@ def enforce_constraints(
 ) -> DataFrame:
     """The valid records that an initial load quarantines because they would break a target constraint."""
     source, target = open_source(spark, source_dir), open_target(spark, target_dir)
-    steps = loads.initial_load(source, target, Run(1, business_date), LoadOptions(scratch=Scratch(spark)))
-    return _outcomes(steps).where(one_of("error_code", constraints.CODES)).drop("action")
+    with working_scratch(spark) as scratch:
+        steps = loads.initial_load(source, target, Run(1, business_date), LoadOptions(scratch=scratch))
+        return stage(_outcomes(steps).where(one_of("error_code", constraints.CODES)).drop("action"))
 
 
 def _outcomes(steps: Iterable[StepResult]) -> DataFrame:
@@ -138,17 +139,20 @@ def daily_load(
     source, target = open_source(spark, source_dir), open_target(spark, target_dir)
     first = nightly_run(run_id - 1, last_load.date(), business_date)
     loads.initial_load(source.before(last_load), target, first, entities=_DAILY_ENTITIES)
-    steps = loads.daily_load(source, target, Run(run_id, business_date), LoadOptions(scratch=Scratch(spark)))
-    return union_all(
-        step.outcomes.join(target.read(step.entity.table), step.entity.id_column, "left").selectExpr(
-            f"'{step.entity.name}' AS entity",
-            f"{step.entity.id_column} AS record_id",
-            "record_effective_ts",
-            "action",
-            "error_code",
-            "account_status AS target_status",
-        )
-        for step in steps
+    with working_scratch(spark) as scratch:
+        steps = loads.daily_load(source, target, Run(run_id, business_date), LoadOptions(scratch=scratch))
+        return stage(union_all(_with_stored_status(step, target) for step in steps))
+
+
+def _with_stored_status(step: StepResult, target: ParquetTarget) -> DataFrame:
+    entity = step.entity
+    return step.outcomes.join(target.read_for(entity.table, step.outcomes), entity.id_column, "left").selectExpr(
+        f"'{entity.name}' AS entity",
+        f"{entity.id_column} AS record_id",
+        "record_effective_ts",
+        "action",
+        "error_code",
+        "account_status AS target_status",
     )
 
 
@@ -202,12 +206,12 @@ def restart_failed_load(
         target = ParquetTarget(spark, folder)
         with suppress(Stopped):
             attempt(target=target)
-        states.extend(_stored_state(target, run_id, entity) for entity in _DAILY_ENTITIES)
+        states.append(stage(union_all(_stored_state(target, run_id, entity) for entity in _DAILY_ENTITIES)))
     return union_all(states)
 
 
 def _stored_state(target: ParquetTarget, run_id: int, entity: Entity) -> DataFrame:
-    """One row on the run, table and cursor as they are now. Later writes don't change it."""
+    """One row on the run, table and cursor as they are now."""
     job_type, table_name = entity.cursor_name
     cursor = target.read(tables.WATERMARK).where(f"job_type = '{job_type}' AND table_name = '{table_name}'")
     parts = (
@@ -243,11 +247,11 @@ def daily_load_by_changed_keys(
             partial(adopt_watermarks, target, source.rows("etl_watermark")),
         ],
     )
-    options = LoadOptions(constrained=False, scratch=Scratch(spark))
-    (step,) = changed_keys.daily_load_by_changed_keys(source, target, Run(run_id, business_date), options)
-    key = ACCOUNTS.id_column
-    exported = step.batch.select(key, "account_status", "billing_account_id", "premise_id", "meter_id")
-    return exported.join(step.outcomes.select(key, "error_code", "action"), key)
+    with working_scratch(spark) as scratch:
+        options, key = LoadOptions(constrained=False, scratch=scratch), ACCOUNTS.id_column
+        _, step = changed_keys.daily_load_by_changed_keys(source, target, Run(run_id, business_date), options)
+        exported = step.batch.select(key, "account_status", "billing_account_id", "premise_id", "meter_id")
+        return stage(exported.join(step.outcomes.select(key, "error_code", "action"), key))
 
 
 def retry_rejects(
@@ -261,8 +265,9 @@ def retry_rejects(
     """What becomes of each record that the last load rejected when it is loaded again from today's source."""
     source, target = open_source(spark, source_dir), open_target(spark, target_dir)
     loads.initial_load(source.before(last_load), target, nightly_run(run_id - 1, last_load.date(), business_date))
-    steps = retry.retry_rejects(source, target, Run(run_id, business_date), LoadOptions(scratch=Scratch(spark)))
-    return _outcomes(steps)
+    with working_scratch(spark) as scratch:
+        steps = retry.retry_rejects(source, target, Run(run_id, business_date), LoadOptions(scratch=scratch))
+        return stage(_outcomes(steps))
 
 
 def load_billing_month(
@@ -273,11 +278,17 @@ def load_billing_month(
     month: str | None = None,
     run_id: int = 1,
 ) -> DataFrame:
-    """Load one billing month, by default the last, and say of each bill whether it was loaded and why not."""
+    """Load one billing month, by default the last, and say of each bill whether it was loaded and why not.
+
+    The target holds no accounts, so parents are looked for in the source only.
+    """
     source, target = open_source(spark, source_dir), open_target(spark, target_dir)
-    judged = billing_month.load_billing_month(source, target, Run(run_id, business_date), month, Scratch(spark))
     action = "CASE WHEN is_loaded THEN 'LOADED' WHEN error_code IS NULL THEN 'SKIPPED' ELSE 'REJECTED' END"
-    return judged.selectExpr("usage_id", "energy_account_id", "calc_total_billed", f"{action} AS action", "error_code")
+    with working_scratch(spark) as scratch:
+        options = LoadOptions(constrained=False, scratch=scratch)
+        judged = billing_month.load_billing_month(source, target, Run(run_id, business_date), month, options)
+        bill = ("usage_id", "energy_account_id", "calc_total_billed")
+        return stage(judged.selectExpr(*bill, f"{action} AS action", "error_code"))
 
 
 def replay_monthly_loads(

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridload.jobs import dimensions, posted_usage
+from gridload.jobs import closing, dimensions, posted_usage
 from gridload.jobs.runs import Run
 from gridload.operators.joins import union_all
 from gridload.plans import records
@@ -41,7 +41,8 @@ def upsert_customers(
     dimensions.upsert_customers(source.before(last_load), target, nightly_run(1, last_load.date(), business_date))
     dimensions.upsert_customers(source.since(last_load), target, second)
     stored = target.read(tables.CUSTOMER).selectExpr("*", f"{second.action_in_target()} AS action")
-    return stored.drop("deleted_at", "deletion_reason", "etl_load_ts")
+    unreported = ("full_name", "status_reason", "deleted_at", "deletion_reason", *tables.INACTIVATION, "etl_load_ts")
+    return stored.drop(*unreported)
 
 
 def _load_accounts_twice(source: Source, target: Target, business_date: date, last_load: datetime) -> Run:
@@ -86,7 +87,26 @@ def retire_superseded(
     """The stored billing accounts, premises and meters, after those that a newer one replaced were closed."""
     target = open_target(spark, target_dir)
     run = _load_accounts_twice(open_source(spark, source_dir), target, business_date, last_load)
-    dimensions.retire_superseded(target, run)
+    closing.retire_superseded(target, run)
+    return _stored_children(target, "replaced_by")
+
+
+def close_ended_rows(
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str | None = None,
+    business_date: date = BUSINESS_DATE,
+    last_load: datetime = LAST_LOAD,
+) -> DataFrame:
+    """The same three tables after those rows that ended without a successor were closed too, with the reasons."""
+    source, target = open_source(spark, source_dir), open_target(spark, target_dir)
+    run = _load_accounts_twice(source, target, business_date, last_load)
+    closing.retire_superseded(target, run)
+    closing.close_ended_rows(source, target, run)
+    return _stored_children(target, "close_reason")
+
+
+def _stored_children(target: Target, detail: str) -> DataFrame:
     return union_all(
         target.read(child.table).selectExpr(
             f"'{entity}' AS entity",
@@ -94,7 +114,7 @@ def retire_superseded(
             f"{child.parent} AS parent_id",
             f"{child.current_flag} AS is_current",
             f"{child.end_date} AS end_date",
-            "replaced_by",
+            detail,
         )
         for entity, child in tables.CHILD_TABLES.items()
     )

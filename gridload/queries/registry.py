@@ -11,6 +11,7 @@ from gridload.queries import (
     audits,
     billing,
     cleansing,
+    cycles,
     exports,
     history,
     incremental,
@@ -28,6 +29,7 @@ MODULES = (
     validation,
     cleansing,
     loads,
+    cycles,
     maintenance,
     incremental,
     streams,

@@ -14,10 +14,10 @@ from gridload.functions.sql import flag, literal
 from gridload.jobs.entities import ALL_ENTITIES
 from gridload.jobs.error_log import log_rejects
 from gridload.jobs.runs import INITIAL, Run
-from gridload.jobs.screening import Batch, screen_batches
+from gridload.jobs.screening import Batch, screen_batches, screen_widths
 from gridload.operators.joins import union_all
 from gridload.operators.rules import accepted, first_failure, one_row_per_violation, rejected
-from gridload.plans import catalogue, cleansing, constraints, history, validation
+from gridload.plans import catalogue, cleansing, constraints, history, validation, widths
 from gridload.queries.defaults import BUSINESS_DATE, open_source, open_target, output_folder
 from gridload.sources.files import write_apart
 from gridload.sources.schemas import id_column
@@ -178,3 +178,15 @@ def resolve_foreign_keys(spark: SparkSession, source_dir: str, output_dir: str |
     resolved = constraints.resolve_keys(children, accounts, "energy_account_id", "account_key")
     written = write_apart(resolved, output_folder(spark, output_dir))
     return written.select(*children.columns, "account_key", "error_code")
+
+
+def enforce_column_widths(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    business_date: date = BUSINESS_DATE,
+    limits: widths.Widths = widths.TARGET_WIDTHS,
+) -> DataFrame:
+    """Every value that is too wide for its target column. Its record is logged, and all others are passed on."""
+    source, folder = open_source(spark, source_dir), output_folder(spark, output_dir)
+    return screen_widths(source, limits, Run(1, business_date), folder)

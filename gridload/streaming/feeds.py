@@ -45,7 +45,7 @@ def read_feed(spark: SparkSession, folder: str, table: str, max_files_per_batch:
     return reader.parquet(path).selectExpr(*VERSIONED[table])
 
 
-def start(stream: DataFrame, job: BatchJob, settings: StreamSettings, output_mode: str = "append") -> StreamingQuery:
+def start(stream: DataFrame, job: BatchJob, settings: StreamSettings) -> StreamingQuery:
     """Run `job` on each batch. After a stop the last batch may come again, under the same run id.
 
     No stream here has an event-time watermark: corrections reach back any number of months, and none may
@@ -57,5 +57,5 @@ def start(stream: DataFrame, job: BatchJob, settings: StreamSettings, output_mod
         job(batch, Run(settings.first_run_id + batch_id, settings.business_date or now.date(), now, "STREAM"))
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
     return writer.option("checkpointLocation", settings.checkpoint).start()

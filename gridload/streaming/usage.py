@@ -13,7 +13,7 @@ from gridload.functions.decimals import total
 from gridload.functions.frames import aggregate
 from gridload.jobs.entities import USAGE
 from gridload.jobs.error_log import log_rejects
-from gridload.jobs.posted_usage import BILL_VERSION
+from gridload.jobs.posted_usage import standing_bills
 from gridload.jobs.runs import Job, Run
 from gridload.operators import merge
 from gridload.operators.rules import accepted, rejected
@@ -30,7 +30,7 @@ USAGE_STREAM = Job("USAGE_STREAM_JOB", "MONTHLY")
 # One batch can hold several rejected versions of an id.
 _ORIGIN = replace(USAGE.origin, version=("source_updated_at",))
 
-_VERSION = ["source_updated_at"]
+_VERSION, _MONTH = ["source_updated_at"], ["billing_month"]
 
 # Each total with the posted column that it sums, and that column's scale.
 _AMOUNTS = {"total_kwh": ("kwh_usage", 3), "total_billed": ("total_billed", 2)}
@@ -40,15 +40,17 @@ def load_usage_batch(batch: DataFrame, run: Run, code_value: DataFrame, target:
     """Rate and validate every version in a batch, and merge each id's newest valid one if it is newer."""
     judged = records.usage_records(validation.validate_usage(rating.usage_export(batch, code_value)))
     newest = latest_versions(accepted(judged), "monthly_usage")
-    newer = merge.applied(merge.classify(newest, target.read_for(tables.USAGE, batch), tables.USAGE.key, _VERSION))
+    stored = target.read_for(tables.USAGE, batch)
+    classified = merge.classify(newest, stored, tables.USAGE.key, _VERSION, remember=_MONTH)
     rejects = rejected(judged).select(*_ORIGIN.shown.values(), *_VERSION, "error_code", "error_message").distinct()
-    concurrently(
-        target.spark,
-        [
-            partial(target.upsert, tables.USAGE, run.stamp(newer), compute_once=True),
-            partial(log_rejects, target, run, USAGE_STREAM, {_ORIGIN: rejects}, compute_once=True),
-        ],
-    )
+
+    def write() -> None:
+        with working_scratch(target.spark) as scratch:
+            newer = merge.applied(classified) if stored.isLocal() else scratch.stage(merge.applied(classified))
+            target.upsert(tables.USAGE, run.stamp(newer), former=merge.stored_values(newer, _MONTH))
+
+    log = partial(log_rejects, target, run, USAGE_STREAM, {_ORIGIN: rejects}, compute_once=True)
+    concurrently(target.spark, [write, log])
 
 
 def stream_usage_load(
@@ -61,20 +63,17 @@ def stream_usage_load(
     return start(usage, lambda batch, run: load_usage_batch(batch, run, read_codes(), target), settings)
 
 
-def stream_latest_version(usage: DataFrame, target: Target, settings: StreamSettings) -> StreamingQuery:
-    """Keep the newest posted bill per account and month.
+def merge_latest_batch(batch: DataFrame, run: Run, target: Target) -> None:
+    """Store a batch's newest bill per account and month where it is newer. Only the batch's months are read."""
+    table = tables.ACCOUNT_BILL
+    winners = records.posted_records(standing_bills(batch))
+    newer = merge.applied(merge.classify(winners, target.read_for(table, batch), table.key, [*_VERSION, "usage_id"]))
+    target.upsert(table, run.stamp(newer), compute_once=True)
 
-    Spark's state holds each key's winner, so a batch emits just one row per key that it touches. A hot
-    account is reduced to one candidate per month in every task before the shuffle.
-    """
-    key = tables.ACCOUNT_BILL.key
-    details = [column for column in usage.columns if column not in (*key, *BILL_VERSION)]
-    winners = aggregate(usage, key, f"max(struct({', '.join([*BILL_VERSION, *details])})) AS bill")
-
-    def publish(batch: DataFrame, run: Run) -> None:
-        target.upsert(tables.ACCOUNT_BILL, run.stamp(records.posted_records(batch)), compute_once=True)
 
-    return start(winners.select(*key, "bill.*"), publish, settings, output_mode="update")
+def stream_latest_version(usage: DataFrame, target: Target, settings: StreamSettings) -> StreamingQuery:
+    """Keep the newest posted bill per account and month. The table itself is the stream's only state."""
+    return start(usage, partial(merge_latest_batch, target=target), settings)
 
 
 def _movements(newer: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def update_totals_batch(batch: DataFrame, run: Run, target: Target) -> None:
     with working_scratch(target.spark) as scratch:
         newer = scratch.stage(merge.applied(classified))
         target.upsert(tables.MONTH_TOTAL, _moved_totals(newer, target.read(tables.MONTH_TOTAL), run), compute_once=True)
-        target.upsert(table, newer)
+        target.upsert(table, newer, former=merge.stored_values(newer, _MONTH))
 
 
 def stream_monthly_totals(usage: DataFrame, target: Target, settings: StreamSettings) -> StreamingQuery:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from gridload.cli import main, report
@@ -88,7 +91,7 @@ def test_reports_are_printed(spark, loaded, capsys, name):
 
 
 def test_one_page_or_one_run_can_be_asked_for(spark, loaded, capsys):
-    for choice in (["--rows", "1", "--page", "1"], ["--run-id", "2"]):
+    for choice in (["--rows", "1", "--after", "3"], ["--run-id", "2"]):
         main(["report", "runs", "--target", loaded.folder, *choice], spark)
         printed = capsys.readouterr().out
         assert printed.count("_JOB") == printed.count("REFERENCE_CODE_JOB") == 1
@@ -103,7 +106,9 @@ def test_an_export_needs_a_folder(spark, loaded, tmp_path):
 def test_only_folders_that_are_no_longer_read_are_listed_as_superseded(spark, loaded, capsys):
     assert main(["report", "superseded", "--target", loaded.folder], spark) == 0
     listed = set(capsys.readouterr().out.splitlines())
-    assert listed and not any(listed & set(loaded.current_folders(table)) for table in tables.ALL_TABLES)
+    files = (file for table in tables.ALL_TABLES for file in loaded.read(table).inputFiles())
+    in_use = {Path(urlparse(file).path).parent for file in files}
+    assert listed and in_use and not in_use & {Path(urlparse(folder).path) for folder in listed}
 
 
 def test_an_audit_fails_until_the_source_meets_what_is_expected(spark, tmp_path, capsys):

@@ -13,9 +13,10 @@ from gridload.queries.registry import all_queries
 from tests.builders import write_source
 from tests.comparison import assert_same_rows
 from tests.dirty_source import DirtySource
+from tests.replay import replayed_cycle
 
 # The results of these can't be stated in SQL at all; other tests measure them.
-UNSTATED = {"estimate_missing_bills", "flag_implausible_reads"}
+UNSTATED = {"estimate_missing_bills", "flag_implausible_reads", "standing_target_cycle"}
 
 
 @pytest.fixture(scope="module", params=["sample", "dirty"])
@@ -33,10 +34,13 @@ def results(request, spark, source_dir):
     selected = dict.fromkeys(
         item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames
     )
+
+    def run(name: str) -> pa.Table:
+        return queries[name](spark, source_dir).toArrow()
+
     with ThreadPoolExecutor(6) as pool:
-        futures = {
-            name: pool.submit(lambda name: queries[name](spark, source_dir).toArrow(), name) for name in selected
-        }
+        # The cycle of loads is listed last and takes longest.
+        futures = {name: pool.submit(run, name) for name in reversed(selected)}
         wait(futures.values())
     return futures
 
@@ -46,6 +50,11 @@ def test_query_matches_its_statement(name, source_dir, results):
     assert_same_rows(results[name].result().drop_columns(unstated_columns(name)), source_dir, expected_sql(name))
 
 
+@pytest.mark.parametrize("name", ["standing_target_cycle"])
+def test_the_cycle_of_loads_matches_its_replay(name, source_dir, results):
+    assert sorted(tuple(row.values()) for row in results[name].result().to_pylist()) == replayed_cycle(source_dir)
+
+
 def test_every_query_has_a_statement():
     assert set(all_queries()) - UNSTATED == set(stated_queries())
 

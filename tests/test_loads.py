@@ -7,10 +7,9 @@ from datetime import UTC, date, datetime
 
 import pytest
 
-from gridload.jobs import billing_month, catch_up, changed_keys, loads, narrowing
+from gridload.jobs import billing_month, catch_up, changed_keys, dimensions, loads, narrowing
 from gridload.jobs.entities import ACCOUNTS, CUSTOMERS
 from gridload.jobs.loads import LoadOptions
-from gridload.jobs.narrowing import Narrowing
 from gridload.jobs.runs import Counters, CursorMove, LoadFailed, Run, advance_cursors, next_run_id
 from gridload.jobs.steps import RejectLimits, TooManyRejects
 from gridload.operators.checks import run_checks
@@ -37,8 +36,6 @@ from tests.dirty_source import DirtySource
 from tests.failures import Crash, CrashingTarget, LossyTarget
 from tests.scenario import BUSINESS_TABLES, LAST_LOAD, ROWS, STAMPS, business_state, cursors_of, run
 
-ALWAYS_NARROW = Narrowing(max_share=1)
-
 
 @pytest.fixture(scope="module")
 def source(spark) -> Source:
@@ -212,19 +209,14 @@ def dirty(spark, tmp_path_factory) -> Source:
     return Source.parquet(spark, write_source(tmp_path_factory.mktemp("dirty"), DirtySource(7).tables()))
 
 
-def test_narrowing_the_source_changes_no_extract(dirty, scratch):
-    cursor = Cursor(at(1, 23, 6), "A3")
-    narrowed = narrowing.around_changes(dirty, cursor.ts, scratch, ALWAYS_NARROW)
+@pytest.mark.parametrize("cursor", [Cursor(at(1, 23, 6), "A3"), Cursor(at(20))], ids=["quiet day", "busy day"])
+def test_narrowing_the_source_changes_no_extract(dirty, scratch, cursor):
+    narrowed = narrowing.around_changes(dirty, cursor.ts, scratch)
     assert narrowed.rows("meter").count() < dirty.rows("meter").count()
     for entity in (CUSTOMERS, ACCOUNTS):
         assert rows_of(entity.extract(narrowed, TODAY, cursor)) == rows_of(entity.extract(dirty, TODAY, cursor)) != []
 
 
-def test_a_busy_day_is_not_narrowed(dirty, scratch):
-    assert narrowing.around_changes(dirty, at(20), scratch, Narrowing(max_rows=10, max_share=1)) is dirty
-    assert narrowing.around_changes(dirty, at(20), scratch, Narrowing(max_share=0.01)) is dirty
-
-
 def test_table_cursors_see_an_expiry_that_the_export_cursor_misses(spark, target):
     rows = {
         "utility_customer": [customer()],
@@ -232,27 +224,31 @@ def test_table_cursors_see_an_expiry_that_the_export_cursor_misses(spark, target
         "premise": [premise()],
         "meter": [meter()],
     }
-    options = LoadOptions(constrained=False, narrowing=ALWAYS_NARROW)
-    changed_keys.daily_load_by_changed_keys(source_of(spark, **rows), target, run(1), options)
+    changed_keys.daily_load_by_changed_keys(source_of(spark, **rows), target, run(1))
 
     rows["meter"].append(meter(is_active=False, updated_at=at(20)))
     later = source_of(spark, **rows)
     assert rows_of(ACCOUNTS.extract(later, TODAY, Cursor(at(1), "A2"))) == []
-    counters = [changed_keys.daily_load_by_changed_keys(later, target, run(n), options)[0].counters for n in (2, 3)]
+    counters = [changed_keys.daily_load_by_changed_keys(later, target, run(n))[-1].counters for n in (2, 3)]
     assert counters == [Counters(1, updated=1), Counters()]
+    stored = rows_of(target.read(tables.METER), "is_active", "removal_date", "close_reason")
+    assert stored == [(0, TODAY, "DEACTIVATED")]
 
 
 def test_loading_a_month_leaves_other_months_and_unchanged_bills_alone(spark, target):
     parents = {"energy_account": [account(), account("A2"), account("A3")], "premise": [premise()], "meter": [meter()]}
     misread = {"prev_meter_reading": "0", "curr_meter_reading": "499"}
-    bills = [bill("April"), bill("first", "A1", "2026-05"), bill("misread", "A2", "2026-05", **misread)]
+    bills = [bill("April"), bill("moved", "A3")]
+    bills += [bill("first", "A1", "2026-05"), bill("misread", "A2", "2026-05", **misread)]
+    dimensions.upsert_accounts(source_of(spark, utility_customer=[customer()], **parents), target, run(1))
     billing_month.load_billing_month(source_of(spark, monthly_usage=bills, **parents), target, run(1), "2026-04")
     billing_month.load_billing_month(source_of(spark, monthly_usage=bills, **parents), target, run(2))
 
-    bills += [bill("second", "A1", "2026-05", updated_at=at(9)), bill("April", "A3", "2026-05", updated_at=at(9))]
+    bills += [bill("second", "A1", "2026-05", updated_at=at(9)), bill("moved", "A3", "2026-05", updated_at=at(9))]
     billing_month.load_billing_month(source_of(spark, monthly_usage=bills, **parents), target, run(3))
-    assert mapping_of(target.read(tables.USAGE), "usage_id", "etl_run_id") == {"April": 1, "misread": 2, "second": 3}
-    assert rows_of(target.read(tables.ERROR), "source_record_id", "error_code") == [("April", "DUPLICATE_KEY")]
+    stored = mapping_of(target.read(tables.USAGE), "usage_id", "etl_run_id")
+    assert stored == {"April": 1, "first": 2, "misread": 2, "moved": 3}
+    assert rows_of(target.read(tables.ERROR), "source_record_id", "error_code") == [("second", "DUPLICATE_KEY")]
     assert rows_of(target.read(tables.WARNING), "run_id", "source_record_id") == [(2, "misread"), (3, "misread")]
     assert rows_of(target.read(tables.RUN), *history.COUNTERS)[-1] == (4, 0, 1, 2, 1)
     assert rows_of(target.read(tables.RECONCILIATION).where("run_id = 3"), "status") == [("PASS",)] * 9

@@ -8,7 +8,6 @@ import pytest
 
 from gridload.jobs import changed_keys, loads
 from gridload.jobs.loads import LoadOptions
-from gridload.jobs.narrowing import Narrowing
 from gridload.jobs.runs import Counters, Run
 from gridload.operators.cursors import Cursor
 from gridload.operators.diff import differences
@@ -66,7 +65,7 @@ def test_a_late_change_shows_as_drift_until_a_load_looks_back(spark, target, scr
         ("tgt_energy_account", "A3", "MISSING", None),
     ]
 
-    loads.daily_load(source, target, run(3), LoadOptions(lookback=timedelta(days=1), narrowing=Narrowing(max_share=1)))
+    loads.daily_load(source, target, run(3), LoadOptions(lookback=timedelta(days=1)))
     assert rows_of(drift.account_drift(loadable, drift.stored_rows(target))) == []
     assert cursors_of(target) == cursors
 
@@ -108,9 +107,8 @@ def test_an_older_billing_account_takes_over_from_one_that_ran_out_without_an_up
     source = source_of(
         spark, utility_customer=[customer()], energy_account=[account()], billing_account=[billing_account(), temporary]
     )
-    changed_keys.daily_load_by_changed_keys(source, target, Run(1, last_day), LoadOptions(constrained=False))
+    changed_keys.daily_load_by_changed_keys(source, target, Run(1, last_day))
 
-    options = LoadOptions(constrained=False, retire=True, lapsed_since=last_day)
-    (step,) = changed_keys.daily_load_by_changed_keys(source, target, Run(2, TODAY), options)
+    _, step = changed_keys.daily_load_by_changed_keys(source, target, Run(2, TODAY), LoadOptions(lapsed_since=last_day))
     assert step.counters == Counters(1, updated=1)
     assert mapping_of(target.read(tables.BILLING), "billing_account_id", "is_current") == {"B1": 1, "B2": 0}

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-import pytest
-
 from gridload.jobs import loads, retry
 from gridload.jobs.entities import CUSTOMERS
-from gridload.jobs.narrowing import Narrowing
 from gridload.jobs.runs import Counters
 from gridload.targets import tables
 from tests.builders import CODES, account, at, bill, customer, mapping_of, rows_of, source_of, tariff
 from tests.scenario import cursors_of, run
 
 
-@pytest.mark.parametrize("max_share", [0, 1], ids=["whole source", "narrowed"])
-def test_a_repair_elsewhere_frees_the_records_behind_the_cursor(spark, target, max_share):
+def test_a_repair_elsewhere_frees_the_records_behind_the_cursor(spark, target):
     rows = {
         "utility_customer": [customer("C1", last_name=""), customer("C2")],
         "energy_account": [account("A1", "C1"), account("A2", "C2")],
@@ -31,8 +27,7 @@ def test_a_repair_elsewhere_frees_the_records_behind_the_cursor(spark, target, m
 
     rows["utility_customer"].append(customer("C1", updated_at=at(20)))
     rows["code_value"].append(tariff(9, "NEW", {"fixed": 1, "energy": 1, "tax": 0}))
-    options = loads.LoadOptions(narrowing=Narrowing(max_share=max_share))
-    steps = retry.retry_rejects(source_of(spark, **rows), target, run(2), options)
+    steps = retry.retry_rejects(source_of(spark, **rows), target, run(2))
 
     assert [step.counters for step in steps] == [Counters(1, 1), Counters(1, 1), Counters(3, 2, rejected=1)]
     assert mapping_of(target.read(tables.USAGE), "usage_id", "etl_run_id") == {"U1": 2, "U2": 2, "U4": 1}

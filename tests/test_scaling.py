@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import inspect
 import re
+from unittest.mock import patch
 
 import pytest
 
+from gridload.jobs import billing_month, loads
 from gridload.operators import merge
 from gridload.operators.cursors import Cursor
 from gridload.operators.joins import fits_broadcast, lookup, prefiltered
@@ -17,8 +19,10 @@ from gridload.queries import billing
 from gridload.queries.registry import all_queries
 from gridload.session import TUNING, tune
 from gridload.sources.source import Source
-from tests.builders import at, rows_of
+from gridload.targets import parquet, tables
+from tests.builders import at, bill, rows_of, source_of
 from tests.plans import physical_plan
+from tests.scenario import LAST_LOAD, run
 
 ROWS = 90_000
 
@@ -54,13 +58,66 @@ def largest_share(df) -> float:
     return per_task.max() / per_task.sum()
 
 
+def assert_scalable(plan: str) -> None:
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan)
+    for feeder in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
+        assert "partial_" in feeder
+
+
+def shuffles_of_first_input(plan: str) -> int:
+    """The exchanges that joins and windows need between the plan's first scan and its result."""
+    return plan.partition("FileScan")[0].count("ENSURE_REQUIREMENTS")
+
+
 @pytest.mark.parametrize("name", READ_ONLY_QUERIES)
 def test_no_plan_pairs_all_rows_calls_python_or_ranks_in_one_task(spark, source_dir, with_settings, name):
     with with_settings(AS_IF_LARGE):
         plan = physical_plan(all_queries()[name](spark, source_dir), "simple")
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan)
-    for feeder in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
-        assert "partial_" in feeder
+    assert_scalable(plan)
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of every frame that is staged or stored during the test."""
+    plans, frame_type = [], type(spark.range(0))
+    writer = frame_type.write.fget
+
+    def noted(df):
+        plans.append(physical_plan(df, "simple"))
+        return writer(df)
+
+    monkeypatch.setattr(frame_type, "write", property(noted))
+    return plans
+
+
+def test_what_the_loads_write_is_planned_as_well_and_searches_stored_ids_once(
+    spark, source_dir, target, with_settings, written_plans
+):
+    source = Source.parquet(spark, source_dir)
+    with with_settings({**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "5000"}):
+        loads.initial_load(source.before(LAST_LOAD), target, run(1))
+        loads.daily_load(source, target, run(2))
+        owner = target.read(tables.ACCOUNT).first().energy_account_id
+        new_bill = source_of(spark, monthly_usage=[bill("new", owner, "2030-01", updated_at=at(1, month=12))])
+        earlier = len(written_plans)
+        with patch.object(parquet, "_partitions_of", wraps=parquet._partitions_of) as lookups:
+            loads.monthly_load(new_bill, target, run(3))
+        monthly = written_plans[earlier:] + [physical_plan(call.args[0], "simple") for call in lookups.call_args_list]
+    assert sum("tgt_monthly_usage/part=2026-01" in plan for plan in monthly) == 1
+    for plan in written_plans:
+        assert_scalable(plan)
+
+
+def test_a_months_whole_bills_are_shuffled_twice_before_they_are_written(
+    spark, source_dir, target, with_settings, written_plans
+):
+    with with_settings({**AS_IF_LARGE, "spark.sql.debug.maxToStringFields": "1000"}):
+        options = loads.LoadOptions(constrained=False)
+        billing_month.load_billing_month(Source.parquet(spark, source_dir), target, run(1), options=options)
+    rated, written = (plan for plan in written_plans if "correction_reason" in plan)
+    assert [shuffles_of_first_input(plan) for plan in (rated, written)] == [1, 1]
+    for plan in written_plans:
+        assert_scalable(plan)
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -142,3 +199,10 @@ def test_tuning_leaves_a_sessions_own_settings_alone(spark):
     session.conf.set(chosen, "7")
     tune(session)
     assert {name: session.conf.get(name) for name in TUNING} == {**TUNING, chosen: "7"}
+
+
+def test_a_query_changes_no_setting_of_its_session(spark, source_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    all_queries()["load_reference_codes"](session, source_dir).count()
+    assert session.conf.getAll == before

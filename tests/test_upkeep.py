@@ -6,7 +6,10 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from gridload.jobs import dimensions, posted_usage, reports
+from gridload.operators.checks import Check
 from gridload.operators.rules import accepted
 from gridload.plans import audits, history, profiles, reconciliation, records, repairs, validation
 from gridload.sources.source import Source, table_path
@@ -80,7 +83,7 @@ def test_contacts_are_logged_without_their_values(spark, target):
     contacts = [contact("good"), contact("bad", contact_value="secret"), contact("stray", "C9", contact_value="secret")]
     dimensions.load_contacts(source_of(spark, utility_customer=[customer()], customer_contact=contacts), target, run(1))
     stored = mapping_of(target.read(tables.CONTACT), "contact_id", "contact_value")
-    assert stored == {"good": "good@mail.example", "bad": None}
+    assert stored == {"good": "good@mail.example", "bad": "secret"}
     logs = target.read(tables.ERROR).union(target.read(tables.WARNING))
     assert mapping_of(logs, "source_record_id", "error_code") == {"bad": "VAL-EMAIL-001", "stray": "VAL-FK-001"}
     assert "secret" not in str(rows_of(logs))
@@ -146,6 +149,12 @@ def test_an_unreadable_table_fails_its_own_checks_and_no_others(spark, tmp_path)
     assert mapping_of(report, "check_id", "offending_rows")["TALLY-PASS"] == 5
 
 
+def test_trouble_with_the_cluster_is_no_finding_about_the_source(spark, tmp_path):
+    doomed = Check("X", "Fails in a task", lambda *_: spark.range(1).where("raise_error('executor lost') IS NULL"))
+    with pytest.raises(Exception, match="executor lost"):
+        reports.acceptance_report(source_of(spark), TODAY, [doomed], str(tmp_path / "out"))
+
+
 def test_the_inventory_gives_the_size_of_the_files(spark, tmp_path):
     folder = write_source(tmp_path, {"meter": [meter()]})
     sizes = mapping_of(profiles.table_inventory(spark, folder), "table_name", "size_bytes")
