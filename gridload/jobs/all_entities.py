@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from gridload.functions.frames import with_values
 from gridload.jobs.dimensions import CONTACT_ORIGIN
-from gridload.jobs.entities import ACCOUNTS, CUSTOMERS, USAGE, Entity, keep_deleted_inactive
+from gridload.jobs.entities import ACCOUNTS, CUSTOMERS, USAGE, Entity, upsert_records
 from gridload.jobs.error_log import Origin
 from gridload.jobs.loads import LoadOptions, run_steps
 from gridload.jobs.reconcile import reconcile_totals
@@ -64,8 +64,7 @@ class _TableLoad:
         return rows
 
     def write(self, rows: DataFrame, target: Target, run: Run, former: DataFrame | None = None) -> None:
-        changes = keep_deleted_inactive(self.to_records(rows, run.business_date), self.table, target)
-        target.upsert(self.table, run.stamp(changes), former=former)
+        upsert_records(self.table, self.to_records(rows, run.business_date), target, run, former)
 
     def as_entity(self) -> Entity:
         is_usage = self.table is tables.USAGE

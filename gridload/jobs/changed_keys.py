@@ -75,5 +75,5 @@ def daily_load_by_changed_keys(
         affected = around_accounts(source, ids[ACCOUNTS], scratch, ids[CUSTOMERS])
         extracts = {entity: partial(entity.extract_ids, affected, run.business_date, ids[entity]) for entity in ids}
         steps = run_steps(extracts, target, record, scratch, replace(options, retire=True))
-        close_ended_rows(source, target, run)
+        close_ended_rows(affected, target, run)
         return steps

@@ -56,7 +56,8 @@ def _with_inactivation(changes: DataFrame, stored: DataFrame, key: tuple[str, ..
 
 def _write(rows: DataFrame, target: Target, run: Run, _: DataFrame | None, table: tables.Table) -> None:
     changes = records.customer_records(rows) if table is tables.CUSTOMER else records.account_records(rows)
-    target.upsert(table, run.stamp(_with_inactivation(changes, target.read_for(table, rows), table.key)), True)
+    changes = _with_inactivation(changes, target.read_for(table, rows), table.key)
+    target.upsert(table, run.stamp(changes), compute_once=True)
 
 
 def _constrain_accounts(accounts: DataFrame, target: Target, unique_numbers: bool) -> DataFrame:

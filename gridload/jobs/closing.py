@@ -14,6 +14,7 @@ from gridload.functions.frames import aggregate
 from gridload.functions.sql import literal
 from gridload.jobs.runs import Run
 from gridload.operators.joins import flag_known, lookup
+from gridload.scratch import working_scratch
 from gridload.session import concurrently
 from gridload.sources.source import Source
 from gridload.targets import tables
@@ -36,33 +37,43 @@ def retire_superseded(target: Target, run: Run) -> None:
     def retire(child: ChildTable) -> None:
         (key,), current = child.table.key, _current(target, child)
         successors = aggregate(current.where(f"etl_run_id = {run.run_id}"), [child.parent], f"max({key}) AS successor")
-        superseded = lookup(current.where(f"etl_run_id < {run.run_id}"), successors, child.parent, "inner")
+        earlier = current.where(f"etl_run_id < {run.run_id}")
+        superseded = lookup(earlier, scratch.measured(successors), child.parent, "inner")
         values = ("successor AS replaced_by", "'SUPERSEDED' AS close_reason")
         _close(superseded, child, target, run, literal(run.business_date), *values)
 
-    concurrently(target.spark, [partial(retire, child) for child in CHILD_TABLES.values()])
+    with working_scratch(target.spark) as scratch:
+        concurrently(target.spark, [partial(retire, child) for child in CHILD_TABLES.values()])
+
+
+def _ended(source: Source, child: ChildTable, today: str) -> DataFrame:
+    """The ids that are over by their own latest row, with their `last_day` and the `reason`."""
+    switched_off = "WHEN is_active IS NOT TRUE THEN 'DEACTIVATED'" if child.table is tables.METER else ""
+    reason = f"CASE WHEN {child.end_date} < {today} THEN 'ENDED' {switched_off} END AS reason"
+    judged = source.latest(child.source_table).selectExpr(*child.table.key, f"{child.end_date} AS last_day", reason)
+    return judged.where("reason IS NOT NULL")
 
 
 def close_ended_rows(source: Source, target: Target, run: Run) -> None:
-    """Close the rows that the source says are over, whether or not their account is still valid.
+    """Close the rows that `source` says are over, whether or not their account is still valid.
 
     `close_reason` is ENDED if the last day lies before the business date. For a meter it is otherwise DEACTIVATED, or
-    PREMISE_CLOSED. A row closes on its own last day, or on the business date if it has none or a later one.
+    PREMISE_CLOSED. A row closes on its own last day, or on the business date if it has none or a later one. The daily
+    loads pass only the part of the source that has changed.
     """
     today = literal(run.business_date)
 
     def close(child: ChildTable) -> None:
-        key, is_meter = list(child.table.key), child.table is tables.METER
-        switched_off = "WHEN is_active IS NOT TRUE THEN 'DEACTIVATED'" if is_meter else ""
-        reason = f"CASE WHEN {child.end_date} < {today} THEN 'ENDED' {switched_off} END"
-        latest = source.latest(child.source_table)
-        facts = latest.selectExpr(*key, f"{child.end_date} AS last_day", f"{reason} AS reason")
-        rows, reason = _current(target, child).select(*key, child.parent).join(facts, key, "left"), "reason"
-        if is_meter:
-            rows = flag_known(rows, target.read(tables.PREMISE).where("is_current = 0"), "premise_id", "is_stranded")
+        key, ended = list(child.table.key), scratch.stage(_ended(source, child, today))
+        rows, reason = _current(target, child).select(*key, child.parent).join(ended, key, "left"), "reason"
+        if child.table is tables.METER:
+            closed = target.read(tables.PREMISE).where("is_current = 0").select("premise_id")
+            closed = scratch.measured(closed.join(source.rows("premise"), "premise_id", "left_semi"))
+            rows = flag_known(rows, closed, "premise_id", "is_stranded")
             reason = "coalesce(reason, IF(is_stranded, 'PREMISE_CLOSED', NULL))"
-        ended = rows.where(f"{reason} IS NOT NULL")
-        _close(ended, child, target, run, f"least(last_day, {today})", f"{reason} AS close_reason")
+        closing = rows.where(f"{reason} IS NOT NULL")
+        _close(closing, child, target, run, f"least(last_day, {today})", f"{reason} AS close_reason")
 
-    concurrently(target.spark, [partial(close, CHILD_TABLES[name]) for name in ("BILLING", "PREMISE")])
-    close(CHILD_TABLES["METER"])
+    with working_scratch(target.spark) as scratch:
+        concurrently(target.spark, [partial(close, CHILD_TABLES[name]) for name in ("BILLING", "PREMISE")])
+        close(CHILD_TABLES["METER"])

@@ -13,7 +13,7 @@ from gridload.functions.frames import with_values
 from gridload.jobs.error_log import Origin
 from gridload.jobs.runs import Run
 from gridload.operators.cursors import Cursor, beyond
-from gridload.operators.joins import flag_known, prefiltered
+from gridload.operators.joins import flag_known
 from gridload.plans import constraints, exports, rating, records, validation, watermarks
 from gridload.session import concurrently
 from gridload.sources.source import Source
@@ -29,7 +29,7 @@ class Entity:
     extract:    the export's rows as of a day; with a cursor, only those beyond it.
     validate:   adds the verdict that a row earns by itself.
     constrain:  adds the verdicts that depend on the target and on other rows.
-    write:      upserts accepted rows into every table that they feed, given where the stored ones lie.
+    write:      upserts accepted rows into every table that they feed, given the stored ones that they overwrite.
     judge_all:  the verdicts of `validate` for the whole source, without building the export.
     """
 
@@ -86,30 +86,28 @@ def _constrain_usage(usage: DataFrame, target: Target) -> DataFrame:
     )
 
 
-def keep_deleted_inactive(changes: DataFrame, table: tables.Table, target: Target) -> DataFrame:
-    """The changes, inactive wherever the target holds a deletion. Only a withdrawn delete flag undoes one."""
-    if "deletion_reason" not in table.layout:
-        return changes
-    deleted = target.read(table).where("deletion_reason IS NOT NULL")
-    if deleted.isEmpty():
-        return changes
-    marked = flag_known(changes, prefiltered(deleted, changes, table.key), table.key, "is_deleted")
-    return with_values(marked, {"is_active": "IF(is_deleted, 0, is_active)"})
+def upsert_records(
+    table: tables.Table, rows: DataFrame, target: Target, run: Run, former: DataFrame | None = None
+) -> None:
+    """Stamp and upsert rows that derive from a staged table. `former` are the stored ones that they overwrite.
+
+    A row stays inactive while the target holds its deletion. Only a withdrawn delete flag undoes that.
+    """
+    if "deletion_reason" in table.layout:
+        deleted = (target.read_for(table, rows) if former is None else former).where("deletion_reason IS NOT NULL")
+        marked = flag_known(rows, deleted, table.key, "is_deleted")
+        rows = rows if deleted.isEmpty() else with_values(marked, {"is_active": "IF(is_deleted, 0, is_active)"})
+    target.upsert(table, run.stamp(rows), former=former)
 
 
 def write_customers(customers: DataFrame, target: Target, run: Run, former: DataFrame | None = None) -> None:
-    changes = keep_deleted_inactive(records.customer_records(customers), tables.CUSTOMER, target)
-    target.upsert(tables.CUSTOMER, run.stamp(changes), former=former)
+    upsert_records(tables.CUSTOMER, records.customer_records(customers), target, run, former)
 
 
 def write_account_tables(accounts: DataFrame, target: Target, run: Run, former: DataFrame | None = None) -> None:
     """Split wide account rows into four tables and upsert each on its own id, parents before children."""
-
-    def write(table: tables.Table, rows: DataFrame) -> None:
-        target.upsert(table, run.stamp(rows))
-
-    changes = keep_deleted_inactive(records.account_records(accounts), tables.ACCOUNT, target)
-    target.upsert(tables.ACCOUNT, run.stamp(changes), former=former)
+    write = partial(upsert_records, target=target, run=run)
+    write(tables.ACCOUNT, records.account_records(accounts), former=former)
     concurrently(
         target.spark,
         [
@@ -121,7 +119,7 @@ def write_account_tables(accounts: DataFrame, target: Target, run: Run, former:
 
 
 def write_usage(usage: DataFrame, target: Target, run: Run, former: DataFrame | None = None) -> None:
-    target.upsert(tables.USAGE, run.stamp(records.usage_records(usage)), former=former)
+    upsert_records(tables.USAGE, records.usage_records(usage), target, run, former)
 
 
 CUSTOMERS = Entity(

@@ -81,9 +81,10 @@ def daily_load(source: Source, target: Target, run: Run, options: LoadOptions =
         cursors = record.read_cursors(target, [entity.cursor_name for entity in entities])
         source = as_of_run(source, target, record, scratch, ACCOUNT_TABLES, reread=[*ACCOUNT_TABLES, "code_value"])
         start = min(cursors.values()).rewound(options.lookback)
-        steps = _load(around_changes(source, start.ts, scratch), target, record, entities, scratch, options)
+        affected = around_changes(source, start.ts, scratch)
+        steps = _load(affected, target, record, entities, scratch, options)
         if options.retire:
-            closing.close_ended_rows(source, target, run)
+            closing.close_ended_rows(affected, target, run)
         return steps
 
 

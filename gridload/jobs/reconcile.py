@@ -117,7 +117,7 @@ def reconcile_totals(target: Target, run: Run, job: Job, step: StepResult) -> No
 
 def stored_sums(step: StepResult, target: Target, scratch: Scratch) -> DataFrame:
     """The staged `month_sums` of the stored months that a judged usage step reads rows for, or takes rows from."""
-    months = union_all([step.batch.select("billing_month"), step.overwritten(["billing_month"])]).distinct()
+    months = union_all(rows.select("billing_month") for rows in (step.batch, step.overwritten)).distinct()
     return scratch.stage(month_sums(target.read(tables.USAGE, near=months)).join(months, "billing_month", "left_semi"))
 
 
@@ -127,9 +127,8 @@ def balance_months(
     """After a usage step has been written: store and return its `month_balance`. One that is off fails the run."""
     read = with_values(step.batch, rating.CHARGES)
     refused = read.join(rejected(step.outcomes), "usage_id", "left_semi")
-    replaced = step.overwritten(["billing_month", *BALANCED_COLUMNS])
     closing = stored_sums(step, target, scratch)
-    balance = scratch.stage(month_balance(opening, *map(month_sums, (read, refused, replaced)), closing))
+    balance = scratch.stage(month_balance(opening, *map(month_sums, (read, refused, step.overwritten)), closing))
     expected = "CAST(closing_value AS decimal(30,3)) + CAST(difference AS decimal(30,3))"
     measures = with_values(balance, {"source_value": expected, "target_value": "closing_value"})
     if failed := record_measures(target, run, job, measures):

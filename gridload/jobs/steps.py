@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import partial
@@ -68,9 +68,12 @@ class StepResult:
     outcomes: DataFrame
     balance: DataFrame | None = None
 
-    def overwritten(self, columns: Iterable[str]) -> DataFrame:
-        """Remembered columns of the stored rows that the step updates, as they were before."""
-        return self.outcomes.where("action = 'UPDATED'").selectExpr(*(f"stored_{name} AS {name}" for name in columns))
+    @property
+    def overwritten(self) -> DataFrame:
+        """The remembered columns of the stored rows that the step updates, as they were before."""
+        remembered = [name for name in self.entity.table.layout if f"stored_{name}" in self.outcomes.columns]
+        updates = self.outcomes.where("action = 'UPDATED'" if self.counters.updated else "false")
+        return updates.selectExpr(*(f"stored_{name} AS {name}" for name in remembered))
 
 
 def step_outcomes(
@@ -80,8 +83,8 @@ def step_outcomes(
     table, judged = entity.table, entity.constrain(batch, target) if constrained else batch
     ids = dict.fromkeys([*entity.origin.shown.values(), *table.key])
     narrow = judged.select(*ids, entity.change_ts, *(name for name in _FINDINGS if name in judged.columns))
-    remembered = dict.fromkeys([*table.placed_by, *remember])
-    classified = classify(narrow, target.read_for(table, batch), table.key, remember=list(remembered))
+    remembered = [name for name in table.layout if name in (*table.placed_by, "deletion_reason", *remember)]
+    classified = classify(narrow, target.read_for(table, batch), table.key, remember=remembered)
     return with_values(classified.drop("is_stored"), {"action": "IF(error_code IS NULL, action, 'REJECTED')"})
 
 
@@ -117,7 +120,7 @@ def write_step(
     if counters.written:
         refused = outcomes.where(one_of("error_code", constraints.CODES)).select(entity.id_column)
         rows = accepted(step.batch).join(scratch.measured(refused), entity.id_column, "left_anti")
-        actions.append(partial(entity.write, rows, target, record.run, step.overwritten(entity.table.placed_by)))
+        actions.append(partial(entity.write, rows, target, record.run, step.overwritten))
     if "warning_code" in outcomes.columns:
         as_errors = {"error_code": "warning_code", "error_message": "warning_message"}
         warnings = with_values(accepted(outcomes).where("warning_code IS NOT NULL"), as_errors)

@@ -5,6 +5,8 @@ Nothing is held on executors alone, so a job survives the loss of any of them.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -25,7 +27,7 @@ _setup_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may leave it unset."""
+    """The session's checkpoint folder. A local session may leave it unset, and gets one until the program ends."""
     context = spark.sparkContext
     with _setup_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -33,6 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
             folder = tempfile.mkdtemp(prefix="gridload-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

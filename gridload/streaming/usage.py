@@ -45,8 +45,11 @@ def load_usage_batch(batch: DataFrame, run: Run, code_value: DataFrame, target:
     rejects = rejected(judged).select(*_ORIGIN.shown.values(), *_VERSION, "error_code", "error_message").distinct()
 
     def write() -> None:
+        if target.read(tables.USAGE).isEmpty():
+            target.upsert(tables.USAGE, run.stamp(newest), compute_once=True)
+            return
         with working_scratch(target.spark) as scratch:
-            newer = merge.applied(classified) if stored.isLocal() else scratch.stage(merge.applied(classified))
+            newer = scratch.stage(merge.applied(classified))
             target.upsert(tables.USAGE, run.stamp(newer), former=merge.stored_values(newer, _MONTH))
 
     log = partial(log_rejects, target, run, USAGE_STREAM, {_ORIGIN: rejects}, compute_once=True)

@@ -26,6 +26,8 @@ from gridload.targets.target import Target
 ROWS_PER_BUCKET = 250_000
 FEWEST_BUCKETS = 4
 
+_UNDIVIDED = "'all'"
+
 # A cluster may have turned the marker off, and then no write would ever count.
 _WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -149,7 +151,7 @@ def _label(table: Table, partitions: Collection[str]) -> str:
     """The expression that names a row's partition, in a table that has these already."""
     if table.bucketed:
         return _bucket_label(table, int(next(iter(partitions)).partition("-of-")[2]))
-    return table.partitioning.label if table.partitioning else "'all'"
+    return table.partitioning.label if table.partitioning else _UNDIVIDED
 
 
 def _bucket_label(table: Table, buckets: int) -> str:
@@ -158,7 +160,7 @@ def _bucket_label(table: Table, buckets: int) -> str:
 
 def _partitions_of(rows: DataFrame, label: str) -> set[str]:
     labels = rows.selectExpr(label)
-    return {partition for (partition,) in (labels if labels.isLocal() else labels.distinct()).collect()}
+    return {partition for (partition,) in (labels.limit(1) if label == _UNDIVIDED else labels.distinct()).collect()}
 
 
 def _labelled(rows: DataFrame, label: str) -> DataFrame:
