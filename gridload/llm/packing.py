@@ -132,7 +132,7 @@ def _pack_partition(batches: Iterator[pa.RecordBatch], tokenizer_path: str, pack
     packer = BestFit(packing, packing.open_sequences)
     documents = chain.from_iterable(_tokenized(batch, tokenizer_path, packing.end_id) for batch in batches)
     pieces = (doc.part(skip, packing.length) for doc in documents for skip in range(0, doc.length, packing.length))
-    yield from _rows(packer.pack(pieces), first_id=2 * partition << 32)
+    yield from _rows(packer.pack(pieces), first_id=(2 * partition) << 32)
     yield from _rows([packer.leftovers()], first_id=0, pool=partition // _PARTITIONS_PER_POOL)
 
 
@@ -147,7 +147,7 @@ def _tokenized(batch: pa.RecordBatch, tokenizer_path: str, end_id: int) -> Itera
 def _merge_pools(batches: Iterator[pa.RecordBatch], packing: Packing) -> Iterator[Columns]:
     for pool in whole_groups(batches, "pool", 1):
         pieces = map(Piece, *(pool[name].to_pylist() for name in Piece._fields))
-        yield from _rows(_merged(pieces, packing), first_id=2 * pool["pool"][0].as_py() + 1 << 32)
+        yield from _rows(_merged(pieces, packing), first_id=(2 * pool["pool"][0].as_py() + 1) << 32)
 
 
 def _merged(longest_first: Iterable[Piece], packing: Packing) -> Iterator[list[Piece]]:
