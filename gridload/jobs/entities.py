@@ -86,18 +86,19 @@ def _constrain_usage(usage: DataFrame, target: Target) -> DataFrame:
     )
 
 
-def upsert_records(
-    table: tables.Table, rows: DataFrame, target: Target, run: Run, former: DataFrame | None = None
-) -> None:
-    """Stamp and upsert rows that derive from a staged table. `former` are the stored ones that they overwrite.
+def keep_deleted_inactive(rows: DataFrame, table: tables.Table, target: Target, former: DataFrame | None) -> DataFrame:
+    """The rows, inactive wherever the stored one is deleted. Only a withdrawn delete flag undoes a deletion."""
+    if "deletion_reason" not in table.layout:
+        return rows
+    deleted = (target.read_for(table, rows) if former is None else former).where("deletion_reason IS NOT NULL")
+    if deleted.isEmpty():
+        return rows
+    return with_values(flag_known(rows, deleted, table.key, "is_gone"), {"is_active": "IF(is_gone, 0, is_active)"})
 
-    A row stays inactive while the target holds its deletion. Only a withdrawn delete flag undoes that.
-    """
-    if "deletion_reason" in table.layout:
-        deleted = (target.read_for(table, rows) if former is None else former).where("deletion_reason IS NOT NULL")
-        marked = flag_known(rows, deleted, table.key, "is_deleted")
-        rows = rows if deleted.isEmpty() else with_values(marked, {"is_active": "IF(is_deleted, 0, is_active)"})
-    target.upsert(table, run.stamp(rows), former=former)
+
+def upsert_records(table: tables.Table, rows: DataFrame, target: Target, run: Run, former: DataFrame | None) -> None:
+    """Stamp and upsert rows that derive from a staged table. `former` are the stored ones that they overwrite."""
+    target.upsert(table, run.stamp(keep_deleted_inactive(rows, table, target, former)), former=former)
 
 
 def write_customers(customers: DataFrame, target: Target, run: Run, former: DataFrame | None = None) -> None:
@@ -106,16 +107,15 @@ def write_customers(customers: DataFrame, target: Target, run: Run, former: Data
 
 def write_account_tables(accounts: DataFrame, target: Target, run: Run, former: DataFrame | None = None) -> None:
     """Split wide account rows into four tables and upsert each on its own id, parents before children."""
-    write = partial(upsert_records, target=target, run=run)
-    write(tables.ACCOUNT, records.account_records(accounts), former=former)
-    concurrently(
-        target.spark,
-        [
-            partial(write, tables.BILLING, records.billing_records(accounts, run.load_date)),
-            partial(write, tables.PREMISE, records.premise_records(accounts, run.load_date)),
-        ],
-    )
-    write(tables.METER, records.meter_records(accounts))
+    changes = {
+        tables.ACCOUNT: keep_deleted_inactive(records.account_records(accounts), tables.ACCOUNT, target, former),
+        tables.BILLING: records.billing_records(accounts, run.load_date),
+        tables.PREMISE: records.premise_records(accounts, run.load_date),
+        tables.METER: records.meter_records(accounts),
+    }
+    preparations = [partial(target.prepare, table, run.stamp(rows)) for table, rows in changes.items()]
+    for finish in concurrently(target.spark, preparations):
+        finish()
 
 
 def write_usage(usage: DataFrame, target: Target, run: Run, former: DataFrame | None = None) -> None:

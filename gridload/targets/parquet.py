@@ -3,14 +3,14 @@
     tgt_monthly_usage/part=2026-05/    usage by billing month
     tgt_customer/part=3-of-64/         customers and accounts by a hash of their key
 
-A merge writes the partitions that it touches to `_incoming`, and only then moves them into place. The files that
-they replace go to `_superseded`. Nothing is ever deleted.
+A merge writes the partitions that it touches under `_writing`. It counts once that folder is renamed to
+`_incoming`, from where they move into place. The files that they replace go to `_superseded`. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +28,6 @@ FEWEST_BUCKETS = 4
 
 _UNDIVIDED = "'all'"
 
-# A cluster may have turned the marker off, and then no write would ever count.
-_WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 class ParquetTarget(Target):
     """Target tables under one folder of a file system that all executors share.
@@ -52,17 +49,34 @@ class ParquetTarget(Target):
     def upsert(
         self, table: Table, changes: DataFrame, compute_once: bool = False, former: DataFrame | None = None
     ) -> None:
+        with working_scratch(self.spark) as scratch:
+            if compute_once and (table.bucketed or self._current(table)):
+                changes = scratch.stage(table.conform(changes))
+            self.prepare(table, changes, former)()
+
+    def prepare(self, table: Table, changes: DataFrame, former: DataFrame | None = None) -> Callable[[], None]:
         self._move_in(table)
-        current = self._current(table)
+        write = f"{table.name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.folder}/_writing/{write}"
         with working_scratch(self.spark) as scratch:
-            changes = table.conform(changes, complete=not current)
-            if compute_once and (current or table.bucketed):
-                changes = scratch.stage(changes)
-            if current:
-                self._merge(table, current, changes, former, scratch)
+            if current := self._current(table):
+                changes = table.conform(changes)
+                if not (touched := self._touched(table, current, changes, former)):
+                    return lambda: None
+                rows = self._merged(table, current, touched, changes, scratch)
             else:
-                self._write(table, _gathered(table, changes, self._first_label(table, changes)))
-        self._move_in(table)
+                changes, touched = table.conform(changes, complete=True), set()
+                rows = _gathered(table, changes, self._first_label(table, changes))
+            rows.write.partitionBy("part").parquet(folder)
+        # A partition whose last row has moved away gets no files, but must still replace its predecessor.
+        for partition in touched:
+            filesystem.make_folder(self.spark, f"{folder}/part={partition}")
+
+        def finish() -> None:
+            filesystem.move(self.spark, folder, f"{self.folder}/_incoming/{write}")
+            self._move_in(table)
+
+        return finish
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that writes have replaced, oldest first. A retention job may delete them."""
@@ -75,22 +89,23 @@ class ParquetTarget(Target):
             return _bucket_label(table, self.buckets or FEWEST_BUCKETS)
         return _bucket_label(table, max(FEWEST_BUCKETS, rows.count() // ROWS_PER_BUCKET))
 
-    def _merge(
-        self, table: Table, current: dict[str, str], changes: DataFrame, former: DataFrame | None, scratch: Scratch
-    ) -> None:
-        """Rewrite the partitions that the changes fall in, and those that a changed row leaves.
+    def _touched(self, table: Table, current: dict[str, str], changes: DataFrame, former: DataFrame | None) -> set[str]:
+        """The partitions that the changes fall in, and those that a changed row leaves."""
+        places = [changes]
+        if not set(table.placed_by) <= set(table.key):
+            if former is None:
+                former = self._scan(table, current, current).join(changes, list(table.key), "left_semi")
+            places.append(former)
+        return _partitions_of(union_all(rows.select(*table.placed_by) for rows in places), _label(table, current))
+
+    def _merged(
+        self, table: Table, current: dict[str, str], touched: set[str], changes: DataFrame, scratch: Scratch
+    ) -> DataFrame:
+        """The labelled new rows of the touched partitions.
 
         Where Spark can broadcast the overwritten keys, the other rows are copied from file to file without a shuffle.
         """
         key, label = list(table.key), _label(table, current)
-        places = [changes]
-        if not set(table.placed_by) <= set(key):
-            everywhere = self._scan(table, current, current)
-            places.append(everywhere.join(changes, key, "left_semi") if former is None else former)
-        touched = _partitions_of(union_all(rows.select(*table.placed_by) for rows in places), label)
-        if not touched:
-            return
-
         stored = self._scan(table, current, touched)
         kept = merge.kept_on_update(stored, changes, table.insert_only)
         overwritten, leaving = prefiltered(stored, changes, key), changes.select(*key)
@@ -100,16 +115,8 @@ class ParquetTarget(Target):
         untouched = table.conform(merge.missing_from(leaving, stored, key))
         written = table.conform(merge.carry_over(changes, overwritten, key, kept))
         if table.placed_by and fits_broadcast(leaving) and not fits_broadcast(stored):
-            self._write(table, _labelled(untouched, label).union(_gathered(table, written, label)), touched)
-        else:
-            self._write(table, _gathered(table, untouched.union(written), label), touched)
-
-    def _write(self, table: Table, rows: DataFrame, replaced: Collection[str] = ()) -> None:
-        folder = f"{self.folder}/_incoming/{table.name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        # A partition whose last row has moved away gets no files, but must still replace its predecessor.
-        for partition in replaced:
-            filesystem.make_folder(self.spark, f"{folder}/part={partition}")
-        rows.write.options(**_WITH_MARKER).mode("append").partitionBy("part").parquet(folder)
+            return _labelled(untouched, label).union(_gathered(table, written, label))
+        return _gathered(table, untouched.union(written), label)
 
     def _move_in(self, table: Table) -> None:
         """Put a finished write's partitions in place. If the job dies half way, the next write carries on."""
@@ -123,7 +130,7 @@ class ParquetTarget(Target):
             filesystem.move(self.spark, f"{self.folder}/_incoming/{table.name}/{write}", f"{aside}/_write")
 
     def _finished_writes(self, table: Table) -> list[str]:
-        return sorted(marker.split("/")[-2] for marker in self._find(f"_incoming/{table.name}/*/_SUCCESS"))
+        return sorted(folder.rpartition("/")[2] for folder in self._find(f"_incoming/{table.name}/*"))
 
     def _current(self, table: Table) -> dict[str, str]:
         """Each partition's folder, even if it is still on its way in."""

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,3 +50,10 @@ class Target(ABC):
         An update can move a row to another partition. A caller that has looked up the stored rows already passes
         their partition columns as `former`, and saves the target searching all its partitions for them again.
         """
+
+    def prepare(self, table: Table, changes: DataFrame, former: DataFrame | None = None) -> Callable[[], None]:
+        """Do as much of an `upsert` as can be done without its showing, and return the rest of it.
+
+        Several tables can then be prepared side by side, and still change in a given order.
+        """
+        return partial(self.upsert, table, changes, former=former)

@@ -74,7 +74,7 @@ def test_one_changed_row_rewrites_one_of_the_buckets_that_the_table_began_with(s
     assert rows_of(spark.read.parquet(f"{target.folder}/bucketed"), "count(*)", "sum(amount)") == [(100, 101)]
 
 
-@pytest.mark.parametrize("moves_done", range(5))
+@pytest.mark.parametrize("moves_done", range(1, 6))
 def test_a_finished_write_counts_whole_even_if_the_job_dies_while_moving_it_in(target, moves_done):
     put(target, BILLS, ("a", "2026-03", 1), ("b", "2026-04", 1))
     moves = iter([*[filesystem.move] * moves_done, Mock(side_effect=Crash)])
