@@ -7,7 +7,7 @@ the shards are made such that all copies of a window meet in one:
 2. An anchor's *home* is the stretch of text where it first occurs. Neighbouring segments mostly share their home,
    and travel there as one passage.
 3. A home that draws too much is relieved. Its identical passages are reduced to the first; if that isn't enough,
-   they are dealt out by anchor, and at last window by window.
+   they are dealt out by ever longer anchors, and at last window by window.
 4. Homes are packed into shards. Each shard's suffix array and common prefixes show the equal windows.
 
 Hashes only route. Whether two windows are equal is always decided on their bytes.
@@ -71,6 +71,12 @@ class RepeatSearch:
         if not anchors.SHORTEST_ANCHOR <= self.anchor_bytes <= self.window:
             raise ValueError(f"anchor_bytes must lie between {anchors.SHORTEST_ANCHOR} and the window.")
 
+    @property
+    def relief_anchors(self) -> list[int]:
+        """Rising anchor lengths. Passages that share a line part as soon as the anchor is longer than the line."""
+        slack = self.window - self.anchor_bytes
+        return sorted({self.anchor_bytes, self.window - slack // 2, self.window - slack // 6, self.window})
+
 
 def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """Find, in `doc_id` and `text`, each UTF-8 byte covered by a window that also starts earlier.
@@ -188,22 +194,23 @@ def _relieve_crowded_homes(
 ) -> tuple[DataFrame, list[DataFrame]]:
     """The passages that are left to sort, in homes of bounded size, and the spans of those that were whole copies."""
     settled, copies = [], []
-    for anchor_bytes in (None, search.anchor_bytes, search.window):
+    for anchor_bytes in (None, *search.relief_anchors):
         sizes = passages.groupBy("home").agg(F.sum(F.length("data")).alias("size"))
         crowded = work.stage(sizes.where(F.col("size") > search.home_bytes).select("home"))
         if crowded.isEmpty():
-            break
+            return union_all([*settled, passages]), copies
         settled.append(passages.join(crowded, "home", "left_anti"))
         pieces = passages.join(crowded, "home", "left_semi")
         if anchor_bytes:
             recut = partial(_pieces_by_anchor, window=search.window, anchor_bytes=anchor_bytes)
-            pieces = map_batches(pieces, recut, _PASSAGES)
+            pieces = work.stage(map_batches(pieces, recut, _PASSAGES))
         place = F.struct(*_DOCUMENT, "start")
-        firsts = work.stage(pieces.groupBy("home", "data").agg(F.min(place).alias("first")))
-        later = pieces.join(firsts, ["home", "data"]).where(place > F.col("first"))
+        firsts = work.stage(pieces.groupBy("home", "data").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+        later = pieces.join(firsts.where("n > 1"), ["home", "data"]).where(place > F.col("first"))
         copies.append(later.selectExpr(*_DOCUMENT, "start", "start + length(data) AS stop"))
         passages = firsts.select("home", "first.*", "data")
-    return union_all([*settled, passages]), copies
+    # What is left by now are single windows that all differ.
+    return union_all(settled), copies
 
 
 def _pieces_by_anchor(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> Iterator[Columns]:
