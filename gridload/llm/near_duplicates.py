@@ -26,6 +26,7 @@ from gridload.llm.runtime import (
     Columns,
     Workspace,
     identified_texts,
+    identity,
     map_partitions,
     stage_result,
     unused_name,
@@ -82,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The first document of each class, with all its columns. Rows equal in id and text are reduced to one."""
     firsts = without_documents(docs, near_duplicate_classes(docs, similarity).where("NOT kept"))
     copy = unused_name(docs, "copy")
-    number = F.row_number().over(Window.partitionBy("doc_id", variant()).orderBy("doc_id"))
+    number = F.row_number().over(Window.partitionBy(*identity(F.col("doc_id"), variant())).orderBy("doc_id"))
     return firsts.withColumn(copy, number).where(F.col(copy) == 1).drop(copy)
 
 

@@ -94,11 +94,16 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), variant().alias("variant"), utf8().alias("text"))
 
 
+def identity(doc_id: Column, text_hash: Column) -> list[Column]:
+    """Keys without nulls for a document. A join and a window on the same keys share one shuffle."""
+    return [F.coalesce(doc_id.cast("long"), F.lit(0)), doc_id.isNull(), text_hash]
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs` whose `doc_id` and `variant` aren't in `unwanted`."""
-    doc_id, text_hash = unused_name(docs, "unwanted_id"), unused_name(docs, "unwanted_variant")
-    keys = unwanted.select(F.col("doc_id").alias(doc_id), F.col("variant").alias(text_hash))
-    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col(doc_id)) & (variant() == F.col(text_hash)), "left_anti")
+    names = [unused_name(docs, f"unwanted_{name}") for name in ("id", "variant")]
+    keys = zip(identity(F.col("doc_id"), variant()), identity(*map(F.col, names)), strict=True)
+    return docs.join(unwanted.select("doc_id", "variant").toDF(*names), [own == other for own, other in keys], "anti")
 
 
 def unused_name(df: DataFrame, name: str) -> str:

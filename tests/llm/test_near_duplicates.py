@@ -10,8 +10,10 @@ import pytest
 from gridload.llm import queries
 from gridload.llm.minhash import Similarity, sketch
 from gridload.llm.near_duplicates import BLOCK_SHINGLES, drop_near_duplicates, near_duplicate_classes
+from gridload.scratch import stage
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, numbered, prose, sample_rows, with_clashes
+from tests.plans import physical_plan
 
 RESULT = ["doc_id", "n_shingles", "component_id", "kept"]
 
@@ -62,12 +64,14 @@ def test_pruning_is_sharp_and_keeps_within_its_miss_probability():
     assert Similarity(miss_probability=0.01).least_matches[0] > similarity.least_matches[0]
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns_after_one_shuffle(spark, with_settings):
     text, other = prose(7, 100), prose(8, 100)
     one_class_by_its_id = [(8, edited(text, 1, 1)), (8, prose(9, 100))]
     rows = [(-5, text), (-5, text), *one_class_by_its_id, (9, text), (9, other), (None, text), (3, None), (4, None)]
-    docs = with_clashes(documents(spark, rows), "kept", "copy", "unwanted_id", "signature")
+    docs = stage(with_clashes(documents(spark, rows), "kept", "copy", "unwanted_id", "signature"))
     kept = drop_near_duplicates(docs)
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert physical_plan(kept, "simple").partition("FileScan")[0].count("Exchange") == 1
     assert kept.columns == docs.columns
     assert by_id(kept, "doc_id", "text") == {-5: text, 9: other, None: text, 3: None, 4: None}
 
