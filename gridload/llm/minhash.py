@@ -72,22 +72,26 @@ class Similarity:
 
 def sketch(texts: Sequence[bytes], similarity: Similarity) -> Columns:
     """Each text's `n_shingles`, a 128-bit `digest` of its set, and its `signature`."""
-    width = similarity.shingle_words
-    words = Words(texts, LOWER_CASE)
-    per_text = np.split(words.ngrams(width)[1], np.cumsum(words.ngram_counts(width))[:-1])
     multipliers = scramble(np.arange(1, similarity.hashes + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | 1
+    sets = hashed_shingles(texts, similarity.shingle_words)
+    return {
+        "n_shingles": [len(hashes) for hashes in sets],
+        "digest": [xxhash.xxh3_128_digest(hashes) for hashes in sets],
+        "signature": [_signature(hashes, multipliers) for hashes in sets],
+    }
+
 
+def hashed_shingles(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
+    """Each text's `shingle_set`, as sorted 64-bit hashes."""
+    words = Words(texts, LOWER_CASE)
+    per_text = np.split(words.ngrams(width)[1], np.cumsum(words.ngram_counts(width))[:-1])
     sets = []
     for text, count, hashes in zip(texts, words.counts, per_text, strict=True):
         if 0 < count < width:
             hashes = np.array([xxhash.xxh3_64_intdigest(b" ".join(text.lower().split()))], np.uint64)
         hashes.sort()
         sets.append(hashes[opens_run(hashes)])
-    return {
-        "n_shingles": [len(hashes) for hashes in sets],
-        "digest": [xxhash.xxh3_128_digest(hashes) for hashes in sets],
-        "signature": [_signature(hashes, multipliers) for hashes in sets],
-    }
+    return sets
 
 
 def _signature(hashes: np.ndarray, multipliers: np.ndarray) -> bytes:

@@ -6,6 +6,8 @@
 3. A neighbourhood is dealt into blocks of bounded size, and a task decides the pairs within each.
 4. Pairs between blocks are then decided too, except those that both lie in the neighbourhood's largest component
    by now. A huge group of near copies thus costs in proportion to its size, and no candidate is dropped.
+5. A neighbourhood that is still in many pieces, such as the pages of one template, is a *crowd*. Before its pairs
+   between blocks are formed, an exact bound on each member's overlap rules out those that can't be links.
 
 Pairs exist only inside tasks, which return just the links that connect something new.
 """
@@ -16,12 +18,13 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridload.functions.frames import aggregate
-from gridload.llm.minhash import BAND_BYTES, MOST_BANDS, Similarity, Tile, sketch
+from gridload.llm.minhash import BAND_BYTES, MOST_BANDS, Similarity, Tile, hashed_shingles, sketch
 from gridload.llm.runtime import (
     Columns,
     Workspace,
@@ -44,6 +47,8 @@ from gridload.operators.ranking import latest_per_key
 BLOCK_SHINGLES = 300_000
 # Every document weighs this much more, which bounds the rows of a block of short ones.
 _ROW_SHINGLES = 512
+# Setting more blocks of strays than this against each other costs more than a shuffle of their shingles.
+_CROWD_BLOCKS = 4
 
 _TILE_ROWS = "tile long, block long, doc_id long, component long, bands long, n_shingles long, signature binary"
 _TILES_PER_BATCH = 64
@@ -97,13 +102,23 @@ def _components(
     blocks = f"least(count(*), ceil(sum(weight) / {block_shingles})) AS blocks"
     sizes = work.stage(aggregate(members, ["pivot"], blocks).where("blocks > 1"))
 
-    roots = connected_components(_links(_tiles_within_blocks(members, sizes), member_texts, similarity), work)
+    def linked(roots: DataFrame, tiles: DataFrame) -> DataFrame:
+        links = work.stage(_links(tiles, member_texts, similarity))
+        return roots if links.isEmpty() else connected_components(roots.union(links), work)
+
+    apart = members.withColumn("component", F.col("doc_id"))
+    roots = connected_components(_links(_tiles_within_blocks(apart, sizes), member_texts, similarity), work)
     if sizes.isEmpty():
         return roots
-    divided = members.join(sizes, "pivot", "left_semi").join(roots.toDF("doc_id", "root"), "doc_id", "left")
-    divided = work.stage(divided.withColumn("component", F.coalesce("root", "doc_id")))
-    bridges = work.stage(_links(_tiles_between_blocks(divided, block_shingles, work), member_texts, similarity))
-    return roots if bridges.isEmpty() else connected_components(roots.union(bridges), work)
+    divided = members.join(sizes, "pivot", "left_semi")
+    unsettled = _with_strays(_with_components(divided, roots), block_shingles, work)
+    in_crowds = unsettled.where("is_crowd AND is_stray").select("doc_id")
+    if not in_crowds.isEmpty():
+        roots = linked(roots, _tiles_within_blocks(_with_components(_in_any_band(members, in_crowds), roots), sizes))
+        unsettled = _with_strays(_with_components(divided, roots), block_shingles, work)
+        thinned = _thin_crowds(unsettled.where("is_crowd"), member_texts, similarity, work)
+        unsettled = unsettled.where("NOT is_crowd").unionByName(thinned)
+    return linked(roots, _tiles_between_blocks(unsettled, block_shingles, work))
 
 
 def _neighbourhoods(representatives: DataFrame, bands: int) -> DataFrame:
@@ -124,27 +139,78 @@ def _tiles_within_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
     return (
         members.join(sizes, "pivot", "left")
         .fillna({"blocks": 1})
-        .selectExpr("*", "doc_id AS component", f"explode({own_blocks}) AS block")
+        .selectExpr("*", f"explode({own_blocks}) AS block")
         .selectExpr("*", "xxhash64(pivot, block) AS tile")
     )
 
 
-def _tiles_between_blocks(members: DataFrame, block_shingles: int, work: Workspace) -> DataFrame:
-    """Tiles that set the *strays*, which lie outside a neighbourhood's largest component, against all its members.
+def _with_components(members: DataFrame, roots: DataFrame) -> DataFrame:
+    rooted = members.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    return rooted.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
-    Strays fill the first blocks, and the largest component the rest.
-    """
+
+def _with_strays(members: DataFrame, block_shingles: int, work: Workspace) -> DataFrame:
+    """Add `is_stray`, for members outside their neighbourhood's largest component, and `is_crowd` where many are."""
+    members = work.stage(members)
     components = aggregate(members, ["pivot", "component"], "sum(weight) AS weight")
+    largest = "max_by(component, struct(weight, component)) AS largest"
+    is_crowd = f"sum(weight) - max(weight) > {_CROWD_BLOCKS * block_shingles} AS is_crowd"
+    shapes = work.stage(aggregate(components, ["pivot"], largest, is_crowd))
+    return members.join(shapes, "pivot").selectExpr("*", "component <> largest AS is_stray").drop("largest")
+
+
+def _in_any_band(members: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The pivots and the `chosen` documents, with their pairs open to every tile in which they meet.
+
+    Near copies that first meet in a crowd are mostly dealt into different blocks there. Until they are linked in
+    another bucket, each seems to have all its shingles in common with the rest.
+    """
+    others = members.where("doc_id <> pivot").join(chosen, "doc_id", "left_semi")
+    return members.where("doc_id = pivot").unionByName(others).withColumn("bands", F.expr("~0L"))
+
+
+def _thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """The members that could still link two components. Every such link has a stray at one end.
+
+    A member has some shingles in common with other components, and the rest alone. With a threshold t, a link needs
+    (1 - t) * overlap >= t * (the shingles that only one end has). So both its ends have (1 - t) * common >= t * alone,
+    and one has twice that. The members with twice that become the strays, if they weigh less than the present ones.
+    """
+
+    def could_link(ends: int) -> str:
+        return f"{100 - similarity.min_percent} * common >= {ends * similarity.min_percent} * (n_shingles - common)"
+
+    common = _common_shingles(members.select("doc_id", "component").distinct().join(texts, "doc_id"), similarity, work)
+    possible = work.stage(members.join(common, "doc_id").where(could_link(1)))
+    is_lighter = f"sum(IF({could_link(2)}, weight, 0)) < sum(IF(is_stray, weight, 0)) AS is_lighter"
+    choices = work.stage(aggregate(possible, ["pivot"], is_lighter))
+    is_stray = F.expr(f"IF(is_lighter, {could_link(2)}, is_stray)")
+    return possible.join(choices, "pivot").withColumn("is_stray", is_stray).select(members.columns)
+
+
+def _common_shingles(docs: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
+    """How many shingles each `doc_id` has in `common` with documents of another `component`, where it has any."""
+
+    def measure(texts: list[bytes]) -> Columns:
+        return {"shingles": [hashes.view(np.int64) for hashes in hashed_shingles(texts, similarity.shingle_words)]}
+
+    hashed = work.stage(with_text_measures(docs, "text", measure, "shingles array<long>").drop("text"))
+    shingles = hashed.selectExpr("doc_id", "component", "explode(shingles) AS shingle")
+    common = aggregate(shingles, ["shingle"], "min(component) < max(component) AS is_common").where("is_common")
+    return aggregate(shingles.join(work.stage(common), "shingle", "left_semi"), ["doc_id"], "count(*) AS common")
+
+
+def _tiles_between_blocks(members: DataFrame, block_shingles: int, work: Workspace) -> DataFrame:
+    """Tiles that set a neighbourhood's strays, which fill its first blocks, against all its members."""
     layouts = aggregate(
-        components,
+        members,
         ["pivot"],
-        "max_by(component, struct(weight, component)) AS largest",
-        f"ceil((sum(weight) - max(weight)) / {block_shingles}) AS stray_blocks",
-        f"ceil(max(weight) / {block_shingles}) AS other_blocks",
+        f"ceil(sum(IF(is_stray, weight, 0)) / {block_shingles}) AS stray_blocks",
+        f"ceil(sum(IF(is_stray, 0, weight)) / {block_shingles}) AS other_blocks",
     )
-    block = """IF(component = largest,
-        stray_blocks + pmod(xxhash64(pivot, doc_id), other_blocks), pmod(xxhash64(pivot, doc_id), stray_blocks))"""
-    partners = "sequence(0, stray_blocks - 1 + IF(component = largest, 0, other_blocks))"
+    block = """IF(is_stray,
+        pmod(xxhash64(pivot, doc_id), stray_blocks), stray_blocks + pmod(xxhash64(pivot, doc_id), other_blocks))"""
+    partners = "sequence(0, stray_blocks - 1 + IF(is_stray, other_blocks, 0))"
     return (
         members.join(work.stage(layouts.where("stray_blocks > 0")), "pivot")
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")

@@ -7,7 +7,7 @@ from math import comb
 import numpy as np
 import pytest
 
-from gridload.llm import queries
+from gridload.llm import near_duplicates, queries
 from gridload.llm.minhash import Similarity, sketch
 from gridload.llm.near_duplicates import BLOCK_SHINGLES, drop_near_duplicates, near_duplicate_classes
 from gridload.scratch import stage
@@ -40,6 +40,24 @@ def test_a_large_ragged_group_and_a_chain_lose_no_link_however_they_are_split(sp
     assert by_id(near_duplicate_classes(numbered(spark, texts), block_shingles=block_shingles), *RESULT) == expected
 
 
+def test_pages_of_one_template_lose_no_link_and_few_are_set_against_the_rest(spark, monkeypatch):
+    template, strays = prose(10, 94), set()
+    own_words = [*[40] * 100, *[31] * 20, *[22] * 100, 21, 16, 15, 15, 9]
+    pages = [" ".join([template, *(f"w{page}x{at}" for at in range(own))]) for page, own in enumerate(own_words)]
+    texts = [*pages, *(f"{page} the end" for page in pages[:30])]
+    tiles_between_blocks = near_duplicates._tiles_between_blocks
+
+    def noting_strays(members, *settings):
+        strays.update(row.doc_id for row in members.where("is_crowd AND is_stray").select("doc_id").collect())
+        return tiles_between_blocks(members, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_tiles_between_blocks", noting_strays)
+    expected = brute_force.near_duplicate_classes(dict(enumerate(texts)))
+    assert [expected[page][1] for page in range(219, 225)] == [219, *[220] * 5]
+    assert by_id(near_duplicate_classes(numbered(spark, texts), block_shingles=2_000), *RESULT) == expected
+    assert strays == {222, 223, 224}
+
+
 def test_the_sample_matches_brute_force(spark, data_dir):
     expected = brute_force.near_duplicate_classes(dict(sample_rows(data_dir, "documents", "doc_id", "text")))
     assert by_id(queries.near_duplicates(spark, str(data_dir / "sf0.001"))) == expected
