@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridload.functions.frames import aggregate
 from gridload.functions.sql import literal
-from gridload.llm.runtime import text_or_empty, with_fields
+from gridload.llm.runtime import stage_result, text_or_empty, with_fields, workspace
+from gridload.operators.ranking import number_rows
 
 TURNS_PER_PART = 1024
 LEARNED_ROLE = "assistant"
@@ -24,6 +26,9 @@ BLOCKS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assista
 OTHER_ROLE, OTHER_TEXT, OTHER_END = "[ROLE]", "[TEXT]", "[/ROLE]"
 MARKERS = (BEGIN, MORE, *(marker for pair in BLOCKS.values() for marker in pair), OTHER_ROLE, OTHER_TEXT, OTHER_END)
 
+_PART = ["conv_id", "part", "n_parts"]
+_TURN_ORDER = ["is_unnumbered", "turn", "role", "text"]
+
 _MARKER_TAIL = "|".join(re.escape(marker[1:]) for marker in MARKERS)
 _TO_ESCAPE = literal(rf"([<\[])(?=\\*+(?:{_MARKER_TAIL}))")
 _ESCAPED = literal(rf"([<\[])\\(?=\\*+(?:{_MARKER_TAIL}))")
@@ -72,32 +77,44 @@ _LOSS_SPANS = f"""aggregate(
     done -> done.spans)"""
 
 
-def part_number(turns_per_part: int = TURNS_PER_PART) -> Column:
-    """The part of its conversation that a turn is in. A turn without a number is in part 0."""
-    return F.expr(f"coalesce(CAST(turn AS long) DIV {turns_per_part}, 0)")
-
-
 def format_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """From rows of `conv_id`, `turn`, `role` and `text`: `conv_id`, `part`, the formatted `text` and `loss_spans`.
+    """From rows of `conv_id`, `turn`, `role` and `text`: `conv_id`, `part`, `n_parts`, `text` and `loss_spans`.
 
-    The spans give the `start`, from 0, and the `length` in code points of each assistant text. Turn numbers below
-    `turns_per_part` make part 0, and so on, so that no task has to hold a runaway conversation whole.
+    The spans give the `start`, from 0, and the `length` in code points of each assistant text. A conversation's first
+    `turns_per_part` turns make part 0, and so on, so that no task has to hold a runaway one whole.
 
-    A null text or role counts as empty. Turns without a number end their part, and ties go by role, then text.
-    A repeated row is a turn of its own. Rows without a `conv_id` form one conversation.
+    A null text or role counts as empty. Turns without a number come last, and ties go by role, then text. Gaps in
+    the numbers mean nothing. A repeated row is a turn of its own. Rows without a `conv_id` form one conversation.
     """
-    fields = F.col("turn").isNull().alias("is_unnumbered"), F.col("turn").cast("long").alias("turn")
-    turn = F.struct(*fields, text_or_empty("role").alias("role"), text_or_empty().alias("text"))
+    number = F.col("turn").isNull().alias("is_unnumbered"), F.col("turn").cast("long").alias("turn")
+    rows = turns.select("conv_id", *number, text_or_empty("role").alias("role"), text_or_empty().alias("text"))
     return (
-        turns.select("conv_id", part_number(turns_per_part).alias("part"), turn.alias("turn"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .selectExpr("conv_id", "part", f"{_MERGED_BLOCKS} AS blocks")
-        .selectExpr("conv_id", "part", f"{_PIECES} AS pieces")
-        .selectExpr("conv_id", "part", f"{_TEXT} AS text", f"{_LOSS_SPANS} AS loss_spans")
+        _with_parts(rows, turns_per_part)
+        .groupBy(*_PART)
+        .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
+        .selectExpr(*_PART, f"{_MERGED_BLOCKS} AS blocks")
+        .selectExpr(*_PART, f"{_PIECES} AS pieces")
+        .selectExpr(*_PART, f"{_TEXT} AS text", f"{_LOSS_SPANS} AS loss_spans")
     )
 
 
+def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add `part` and `n_parts`. Only the turns of long conversations are ranked, each range of them in its own task."""
+    whole = rows.selectExpr("*", "0L AS part", "1L AS n_parts")
+    sizes = aggregate(rows, ["conv_id"], "count(*) AS n_turns")
+    long_ids = stage_result(sizes.where(f"n_turns > {turns_per_part}").selectExpr("conv_id AS long_id"))
+    if long_ids.isEmpty():
+        return whole
+    is_long = F.expr("conv_id <=> long_id")
+    with workspace(rows.sparkSession) as work:
+        untied = rows.join(long_ids, is_long, "left_semi").withColumn("tie", F.monotonically_increasing_id())
+        ranked = number_rows(work.stage(untied), "place", ["conv_id", *_TURN_ORDER, "tie"])
+    extents = aggregate(ranked, ["conv_id"], "min(place) AS first", f"ceil(count(*) / {turns_per_part}) AS n_parts")
+    divided = ranked.join(stage_result(extents.withColumnRenamed("conv_id", "long_id")), is_long)
+    parted = divided.selectExpr(*rows.columns, f"(place - first) DIV {turns_per_part} AS part", "n_parts")
+    return whole.join(long_ids, is_long, "left_anti").unionByName(parted)
+
+
 def read_back(formatted: DataFrame) -> DataFrame:
     """From `text` and `loss_spans` alone, add the `turns` (`role`, `text`) and the `loss_text`, both unescaped."""
     endings = "|".join(map(re.escape, [*(closing for _, closing in BLOCKS.values()), OTHER_END]))

@@ -24,7 +24,7 @@ from gridload.llm.near_duplicates import near_duplicate_classes
 from gridload.llm.packing import pack_documents
 from gridload.llm.quality import judge_quality
 from gridload.llm.repeats import remove_repeats
-from gridload.llm.runtime import Columns, map_partitions, stage_result
+from gridload.llm.runtime import Columns, map_partitions
 from gridload.sources.schemas import ddl
 from gridload.sources.source import table_path
 
@@ -67,15 +67,14 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     parts = chat.read_back(chat.format_conversations(turns)).selectExpr(
         "conv_id",
         "part",
+        "n_parts",
         "CAST(size(turns) AS long) AS n_turns",
         r"concat_ws('', transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))) AS turns",
         "CAST(length(loss_text) AS long) AS loss_chars",
         "loss_text AS loss",
         "CAST(length(text) AS long) AS formatted_chars",
     )
-    divided = stage_result(turns.where(chat.part_number() != 0).selectExpr("conv_id AS divided_id").distinct())
-    is_divided = F.expr("conv_id <=> divided_id")
-    digests = parts.join(divided, is_divided, "left_anti").selectExpr(
+    digests = parts.where("n_parts = 1").selectExpr(
         "conv_id",
         "n_turns",
         "sha2(turns, 256) AS turns_sha256",
@@ -83,9 +82,10 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         "sha2(loss, 256) AS loss_sha256",
         "formatted_chars",
     )
+    divided = parts.where("n_parts > 1")
     if divided.isEmpty():
         return digests
-    others = parts.join(divided, is_divided, "left_semi").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    others = divided.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return digests.union(map_partitions(others, _digest_in_turn, ddl(dict(digests.dtypes))))
 
 

@@ -67,5 +67,22 @@ def test_a_runaway_conversation_is_formatted_in_parts_and_digested_whole(spark):
         assert digests[conv_id] == (len(said), digest(transcript), len(learned), digest(learned))
 
 
+def test_parts_follow_the_order_of_turns_however_they_are_numbered(spark):
+    numbers = {1: [-5_000, 0, 10**12], 2: [7] * 10, None: [None] * 9}
+    rows = [(key, turn, "user", str(at // 3)) for key, own in numbers.items() for at, turn in enumerate(own)]
+    restored = chat.read_back(chat.format_conversations(turns(spark, rows), turns_per_part=4)).collect()
+    assert {(row.conv_id, row.part, row.n_parts): "".join(turn.text for turn in row.turns) for row in restored} == {
+        (1, 0, 1): "000",
+        **{(2, part, 3): texts for part, texts in enumerate(["0001", "1122", "23"])},
+        **{(None, part, 3): texts for part, texts in enumerate(["0001", "1122", "2"])},
+    }
+
+
+def test_short_conversations_are_digested_without_python(spark):
+    digests = queries.conversation_digests(turns(spark, [(1, 0, "user", "a"), (1, 10**9, "assistant", "b")]))
+    assert not re.search("Python|Pandas|Arrow", physical_plan(digests))
+    assert by_id(digests, "conv_id", "n_turns") == {1: 2}
+
+
 def test_no_turns_give_no_conversations(spark):
     assert queries.conversation_digests(turns(spark, [])).collect() == []
