@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 from gridload.llm.arrays import ranges, starts_of
 
 ID_TYPE = np.dtype("<u4")
-# More text at once means fewer distinct pieces per byte.
-BLOCK_BYTES = 1 << 22
+# More text at once means fewer distinct pieces per byte, but its working arrays are some forty times its size.
+BLOCK_BYTES = 1 << 21
 
 _MOST_CACHED_PIECES = 500_000
 # Letters up to the end of Cyrillic, on which all versions of Unicode in use agree.

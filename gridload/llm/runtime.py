@@ -151,7 +151,14 @@ def map_partitions(
     ship_library(df.sparkSession)
     schema = StructType.fromDDL(ddl)
     layout = to_arrow_schema(schema)
-    return df.mapInArrow(lambda batches: (pa.record_batch(columns, layout) for columns in work(batches)), schema)
+
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(batches):
+            yield pa.record_batch(columns, layout)
+            # Arrow keeps what it frees, out of numpy's reach, and a worker lives on through all later jobs.
+            pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(made, schema)
 
 
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Columns]], ddl: str) -> DataFrame:
