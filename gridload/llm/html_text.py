@@ -3,7 +3,7 @@
 With its markup stripped, a page is a list of lines, and its layout leaves blank ones between its regions. The text
 lengths are summed over a sliding window of lines. The article lies between the first surge of that sum and the dive
 to zero after the last one (Chen Xin, "General web page text extraction based on the line block distribution
-function", 2010).
+function", 2010). A surge in another part of the layout than the greatest, such as a long comment, doesn't count.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from functools import lru_cache, partial
 from html import unescape
 from itertools import accumulate, batched
+from operator import attrgetter
+from string import digits
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -37,7 +39,8 @@ def _names(listed: str) -> frozenset[str]:
 
 
 _REGIONS = _names("article aside body center div footer form header main nav section td")
-_PROSE = _names("blockquote h1 h2 h3 h4 h5 h6 p pre")
+_SUBHEADINGS = _names("h2 h3 h4 h5 h6")
+_PROSE = _names("blockquote h1 p pre") | _SUBHEADINGS
 _OTHER_BLOCKS = _names(
     "address br caption dd details dialog dl dt fieldset figcaption figure hr li menu ol summary table th tr ul"
 )
@@ -55,6 +58,17 @@ _FURNITURE_WORDS = _names(
 )
 # A class such as `has-sidebar` describes a wrapper of the article, not a sidebar.
 _QUALIFIERS = _names("category has no tag with without")
+# A `post-header` holds the article's title, not the site's.
+_ARTICLE_WORDS = _names("article entry post story")
+# The headings with which a box announces that it holds no part of the article.
+_FURNITURE_HEADING = re.compile(
+    r"""[\W\d]* (?: (?:readers?\W*|user\ )?comments? | replies | leave\ a\ (?:comment|reply)
+        | kommentare? | commentaires? | comentarios? | related\ (?:articles|posts|stories) | advertisement ) [\W\d]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
+# How closely a page's own markup says that a line is main text.
+_UNMARKED, _IN_MAIN, _IN_ARTICLE = range(3)
 
 
 @dataclass(frozen=True)
@@ -89,38 +103,88 @@ def _main_texts(pages: Sequence[bytes], settings: LineBlocks) -> Columns:
 def main_text(html: str, settings: LineBlocks = LineBlocks()) -> str:
     """The lines of one page from the foot of the first surge, or a title just before it, to the dive after the last."""
     lines = _Stripper(settings).lines(html)
-    outside = settings.outside_weight if any(line.in_article for line in lines) else 1
-    totals = [0, *accumulate(len(line.text) * (1 if line.in_article else outside) for line in lines)]
+    mark = _closest_mark(lines)
+    lengths = (len(line.text) * (1 if line.mark >= mark else settings.outside_weight) for line in lines)
+    totals = [0, *accumulate(lengths)]
     blocks = [later - earlier for earlier, later in zip(totals, totals[settings.window :], strict=False)]
     turns = [at for at in range(1, len(blocks)) if bool(blocks[at]) != bool(blocks[at - 1])]
-    rises = [slice(foot, dive) for foot, dive in batched(turns, 2)]
+    rises = [
+        _Rise([line for line in lines[foot:dive] if line.text], max(blocks[foot:dive]), sum(blocks[foot:dive]))
+        for foot, dive in batched(turns, 2)
+    ]
     if not rises:
         return ""
-    greatest = max((blocks[rise] for rise in rises), key=sum)
-    level, bulk = min(settings.surge_chars, max(greatest)), settings.min_share * sum(greatest)
-    surges = [number for number, rise in enumerate(rises) if max(blocks[rise]) >= level and sum(blocks[rise]) >= bulk]
+    surges = _surges(rises, settings)
     first, last = surges[0], surges[-1]
-    if first and outside == 1 and not _has_title(lines[rises[first]]) and _has_title(lines[rises[first - 1]]):
+    if first and not _has_title(rises[first].lines) and _has_title(rises[first - 1].lines, min(mark, _IN_MAIN)):
         first -= 1
-    return "\n".join(line.text for line in lines[rises[first].start : rises[last].stop] if line.text)
+    return "\n".join(line.text for rise in rises[first : last + 1] for line in rise.lines)
+
+
+@dataclass(eq=False, slots=True)
+class _Region:
+    """An element that holds blocks. Those of one `kind` are reached through the same tags and names."""
+
+    parent: _Region | None = None
+    kind: int = 0
+
+    def is_akin(self, other: _Region) -> bool:
+        return self.kind == other.kind or self.parent is other or other.parent is self
 
 
 class _Line(NamedTuple):
     text: str = ""
-    in_article: bool = False
+    mark: int = _UNMARKED
+    region: _Region | None = None
+    is_prose: bool = False
     is_title: bool = False
 
 
-def _has_title(lines: Sequence[_Line]) -> bool:
-    return any(line.is_title for line in lines)
+class _Rise(NamedTuple):
+    """The lines between two zeros of the distribution, which all lie in one region."""
+
+    lines: list[_Line]
+    peak: float
+    bulk: float
+
+    @property
+    def region(self) -> _Region:
+        return self.lines[0].region
+
+
+def _closest_mark(lines: Sequence[_Line]) -> int:
+    """Articles without the title, and with under half of the text of the page's main part, are only teasers."""
+    in_main, in_article = (sum(len(line.text) for line in lines if line.mark == at) for at in (_IN_MAIN, _IN_ARTICLE))
+    if in_article > in_main or _has_title(lines, _IN_ARTICLE):
+        return _IN_ARTICLE
+    return _IN_MAIN if in_main else _UNMARKED
+
+
+def _has_title(lines: Sequence[_Line], least_mark: int = _UNMARKED) -> bool:
+    return any(line.is_title and line.mark >= least_mark for line in lines)
+
+
+def _surges(rises: Sequence[_Rise], settings: LineBlocks) -> list[int]:
+    """The numbers of the rises that count. So do paragraphs of the greatest's own region that a box has cut off."""
+    greatest = max(rises, key=attrgetter("bulk"))
+    level, bulk = min(settings.surge_chars, greatest.peak), settings.min_share * greatest.bulk
+
+    def counts(rise: _Rise) -> bool:
+        if rise.region is greatest.region and any(line.is_prose for line in rise.lines):
+            return True
+        return rise.peak >= level and rise.bulk >= bulk and rise.region.is_akin(greatest.region)
+
+    return [number for number, rise in enumerate(rises) if counts(rise)]
 
 
 @dataclass(slots=True)
 class _Element:
     tag: str
+    attributes: str = ""
     # The tag of the outermost element that makes this one no part of an article.
     furniture: str | None = None
-    in_article: bool = False
+    mark: int = _UNMARKED
+    texts_before: int = 0
     in_link: bool = False
     in_prose: bool = False
     holds_blocks: bool = False
@@ -135,6 +199,7 @@ class _Stripper:
         self._lines = list(self._gap)
         self._open, self._open_tags = [_Element("")], Counter()
         self._pending, self._link_chars = [], 0
+        self._region, self._texts = _Region(), 0
 
     def lines(self, html: str) -> list[_Line]:
         parts = _MARKUP.split(html)
@@ -159,66 +224,97 @@ class _Stripper:
         if self._pending:
             text, inside = " ".join("".join(self._pending).split()), self._open[-1]
             is_menu = not inside.in_prose and self._link_chars > self._settings.max_link_share * len(text)
-            if text and not is_menu:
-                self._lines.append(_Line(text, inside.in_article, self._open_tags["h1"] > 0))
+            if inside.tag in _SUBHEADINGS and self._announces_furniture(text, box := self._open[-2]):
+                box.furniture = box.tag
+            elif text and not is_menu:
+                self._lines.append(_Line(text, inside.mark, self._region, inside.in_prose, self._open_tags["h1"] > 0))
+                self._texts += 1
             self._pending, self._link_chars = [], 0
 
+    def _announces_furniture(self, heading: str, box: _Element) -> bool:
+        opens_box = box.tag in ("div", "section", "td") and box.texts_before == self._texts
+        return opens_box and _FURNITURE_HEADING.fullmatch(heading) is not None
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _CLOSED_BY_SIBLING and self._open[-1].tag == tag:
             self._close(tag)
         if tag == "br":
             self._end_line()
         elif tag in _BLOCKS:
+            inside = self._open[-1]
+            if inside.tag in _REGIONS and not (inside.holds_blocks or inside.mark or inside.furniture):
+                self._begin_region(inside)
             self._close("p")
-            self._begin_region(self._open[-1])
         if tag in _VOID or attributes.endswith("/") and tag not in _BLOCKS and tag != "a":
             return
         parent = self._open[-1]
-        element = _Element(tag, _furniture(tag, attributes, parent), parent.in_article)
+        element = _Element(tag, attributes, _furniture(tag, attributes, parent), parent.mark, self._texts)
         element.in_link, element.in_prose = parent.in_link or tag == "a", parent.in_prose or tag in _PROSE
-        if tag in ("article", "main") or attributes and _role(attributes) == "article":
+        if not element.furniture and (mark := _mark(tag, attributes)) > parent.mark:
+            self._end_line()
             self._begin_region(element)
-            element.in_article = True
+            element.mark = mark
         self._open.append(element)
         self._open_tags[tag] += 1
 
     def _begin_region(self, element: _Element) -> None:
-        if element.tag in _REGIONS and not (element.holds_blocks or element.in_article or element.furniture):
-            element.holds_blocks = True
-            self._lines += self._gap
+        element.holds_blocks = True
+        self._lines += self._gap
+        self._region = _Region(self._region, hash((self._region.kind, element.tag, _style(element.attributes))))
 
     def _close(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_line()
         while self._open_tags[tag]:
-            if self._open[-1].tag in _BLOCKS:
+            if self._open[-1].tag in _BLOCKS or self._open[-1].holds_blocks:
                 self._end_line()
             closed = self._open.pop()
             self._open_tags[closed.tag] -= 1
             if closed.holds_blocks:
                 self._lines += self._gap
+                self._region = self._region.parent
             if closed.tag == tag:
                 break
 
 
+def _mark(tag: str, attributes: str) -> int:
+    said = tag, _role(attributes)
+    return _IN_ARTICLE if "article" in said else _IN_MAIN if "main" in said else _UNMARKED
+
+
 def _furniture(tag: str, attributes: str, parent: _Element) -> str | None:
     """Some sites wrap the whole page in a form, and what a page calls its main part always is."""
     if tag in ("html", "body", "main") or tag == "article" and parent.furniture == "form":
         return None
     role = "header" if tag == "header" else _role(attributes)
-    is_furniture = tag in _FURNITURE_TAGS or role == "furniture" or role == "header" and not parent.in_article
+    is_furniture = tag in _FURNITURE_TAGS or role == "furniture" or role == "header" and not parent.mark
     return parent.furniture or (tag if is_furniture else None)
 
 
+def _values(attributes: str) -> dict[str, str]:
+    return {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+
+
+@lru_cache(maxsize=4096)
+def _style(attributes: str) -> tuple[str, ...]:
+    """What the parts of one article have in common: the first class, and the id without its number."""
+    values = _values(attributes)
+    return *values.get("class", "").split()[:1], values.get("id", "").rstrip(digits)
+
+
 @lru_cache(maxsize=4096)
 def _role(attributes: str) -> str | None:
-    """What the attributes of a tag say it is: the `article`, a `header`, other `furniture`, or nothing."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    if values.get("role") in ("main", "article") or values.get("itemprop") == "articlebody":
+    """What the attributes of a tag say it is: `main`, the `article`, a `header`, other `furniture`, or nothing."""
+    values = _values(attributes)
+    if values.get("itemprop") == "articlebody":
         return "article"
+    if values.get("role") in ("main", "article"):
+        return values["role"]
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return "furniture"
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     spelled = [set(re.findall("[a-z]+", name)) for name in names]
     words = set().union(*(name for name in spelled if not name & _QUALIFIERS))
-    return "furniture" if words & _FURNITURE_WORDS else "header" if "header" in words else None
+    if words & _FURNITURE_WORDS:
+        return "furniture"
+    return "header" if "header" in words and not words & _ARTICLE_WORDS else None

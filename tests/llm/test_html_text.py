@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from html import unescape
 
@@ -60,6 +61,51 @@ def test_without_any_hint_a_title_set_apart_stays_and_a_remark_below_a_long_arti
     assert main_text(html) == f"Title\n{article}"
 
 
+STORY = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>"
+REMARK = f"<div><p>A reader</p><p>{OTHER}</p></div>"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        pytest.param(f"<div>{STORY}</div><div>{REMARK * 5}</div>", id="nested comments"),
+        pytest.param(f'<div class="c1"><p>{OTHER}</p></div><div class="c2">{STORY}</div>', id="column by class"),
+        pytest.param(f'<table><tr><td id="l">{STORY}</td><td id="r"><p>{OTHER}</p></td></table>', id="column by id"),
+        pytest.param(f"<div>{STORY}</div><div><h3>12 Comments</h3><p>{OTHER * 9}</p></div>", id="announced comments"),
+        pytest.param(f"<article>{STORY}<section><h2>Kommentare (1)</h2>{REMARK}</section></article>", id="inside"),
+        pytest.param(f"<main><article>{STORY}</article>{REMARK * 5}</main>", id="beside the article"),
+        pytest.param(f"<article>{STORY}</article><section><article>{REMARK}</article></section>", id="as articles"),
+        pytest.param(f"<main><h1>Title</h1><article><p>{LONG}</p><p>{LONG}</p></article></main>", id="title in main"),
+        pytest.param(f'<div class="post-header"><h1>Title</h1></div><div><p>{LONG}<p>{LONG}</div>', id="own header"),
+    ],
+)
+def test_long_text_in_another_part_of_the_layout_goes_though_no_name_gives_it_away(html):
+    assert main_text(html) == f"Title\n{LONG}\n{LONG}"
+
+
+def test_a_short_paragraph_that_a_box_cuts_off_from_its_article_stays():
+    html = f"<div>{STORY}<div><p>A caption</p></div><p>End.</p></div><div><p>Imprint</p></div>"
+    assert main_text(html) == f"Title\n{LONG}\n{LONG}\nA caption\nEnd."
+
+
+def test_a_heading_in_the_run_of_an_article_announces_nothing():
+    assert main_text(f"<div><p>{LONG}</p><h2>Comments</h2><p>{OTHER}</p></div>") == f"{LONG}\nComments\n{OTHER}"
+
+
+def test_a_teaser_does_not_displace_the_main_part():
+    assert main_text(f"<main>{STORY}<article><p>Next week</p></article></main>") == f"Title\n{LONG}\n{LONG}"
+
+
+def test_any_soup_of_tags_gives_some_of_its_words_in_order():
+    chance = random.Random(1)
+    tags = "div p article main td h1 h2 a b br nav form section span li".split()
+    parts = [*(f"<{slash}{tag}>" for tag in tags for slash in ("", "/")), '<span role="main">', '<p role="article">']
+    for _ in range(2000):
+        html = "".join(chance.choice([chance.choice(parts), f" {number} "]) for number in range(60))
+        numbers = [int(word) for word in main_text(html).split()]
+        assert numbers == sorted(set(numbers))
+
+
 def test_the_sample_pages_give_their_articles(spark, data_dir):
     pages = dict(sample_rows(data_dir, "pages", "page_id", "html", scale="sf0.01"))
     extracted = by_id(queries.page_texts(spark, str(data_dir / "sf0.01")), "page_id", "text", "n_chars")
