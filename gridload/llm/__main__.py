@@ -14,7 +14,7 @@ from gridload.llm.html_text import extract_main_text
 from gridload.llm.licenses import scan_licenses
 from gridload.llm.near_duplicates import drop_near_duplicates
 from gridload.llm.packing import assemble_sequences, pack_documents
-from gridload.llm.quality import drop_low_quality
+from gridload.llm.quality import calibrate_bands, drop_low_quality
 from gridload.llm.repeats import strip_repeats
 from gridload.llm.token_counts import TokenFormat, count_document_tokens, list_token_files
 from gridload.session import build_session
@@ -37,6 +37,7 @@ def _parse(arguments: Sequence[str] | None) -> Namespace:
     parser.add_argument("step", choices=[*PLAIN_STEPS, *OTHER_STEPS])
     parser.add_argument("--input", required=True, help="a Parquet file or folder; for count-tokens, the token files")
     parser.add_argument("--output", required=True, help="a new folder")
+    parser.add_argument("--trusted", help="for filter: a table of good texts to fit the compression bands to")
     parser.add_argument("--labels", help="for classify: a table of doc_id and a label of 0 or 1")
     parser.add_argument("--label-column", default="quality", help="for classify")
     parser.add_argument("--benchmark", help="for decontaminate: a table of item_id and text")
@@ -54,6 +55,8 @@ def _result(spark: SparkSession, args: Namespace) -> DataFrame:
         return count_document_tokens(list_token_files(spark, args.input), TokenFormat(args.separator, args.dtype))
     rows = spark.read.parquet(args.input)
     match args.step:
+        case "filter" if args.trusted:
+            return drop_low_quality(rows, calibrate_bands(spark.read.parquet(args.trusted)))
         case "classify":
             labels = spark.read.parquet(args.labels).select("doc_id", args.label_column).toDF("doc_id", "label")
             return classify(rows, train_classifier(rows, labels))

@@ -8,7 +8,7 @@ averages out in the ratio of a whole text.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 from math import log
@@ -19,6 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridload.functions.frames import aggregate
 from gridload.llm.arrays import GOLDEN
 from gridload.llm.runtime import Columns, unused_name, with_text_measures
 from gridload.llm.words import AS_WRITTEN, SPACE, Words
@@ -70,6 +71,22 @@ class QualityRules:
         return limit.otherwise(getattr(last, side))
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """A band leaves out the share `tail` of the ratios at each end, and is then widened by the share `margin`.
+
+    Lengths are rounded to powers of two. One with fewer than `min_ratios` ratios gets no band of its own.
+    """
+
+    tail: float = 0.002
+    margin: float = 0.03
+    min_ratios: int = 100
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.tail < 0.5 and 0 <= self.margin < 1):
+            raise ValueError("tail must lie between 0 and 0.5, and margin between 0 and 1.")
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add measures of `text` and a verdict to every row, in place of any column of the same name. Nothing is shuffled.
 
@@ -106,6 +123,43 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return judge_quality(docs.select("text", F.struct("*").alias(row)), rules).where("kept").select(f"{row}.*")
 
 
+def calibrate_bands(
+    trusted: DataFrame, rules: QualityRules = QualityRules(), calibration: Calibration = Calibration()
+) -> QualityRules:
+    """`rules` with bands that fit the `text` of documents known to be good, such as code or another script.
+
+    Every text that passes the word rules counts, as often as it is repeated, and so does each of its chunks. Null and
+    empty ones don't. Ratios are tallied in thousandths, so a task hands on a few thousand counts at most.
+
+    Beyond the lengths that were measured, the bands of `rules` are scaled to join on. Without any, they stay.
+    """
+    own = "array(struct(n_bytes, compression_ratio AS ratio))"
+    chunks = f"transform(chunk_ratios, ratio -> struct({rules.chunk_bytes}L AS n_bytes, ratio AS ratio))"
+    ratios = (
+        judge_quality(trusted.select("text"), rules)
+        .selectExpr(f"inline(IF(base_failed, NULL, concat({own}, {chunks})))")
+        .selectExpr("shiftleft(1L, int(round(log2(n_bytes)))) AS n_bytes", "round(ratio, 3) AS ratio")
+    )
+    ends = f"percentile(ratio, array({calibration.tail}D, {1 - calibration.tail}D)) AS ends"
+    lengths = aggregate(ratios, ["n_bytes"], ends, "count(*) AS n").where(F.col("n") >= calibration.min_ratios)
+    fitted = [
+        Band(n_bytes, low * (1 - calibration.margin), high * (1 + calibration.margin))
+        for n_bytes, (low, high), _ in sorted(lengths.collect())
+    ]
+    if not fitted:
+        return rules
+    shorter = [band for band in _scaled_to(fitted[0], rules.bands) if band.n_bytes < fitted[0].n_bytes]
+    longer = [band for band in _scaled_to(fitted[-1], rules.bands) if band.n_bytes > fitted[-1].n_bytes]
+    return replace(rules, bands=(*shorter, *fitted, *longer))
+
+
+def _scaled_to(joint: Band, bands: Sequence[Band]) -> list[Band]:
+    """The bands, scaled so that their limits pass through those of `joint`."""
+    lengths, lows, highs = zip(*bands, strict=True)
+    low, high = (float(np.interp(log(joint.n_bytes), np.log(lengths), limits)) for limits in (lows, highs))
+    return [Band(band.n_bytes, band.low * joint.low / low, band.high * joint.high / high) for band in bands]
+
+
 def _measure(texts: Sequence[bytes], rules: QualityRules) -> Columns:
     words = Words(texts, AS_WRITTEN)
     data = np.frombuffer(words.data, np.uint8)

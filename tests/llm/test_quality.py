@@ -7,7 +7,7 @@ import random
 import textwrap
 
 from gridload.llm import queries
-from gridload.llm.quality import drop_low_quality, judge_quality
+from gridload.llm.quality import Calibration, QualityRules, calibrate_bands, drop_low_quality, judge_quality
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, sample_rows, with_clashes
 from tests.plans import physical_plan
@@ -75,5 +75,22 @@ def test_the_filter_keeps_repeated_rows_and_clashing_columns_without_a_shuffle(s
     assert after.count("Exchange") == before.count("Exchange") and after.count("ArrowEvalPython") == 1
 
 
+def test_bands_fitted_to_another_kind_of_text_keep_it_at_any_length_and_reject_prose(spark):
+    def listing(seed: int, lines: int) -> str:
+        chance = random.Random(seed)
+        return "\n".join(f"register_measurement_channel(identifier= {chance.randrange(10**6)})" for _ in range(lines))
+
+    trusted = with_clashes(numbered(spark, [None, *(listing(seed, 30 + seed) for seed in range(90))]), "ratio", "n")
+    rules = calibrate_bands(trusted, calibration=Calibration(margin=0.1, min_ratios=20))
+    unseen = numbered(spark, [listing(100, 60), listing(101, 3000), prose(8, 400)])
+    assert by_id(judge_quality(unseen), "doc_id", "kept") == {0: False, 1: False, 2: True}
+    assert by_id(judge_quality(unseen, rules), "doc_id", "kept") == {0: True, 1: True, 2: False}
+
+
+def test_too_few_trusted_texts_leave_the_bands_as_they_are(spark):
+    for texts in ([], [*ODD_TEXTS, prose(9, 100)]):
+        assert calibrate_bands(numbered(spark, texts)) == QualityRules()
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert judge_quality(documents(spark, [])).collect() == []
