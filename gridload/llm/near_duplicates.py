@@ -50,7 +50,10 @@ _ROW_SHINGLES = 512
 # Setting more blocks of strays than this against each other costs more than a shuffle of their shingles.
 _CROWD_BLOCKS = 4
 
-_TILE_ROWS = "tile long, block long, doc_id long, component long, bands long, n_shingles long, signature binary"
+_DOCUMENT = ["doc_id", "variant"]
+_LOT = "xxhash64(pivot, doc_id, variant)"
+_TILE_ROWS = """tile long, block long, doc_id long, variant long, component long, bands long,
+    n_shingles long, signature binary"""
 _TILES_PER_BATCH = 64
 _LINKS_PER_BATCH = 10_000
 
@@ -65,17 +68,20 @@ def near_duplicate_classes(
 
     A null or blank text has no shingles and is linked with nothing. A row without an id takes no part: it has no
     component and is kept. Rows that share an id are each classed by their own text, which `variant` tells apart;
-    texts that one id represents fall into one class.
+    texts that one id represents fall into one class. However many they are, a task gets only two blocks of them.
     """
     texts = identified_texts(docs)
     with workspace(docs.sparkSession) as work:
         measure = partial(sketch, similarity=similarity)
         sketched = with_text_measures(texts, "text", measure, "n_shingles long, digest binary, signature binary")
         sketches = work.stage(sketched.drop("text"))
-        eligible = sketches.where("doc_id IS NOT NULL AND n_shingles > 0").drop("variant")
+        eligible = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         representatives = work.stage(latest_per_key(eligible, ["digest"], ["~doc_id"]))
+        weighed = representatives.drop("digest").withColumn("weight", F.col("n_shingles") + _ROW_SHINGLES)
+        members = work.stage(_neighbourhoods(representatives, similarity.bands).join(weighed, _DOCUMENT))
+        member_texts = work.stage(_texts_of(members, texts, eligible))
 
-        roots = _components(representatives, texts, similarity, block_shingles, work).toDF("doc_id", "root")
+        roots = _components(members, member_texts, similarity, block_shingles, work).toDF("doc_id", "root")
         classes = representatives.join(roots, "doc_id", "left").selectExpr("digest", "coalesce(root, doc_id) AS root")
         component = "IF(doc_id IS NULL, NULL, coalesce(root, doc_id))"
         classed = lookup(sketches.drop("signature"), classes, "digest").selectExpr(
@@ -92,15 +98,19 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return firsts.withColumn(copy, number).where(F.col(copy) == 1).drop(copy)
 
 
+def _texts_of(members: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each member's text, once. The sketches tell cheaply whether there are repeated rows to be reduced."""
+    own = texts.join(members.select(*_DOCUMENT), _DOCUMENT, "left_semi")
+    return own if aggregate(sketches, _DOCUMENT, "count(*) AS n").where("n > 1").isEmpty() else own.distinct()
+
+
 def _components(
-    representatives: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int, work: Workspace
+    members: DataFrame, member_texts: DataFrame, similarity: Similarity, block_shingles: int, work: Workspace
 ) -> DataFrame:
-    """Each representative that reaches a smaller one, with the smallest."""
-    sketches = representatives.drop("digest").withColumn("weight", F.col("n_shingles") + _ROW_SHINGLES)
-    members = work.stage(_neighbourhoods(representatives, similarity.bands).join(sketches, "doc_id"))
-    member_texts = work.stage(texts.drop("variant").join(members.select("doc_id"), "doc_id", "left_semi"))
+    """Each member of a neighbourhood that reaches a smaller id, with the smallest."""
     blocks = f"least(count(*), ceil(sum(weight) / {block_shingles})) AS blocks"
-    sizes = work.stage(aggregate(members, ["pivot"], blocks).where("blocks > 1"))
+    pivot_variant = "min(variant) FILTER (WHERE doc_id = pivot) AS pivot_variant"
+    sizes = work.stage(aggregate(members, ["pivot"], blocks, pivot_variant).where("blocks > 1"))
 
     def linked(roots: DataFrame, tiles: DataFrame) -> DataFrame:
         links = work.stage(_links(tiles, member_texts, similarity))
@@ -122,20 +132,20 @@ def _components(
 
 
 def _neighbourhoods(representatives: DataFrame, bands: int) -> DataFrame:
-    """Each `pivot` with the `doc_id`s of its shared buckets, itself included, and the `bands` of those as bits."""
+    """Each `pivot` with the documents of its shared buckets, itself included, and the `bands` of those as bits."""
     keys = ", ".join(
         f"xxhash64(substring(signature, {band * BAND_BYTES + 1}, {BAND_BYTES})) & ~{MOST_BANDS} | {band}"
         for band in range(bands)
     )
-    entries = representatives.selectExpr("doc_id", f"explode(array({keys})) AS bucket")
+    entries = representatives.selectExpr(*_DOCUMENT, f"explode(array({keys})) AS bucket")
     shared = aggregate(entries, ["bucket"], "min(doc_id) AS pivot", "count(*) AS size").where("size > 1").drop("size")
     band_bit = f"shiftleft(1L, CAST(bucket & {MOST_BANDS} AS int))"
-    return aggregate(lookup(entries, shared, "bucket", "inner"), ["pivot", "doc_id"], f"bit_or({band_bit}) AS bands")
+    return aggregate(lookup(entries, shared, "bucket", "inner"), ["pivot", *_DOCUMENT], f"bit_or({band_bit}) AS bands")
 
 
 def _tiles_within_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """One tile per block. The pivot joins every block of its neighbourhood, and so ties them together."""
-    own_blocks = "IF(doc_id = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(pivot, doc_id), blocks)))"
+    own_blocks = f"IF(doc_id = pivot AND variant = pivot_variant, sequence(0, blocks - 1), array(pmod({_LOT}, blocks)))"
     return (
         members.join(sizes, "pivot", "left")
         .fillna({"blocks": 1})
@@ -208,8 +218,7 @@ def _tiles_between_blocks(members: DataFrame, block_shingles: int, work: Workspa
         f"ceil(sum(IF(is_stray, weight, 0)) / {block_shingles}) AS stray_blocks",
         f"ceil(sum(IF(is_stray, 0, weight)) / {block_shingles}) AS other_blocks",
     )
-    block = """IF(is_stray,
-        pmod(xxhash64(pivot, doc_id), stray_blocks), stray_blocks + pmod(xxhash64(pivot, doc_id), other_blocks))"""
+    block = f"IF(is_stray, pmod({_LOT}, stray_blocks), stray_blocks + pmod({_LOT}, other_blocks))"
     partners = "sequence(0, stray_blocks - 1 + IF(is_stray, other_blocks, 0))"
     return (
         members.join(work.stage(layouts.where("stray_blocks > 0")), "pivot")
@@ -227,7 +236,7 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     rows = tiles.select(*(column.split()[0] for column in _TILE_ROWS.split(",")))
     contenders = map_partitions(by_tile(rows), partial(_prune_tiles, similarity=similarity), _TILE_ROWS)
     verify = partial(_verify_tiles, similarity=similarity)
-    return map_partitions(by_tile(contenders.join(texts, "doc_id")), verify, "node long, root long")
+    return map_partitions(by_tile(contenders.join(texts, _DOCUMENT)), verify, "node long, root long")
 
 
 def _prune_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:

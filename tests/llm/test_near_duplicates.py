@@ -96,3 +96,19 @@ def test_one_row_of_each_group_stays_with_all_its_columns_after_one_shuffle(spar
 
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
+
+
+def test_many_rows_under_one_id_never_meet_in_one_tile(spark, monkeypatch):
+    largest_tiles, map_partitions = [], near_duplicates.map_partitions
+
+    def measured(rows, work, ddl):
+        if "text" in rows.columns:
+            largest_tiles.append(rows.groupBy("tile").count().agg({"count": "max"}).first()[0] or 0)
+        return map_partitions(rows, work, ddl)
+
+    monkeypatch.setattr(near_duplicates, "map_partitions", measured)
+    page = prose(1, 200)
+    rows = [*((1, edited(page, seed, 1)) for seed in range(300)), *[(2, page)] * 300, (3, prose(2, 200))]
+    classes = near_duplicate_classes(documents(spark, rows), block_shingles=15_000)
+    assert sorted(classes.groupBy("doc_id", "component_id").count().collect()) == [(1, 1, 300), (2, 1, 300), (3, 3, 1)]
+    assert 1 < max(largest_tiles) < 60
