@@ -15,8 +15,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridload.operators import merge
-from gridload.operators.joins import fits_broadcast, prefiltered, union_all
+from gridload.operators import bloom, merge
+from gridload.operators.joins import are_few, fits_broadcast, prefiltered, union_all
 from gridload.scratch import Scratch, working_scratch
 from gridload.session import local_frame
 from gridload.sources import filesystem
@@ -103,7 +103,8 @@ class ParquetTarget(Target):
     ) -> DataFrame:
         """The labelled new rows of the touched partitions.
 
-        Where Spark can broadcast the overwritten keys, the other rows are copied from file to file without a shuffle.
+        Where the overwritten keys can be broadcast, or a Bloom filter of them rules out most rows, the other rows are
+        copied from file to file without a shuffle.
         """
         key, label = list(table.key), _label(table, current)
         stored = self._scan(table, current, touched)
@@ -112,11 +113,18 @@ class ParquetTarget(Target):
         if touched & current.keys() and not fits_broadcast(leaving):
             # Most of a large batch is new, so the rows that it overwrites may still be few.
             overwritten = leaving = scratch.stage(stored.join(changes, key, "left_semi").select(*key, *kept))
-        untouched = table.conform(merge.missing_from(leaving, stored, key))
         written = table.conform(merge.carry_over(changes, overwritten, key, kept))
-        if table.placed_by and fits_broadcast(leaving) and not fits_broadcast(stored):
-            return _labelled(untouched, label).union(_gathered(table, written, label))
-        return _gathered(table, untouched.union(written), label)
+
+        def untouched(rows: DataFrame) -> DataFrame:
+            return table.conform(merge.missing_from(leaving, rows, key))
+
+        if table.placed_by and not fits_broadcast(stored):
+            if fits_broadcast(leaving):
+                return _labelled(untouched(stored), label).union(_gathered(table, written, label))
+            if are_few(leaving.select(*key), stored):
+                copied, doubtful = bloom.split(stored, leaving.select(*key))
+                return _labelled(copied, label).union(_gathered(table, untouched(doubtful).union(written), label))
+        return _gathered(table, untouched(stored).union(written), label)
 
     def _move_in(self, table: Table) -> None:
         """Put a finished write's partitions in place. If the job dies half way, the next write carries on."""

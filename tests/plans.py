@@ -3,13 +3,27 @@
 from __future__ import annotations
 
 import io
+import re
+import threading
 from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
+# Loads write from several threads, which share one standard output.
+_printing = threading.Lock()
+
 
 def physical_plan(df: DataFrame, mode: str = "formatted") -> str:
     """What `explain` prints. After an action on `df`, that includes what adaptive execution decided."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _printing, redirect_stdout(io.StringIO()) as printed:
         df.explain(mode)
     return printed.getvalue()
+
+
+def shuffled_rows(df: DataFrame, column: str) -> float:
+    """Compute `df`, and add up the rows of all its shuffles that carry a column."""
+    df.collect()
+    plan = physical_plan(df)
+    sizes = dict(re.findall(r"ShuffleQueryStage \((\d+)\).*rowCount=([\d.E+]+)", plan))
+    carrying = re.findall(rf"\((\d+)\) ShuffleQueryStage\nOutput.*\b{column}#", plan)
+    return sum(float(sizes[stage]) for stage in carrying)
