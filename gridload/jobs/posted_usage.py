@@ -71,7 +71,7 @@ def backfill_usage(code_value: DataFrame, target: Target, scratch: Scratch) -> D
     )
     filled = merge.backfill(merge.backfill(fillable, "total_billed", "new_total"), "rate_attributes", "plan_json")
     changes = scratch.stage(filled.select("usage_id", "billing_month", "total_billed", "rate_attributes", "was_filled"))
-    target.upsert(table, changes)
+    target.upsert(table, changes, former=changes)
     return changes
 
 

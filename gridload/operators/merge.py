@@ -24,6 +24,20 @@ def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str], insert_onl
     return missing_from(changes, stored, key).selectExpr(*stored.columns).union(written.selectExpr(*stored.columns))
 
 
+def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str], insert_only: Sequence[str] = ()) -> DataFrame:
+    """The result of `upsert` from a single join, for changes that reach a large share of the stored rows."""
+    supplied, kept = changes.columns, kept_on_update(stored, changes, insert_only)
+    values = [name for name in stored.columns if name not in key]
+    previous = stored.selectExpr(*key, "true AS _stored", *(f"{name} AS stored_{name}" for name in values))
+
+    def merged(name: str) -> str:
+        stays = "_stored" if name in kept else "_changed IS NULL"
+        return f"IF({stays}, stored_{name}, {name if name in supplied else 'NULL'}) AS {name}"
+
+    joined = previous.join(changes.selectExpr("*", "true AS _changed"), list(key), "full")
+    return joined.selectExpr(*(name if name in key else merged(name) for name in stored.columns))
+
+
 def kept_on_update(stored: DataFrame, changes: DataFrame, insert_only: Sequence[str]) -> list[str]:
     """The stored columns that an update leaves alone."""
     updated = set(changes.columns) - set(insert_only)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from gridload.operators import bloom
+from gridload.jobs import posted_usage
+from gridload.operators import bloom, merge
+from gridload.session import local_frame
 from gridload.sources.schemas import columns
 from gridload.sources.source import Source
 from gridload.targets import tables
@@ -86,3 +88,20 @@ def test_one_months_latest_bills_are_found_without_shuffling_the_other_ids(sourc
     january = source.latest_where("monthly_usage", "billing_month = '2026-01'")
     assert 0 < shuffled_rows(january, "usage_id") < 1.2 * ACCOUNTS
     assert january.count() == ACCOUNTS - ODD
+
+
+def test_an_overlay_inserts_updates_and_keeps_as_an_upsert_does(spark):
+    stored = local_frame(spark, [("a", 1, 1, "x"), ("b", 2, None, "y")], "id string, amount int, born int, note string")
+    changes = local_frame(spark, [("b", None, 9), ("c", 3, 9)], "id string, amount int, born int")
+    for merging in (merge.overlay, merge.upsert):
+        merged = merging(stored, changes, ["id"], ["born"])
+        assert rows_of(merged) == [("a", 1, 1, "x"), ("b", None, None, "y"), ("c", 3, 9, None)]
+
+
+def test_a_backfill_shuffles_whole_bills_once_to_merge_and_once_to_write(source, target, scratch, shuffles_of):
+    target.upsert(tables.POSTED_USAGE.without("rate_attributes"), source.latest("monthly_usage"))
+    shuffled, bills = shuffles_of("(?:stored_)?read_type"), SOUND + 2 * ODD
+    posted_usage.backfill_usage(source.rows("code_value"), target, scratch)
+    assert 0 < sum(shuffled) < 2.1 * bills
+    filled = (f"count({name})" for name in ("*", "read_type", "total_billed", "rate_attributes"))
+    assert rows_of(target.read(tables.POSTED_USAGE), *filled) == [(bills,) * 4]
