@@ -37,6 +37,7 @@ def open_rejects(entity: Entity, source: Source, target: Target, scratch: Scratc
     logged = target.read(tables.ERROR).where(f"source_entity = {literal(entity.origin.source_entity)}")
     last_rejected = scratch.measured(aggregate(logged, ["source_record_id"], "max(error_timestamp) AS rejected_at"))
     in_source = source.rows(entity.read_from).selectExpr(key, f"{entity.origin.logged_id} AS source_record_id")
+    in_source = prefiltered(in_source, last_rejected, "source_record_id")
     rejects = scratch.stage(
         lookup(in_source, last_rejected, "source_record_id", "inner").select(key, "rejected_at").distinct()
     )

@@ -120,6 +120,9 @@ def write_step(
     if counters.written:
         refused = outcomes.where(one_of("error_code", constraints.CODES)).select(entity.id_column)
         rows = accepted(step.batch).join(scratch.measured(refused), entity.id_column, "left_anti")
+        if counters.written < counters.rejected:
+            # A merge reads its rows several times, and would take these few to be as large as their batch.
+            rows = scratch.measured(rows)
         actions.append(partial(entity.write, rows, target, record.run, step.overwritten))
     if "warning_code" in outcomes.columns:
         as_errors = {"error_code": "warning_code", "error_message": "warning_message"}

@@ -115,7 +115,7 @@ class ParquetTarget(Target):
                 # A few columns change in many rows. Setting their other columns aside would copy most of the table.
                 return _gathered(table, table.conform(merge.overlay(stored, changes, key, table.insert_only)), label)
             # Most of a large batch is new, so the rows that it overwrites may still be few.
-            overwritten = leaving = scratch.stage(stored.join(changes, key, "left_semi").select(*key, *kept))
+            overwritten = leaving = scratch.stage(overwritten.join(changes, key, "left_semi").select(*key, *kept))
         written = table.conform(merge.carry_over(changes, overwritten, key, kept))
 
         def untouched(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from gridload.jobs import posted_usage
+from gridload.jobs import loads, posted_usage, retry
 from gridload.operators import bloom, merge
 from gridload.session import local_frame
 from gridload.sources.schemas import columns
@@ -12,6 +12,7 @@ from gridload.sources.source import Source
 from gridload.targets import tables
 from tests.builders import CODES, account, at, bill, customer, rows_of, write_source
 from tests.plans import shuffled_rows
+from tests.scenario import run
 
 ACCOUNTS, MONTHS = 1000, ("2026-01", "2026-02", "2026-03", "2026-04")
 SOUND = ACCOUNTS * len(MONTHS)
@@ -105,3 +106,13 @@ def test_a_backfill_shuffles_whole_bills_once_to_merge_and_once_to_write(source,
     assert 0 < sum(shuffled) < 2.1 * bills
     filled = (f"count({name})" for name in ("*", "read_type", "total_billed", "rate_attributes"))
     assert rows_of(target.read(tables.POSTED_USAGE), *filled) == [(bills,) * 4]
+
+
+def test_a_retry_shuffles_neither_all_source_bills_nor_all_stored_ones(source, target, shuffles_of):
+    spoilt = source.rows("energy_account").replace("N-A99", "", "account_number")
+    loads.initial_load(source.replacing({"energy_account": spoilt}), target, run(1))
+    shuffled = shuffles_of("usage_id")
+    *_, usage = retry.retry_rejects(source, target, run(2))
+    assert 0 < max(shuffled) < SOUND / 4
+    assert (usage.counters.inserted, usage.counters.rejected) == (len(MONTHS), 2 * ODD)
+    assert target.read(tables.USAGE).count() == SOUND
