@@ -16,6 +16,7 @@ from gridload.jobs.entities import Entity
 from gridload.jobs.error_log import log_rejects, log_warnings
 from gridload.jobs.runs import COUNT_ACTIONS, Counters, LoadFailed, RunRecord
 from gridload.operators.cursors import Cursor, position
+from gridload.operators.joins import without_keys
 from gridload.operators.merge import classify
 from gridload.operators.rules import accepted, rejected
 from gridload.plans import constraints
@@ -119,7 +120,7 @@ def write_step(
     actions = [log] if counters.rejected else []
     if counters.written:
         refused = outcomes.where(one_of("error_code", constraints.CODES)).select(entity.id_column)
-        rows = accepted(step.batch).join(scratch.measured(refused), entity.id_column, "left_anti")
+        rows = without_keys(accepted(step.batch), scratch.measured(refused))
         if counters.written < counters.rejected:
             # A merge reads its rows several times, and would take these few to be as large as their batch.
             rows = scratch.measured(rows)

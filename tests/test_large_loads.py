@@ -116,3 +116,11 @@ def test_a_retry_shuffles_neither_all_source_bills_nor_all_stored_ones(source, t
     assert 0 < max(shuffled) < SOUND / 4
     assert (usage.counters.inserted, usage.counters.rejected) == (len(MONTHS), 2 * ODD)
     assert target.read(tables.USAGE).count() == SOUND
+
+
+def test_refused_bills_are_left_out_without_another_shuffle_of_the_others(source, target, shuffles_of):
+    loads.daily_load(source, target, run(1))
+    shuffled = shuffles_of("read_type")
+    (usage,) = loads.monthly_load(source, target, run(2))
+    assert SOUND <= max(shuffled) < 1.1 * SOUND
+    assert (target.read(tables.USAGE).count(), usage.counters.rejected) == (SOUND, 2 * ODD)
