@@ -14,7 +14,7 @@ from gridload.functions.sql import literal
 from gridload.functions.text import fingerprint
 from gridload.jobs.runs import Job, LoadFailed, Run
 from gridload.jobs.steps import StepResult
-from gridload.operators.joins import union_all
+from gridload.operators.joins import prefiltered, union_all
 from gridload.operators.rules import accepted, rejected
 from gridload.plans import rating
 from gridload.plans.reconciliation import BALANCED_COLUMNS, BALANCED_MEASURES, month_balance, month_sums
@@ -126,7 +126,8 @@ def balance_months(
 ) -> DataFrame:
     """After a usage step has been written: store and return its `month_balance`. One that is off fails the run."""
     read = with_values(step.batch, rating.CHARGES)
-    refused = read.join(rejected(step.outcomes), "usage_id", "left_semi")
+    rejects = scratch.measured(rejected(step.outcomes).select("usage_id"))
+    refused = prefiltered(read, rejects, "usage_id").join(rejects, "usage_id", "left_semi")
     closing = stored_sums(step, target, scratch)
     balance = scratch.stage(month_balance(opening, *map(month_sums, (read, refused, step.overwritten)), closing))
     expected = "CAST(closing_value AS decimal(30,3)) + CAST(difference AS decimal(30,3))"

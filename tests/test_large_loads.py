@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from gridload.jobs import loads, posted_usage, retry
+from gridload.jobs import loads, posted_usage, reconcile, retry
+from gridload.jobs.runs import MONTHLY
 from gridload.operators import bloom, merge
 from gridload.session import local_frame
 from gridload.sources.schemas import columns
@@ -124,3 +125,13 @@ def test_refused_bills_are_left_out_without_another_shuffle_of_the_others(source
     (usage,) = loads.monthly_load(source, target, run(2))
     assert SOUND <= max(shuffled) < 1.1 * SOUND
     assert (target.read(tables.USAGE).count(), usage.counters.rejected) == (SOUND, 2 * ODD)
+
+
+def test_balancing_the_months_shuffles_only_the_rejected_bills(source, target, scratch, shuffles_of):
+    loads.daily_load(source, target, run(1))
+    (usage,) = loads.monthly_load(source, target, run(2), loads.LoadOptions(balance=True, scratch=scratch))
+    opening, shuffled = reconcile.stored_sums(usage, target, scratch).limit(0), shuffles_of("usage_id")
+    balance = reconcile.balance_months(usage, opening, target, run(2), MONTHLY, scratch)
+    assert 0 < sum(shuffled) < SOUND / 10
+    counts = balance.where("measure = 'COUNT'")
+    assert rows_of(counts, "sum(rejected_value)", "sum(closing_value)") == [(2 * ODD, SOUND)]
