@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 
 from gridload.functions.frames import aggregate
 from gridload.functions.sql import literal
+from gridload.operators import bloom
 from gridload.operators.checks import Check, Dataset, repeated, run_checks, tallied
-from gridload.operators.joins import orphans, union_all
+from gridload.operators.joins import fits_broadcast, orphans, union_all
 from gridload.targets.tables import (
     ACCOUNT,
     ALL_TABLES,
@@ -57,7 +58,10 @@ def _key(table: Table) -> tuple[str, Dataset]:
 
 def _unique(table: Table, owner: str, *columns: str) -> tuple[str, Dataset]:
     def shared(target: Target) -> DataFrame:
-        return aggregate(target.read(table), columns, f"min({owner}) <> max({owner}) AS is_shared").where("is_shared")
+        rows = target.read(table)
+        if not fits_broadcast(rows):
+            _, rows = bloom.split_repeated(rows, columns, rows)
+        return aggregate(rows, columns, f"min({owner}) <> max({owner}) AS is_shared").where("is_shared")
 
     return f"Values of {' and '.join(columns)} that several ids hold in {table.name}", shared
 

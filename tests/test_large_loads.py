@@ -7,6 +7,7 @@ import pytest
 from gridload.jobs import loads, posted_usage, reconcile, retry
 from gridload.jobs.runs import MONTHLY
 from gridload.operators import bloom, merge
+from gridload.plans import integrity
 from gridload.session import local_frame
 from gridload.sources.schemas import columns
 from gridload.sources.source import Source
@@ -135,3 +136,11 @@ def test_balancing_the_months_shuffles_only_the_rejected_bills(source, target, s
     assert 0 < sum(shuffled) < SOUND / 10
     counts = balance.where("measure = 'COUNT'")
     assert rows_of(counts, "sum(rejected_value)", "sum(closing_value)") == [(2 * ODD, SOUND)]
+
+
+def test_a_uniqueness_check_shuffles_only_the_ids_of_repeated_values(source, target):
+    target.upsert(tables.USAGE, source.latest("monthly_usage"))
+    unique = [check for check in integrity.CONSTRAINT_CHECKS if check.check_id == "UNIQUE-USAGE"]
+    findings = integrity.verify_target(target, unique)
+    assert 0 < shuffled_rows(findings, "energy_account_id") < SOUND / 10
+    assert rows_of(findings, "offending_rows", "rows_checked") == [(ODD, SOUND + 2 * ODD)]
