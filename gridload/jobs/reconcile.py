@@ -14,11 +14,11 @@ from gridload.functions.sql import literal
 from gridload.functions.text import fingerprint
 from gridload.jobs.runs import Job, LoadFailed, Run
 from gridload.jobs.steps import StepResult
-from gridload.operators.joins import prefiltered, union_all
+from gridload.operators.joins import prefiltered, union_all, without_keys
 from gridload.operators.rules import accepted, rejected
 from gridload.plans import rating
 from gridload.plans.reconciliation import BALANCED_COLUMNS, BALANCED_MEASURES, month_balance, month_sums
-from gridload.scratch import Scratch
+from gridload.scratch import Scratch, working_scratch
 from gridload.session import concurrently, local_frame
 from gridload.targets import tables
 from gridload.targets.target import Target
@@ -103,9 +103,11 @@ def reconcile_totals(target: Target, run: Run, job: Job, step: StepResult) -> No
     Any difference fails the run.
     """
     sums = [total(column, 3) for column in BALANCED_COLUMNS]
-    taken = with_values(step.batch, rating.CHARGES).join(rejected(step.outcomes), "usage_id", "left_anti")
-    sides = (taken, target.read(tables.USAGE).where(f"etl_run_id = {run.run_id}"))
-    expected, found = concurrently(target.spark, [rows.selectExpr(*sums).first for rows in sides])
+    with working_scratch(target.spark) as scratch:
+        rejects = scratch.measured(rejected(step.outcomes).select("usage_id"))
+        taken = without_keys(with_values(step.batch, rating.CHARGES), rejects)
+        sides = (taken, target.read(tables.USAGE).where(f"etl_run_id = {run.run_id}"))
+        expected, found = concurrently(target.spark, [rows.selectExpr(*sums).first for rows in sides])
     figures = [
         _Figure(tables.USAGE.name.upper(), measure, "PASS" if one == other else "FAIL", "all months", one, other, 0)
         for measure, one, other in zip(BALANCED_MEASURES[1:], expected, found, strict=True)

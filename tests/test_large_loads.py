@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from gridload.jobs import loads, posted_usage, reconcile, retry
+from gridload.jobs import all_entities, loads, posted_usage, reconcile, retry
 from gridload.jobs.runs import MONTHLY
 from gridload.operators import bloom, merge
 from gridload.plans import integrity
@@ -144,3 +144,17 @@ def test_a_uniqueness_check_shuffles_only_the_ids_of_repeated_values(source, tar
     findings = integrity.verify_target(target, unique)
     assert 0 < shuffled_rows(findings, "energy_account_id") < SOUND / 10
     assert rows_of(findings, "offending_rows", "rows_checked") == [(ODD, SOUND + 2 * ODD)]
+
+
+def test_the_accepted_totals_are_summed_without_shuffling_the_bills(spark, source, target, monkeypatch):
+    shuffled = []
+
+    def counted_first(df):
+        shuffled.append(shuffled_rows(df, "kwh_usage"))
+        return df.head()
+
+    monkeypatch.setattr(type(spark.range(0)), "first", counted_first)
+    all_entities.load_all_entities(source, target, run(1))
+    assert 0 < sum(shuffled) < SOUND / 10
+    energy = target.read(tables.RECONCILIATION).where("recon_metric = 'KWH'")
+    assert rows_of(energy, "source_value", "status") == [(len(MONTHS) * sum(range(ACCOUNTS)), "PASS")]
