@@ -55,13 +55,17 @@ class _TableLoad:
         return with_values(widths.with_derived_columns(source, self.source_table), own)
 
     def constrain(self, batch: DataFrame, target: Target) -> DataFrame:
-        key, rows = id_column(self.source_table), first_failure(batch, self.limits) if self.limits else batch
-        if self.parent:
-            rows = constraints.require_parent(rows, target.read_for(self.parent, batch), *self.parent.key)
-        if self.unique:
-            stored = target.read_for(self.table, batch, on=self.unique)
-            rows = constraints.require_unique(rows, stored, self.unique, key, ("updated_at", key), "DUPLICATE_KEY")
-        return rows
+        parents = target.read_for(self.parent, batch) if self.parent else None
+
+        def storable(rows: DataFrame) -> DataFrame:
+            rows = first_failure(rows, self.limits) if self.limits else rows
+            return constraints.require_parent(rows, parents, *self.parent.key) if self.parent else rows
+
+        if not self.unique:
+            return storable(batch)
+        key, stored = id_column(self.source_table), target.read_for(self.table, batch, on=self.unique)
+        order = ("updated_at", key)
+        return constraints.require_unique_after(storable, batch, stored, self.unique, key, order, "DUPLICATE_KEY")
 
     def write(self, rows: DataFrame, target: Target, run: Run, former: DataFrame | None = None) -> None:
         upsert_records(self.table, self.to_records(rows, run.business_date), target, run, former)

@@ -7,13 +7,14 @@ in turn, each to the rows still left.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridload.functions.sql import any_of
-from gridload.operators.joins import flag_known, lookup
+from gridload.operators import bloom
+from gridload.operators.joins import fits_broadcast, flag_known, lookup
 from gridload.operators.ranking import flag_first, number_rows
 from gridload.operators.rules import Rule, first_failure
 from gridload.plans.catalogue import UNKNOWN_PARENT
@@ -75,6 +76,26 @@ def require_unique(
     return first_failure(rows, [beaten]).drop("_first")
 
 
+def require_unique_after(
+    earlier_rules: Callable[[DataFrame], DataFrame],
+    batch: DataFrame,
+    stored: DataFrame,
+    columns: Sequence[str],
+    owner: str,
+    order: Sequence[str],
+    code: str,
+) -> DataFrame:
+    """Hold a staged batch to `earlier_rules`, which judge each row by itself, and then to `require_unique`.
+
+    Of a large batch, only the rows whose value may repeat in it are shuffled to find the first.
+    """
+    if fits_broadcast(batch):
+        return require_unique(earlier_rules(batch), stored, columns, owner, order, code)
+    alone, rivals = map(earlier_rules, bloom.split_repeated(batch, columns, batch))
+    ranked = require_unique(rivals, stored, columns, owner, order, code)
+    return ranked.unionByName(require_free(alone, stored, columns, owner, code))
+
+
 def check_customers(customers: DataFrame) -> DataFrame:
     """A customer's full name must fit its column."""
     return first_failure(customers, [too_long("full_name_normalized", MAX_FULL_NAME_LENGTH)])
@@ -92,6 +113,9 @@ def check_accounts(
 
 def check_usage(usage: DataFrame, stored_accounts: DataFrame, stored_usage: DataFrame) -> DataFrame:
     """A bill must fit its columns, have a stored account, and be that account's only one of its month."""
-    rows = require_parent(first_failure(usage, USAGE_LIMITS), stored_accounts, "energy_account_id")
-    bill = ["energy_account_id", "billing_month"]
-    return require_unique(rows, stored_usage, bill, "usage_id", ("updated_at", "usage_id"), "DUPLICATE_KEY")
+
+    def storable(rows: DataFrame) -> DataFrame:
+        return require_parent(first_failure(rows, USAGE_LIMITS), stored_accounts, "energy_account_id")
+
+    bill, order = ["energy_account_id", "billing_month"], ("updated_at", "usage_id")
+    return require_unique_after(storable, usage, stored_usage, bill, "usage_id", order, "DUPLICATE_KEY")
