@@ -161,6 +161,7 @@ def load_all_entities(
     with recorded_run(target, run, INITIAL) as record, working_scratch(source.spark, options.scratch) as scratch:
         read = [entity.read_from for entity in TABLE_ENTITIES]
         source = as_of_run(source, target, record, scratch, read, reread=["code_value"])
+        source = source.with_sifted_latest(USAGE.read_from)
         extracts = {entity: partial(entity.extract, source, run.business_date, None) for entity in TABLE_ENTITIES}
         steps = run_steps(extracts, target, record, scratch, options, whole_table=True)
         reconcile_totals(target, run, INITIAL, steps[-1])

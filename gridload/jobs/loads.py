@@ -71,6 +71,8 @@ def initial_load(
     with recorded_run(target, run, INITIAL) as record, working_scratch(source.spark, options.scratch) as scratch:
         read = [*ACCOUNT_TABLES, *([USAGE.read_from] if USAGE in entities else [])]
         source = as_of_run(source, target, record, scratch, read, reread=[*OWNER_TABLES, "code_value"])
+        if USAGE in entities:
+            source = source.with_sifted_latest(USAGE.read_from)
         return _load(source, target, record, entities, scratch, options)
 
 
@@ -128,7 +130,8 @@ def run_steps(
 
     def stage_batch(entity: Entity) -> DataFrame:
         validated = entity.validate(extracts[entity]())
-        return scratch.stage(check_widths(validated, options.widths) if options.widths else validated)
+        checked = check_widths(validated, options.widths) if options.widths else validated
+        return scratch.stage(checked, compact=whole_table)
 
     steps = []
     with started(target.spark, [partial(stage_batch, entity) for entity in extracts]) as batches:

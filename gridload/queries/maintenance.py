@@ -200,7 +200,8 @@ def backfill_column(
     """Store the bills as they were posted, then fill their missing totals and add their tariffs as JSON."""
     source, target, run = open_source(spark, source_dir), open_target(spark, target_dir), Run(1, business_date)
     as_posted = tables.POSTED_USAGE.without("rate_attributes")
-    target.upsert(as_posted, run.stamp(records.posted_records(source.latest("monthly_usage"))))
+    bills = source.with_sifted_latest("monthly_usage").latest("monthly_usage")
+    target.upsert(as_posted, run.stamp(records.posted_records(bills)))
     changes = posted_usage.backfill_usage(source.rows("code_value"), target, Scratch(spark))
     return (
         target.read(tables.POSTED_USAGE)

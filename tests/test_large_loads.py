@@ -168,3 +168,12 @@ def test_only_the_bills_that_share_an_account_and_month_are_ranked(source, targe
     refusals = {"second": "DUPLICATE_KEY", "stray": "NO_PARENT"}
     expected = [(f"{name}{n}", code) for name, code in refusals.items() for n in range(ODD)]
     assert rows_of(verdicts.dropna()) == sorted(expected)
+
+
+@pytest.mark.parametrize("load", [loads.initial_load, all_entities.load_all_entities])
+def test_a_full_load_shuffles_whole_bills_only_to_gather_their_months(source, target, shuffles_of, load):
+    shuffled = shuffles_of("read_type")
+    load(source, target, run(1))
+    assert SOUND <= sum(shuffled) < 1.1 * SOUND
+    per_month = dict(rows_of(target.read(tables.USAGE).groupBy("billing_month").count()))
+    assert per_month == {**dict.fromkeys(MONTHS, ACCOUNTS), "2026-01": ACCOUNTS - ODD, "2026-05": ODD}
