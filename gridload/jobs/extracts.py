@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.functions.frames import aggregate
 from gridload.operators.ranking import number_rows
+from gridload.scratch import working_scratch
 from gridload.sources.files import read_delivery, write_by_month, write_table
+from gridload.sources.large_csv import has_large_file
 from gridload.sources.schemas import VERSIONED
 
 PAGE_SIZE = 1000
@@ -14,7 +18,10 @@ PAGE_SIZE = 1000
 
 def ingest_usage_delivery(spark: SparkSession, delivery_dir: str, table_dir: str, multi_line: bool = True) -> DataFrame:
     """Read a CSV delivery of usage against the declared layout, and store it as a table by billing month."""
-    return write_by_month(read_delivery(spark, delivery_dir, VERSIONED["monthly_usage"], multi_line), table_dir)
+    # Only a delivery that has to be split needs the shared folder.
+    with working_scratch(spark) if multi_line and has_large_file(spark, delivery_dir) else nullcontext() as scratch:
+        usage = read_delivery(spark, delivery_dir, VERSIONED["monthly_usage"], multi_line, scratch)
+        return write_by_month(usage, table_dir)
 
 
 def write_ordered_extract(usage: DataFrame, folder: str, page_size: int = PAGE_SIZE) -> DataFrame:

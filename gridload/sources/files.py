@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridload.functions.dates import month_folder
+from gridload.scratch import Scratch
+from gridload.sources import large_csv
 from gridload.sources.filesystem import escape_glob
 from gridload.sources.schemas import ddl, require_columns
 
@@ -42,20 +44,27 @@ def _line_ending(spark: SparkSession, path: str) -> str:
     return "\r\n" if header and header.value.endswith("\r") else "\n"
 
 
-def read_delivery(spark: SparkSession, path: str, layout: dict[str, str], multi_line: bool = True) -> DataFrame:
+def read_delivery(
+    spark: SparkSession, path: str, layout: dict[str, str], multi_line: bool = True, scratch: Scratch | None = None
+) -> DataFrame:
     """A CSV delivery, read by column name with the types of `layout`.
 
     The columns may come in any order and the lines end in LF or CRLF, the same in all files. Undeclared
     columns are ignored. A missing column fails at once; a value that doesn't fit its type fails the job
     that reads it.
 
-    A file whose values may span lines can't be split, so each is read by one task. Where the sender rules
-    such values out, turn `multi_line` off and a large file is read by many.
+    A file longer than `spark.sql.files.maxPartitionBytes` is read by many tasks, unless its compression rules
+    that out. To find the values that span lines, the delivery's lines are then staged in `scratch`. Where the
+    sender rules such values out, turn `multi_line` off to save that.
     """
     options = {"lineSep": _line_ending(spark, path), "multiLine": multi_line}
     header = [name.lower() for name in spark.read.options(**{**_CSV_READING, **options}).csv(path).columns]
     require_columns(f"The delivery in {path}", layout, header)
-    rows = read_csv(spark, path, {f"`{name}`": layout.get(name, "string") for name in header}, **options)
+    delivered = {f"`{name}`": layout.get(name, "string") for name in header}
+    if multi_line and large_csv.has_large_file(spark, path):
+        rows = large_csv.read(spark, path, delivered, {**_CSV_READING, **options}, scratch or Scratch(spark))
+    else:
+        rows = read_csv(spark, path, delivered, **options)
     return rows.selectExpr(
         *(name if name in header else f"CAST(NULL AS {kind}) AS {name}" for name, kind in layout.items())
     )
